@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -37,6 +38,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def file_states(folder: str) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -27,7 +27,12 @@ def top_products_per_category(facts: DataFrame, dates: DataFrame, products: Data
     totals = sales.groupBy(*group).agg(from_micros(F.sum("micros")).alias("total"))
     revenue = from_micros(F.col("micros"))
     return lookup(best, totals, group, match_nulls=True).select(
-        *group, "place", "product_id", "units", revenue.alias("revenue"), F.try_divide(revenue, "total").alias("revenue_share")
+        *group,
+        "place",
+        "product_id",
+        "units",
+        revenue.alias("revenue"),
+        F.try_divide(revenue, "total").alias("revenue_share"),
     )
 
 
@@ -44,7 +49,10 @@ def abc_classes(facts: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
         from_micros(micros).alias("revenue"),
         (F.col("products_ahead") + 1).alias("place"),
         F.try_divide(from_micros(ahead + micros), from_micros(total)).alias("cumulative_share"),
-        F.when(ahead * 100 < total * a_percent, "A").when(ahead * 100 < total * b_percent, "B").otherwise("C").alias("abc_class"),
+        F.when(ahead * 100 < total * a_percent, "A")
+        .when(ahead * 100 < total * b_percent, "B")
+        .otherwise("C")
+        .alias("abc_class"),
     )
 
 
@@ -98,7 +106,11 @@ def imputation_revenue_impact(facts: DataFrame, products: DataFrame) -> DataFram
     commonest = F.min(F.when(~imputed, F.struct(-orders, quantity))).over(Window.partitionBy("product_id"))
     return (
         facts.groupBy("product_id", quantity, imputed)
-        .agg(F.count("*").alias("orders"), F.sum("line_total").alias("booked"), F.sum("unit_price_at_order").alias("prices"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.sum("line_total").alias("booked"),
+            F.sum("unit_price_at_order").alias("prices"),
+        )
         .withColumn("usual", F.coalesce(commonest["quantity"], F.lit(1)))
         .where(imputed)
         .join(products, "product_id")

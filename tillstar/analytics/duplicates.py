@@ -36,7 +36,9 @@ def look_alike_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     block = ["state", "signup_date"]
     signup = [*block, "name"]
     name = F.concat(fold_text(F.col("first_name")), F.lit(" "), fold_text(F.col("last_name")))
-    accounts = customers.dropna(subset=["first_name", "last_name", *block]).select("customer_id", *block, name.alias("name"))
+    accounts = customers.dropna(subset=["first_name", "last_name", *block]).select(
+        "customer_id", *block, name.alias("name")
+    )
     names = accounts.groupBy(*signup).agg(F.count("*").alias("bearers"))
     accounts = materialize(lookup(accounts, names, signup), "accounts")
 

@@ -47,7 +47,10 @@ def revenue_by_state_as_of(
         type_orders(inspect_orders(order_feed, cleaning), cleaning)
         .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max(F.struct("sent_at", "feed_id", "customer_id", "line_total")).alias("last"), F.min("sent_at").alias("sent_at"))
+        .agg(
+            F.max(F.struct("sent_at", "feed_id", "customer_id", "line_total")).alias("last"),
+            F.min("sent_at").alias("sent_at"),
+        )
         .select("last.customer_id", "sent_at", "last.feed_id", "last.line_total", F.lit(True).alias("is_order"))
         .where(F.col("customer_id").isNotNull())
     )
@@ -55,7 +58,9 @@ def revenue_by_state_as_of(
         "customer_id", "sent_at", "feed_id", F.struct("state").alias("home"), F.lit(False).alias("is_order")
     )
     timeline = line_up(
-        orders.unionByName(homes, allowMissingColumns=True), _CUSTOMER, [F.asc_nulls_first("sent_at"), "is_order", "feed_id"]
+        orders.unionByName(homes, allowMissingColumns=True),
+        _CUSTOMER,
+        [F.asc_nulls_first("sent_at"), "is_order", "feed_id"],
     )
     return (
         scan(timeline, _CUSTOMER, then=last_before(F.col("home")))

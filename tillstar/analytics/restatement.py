@@ -50,7 +50,9 @@ def revenue_restatement(warehouse: Tables, sources: Tables) -> DataFrame:
 
 def _booking(side: str) -> Column:
     row = F.col(side)
-    return F.when(row.isNotNull(), F.struct(*(row[name].alias(name) for name in ("date_key", "product_id", "line_total"))))
+    return F.when(
+        row.isNotNull(), F.struct(*(row[name].alias(name) for name in ("date_key", "product_id", "line_total")))
+    )
 
 
 def _with_cell(orders: DataFrame, side: str, star: Tables) -> DataFrame:

@@ -24,7 +24,9 @@ def revenue_cube(facts: DataFrame, dates: DataFrame, products: DataFrame, custom
     levels = [period + category for period in (["year", "quarter"], ["year"], []) for category in (["category"], [])]
     cell = ["level", *rolled]
     return (
-        lookup(with_calendar(facts, dates, "year", "quarter"), products.select("product_id", "category"), ["product_id"])
+        lookup(
+            with_calendar(facts, dates, "year", "quarter"), products.select("product_id", "category"), ["product_id"]
+        )
         .groupBy("customer_id", *rolled)
         .agg(F.count("*").alias("order_count"), F.sum("line_total").alias("revenue"))
         .join(customers.select("customer_id", "state"), "customer_id")

@@ -1,0 +1,277 @@
+"""Run the shop's data jobs. Folders are URIs of any file system that Spark can reach.
+
+The exit code is 1 if the data was refused, with the reason on standard error, and 2 for a wrong command line.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.model import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, RAW_COLUMNS, STAR, feed_schema
+from tillstar.operators.conform import ConformanceError
+from tillstar.operators.frames import small_frame
+from tillstar.operators.quality import QualityError, QualityReport, ReconciliationError
+from tillstar.operators.synthetic import as_dirty_extracts, generate_tables
+from tillstar.plans.compaction import compact_drops, compaction_summary
+from tillstar.plans.load import load_summary, load_warehouse, set_up
+from tillstar.plans.refresh import attempt_refresh, audited_refresh
+from tillstar.plans.repair import repair_orphans
+from tillstar.plans.reporting import raw_to_reports, write_reports
+from tillstar.queries.registry import all_queries
+from tillstar.session import build_session
+from tillstar.settings import Settings
+from tillstar.sources.drops import watch_drops
+from tillstar.sources.extracts import ExtractError, read_extracts, write_extracts
+from tillstar.sources.parquet import store
+from tillstar.sources.processed import IncompleteZoneError, read_staged
+from tillstar.sources.versioned import Split
+from tillstar.sources.warehouse import Warehouse
+from tillstar.streaming.ingest import OrderFileIngest, OrderValidation, RetryFilter
+from tillstar.streaming.job import StreamJob
+from tillstar.streaming.matching import SignupMatcher
+from tillstar.streaming.reports import DailyRevenue, QualityMonitor
+from tillstar.streaming.sessions import OrderSessions
+from tillstar.streaming.upsert import CustomerUpsert, FactUpsert
+
+_REFUSALS = (QualityError, ConformanceError, ExtractError, IncompleteZoneError, ReconciliationError)
+_SHOWN_ROWS = 50
+
+# The options that each streaming job needs: first its inputs, in the order in which it takes them.
+_STREAM_NEEDS = {
+    "files": ("root",),
+    "validate": ("orders", "warehouse"),
+    "drop-retries": ("orders",),
+    "upsert-facts": ("orders", "warehouse"),
+    "upsert-customers": ("customers", "warehouse"),
+    "daily-revenue": ("orders", "warehouse"),
+    "monitor": ("orders",),
+    "sessions": ("orders",),
+    "match-signups": ("orders", "customers", "warehouse"),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    try:
+        settings = _settings(args)
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
+    vars(args).update(vars(settings.folders))
+    for option in _STREAM_NEEDS[args.job] if args.run is _stream else args.folders:
+        if not getattr(args, option):
+            parser.error(f"{args.command} needs --{option}")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.INFO)
+    try:
+        args.run(build_session(f"tillstar {args.command}"), args, settings)
+    except _REFUSALS as error:
+        print(f"tillstar: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _generate(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Write invented extracts to the raw zone."""
+    tables = generate_tables(spark, args.customers, args.products, args.orders, args.seed)
+    write_extracts(tables if args.clean else as_dirty_extracts(tables, args.seed), args.raw)
+
+
+def _refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Clean and check the raw extracts, and publish the star to the processed zone."""
+    _conclude(spark, attempt_refresh(spark, args.raw, args.processed, settings).report)
+
+
+def _audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Refresh with a log of the column types, row counts, checks and files written."""
+    incoming = read_extracts(spark, args.incoming, settings.cleaning.quoted_line_breaks) if args.incoming else None
+    audit = audited_refresh(spark, args.raw, args.processed, settings, incoming)
+    _show(audit.run_log)
+    audit.refresh.report.enforce()
+    _show(audit.written_files)
+
+
+def _setup(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Create the warehouse tables that are missing."""
+    existing = {spec.name: read_staged(spark, args.existing, spec.name) for spec in STAR} if args.existing else None
+    splits = {FACT_ORDERS.name: Split.by_month()} if args.facts_by_month else {}
+    if args.customer_buckets:
+        splits[DIM_CUSTOMERS.name] = Split.by_hash(DIM_CUSTOMERS.key, args.customer_buckets)
+    set_up(_warehouse(spark, args), existing, splits)
+
+
+def _load(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Merge the processed zone into the warehouse."""
+    loads = load_warehouse(_warehouse(spark, args), args.processed, args.loaded_at, strict=args.refuse_misfits)
+    _show(load_summary(spark, loads))
+
+
+def _report(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Write the four standard reports."""
+    for name, report in write_reports(_warehouse(spark, args), args.reports).items():
+        print(name)
+        _show(report)
+
+
+def _run(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Refresh, load and report in one go."""
+    run = raw_to_reports(args.raw, args.processed, _warehouse(spark, args), args.reports, args.loaded_at, settings)
+    _conclude(spark, run.refresh.report)
+    _show(load_summary(spark, run.loads))
+
+
+def _repair(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Add placeholder customers and products for facts that lack theirs."""
+    _show(repair_orphans(_warehouse(spark, args)))
+
+
+def _compact(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Compact the CSV drops under ROOT/raw into Parquet, by the day on which each file was written."""
+    _show(compaction_summary(compact_drops(spark, args.root, args.output)))
+
+
+def _stream(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Run a streaming job on folders in which messages or CSV drops arrive."""
+    streams = [
+        watch_drops(spark, args.root, "orders", RAW_COLUMNS["orders"])
+        if option == "root"
+        else spark.readStream.schema(feed_schema(option)).parquet(getattr(args, option))
+        for option in _STREAM_NEEDS[args.job]
+        if option != "warehouse"
+    ]
+    job = _stream_job(spark, args, settings)
+    if args.every:
+        job.start(*streams, every=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(*streams)
+        _show(job.read())
+
+
+def _query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = all_queries()[args.name](spark, args.tables)
+    _show(store(result, args.output) if args.output else result)
+
+
+def _stream_job(spark: SparkSession, args: Namespace, settings: Settings) -> StreamJob:
+    folder, cleaning = args.output, settings.cleaning
+    warehouse = customers = products = None
+    if "warehouse" in _STREAM_NEEDS[args.job]:
+        warehouse = _warehouse(spark, args)
+        customers, products = warehouse.table(DIM_CUSTOMERS).read(), warehouse.table(DIM_PRODUCTS).read()
+    return {
+        "files": lambda: OrderFileIngest(spark, folder, cleaning),
+        "validate": lambda: OrderValidation(spark, folder, customers, products, settings),
+        "drop-retries": lambda: RetryFilter(spark, folder),
+        "upsert-facts": lambda: FactUpsert(warehouse, folder, cleaning),
+        "upsert-customers": lambda: CustomerUpsert(warehouse, folder, cleaning),
+        "daily-revenue": lambda: DailyRevenue(spark, folder, products, cleaning),
+        "monitor": lambda: QualityMonitor(spark, folder, cleaning=cleaning),
+        "sessions": lambda: OrderSessions(spark, folder),
+        "match-signups": lambda: SignupMatcher(spark, folder, customers),
+    }[args.job]()
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.namespace)
+
+
+def _conclude(spark: SparkSession, report: QualityReport) -> None:
+    _show(small_frame(spark, report.results, QualityReport.SCHEMA))
+    report.enforce()
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _settings(args: Namespace) -> Settings:
+    """The settings file, if any, overridden by the options of the same names."""
+    settings = Settings.from_yaml(args.config) if args.config else Settings()
+    given = {name: value for name, value in vars(args).items() if value is not None}
+    sections = {
+        name: replace(section, **{field.name: given[field.name] for field in fields(section) if field.name in given})
+        for name, section in vars(settings).items()
+    }
+    return Settings(**sections)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("tillstar", description=__doc__)
+    parser.add_argument("--config", metavar="YAML", help="settings file; options win over it")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(run: Callable, *folders: str) -> ArgumentParser:
+        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run, folders=folders)
+        for folder in folders:
+            sub.add_argument(f"--{folder}", metavar="URI", help=f"the {folder} folder")
+        if "warehouse" in folders:
+            sub.add_argument("--namespace", help="keep the tables registered under this name in Spark's catalog")
+        if {"raw", "processed"} <= set(folders):
+            _add_check_options(sub)
+        if {"processed", "warehouse"} <= set(folders):
+            now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+            sub.add_argument(
+                "--loaded-at", type=datetime.fromisoformat, default=now, help="stamp of new rows; now in UTC by default"
+            )
+        return sub
+
+    generate = command(_generate, "raw")
+    for table, rows in (("customers", 200), ("products", 80), ("orders", 3000)):
+        generate.add_argument(f"--{table}", type=int, default=rows, help=f"number of {table}; {rows} by default")
+    generate.add_argument("--seed", type=int, default=42)
+    generate.add_argument("--clean", action="store_true", help="leave out missing values, repeats and mixed dates")
+
+    command(_refresh, "raw", "processed")
+    command(_audit, "raw", "processed").add_argument("--incoming", metavar="URI", help="extracts to land first")
+
+    setup = command(_setup, "warehouse")
+    setup.add_argument("--existing", metavar="URI", help="rows to take over, in one Parquet folder per table")
+    setup.add_argument("--facts-by-month", action="store_true", help="loads then rewrite only the months that change")
+    setup.add_argument("--customer-buckets", type=int, metavar="N", help="keep customers in N parts by their id")
+
+    load = command(_load, "processed", "warehouse")
+    load.add_argument("--refuse-misfits", action="store_true", help="fail instead of quarantining rows that do not fit")
+
+    command(_report, "warehouse", "reports")
+    command(_run, "raw", "processed", "warehouse", "reports")
+    command(_repair, "warehouse")
+
+    compact = command(_compact)
+    compact.add_argument("--root", required=True, help="the folder above raw/")
+    compact.add_argument("--output", required=True, metavar="URI")
+
+    stream = command(_stream, "warehouse")
+    stream.add_argument("job", choices=_STREAM_NEEDS)
+    stream.add_argument("--output", required=True, metavar="URI", help="the job's outputs and checkpoints")
+    stream.add_argument("--orders", metavar="URI", help="where order messages arrive as Parquet")
+    stream.add_argument("--customers", metavar="URI", help="where customer messages arrive as Parquet")
+    stream.add_argument("--root", help="the folder above raw/")
+    stream.add_argument(
+        "--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop when caught up'
+    )
+
+    query = command(_query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--tables", required=True, metavar="URI", help="the folder of input tables")
+    query.add_argument("--output", metavar="URI", help="store the whole result here as Parquet")
+    return parser
+
+
+def _add_check_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--max-null-fraction", type=float)
+    parser.add_argument("--quantity-range", type=float, nargs=2, metavar=("LOW", "HIGH"))
+    parser.add_argument("--line-total-range", type=float, nargs=2, metavar=("LOW", "HIGH"))
+    parser.add_argument("--strict", action=argparse.BooleanOptionalAction, help="fail on a malformed number")

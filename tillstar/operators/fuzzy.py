@@ -36,7 +36,9 @@ def close_pairs(
             F.count_if(~F.col("is_probe")).alias("members"), F.count_if("is_probe").alias("probes")
         )
         promising = counts.where((F.col("members") > 0) & (F.col("probes") > 1)).drop("probes")
-        entries, seen = materialize_measuring(lookup(entries, promising, ["bucket"]), "buckets", crowded=F.count_if(is_crowded))
+        entries, seen = materialize_measuring(
+            lookup(entries, promising, ["bucket"]), "buckets", crowded=F.count_if(is_crowded)
+        )
         found.append(_compare(entries.where(~is_crowded), block, text, max_edits))
         if not seen["crowded"]:
             return union_all(found).distinct()

@@ -46,7 +46,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """
     links, graph = materialize_measuring(_shares(nodes, edges), "links", nodes=F.count_if("is_own"))
     score = F.col("score")
-    ranks = links.where("is_own").select(F.col("source").alias("node"), F.lit(1 / max(graph["nodes"], 1)).alias("score"))
+    ranks = links.where("is_own").select(
+        F.col("source").alias("node"), F.lit(1 / max(graph["nodes"], 1)).alias("score")
+    )
     stranded, change = 0.0, float(graph["nodes"] > 0)
     while change >= tolerance:
         even_share = (1 - damping + damping * stranded) / graph["nodes"]

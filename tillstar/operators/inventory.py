@@ -31,7 +31,9 @@ def header_layouts(drops: DataFrame, layouts: Mapping[str, Sequence[str]] = RAW_
         .where(F.col("dataset").isin(*layouts))
         .select("dataset", "landed_at", header_names(F.col("body")).alias("names"))
         .groupBy("dataset", F.array_join(names, ",").alias("header"))
-        .agg(F.count(names).alias("file_count"), F.min("landed_at").alias("first_landed_at"), F.min(names).alias("names"))
+        .agg(
+            F.count(names).alias("file_count"), F.min("landed_at").alias("first_landed_at"), F.min(names).alias("names")
+        )
         .where(F.col("file_count") > 0)
         .withColumns(
             {

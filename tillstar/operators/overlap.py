@@ -49,7 +49,9 @@ def overlapping_pairs(
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
     required = needed(groups_a, groups_b)
 
-    probes = _side(entries, "a").where(is_small | (F.col("remaining_a") >= needed(groups_a, groups_a if symmetric else fewest)))
+    probes = _side(entries, "a").where(
+        is_small | (F.col("remaining_a") >= needed(groups_a, groups_a if symmetric else fewest))
+    )
     members = _side(entries, "b").where(is_small | (F.col("remaining_b") >= needed(fewest, groups_b)))
     if symmetric:
         is_pair = (groups_a < groups_b) | ((groups_a == groups_b) & (F.col("item_a") < F.col("item_b")))
@@ -92,7 +94,10 @@ def _describe_entries(memberships: DataFrame, group: Sequence[str], min_groups:
 
     bit = F.when(F.col("level") > 0, F.pmod(F.xxhash64(*group), F.lit(64 * len(_WORDS))).cast("int"))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    words = [F.bit_or(F.when(F.shiftright(bit, 6) == index, mask).otherwise(0)).alias(word) for index, word in enumerate(_WORDS)]
+    words = [
+        F.bit_or(F.when(F.shiftright(bit, 6) == index, mask).otherwise(0)).alias(word)
+        for index, word in enumerate(_WORDS)
+    ]
     descending = Window.partitionBy("item").orderBy(F.desc("level"))
     whole_item = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # An item has one row per distinct group size here: at most the square root of twice the memberships.

@@ -53,7 +53,9 @@ def export_sample(star: Tables, folder: str, fraction: float = 0.1, seed: int =
         whole = star[spec.name]
         used = whole.join(sampled.select(spec.key).distinct(), spec.key, "left_semi")
         stored = store(used, files.join(folder, spec.name))
-        before, after = union_all(measure_orphans(sampled, spec.key, rows, spec.key) for rows in (whole, stored)).collect()
+        before, after = union_all(
+            measure_orphans(sampled, spec.key, rows, spec.key) for rows in (whole, stored)
+        ).collect()
         if before.orphan_rows != after.orphan_rows:
             raise ReconciliationError(f"sampling left facts without their {spec.name} row")
         return spec.name, stored

@@ -67,7 +67,9 @@ def gate_daily_deliveries(
         without_facts = [verdict.delivery_date for verdict in verdicts if not verdict.facts]
         together(
             spark,
-            lambda: store_partitions(facts.where(day.isin(passed)), facts_folder, DELIVERY_DATE, failed + without_facts),
+            lambda: store_partitions(
+                facts.where(day.isin(passed)), facts_folder, DELIVERY_DATE, failed + without_facts
+            ),
             lambda: store_partitions(messages.where(day.isin(failed)), quarantine_folder, DELIVERY_DATE, passed),
         )
     return small_frame(spark, verdicts, judged.schema)

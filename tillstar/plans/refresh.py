@@ -90,7 +90,9 @@ def audited_refresh(
         entries += [("write", table, str(rows)) for table, rows in counts]
         for size in sorted(sizes):
             log.info("%s: wrote %d data files, %d bytes", *size)
-    return AuditedRefresh(outcome, small_frame(spark, entries, "stage string, item string, outcome string"), written_files)
+    return AuditedRefresh(
+        outcome, small_frame(spark, entries, "stage string, item string, outcome string"), written_files
+    )
 
 
 def _check_and_publish(spark: SparkSession, extracts: Tables, zone: str, settings: Settings) -> Refresh:

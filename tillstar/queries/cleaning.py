@@ -68,7 +68,9 @@ def drop_undated(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def date_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dated raw order with the integer key of its day."""
-    return drop_undated(spark, sf_dir).select("order_id", "order_date", dates.date_key(F.col("order_date")).alias("date_key"))
+    return drop_undated(spark, sf_dir).select(
+        "order_id", "order_date", dates.date_key(F.col("order_date")).alias("date_key")
+    )
 
 
 def dedup_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +86,9 @@ def flag_present(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cast_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw product's price as it was spelled and as it is read."""
-    products = table(spark, sf_dir, "raw_products").select("product_id", F.col("unit_price").alias("spelled"), "unit_price")
+    products = table(spark, sf_dir, "raw_products").select(
+        "product_id", F.col("unit_price").alias("spelled"), "unit_price"
+    )
     return cleaning.parse_numbers(products, "unit_price")
 
 

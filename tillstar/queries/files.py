@@ -38,7 +38,9 @@ def header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compact_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact all drops into Parquet and count files, records and keys per dataset and day of arrival."""
     arrivals = table(spark, sf_dir, "landing_files")
-    return compaction_summary(compact_drops(spark, _landed(spark, sf_dir), scratch_folder(spark, "compacted"), arrivals))
+    return compaction_summary(
+        compact_drops(spark, _landed(spark, sf_dir), scratch_folder(spark, "compacted"), arrivals)
+    )
 
 
 def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,11 +6,20 @@ CSV drops of the raw zone, one row per file, and the two ``*_feed`` tables recor
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, RAW_COLUMNS, Tables, feed_schema, raw_schema
+from tillstar.model import (
+    DIM_CUSTOMERS,
+    DIM_DATE,
+    DIM_PRODUCTS,
+    FACT_ORDERS,
+    RAW_COLUMNS,
+    Tables,
+    feed_schema,
+    raw_schema,
+)
 from tillstar.operators.star import kept_star
 from tillstar.sources import files
 from tillstar.sources.extracts import write_extracts
@@ -18,10 +27,15 @@ from tillstar.sources.processed import publish
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.warehouse import Warehouse
 
+# The first day after the orders in the warehouse.
+YEAR_END = date(2025, 1, 1)
+
 # When the new extracts are loaded.
 LOAD_TIME = datetime(2025, 10, 1, 2)
 
-WAREHOUSE_TABLES = {"wh_customers": DIM_CUSTOMERS, "wh_products": DIM_PRODUCTS, "wh_dates": DIM_DATE, "wh_orders": FACT_ORDERS}
+WAREHOUSE_TABLES = {
+    "wh_customers": DIM_CUSTOMERS, "wh_products": DIM_PRODUCTS, "wh_dates": DIM_DATE, "wh_orders": FACT_ORDERS
+}
 
 SCHEMAS = {
     **{f"raw_{dataset}": raw_schema(dataset) for dataset in RAW_COLUMNS},

@@ -43,7 +43,9 @@ def quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the first column of each raw and warehouse table is free of repeats."""
     checked = {**_raw_tables(spark, sf_dir), **{name: table(spark, sf_dir, name) for name in WAREHOUSE_TABLES}}
-    return labelled({name: quality.measure_key(blanks_to_null(rows), rows.columns[0]) for name, rows in checked.items()})
+    return labelled(
+        {name: quality.measure_key(blanks_to_null(rows), rows.columns[0]) for name, rows in checked.items()}
+    )
 
 
 def check_null_fraction(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,9 +126,13 @@ def daily_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_delivery_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish or hold each day of the order feed by itself. Customers who signed up by feed are known."""
-    messages, signups, customers, products = tables(spark, sf_dir, "order_feed", "customer_feed", "wh_customers", "wh_products")
+    messages, signups, customers, products = tables(
+        spark, sf_dir, "order_feed", "customer_feed", "wh_customers", "wh_products"
+    )
     known = customers.select("customer_id").unionByName(signups.select("customer_id"))
-    return gate_daily_deliveries(messages, known, products, scratch_folder(spark, "facts"), scratch_folder(spark, "held"))
+    return gate_daily_deliveries(
+        messages, known, products, scratch_folder(spark, "facts"), scratch_folder(spark, "held")
+    )
 
 
 def _raw_tables(spark: SparkSession, sf_dir: str) -> Tables:

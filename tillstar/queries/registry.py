@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.queries import cleaning, files, quality, refresh, reports, streams, warehouse
+from tillstar.queries import cleaning, files, predictions, quality, refresh, reports, streams, warehouse
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (refresh, warehouse, cleaning, quality, files, reports, streams)
+AREAS = (refresh, warehouse, cleaning, quality, files, reports, streams, predictions)
 
 
 def all_queries() -> dict[str, Query]:

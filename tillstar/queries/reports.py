@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import affinity, catalog, customers, duplicates, history, reports, sales
-from tillstar.queries.inputs import table, tables
+from tillstar.queries.inputs import YEAR_END, table, tables
 from tillstar.sources.parquet import store
 from tillstar.sources.scratch import scratch_folder
 
-# The first day after the orders in the warehouse.
-YEAR_END = date(2025, 1, 1)
-
 
 def monthly_revenue_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue and orders per month and product category."""

@@ -9,14 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics import history, restatement
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, DIMENSIONS, FACT_ORDERS, LOADED_AT, STAR, Tables, TableSpec
+from tillstar.model import (
+    DIM_CUSTOMERS,
+    DIM_DATE,
+    DIM_PRODUCTS,
+    DIMENSIONS,
+    FACT_ORDERS,
+    LOADED_AT,
+    STAR,
+    Tables,
+    TableSpec,
+)
 from tillstar.operators.conform import conforming_rows
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import preview_changes, stamped, upsert
 from tillstar.operators.star import build_star
 from tillstar.plans import load
 from tillstar.plans.repair import repair_orphans
-from tillstar.queries.inputs import LOAD_TIME, extracts, new_processed_zone, new_warehouse, table, tables, warehouse_star
+from tillstar.queries.inputs import (
+    LOAD_TIME,
+    extracts,
+    new_processed_zone,
+    new_warehouse,
+    table,
+    tables,
+    warehouse_star,
+)
 from tillstar.session import together
 from tillstar.sources.parquet import store
 from tillstar.sources.scratch import materialize, scratch_folder

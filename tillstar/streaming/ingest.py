@@ -30,7 +30,9 @@ class OrderFileIngest(StreamJob):
         super().__init__(spark, folder)
         self.cleaning = cleaning
         self.accepted = BatchLog(spark, self.path("accepted"), f"file_path string, {_TYPED_ORDER}")
-        self.quarantine = BatchLog(spark, self.path("quarantine"), f"file_path string, {raw_schema('orders')}, reason string")
+        self.quarantine = BatchLog(
+            spark, self.path("quarantine"), f"file_path string, {raw_schema('orders')}, reason string"
+        )
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         reason = F.when(F.col("order_id").isNull(), "missing_id").otherwise(F.col("defect"))
@@ -90,7 +92,12 @@ class OrderValidation(StreamJob):
     """Routes each order message to the accepted table, typed, or to the quarantine with its raw values."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, customers: DataFrame, products: DataFrame, settings: Settings = Settings()
+        self,
+        spark: SparkSession,
+        folder: str,
+        customers: DataFrame,
+        products: DataFrame,
+        settings: Settings = Settings(),
     ):
         super().__init__(spark, folder)
         self.customers, self.products, self.settings = customers, products, settings
@@ -115,7 +122,9 @@ class OrderValidation(StreamJob):
     def read(self) -> DataFrame:
         """Every message with its ``status``, and its ``line_total`` if it was accepted."""
         accepted = self.accepted.read().select("feed_id", "order_id", F.lit("accepted").alias("status"), "line_total")
-        return accepted.unionByName(self.quarantine.read().select("feed_id", "order_id", "status"), allowMissingColumns=True)
+        return accepted.unionByName(
+            self.quarantine.read().select("feed_id", "order_id", "status"), allowMissingColumns=True
+        )
 
 
 class RetryFilter(StreamJob):

@@ -42,7 +42,9 @@ class SignupMatcher(StreamJob):
     carried along until the order feed has left its reach.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)):
+    def __init__(
+        self, spark: SparkSession, folder: str, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)
+    ):
         super().__init__(spark, folder)
         self.known_customers, self.reach = known_customers.select("customer_id"), reach
         self.matches = SettlingTable(
@@ -87,5 +89,7 @@ class SignupMatcher(StreamJob):
             return F.lit(False)
         received = F.col("received_at")
         order_settled = F.coalesce("match.received_at", received + F.lit(self.reach)) < moment(signups_reached)
-        signup_settled = received < moment(min(orders_reached - self.reach, signups_reached)) if orders_reached else False
+        signup_settled = (
+            received < moment(min(orders_reached - self.reach, signups_reached)) if orders_reached else False
+        )
         return F.when(F.col("is_order"), order_settled).otherwise(signup_settled)

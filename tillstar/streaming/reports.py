@@ -19,6 +19,7 @@ from tillstar.sources.versioned import VersionedTable
 from tillstar.streaming.job import StreamJob, each_batch
 from tillstar.streaming.outputs import BatchLog
 
+_VERSION = "struct<sent_at: timestamp_ntz, feed_id: bigint>"
 _BOOKING = "struct<order_date: date, category: string, micros: decimal(38,0)>"
 
 
@@ -34,9 +35,7 @@ class DailyRevenue(StreamJob):
         super().__init__(spark, folder)
         self.products, self.cleaning = products, cleaning
         self.ledger = BatchLog(
-            spark,
-            self.path("ledger"),
-            f"order_id string, version struct<sent_at: timestamp_ntz, feed_id: bigint>, booked {_BOOKING}, reversed {_BOOKING}",
+            spark, self.path("ledger"), f"order_id string, version {_VERSION}, booked {_BOOKING}, reversed {_BOOKING}"
         )
         self.report = VersionedTable(
             spark,
@@ -45,8 +44,12 @@ class DailyRevenue(StreamJob):
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        orders = type_orders(inspect_orders(messages, self.cleaning), self.cleaning).where(F.col("order_id").isNotNull())
-        versions = orders.select("order_id", F.struct("sent_at", "feed_id").alias("version"), "product_id", "order_date", "line_total")
+        orders = type_orders(inspect_orders(messages, self.cleaning), self.cleaning).where(
+            F.col("order_id").isNotNull()
+        )
+        versions = orders.select(
+            "order_id", F.struct("sent_at", "feed_id").alias("version"), "product_id", "order_date", "line_total"
+        )
         return {"book": each_batch(versions, self.book)}
 
     def book(self, versions: DataFrame, batch_id: int) -> None:
@@ -105,14 +108,19 @@ class QualityMonitor(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=1), cleaning: Cleaning = Cleaning()
+        self,
+        spark: SparkSession,
+        folder: str,
+        late_after: timedelta = timedelta(hours=1),
+        cleaning: Cleaning = Cleaning(),
     ):
         super().__init__(spark, folder)
         self.late_after, self.cleaning = late_after, cleaning
         self.hours = VersionedTable(
             spark,
             self.path("hours"),
-            "hour_start timestamp_ntz, messages bigint, late bigint, undated bigint, malformed bigint, missing_quantity bigint",
+            "hour_start timestamp_ntz, messages bigint, late bigint, undated bigint, malformed bigint, "
+            "missing_quantity bigint",
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -127,7 +135,9 @@ class QualityMonitor(StreamJob):
                 F.count_if(F.col("quantity").isNull()).alias("missing_quantity"),
             )
         )
-        return {"count": hourly.writeStream.outputMode("complete").foreachBatch(lambda rows, _: self.hours.replace(rows))}
+        return {
+            "count": hourly.writeStream.outputMode("complete").foreachBatch(lambda rows, _: self.hours.replace(rows))
+        }
 
     def read(self) -> DataFrame:
         """The counts of every hour that has a message."""

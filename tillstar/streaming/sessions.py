@@ -58,7 +58,9 @@ class OrderSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.gap, self.lateness = gap, lateness
-        self.sessions = SettlingTable(spark, self.path("sessions"), f"{_SESSION_SCHEMA}, messages bigint, order_count bigint")
+        self.sessions = SettlingTable(
+            spark, self.path("sessions"), f"{_SESSION_SCHEMA}, messages bigint, order_count bigint"
+        )
         self.too_late = BatchLog(spark, self.path("too_late"), feed_schema("orders"))
         self.recent = Carryover(
             spark, self.path("recent"), f"{_SESSION_SCHEMA}, sent_at timestamp_ntz, order_id string, is_settled boolean"

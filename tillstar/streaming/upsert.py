@@ -80,7 +80,9 @@ class FactUpsert(FeedUpsert):
     spec, dataset = FACT_ORDERS, "orders"
 
     def judge(self, messages: DataFrame) -> DataFrame:
-        return inspect_orders(messages, self.cleaning).withColumn("reason", F.coalesce(text_problems(self.spec), "defect"))
+        return inspect_orders(messages, self.cleaning).withColumn(
+            "reason", F.coalesce(text_problems(self.spec), "defect")
+        )
 
     def convert(self, counting: DataFrame) -> DataFrame:
         return order_facts(type_orders(counting, self.cleaning), "feed_id", "sent_at", "received_at")
