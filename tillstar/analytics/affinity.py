@@ -60,29 +60,30 @@ def similar_products(facts: DataFrame, min_buyers: int = 5, min_similarity: Frac
 def frequent_category_sets(
     facts: DataFrame, products: DataFrame, min_share: Fraction = Fraction(1, 20), min_customers: int = 10
 ) -> DataFrame:
-    """Every combination of categories, of any size, that enough customers have all bought from."""
+    """Every combination of categories, of any size, that enough customers have all bought from.
+
+    A rare category is in no such combination, so it is left out before a customer's categories are gathered.
+    Even an account that has bought everything then has no longer a list than the result has rows.
+    """
     categorised = products.where(F.col("category").isNotNull()).select("product_id", "category")
-    tastes, buyers = materialize_measuring(
-        lookup(facts, categorised, ["product_id"])
-        .select("customer_id", "category")
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.collect_list("category").alias("items"))
-        .select("items"),
-        "tastes",
-        count=F.count("*"),
-    )
-    needed = max(min_customers, math.ceil(min_share * buyers["count"]))
-    if buyers["count"] < needed:
-        sets = tastes.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    else:
+    bought = lookup(facts, categorised, ["product_id"]).select("customer_id", "category")
+    tastes = materialize(bought.distinct(), "tastes")
+    buyers = tastes.select("customer_id").distinct().count()
+    needed = max(min_customers, math.ceil(min_share * buyers))
+
+    common = tastes.groupBy("category").count().where(F.col("count") >= needed)
+    lists = lookup(tastes, common, ["category"]).groupBy("customer_id").agg(F.collect_list("category").alias("items"))
+    lists, listed = materialize_measuring(lists.select("items"), "category-lists", count=F.count("*"))
+    if listed["count"]:
         # FP-Growth rounds the share up to whole customers; aiming between two counts avoids float error.
-        sets = FPGrowth(minSupport=(needed - 0.5) / buyers["count"]).fit(tastes).freqItemsets
+        sets = FPGrowth(minSupport=(needed - 0.5) / listed["count"]).fit(lists).freqItemsets
+    else:
+        sets = lists.withColumn("freq", F.lit(0).cast("long"))
     return sets.select(
         F.sort_array("items").alias("categories"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("customers"),
-        (F.col("freq") / buyers["count"]).alias("support"),
+        F.try_divide("freq", F.lit(buyers)).alias("support"),
     )
 
 

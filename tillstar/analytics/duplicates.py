@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
 from tillstar.functions.text import fold_text
+from tillstar.operators.dedup import possible_repeats
 from tillstar.operators.fuzzy import close_pairs
 from tillstar.operators.graph import connected_components
 from tillstar.operators.joins import chunked_join, lookup
@@ -16,13 +17,14 @@ from tillstar.sources.scratch import materialize
 def suspected_double_orders(facts: DataFrame) -> DataFrame:
     """Orders that equal one with a smaller id in customer, product, day, quantity and price."""
     same = ["customer_id", "product_id", "date_key", "quantity", "unit_price_at_order"]
+    suspects = materialize(possible_repeats(facts.select("order_id", *same, "line_total"), same), "suspects")
     groups = (
-        facts.groupBy(*same)
+        suspects.groupBy(*same)
         .agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
     return (
-        lookup(facts, groups, same, match_nulls=True)
+        lookup(suspects, groups, same, match_nulls=True)
         .where(F.col("order_id") != F.col("original_order_id"))
         .select("order_id", "original_order_id", "customer_id", "line_total", "group_size")
     )

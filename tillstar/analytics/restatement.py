@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
@@ -11,6 +11,8 @@ from tillstar.operators.frames import records
 from tillstar.operators.joins import lookup, with_calendar
 from tillstar.operators.merge import pair_rows, upsert
 
+_BOOKING = ("date_key", "product_id", "line_total")
+
 
 def revenue_restatement(warehouse: Tables, sources: Tables) -> DataFrame:
     """Monthly revenue by category before and after merging ``sources``, for the months reported before.
@@ -19,26 +21,25 @@ def revenue_restatement(warehouse: Tables, sources: Tables) -> DataFrame:
     report. ``orders_gained`` and ``orders_lost`` count the orders that enter and leave each cell.
     """
     merged = {spec.name: upsert(warehouse[spec.name], sources[spec.name], spec) for spec in (DIM_PRODUCTS, DIM_DATE)}
-    orders = (
-        pair_rows(warehouse[FACT_ORDERS.name], sources[FACT_ORDERS.name], FACT_ORDERS)
-        .select(_booking("old").alias("before"), F.coalesce(_booking("new"), _booking("old")).alias("after"))
-        .transform(_with_cell, "before", warehouse)
-        .transform(_with_cell, "after", merged)
-    )
+    stars = {"before": warehouse, "after": merged}
+    moves = _moves(warehouse[FACT_ORDERS.name], sources[FACT_ORDERS.name], stars)
+    for side, star in stars.items():
+        moves = _with_cell(moves, side, star[DIM_PRODUCTS.name])
+
     sides = records(
-        {"is_after": side == "after", "cell": F.col(f"{side}_cell"), "amount": F.col(f"{side}.line_total")}
-        for side in ("before", "after")
+        {"is_after": side == "after", "cell": F.col(f"{side}_cell"), "amount": F.col(f"{side}_line_total")}
+        for side in stars
     )
-    after, moved = F.col("is_after"), F.col("moved")
+    after, moved, orders = F.col("is_after"), F.col("moved"), F.col("orders")
     return (
-        orders.select(F.inline(sides), (~F.col("before_cell").eqNullSafe(F.col("after_cell"))).alias("moved"))
+        moves.select(F.inline(sides), orders, (~F.col("before_cell").eqNullSafe(F.col("after_cell"))).alias("moved"))
         .where(F.col("cell").isNotNull())
         .groupBy("cell.year", "cell.month", "cell.category")
         .agg(
-            F.count_if(~after).alias("orders_before"),
-            F.count_if(after & moved).alias("orders_gained"),
-            F.count_if(~after & moved).alias("orders_lost"),
-            F.count_if(after).alias("orders_after"),
+            sum_or_zero(F.when(~after, orders)).alias("orders_before"),
+            sum_or_zero(F.when(after & moved, orders)).alias("orders_gained"),
+            sum_or_zero(F.when(~after & moved, orders)).alias("orders_lost"),
+            sum_or_zero(F.when(after, orders)).alias("orders_after"),
             sum_or_zero(F.when(~after, F.col("amount"))).alias("revenue_before"),
             sum_or_zero(F.when(after, F.col("amount"))).alias("revenue_after"),
         )
@@ -48,21 +49,23 @@ def revenue_restatement(warehouse: Tables, sources: Tables) -> DataFrame:
     )
 
 
-def _booking(side: str) -> Column:
-    row = F.col(side)
-    return F.when(
-        row.isNotNull(), F.struct(*(row[name].alias(name) for name in ("date_key", "product_id", "line_total")))
+def _moves(stored: DataFrame, incoming: DataFrame, stars: dict[str, Tables]) -> DataFrame:
+    """Orders and amounts per product and month before and after, so that few rows go on to meet the products."""
+    pairs = pair_rows(*(facts.select(FACT_ORDERS.key, *_BOOKING) for facts in (stored, incoming)), FACT_ORDERS)
+    versions = {"before": F.col("old"), "after": F.coalesce("new", "old")}
+    orders = pairs.select(*(versions[side][name].alias(f"{side}_{name}") for side in stars for name in _BOOKING))
+    for side, star in stars.items():
+        period = (F.col(name).alias(f"{side}_{name}") for name in ("year", "month"))
+        keyed = orders.withColumnRenamed(f"{side}_date_key", "date_key")
+        orders = with_calendar(keyed, star[DIM_DATE.name], *period, how="left").drop("date_key")
+    return orders.groupBy(*(f"{side}_{name}" for side in stars for name in ("product_id", "year", "month"))).agg(
+        F.count("*").alias("orders"), *(F.sum(f"{side}_line_total").alias(f"{side}_line_total") for side in stars)
     )
 
 
-def _with_cell(orders: DataFrame, side: str, star: Tables) -> DataFrame:
-    """Add the report cell of one side's booking; null if it lacks its date or product and so is in none."""
-    products = star[DIM_PRODUCTS.name].select("product_id", F.struct("category").alias("product"))
-    placed = (
-        orders.select("*", f"{side}.date_key", f"{side}.product_id")
-        .transform(with_calendar, star[DIM_DATE.name], F.struct("year", "month").alias("period"), how="left")
-        .transform(lookup, products, ["product_id"], "left")
-    )
-    is_reported = F.col("period").isNotNull() & F.col("product").isNotNull()
-    cell = F.when(is_reported, F.struct("period.year", "period.month", "product.category"))
-    return placed.select(*orders.columns, cell.alias(f"{side}_cell"))
+def _with_cell(moves: DataFrame, side: str, products: DataFrame) -> DataFrame:
+    """Add one side's cell of the report; null if the orders lack their date or product and so are in none."""
+    key, year, month = f"{side}_product_id", F.col(f"{side}_year"), F.col(f"{side}_month")
+    known = products.select(F.col("product_id").alias(key), "category", F.lit(True).alias("is_known"))
+    cell = F.when(F.col("is_known") & year.isNotNull(), F.struct(year.alias("year"), month.alias("month"), "category"))
+    return lookup(moves, known, [key], "left").select(*moves.columns, cell.alias(f"{side}_cell"))

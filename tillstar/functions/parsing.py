@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tillstar.settings import DATE_FORMATS
 
-_WHOLE_NUMBER = r"^ *[+-]?[0-9]+ *\z"
-_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_WHOLE_NUMBER = r"^ *+[+-]?+[0-9]++ *+\z"
+_DECIMAL_NUMBER = r"^ *+[+-]?+[0-9.]++(?:[eE][+-]?+[0-9]++)?+ *+\z"
+
+_ISO_FIELDS = ("yyyy", "MM", "dd")
 
 # What each field of a date format matches. The calendar has no year 0.
 _DATE_FIELDS = {
@@ -30,11 +32,8 @@ _DATE_FIELDS = {
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The real day that the whole text spells in one of ``formats``, or null.
-
-    A failed parse costs Spark an exception, so a format is only tried on text of its shape.
-    """
-    return F.coalesce(*(F.when(text.rlike(_shape(fmt)), F.try_to_date(text, fmt)) for fmt in formats))
+    """The real day that the whole text spells in one of ``formats``, or null."""
+    return F.coalesce(*(F.when(text.rlike(_shape(fmt)), _to_date(text, fmt)) for fmt in formats))
 
 
 def parse_whole(text: Column, as_type: str = "int") -> Column:
@@ -54,7 +53,20 @@ def is_finite(number: Column) -> Column:
 
 
 def _shape(date_format: str) -> str:
+    return "^" + "".join(_DATE_FIELDS.get(part, re.escape(part)) for part in _parts(date_format)) + r"\z"
+
+
+def _to_date(text: Column, date_format: str) -> Column:
+    """Fields of fixed width are put in ISO order and cast, which is faster than Spark's date formatter."""
+    if sorted(filter(str.isalpha, _parts(date_format))) != sorted(_ISO_FIELDS):
+        return F.try_to_date(text, date_format)
+    if date_format != "-".join(_ISO_FIELDS):
+        text = F.concat_ws("-", *(text.substr(date_format.index(field) + 1, len(field)) for field in _ISO_FIELDS))
+    return text.try_cast("date")
+
+
+def _parts(date_format: str) -> list[str]:
     parts = re.findall(r"y+|M+|d+|.", date_format)
     if any(part.isalpha() and part not in _DATE_FIELDS for part in parts):
         raise ValueError(f"date format {date_format!r} may only use {', '.join(_DATE_FIELDS)} and separators")
-    return "^" + "".join(_DATE_FIELDS.get(part, re.escape(part)) for part in parts) + r"\z"
+    return parts

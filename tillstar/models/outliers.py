@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import first_name_where
 from tillstar.operators.joins import lookup
 from tillstar.session import for_each
 from tillstar.settings import Thresholds
-from tillstar.sources.scratch import materialize_measuring
+from tillstar.sources.scratch import materialize
 
-# Each signal compares one value of an order with the past values of one of its keys.
+# Per key, the signals that compare one value of an order with that key's past values.
 _SIGNALS = {
-    "price": ("unit_price_at_order", "product_id"),
-    "quantity": ("quantity", "product_id"),
-    "spend": ("line_total", "customer_id"),
+    "product_id": {"price": "unit_price_at_order", "quantity": "quantity"},
+    "customer_id": {"spend": "line_total"},
 }
 
 # A key's own spread is blended with this many orders of typical spread, and is never taken to be below 5%.
@@ -45,12 +44,16 @@ def score_orders(
     scored = orders.where(passes).select(
         "order_id", "customer_id", "product_id", "quantity", "unit_price_at_order", "line_total"
     )
-    norms = for_each(orders.sparkSession, lambda signal: _norms(past, *signal), _SIGNALS.values())
-    for (name, (value, key)), (per_key, overall) in zip(_SIGNALS.items(), norms):
-        deviation = F.round(_deviation(_logarithm(value), overall), 3).alias(f"{name}_score")
-        scored = lookup(scored, per_key, [key], "left").select(*scored.columns, deviation)
+    norms = for_each(orders.sparkSession, lambda key: _norms(past, key), _SIGNALS)
+    # One join per key: a second one would reuse the first's partitions, and a hot key could not be split.
+    for (key, signals), (per_key, overall) in zip(_SIGNALS.items(), norms):
+        deviations = [
+            F.round(_deviation(_logarithm(value), F.col(f"{name}_norm"), overall[name]), 3).alias(f"{name}_score")
+            for name, value in signals.items()
+        ]
+        scored = lookup(scored, per_key, [key], "left").select(*scored.columns, *deviations)
 
-    sizes = {name: F.abs(f"{name}_score") for name in _SIGNALS}
+    sizes = {name: F.abs(f"{name}_score") for signals in _SIGNALS.values() for name in signals}
     largest = first_name_where({name: size == F.col("score") for name, size in sizes.items()})
     return scored.withColumn("score", F.greatest(*sizes.values(), F.lit(0.0))).withColumn(
         "review_reason", F.when(F.col("score") >= review_from, largest)
@@ -61,24 +64,34 @@ def _logarithm(value: str) -> Column:
     return F.when(F.col(value).between(0, 1e300), F.log1p(value))
 
 
-def _norms(past: DataFrame, value: str, key: str) -> tuple[DataFrame, dict]:
-    """Each key's count, mean and sum of squared deviations, and the same figures over all keys."""
-    x, seen, mean, squares = _logarithm(value), F.col("seen"), F.col("mean"), F.col("squares")
-    per_key = past.where(x.isNotNull()).groupBy(key).agg(
-        F.count("*").alias("seen"), F.avg(x).alias("mean"), (F.var_pop(x) * F.count("*")).alias("squares")
-    )
-    overall_mean = F.try_divide(F.sum(seen * mean), F.sum(seen))
-    return materialize_measuring(
-        per_key,
-        "norms",
-        mean=overall_mean,
-        variance=F.try_divide(F.sum(squares + seen * mean * mean), F.sum(seen)) - overall_mean * overall_mean,
-        within=F.zeroifnull(F.try_divide(F.sum(squares), F.sum(seen - 1))),
+def _norms(past: DataFrame, key: str) -> tuple[DataFrame, Row]:
+    """The stored norms of each value of ``key``, one column per signal, and each signal's figures over all."""
+    signals = _SIGNALS[key]
+    norms = [_norm(_logarithm(value)).alias(f"{name}_norm") for name, value in signals.items()]
+    stored = materialize(past.groupBy(key).agg(*norms), "norms")
+    return stored, stored.agg(*(_pooled(F.col(f"{name}_norm")).alias(name) for name in signals)).first()
+
+
+def _norm(x: Column) -> Column:
+    """Count, mean and sum of squared deviations; null without values."""
+    seen = F.count(x)
+    squares = F.var_pop(x) * seen
+    return F.when(seen > 0, F.struct(seen.alias("seen"), F.avg(x).alias("mean"), squares.alias("squares")))
+
+
+def _pooled(norm: Column) -> Column:
+    """Mean and variance of all values, and their variance ``within`` a key."""
+    seen, mean, squares = norm["seen"], norm["mean"], norm["squares"]
+    overall = F.try_divide(F.sum(seen * mean), F.sum(seen))
+    return F.struct(
+        overall.alias("mean"),
+        (F.try_divide(F.sum(squares + seen * mean * mean), F.sum(seen)) - overall * overall).alias("variance"),
+        F.zeroifnull(F.try_divide(F.sum(squares), F.sum(seen - 1))).alias("within"),
     )
 
 
-def _deviation(x: Column, overall: dict) -> Column:
-    seen = F.col("seen")
-    own = (F.col("squares") + _PRIOR_ORDERS * overall["within"]) / (seen - 1 + _PRIOR_ORDERS) * (1 + 1 / seen)
-    variance = F.greatest(F.coalesce(own, F.lit(overall["variance"])), F.lit(_LEAST_VARIANCE))
-    return (x - F.coalesce("mean", F.lit(overall["mean"]))) / F.sqrt(variance)
+def _deviation(x: Column, norm: Column, overall: Row) -> Column:
+    seen = norm["seen"]
+    own = (norm["squares"] + _PRIOR_ORDERS * overall.within) / (seen - 1 + _PRIOR_ORDERS) * (1 + 1 / seen)
+    variance = F.greatest(F.coalesce(own, F.lit(overall.variance)), F.lit(_LEAST_VARIANCE))
+    return (x - F.coalesce(norm["mean"], F.lit(overall.mean))) / F.sqrt(variance)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.sources.scratch import materialize
+
+_HASH = "_hash"
 _PLACE = "_place"
 _SPLIT = "_split"
 
@@ -43,3 +46,14 @@ def mark_best(rows: DataFrame, keys: Sequence[str], preference: Sequence[Column
         .withColumn(flag, won_split & (F.row_number().over(in_split) == 1))
         .drop(_SPLIT, _PLACE)
     )
+
+
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, plus the odd one whose key merely hashes like another.
+
+    Repeats are rare, so this spares most rows the exact comparison that follows. Finding them shuffles only
+    64-bit hashes. Those found are stored, which tells Spark whether they are few enough to broadcast.
+    """
+    hashed = rows.withColumn(_HASH, F.xxhash64(*keys))
+    repeated = hashed.groupBy(_HASH).count().where(F.col("count") > 1).select(_HASH)
+    return hashed.join(materialize(repeated, "repeated-keys"), _HASH, "left_semi").drop(_HASH)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.model import RAW_COLUMNS
-from tillstar.sources.drops import dataset_of, file_name, header_names
+from tillstar.sources.drops import dataset_of, file_name, header_line, header_names
 
 
 def folder_totals(listing: DataFrame) -> DataFrame:
@@ -29,12 +29,16 @@ def header_layouts(drops: DataFrame, layouts: Mapping[str, Sequence[str]] = RAW_
     return (
         drops.withColumn("dataset", dataset_of(F.col("file_path")))
         .where(F.col("dataset").isin(*layouts))
-        .select("dataset", "landed_at", header_names(F.col("body")).alias("names"))
+        .groupBy("dataset", header_line(F.col("body")).alias("line"))
+        .agg(F.count("*").alias("files"), F.min("landed_at").alias("landed_at"))
+        .withColumn("names", header_names(F.col("line")))
+        .where(F.col("line").isNotNull())
         .groupBy("dataset", F.array_join(names, ",").alias("header"))
         .agg(
-            F.count(names).alias("file_count"), F.min("landed_at").alias("first_landed_at"), F.min(names).alias("names")
+            F.sum("files").alias("file_count"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.min(names).alias("names"),
         )
-        .where(F.col("file_count") > 0)
         .withColumns(
             {
                 "missing_columns": F.array_join(F.array_except(expected, names), ","),

@@ -53,5 +53,8 @@ def chunked_join(
 
 
 def with_calendar(facts: DataFrame, dates: DataFrame, *columns: str | Column, how: str = "inner") -> DataFrame:
-    """Add columns of the date dimension. With one row per day it cannot outgrow a broadcast."""
+    """Add columns of the date dimension.
+
+    Its key is the day, so it is bounded by the calendar, at 36,525 rows a century, and safe to broadcast.
+    """
     return facts.join(F.broadcast(dates.select("date_key", *columns)), "date_key", how)

@@ -11,6 +11,7 @@ from tillstar.functions.money import sum_or_zero
 from tillstar.functions.parsing import parse_date, parse_decimal, parse_whole
 from tillstar.functions.text import blank_to_null, first_name_where, named, names_where
 from tillstar.operators.cleaning import blanks_to_null
+from tillstar.operators.dedup import possible_repeats
 from tillstar.operators.frames import records, summarise
 from tillstar.settings import DATE_FORMATS
 
@@ -109,6 +110,7 @@ def conflicting_keys(raw: DataFrame, key: str) -> DataFrame:
     return (
         blanks_to_null(raw)
         .where(F.col(key).isNotNull())
+        .transform(possible_repeats, [key])
         .groupBy(key, *map(named, others))
         .agg(F.count("*").alias("_copies"))
         .groupBy(F.col(key).alias("row_key"))
@@ -143,13 +145,14 @@ def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.005) ->
 
 
 def _kind(text: Column) -> Column:
-    return first_name_where(
-        {
-            "int": parse_whole(text).isNotNull(),
-            "bigint": parse_whole(text, "bigint").isNotNull(),
-            "double": parse_decimal(text).isNotNull(),
-            "date": parse_date(text, ["yyyy-MM-dd"]).isNotNull(),
-            "boolean": text.rlike(r"(?i)^(true|false)\z"),
-            "string": text.isNotNull(),
-        }
+    figures = {
+        "int": parse_whole(text).isNotNull(),
+        "bigint": (F.octet_length(text) >= len(str(2**31))) & parse_whole(text, "bigint").isNotNull(),
+        "double": parse_decimal(text).isNotNull(),
+        "date": parse_date(text, ["yyyy-MM-dd"]).isNotNull(),
+    }
+    is_boolean = F.octet_length(text).between(4, 5) & text.rlike(r"(?i)^(true|false)\z")
+    # Spaces, signs, points and digits all sort before the colon, so one comparison spares words the patterns.
+    return F.coalesce(
+        F.when(text < ":", first_name_where(figures)).when(is_boolean, "boolean"), F.when(text.isNotNull(), "string")
     )

@@ -27,6 +27,7 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 _CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[!_.]*.csv"}
 _SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 _BYTE_ORDER_MARK = "^\ufeff"
+_FIRST_LINE = _BYTE_ORDER_MARK + r"?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
@@ -38,7 +39,7 @@ def write_drops(drops: DataFrame, root: str) -> None:
     """
     spark = drops.sparkSession
     files.make_folder(spark, files.join(root, RAW))
-    root_uri = files.locate(spark, files.qualify(spark, root))[1].toUri().toASCIIString()
+    root_uri = files.arrow_uri(spark, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = FileSystem.from_uri(root_uri)
@@ -106,9 +107,14 @@ def parse_drops(drops: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _bind(_lines_of_bodies(drops), columns)
 
 
-def header_names(body: Column) -> Column:
-    """The names in a file's header, as an array; null for a file without one."""
-    return _names(F.get(_lines(body), 0))
+def header_line(body: Column) -> Column:
+    """A file's first line that is not blank; null if it has none."""
+    return blank_to_null(F.regexp_extract(body, _FIRST_LINE, 1))
+
+
+def header_names(line: Column) -> Column:
+    """The names in a header line, unquoted, as an array."""
+    return F.transform(_fields(line), _unquote)
 
 
 def dataset_of(path: Column) -> Column:
@@ -137,7 +143,7 @@ def _lines_of_bodies(drops: DataFrame) -> DataFrame:
     lines = F.col("lines")
     return (
         drops.select("file_path", _lines(F.col("body")).alias("lines"))
-        .withColumn("header", _names(F.get(lines, 0)))
+        .withColumn("header", header_names(F.get(lines, 0)))
         .select("file_path", "header", F.explode(F.slice(lines, 2, F.size(lines))).alias("line"))
     )
 
@@ -150,7 +156,7 @@ def _lines_of_splits(text: DataFrame, path: Column) -> DataFrame:
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
     ).where(F.col("line") != "")
     headers = lines.groupBy("file_path").agg(
-        _names(F.min_by("line", "place")).alias("header"), F.min("place").alias("header_place")
+        header_names(F.min_by("line", "place")).alias("header"), F.min("place").alias("header_place")
     )
     return (
         lookup(lines, headers, ["file_path"])
@@ -170,10 +176,6 @@ def _bind(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _names(line: Column) -> Column:
-    return F.transform(_fields(line), _unquote)
-
-
 def _fields(line: Column) -> Column:
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))

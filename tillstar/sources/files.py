@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(target).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow, inside a Python task, finds ``path``. It knows S3 as ``s3``, not ``s3a``."""
+    filesystem, target = locate(spark, path)
+    return re.sub("^s3a:", "s3:", filesystem.makeQualified(target).toUri().toASCIIString())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents where missing."""
     filesystem, target = locate(spark, path)

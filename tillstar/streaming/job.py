@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,9 +47,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch at an interval such as ``"1 minute"``, or else until all present input is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # The number of state partitions is fixed by the first run and cannot be adapted later.
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_set(self.spark, defaults | (_STATE_ON_DISK if self.keeps_every_key else {})):
+        with _unless_set(self.spark, self._session_defaults()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoints", name))
                 for name, writer in self.writers(*streams).items()
@@ -56,18 +55,42 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived since the last run, then stop."""
-        queries = self.start(*streams)
-        try:
+        with self._running(streams) as queries:
             for query in queries:
                 query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+
+    def keep_up(self, *streams: DataFrame, every: str) -> None:
+        """Run a batch at every interval until one of the job's queries fails or is stopped."""
+        with self._running(streams, every) as queries:
+            for query in cycle(queries):
+                if query.awaitTermination(timeout=1):
+                    return
 
     def path(self, *names: str) -> str:
         """A path below the job's folder."""
         return files.join(self.folder, *names)
 
+    @contextmanager
+    def _running(self, streams: Sequence[DataFrame], every: str | None = None) -> Iterator[list[StreamingQuery]]:
+        # A query copies the session's settings when it starts, but its file sources keep reading the original.
+        with _unless_set(self.spark, self._session_defaults()):
+            queries = self.start(*streams, every=every)
+            try:
+                yield queries
+            finally:
+                for query in queries:
+                    query.stop()
+
+    def _session_defaults(self) -> dict[str, str]:
+        slots = str(self.spark.sparkContext.defaultParallelism)
+        return {
+            # The number of state partitions is fixed by the first run and cannot be adapted later.
+            "spark.sql.shuffle.partitions": slots,
+            # Spark would otherwise start one task for each file of a batch, just to look up its size.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": slots,
+            **(_STATE_ON_DISK if self.keeps_every_key else {}),
+        }
+
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """``foreachBatch`` for a handler that may use the batch many times and take scratch space."""
