@@ -43,12 +43,10 @@ _NAMES = [
 _EMAILS = ["a@shop.example", "A@Shop.example ", "b@shop.example", "not given", " ", "e" * 256, "", None]
 _STATES = ["QA", "QA", "QA", "QB", "qa", "QA ", "😀😀", "", None]
 _CATEGORIES = ["Garden", "Garden", "garden", "Garden ", "Toys", "Toys", "Tea, Coffee", "Éclairs", "", None]
-_GOOD_DATES = [
-    "2024-02-29", "02/29/2024", "29-02-2024", "07/03/2024", "07-03-2024", "2023-12-31", "03/03/2025", "0001-01-01"
-]
-_BAD_DATES = [
-    "2023-02-29", "2024-3-7", " 2024-03-07", "2024-03-07\n", "2024-03-07 08:00:00", "0000-01-01", "٢٠٢٤-٠٣-٠٧", "", None
-]
+_LEAP_DAY = ["2024-02-29", "02/29/2024", "29-02-2024"]
+_GOOD_DATES = [*_LEAP_DAY, "07/03/2024", "07-03-2024", "2023-12-31", "03/03/2025", "0001-01-01"]
+_NEAR_MISSES = ["2024-3-7", " 2024-03-07", "2024-03-07\n", "2024-03-07 08:00:00"]
+_BAD_DATES = ["2023-02-29", *_NEAR_MISSES, "0000-01-01", "٢٠٢٤-٠٣-٠٧", "", None]
 _QUANTITIES = ["1", "2", "100", "101", "0", "-3", "+4", " 5 ", "007", "2147483647", "", None]
 _BAD_QUANTITIES = ["2147483648", "9" * 20, "2.0", "1e2", "two", "\t2", "2\n", "٢", " "]
 _PRICES = ["9.99", "1000", "1000.01", "0", "-0.0", "-2.5", ".5", "5.", "+1E2", " 3.25 ", "1e13", "", None]
@@ -156,9 +154,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
     def feed(make, count: int) -> list[tuple]:
         def sent() -> tuple:
-            return (
-                _FEED_START + timedelta(minutes=30 * rng.randrange(200), microseconds=pick([0, 0, 0, 1])), pick(records)
-            )
+            offset = timedelta(minutes=30 * rng.randrange(200), microseconds=pick([0, 0, 0, 1]))
+            return _FEED_START + offset, pick(records)
 
         records = [make() for _ in range(count // 2)]
         delays = [timedelta(hours=hours, microseconds=over) for hours in (0, 0, 0, 1, 24) for over in (0, 0, 1)]

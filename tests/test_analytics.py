@@ -41,9 +41,8 @@ def test_identity_clusters(spark, shop):
     holders = defaultdict(list)
     for customer in rows_of(shop, "wh_customers"):
         email = folded(customer["email"])
-        signup = (
-            folded(customer["first_name"]), folded(customer["last_name"]), customer["state"], customer["signup_date"]
-        )
+        names = folded(customer["first_name"]), folded(customer["last_name"])
+        signup = (*names, customer["state"], customer["signup_date"])
         for trait in [("id", customer["customer_id"])] + [("email", email)] * ("@" in email) + [signup] * all(signup):
             holders[trait].append(customer["customer_id"])
     cluster_of = brute_force.components((ids[0], other) for ids in holders.values() for other in ids)
@@ -59,9 +58,8 @@ def test_journey_rank(spark, shop):
         (o["customer_id"], o["date_key"], o["order_id"], o["product_id"]) for o in rows_of(shop, "wh_orders")
     )
     steps = [(a[3], b[3]) for a, b in pairwise(orders) if a[0] == b[0] and a[3] != b[3]]
-    scores, arrivals = (
-        brute_force.page_rank({order[3] for order in orders}, Counter(steps)), Counter(b for _, b in steps)
-    )
+    scores = brute_force.page_rank({order[3] for order in orders}, Counter(steps))
+    arrivals = Counter(target for _, target in steps)
     ranked = reports.product_journey_rank(spark, shop).collect()
     assert_rows([row[:2] for row in ranked], [(product, arrivals[product]) for product in scores])
     assert {row.product_id: row.score for row in ranked} == pytest.approx(scores, rel=1e-8)

@@ -7,11 +7,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tillstar.functions.dates import hour_start, slot_number
+from tillstar.functions.dates import day_of_key, hour_start, slot_number
 from tillstar.functions.money import from_micros, ratio_to_cents, to_micros
 from tillstar.functions.parsing import parse_date, parse_decimal, parse_whole
 from tillstar.model import raw_schema
 from tillstar.operators.cleaning import clean_customers, clean_orders, clean_products, judge_orders, type_orders
+from tillstar.operators.recovery import recover_orders
 from tillstar.operators.star import date_dimension, order_facts
 from tillstar.queries.inputs import table
 from tillstar.settings import Cleaning
@@ -59,15 +60,18 @@ def test_date_formats_are_a_setting(check):
         parse_date(F.lit(""), ["yy-MM-dd"])
 
 
+def test_only_the_key_of_a_real_day_gives_a_date(check):
+    unreal = [20230229, 20241301, 20240100, 0, -20240101, 10**12, None]
+    check(day_of_key, {20240229: date(2024, 2, 29), 1_01_01: date(1, 1, 1), **dict.fromkeys(unreal)}, "bigint")
+
+
 def test_whole_numbers(check):
     check(parse_whole, {" +007 ": 7, "-2147483648": -(2**31), **dict.fromkeys(["2147483648", "2.0", "\t2", "٢", ""])})
 
 
 def test_decimal_numbers(check):
-    check(
-        parse_decimal,
-        {" .5": 0.5, "5.": 5.0, "-1E2": -100.0, **dict.fromkeys(["$4.5", "4,5", "NaN", "1e999", "1d", "."])},
-    )
+    unreadable = ["$4.5", "4,5", "NaN", "1e999", "1d", ".", "1.2.3", ".e1"]
+    check(parse_decimal, {" .5": 0.5, "5.": 5.0, "-1E2": -100.0, **dict.fromkeys(unreadable)})
 
 
 def test_amounts_are_taken_to_six_decimals_at_any_size(check):
@@ -155,3 +159,23 @@ def test_date_dimension_has_only_days_with_facts(frame):
             (20241231, date(2024, 12, 31), 2024, 12, 31, 4, "Tuesday"),
         ],
     )
+
+
+def test_slips_with_one_reading_are_recovered_and_doubtful_values_are_not(frame):
+    orders = [
+        ("timed", "2", " 3/7/2024 09:15:00", "5"),
+        ("compact", "2.0", "20240307", "$5"),
+        ("comma", None, "7-3-2024", "4,5"),
+        ("thousands", "2", "2024-03-07", "1,000"),
+        ("fraction", "2.5", "2024-03-07", "5"),
+        ("blank", " ", "2024-03-07", "5"),
+        ("draft", "2", "draft", "5"),
+        ("resent", "2", "2024-03-07", "$5"),
+        ("resent", "2", "2024-03-07", "5"),
+        (None, "2", "2024-03-07", "$5"),
+    ]
+    raw = frame([(order_id, "C", "P", *values) for order_id, *values in orders], raw_schema("orders"))
+    assert_rows(
+        recover_orders(raw).select("order_id", "date_key", "line_total", "quantity_was_imputed"),
+        [("timed", 20240307, 10.0, False), ("compact", 20240307, 10.0, False), ("comma", 20240307, 4.5, True)],
+    )

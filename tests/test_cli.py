@@ -7,15 +7,20 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.shop import GOOD_ORDER, HUGE_ORDER, write_delivery
-from tillstar.cli import main
+from tillstar.cli import COMMANDS, main
+from tillstar.cli.analysis import ANALYSES
 from tillstar.model import FACT_ORDERS
-from tillstar.queries.inputs import table
+from tillstar.queries.inputs import new_warehouse, table
+from tillstar.queries.registry import all_queries
 from tillstar.queries.reports import imputation_rate
 from tillstar.settings import Settings
+from tillstar.sources.drops import write_drops
 from tillstar.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+REPOSITORY = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def run(tmp_path):
@@ -53,9 +58,86 @@ def test_options_win_over_the_settings_file(run, folder, capsys):
     assert Path(folder("elsewhere/fact_orders")).is_dir()
 
 
+def test_a_load_is_previewed_screened_reconciled_and_undone(spark, run, folder, capsys):
+    write_delivery(folder("raw"), GOOD_ORDER)
+    assert run("refresh") == run("preview", "--output", folder("preview")) == 0
+    assert spark.read.parquet(folder("preview")).where("change_type = 'insert'").count() == 4
+    assert run("load", "--loaded-at", "2025-10-01") == run("reconcile") == 0
+    assert run("screen", "--output", folder("screened")) == 0
+    assert spark.read.parquet(folder("screened/drift")).where("max_gap = 0").count() == 3
+
+    assert run("undo", "--loaded-at", "2025-10-01") == run("unused-versions") == 0
+    assert run("reconcile") == 1
+    printed = capsys.readouterr()
+    assert "fact_orders/v00000001" in printed.out and "missing or different in dim_customers" in printed.err
+
+
+def test_raw_orders_are_profiled_quarantined_and_recovered(spark, run, folder):
+    write_delivery(folder("raw"), GOOD_ORDER, "O1,C1,P1,3,2024-02-29,4.5", "O2,C1,P1,1,2024-02-29,$4")
+    for aspect, rows in (("types", 16), ("values", 16), ("conflicts", 1)):
+        assert run("profile", aspect, "--output", folder(aspect)) == 0
+        assert spark.read.parquet(folder(aspect)).count() == rows
+    assert run("quarantine", "--output", folder("sorted")) == run("recover", "--output", folder("recovered")) == 0
+    assert_rows(spark.read.parquet(folder("sorted/quarantine")).select("reason"), [("duplicate",), ("bad_price",)])
+    assert_rows(spark.read.parquet(folder("recovered")).select("order_id", "line_total"), [("O2", 4.0)])
+
+
+def test_drops_are_listed_compacted_and_ingested(spark, run, awkward_shop, folder, capsys):
+    write_drops(table(spark, awkward_shop, "landing_files"), folder("root"))
+    assert run("inventory", "--root", folder("root")) == 0
+    assert "order_date,order_id,quantity" in capsys.readouterr().out
+    for command, written in (("compact", "orders"), ("stream-files", "accepted")):
+        assert run(command, "--root", folder("root"), "--output", folder(command)) == 0
+        assert spark.read.parquet(folder(f"{command}/{written}")).count() > 0
+
+
+@pytest.mark.parametrize(
+    ("arguments", "written"),
+    [
+        *((f"analyse {name} --as-of 2024-10-01", "") for name in ANALYSES),
+        ("predict spend --as-of 2024-10-01", "predictions"),
+        ("export", ""),
+        ("sample --fraction 0.5", "fact_orders"),
+    ],
+)
+def test_commands_that_read_the_warehouse_store_their_result(spark, run, medium_shop, folder, arguments, written):
+    warehouse = new_warehouse(spark, medium_shop).folder
+    assert run(*arguments.split(), "--warehouse", warehouse, "--output", folder("out")) == 0
+    assert not spark.read.parquet(folder(f"out/{written}")).isEmpty()
+
+
+def test_defect_rates_are_options(spark, run, small_shop, folder):
+    warehouse, rates = new_warehouse(spark, small_shop).folder, ["--missing-rate", "1", "--repeat-rate", "1"]
+    assert run("inject-defects", "--warehouse", warehouse, "--output", folder("dirty"), *rates) == 0
+    copies = spark.read.csv(folder("dirty"), header=True).groupBy("order_id", "quantity").count()
+    assert_rows(copies.drop("order_id").distinct(), [(None, 2)])
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs"),
+    [
+        ("gate-days", ["orders", "customers", "warehouse"]),
+        ("stream-validate", ["orders", "warehouse"]),
+        ("stream-drop-retries", ["orders"]),
+        ("stream-customers", ["customers", "warehouse"]),
+        ("stream-revenue", ["orders", "warehouse"]),
+        ("stream-monitor", ["orders"]),
+        ("stream-sessions", ["orders"]),
+        ("stream-signups", ["orders", "customers", "warehouse"]),
+    ],
+)
+def test_commands_on_the_feeds_write_their_outputs(spark, run, awkward_shop, folder, command, inputs):
+    places = {"warehouse": new_warehouse(spark, awkward_shop).folder}
+    for dataset, feed in (("orders", "order_feed"), ("customers", "customer_feed")):
+        places[dataset] = folder(dataset)
+        table(spark, awkward_shop, feed).write.parquet(places[dataset])
+    assert run(command, *(f"--{name}={places[name]}" for name in inputs), "--output", folder("out")) == 0
+    assert any(Path(folder("out")).rglob("*.parquet"))
+
+
 def test_a_stream_catches_up_and_stops(spark, run, small_shop, folder):
     table(spark, small_shop, "order_feed").write.parquet(folder("inbox"))
-    assert run("stream", "upsert-facts", "--orders", folder("inbox"), "--output", folder("job")) == 0
+    assert run("stream-facts", "--orders", folder("inbox"), "--output", folder("job")) == 0
     assert Warehouse(spark, folder("warehouse")).table(FACT_ORDERS).read().count() > 0
 
 
@@ -76,5 +158,11 @@ def test_a_missing_folder_or_a_misspelt_setting_is_a_usage_error(tmp_path, capsy
 
 
 def test_the_example_settings_show_the_defaults():
-    example = Settings.from_yaml(Path(__file__).parents[1] / "config" / "tillstar.yaml")
+    example = Settings.from_yaml(REPOSITORY / "config" / "tillstar.yaml")
     assert example == Settings(folders=example.folders)
+
+
+def test_every_command_and_query_is_documented():
+    readme, jobs = (REPOSITORY.joinpath(name).read_text() for name in ("README.md", "docs/queries.md"))
+    assert [command.name for command in COMMANDS if f"`{command.name}`" not in readme] == []
+    assert [name for name in all_queries() if f"`{name}`" not in jobs] == []

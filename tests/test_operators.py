@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_rows
+from tillstar.operators.dedup import possible_repeats
 from tillstar.operators.fuzzy import close_pairs
 from tillstar.operators.graph import connected_components, page_rank
 from tillstar.operators.joins import chunked_join, lookup
@@ -25,6 +26,12 @@ def test_lookup_matches_nulls_only_when_asked(frame):
     assert_rows(lookup(rows, table, ["key"], match_nulls=True), [("a", 1), (None, 2)])
 
 
+def test_possible_repeats_include_null_keys_both_zeros_and_not_a_number(frame):
+    repeated = [("a", None), ("a", None), ("b", 0.0), ("b", -0.0), (None, math.nan), (None, math.nan)]
+    rows = frame([*repeated, ("a", 1.0), ("c", 0.0)], "key string, price double")
+    assert_rows(possible_repeats(rows, ["key", "price"]), repeated)
+
+
 def test_chunked_join_is_an_ordinary_join(frame):
     members = frame([("big", 50, n) for n in range(50)] + [("small", 1, 0)], "key string, size int, member int")
     probes = members.withColumnRenamed("member", "probe")
@@ -40,9 +47,8 @@ def test_scans_equal_windows_when_a_group_spans_many_slices(frame, many_tasks, k
         "key string, time int, value int",
     )
     value, in_time = F.col("value"), Window.partitionBy(*keys).orderBy("time")
-    before, after = (
-        in_time.rowsBetween(Window.unboundedPreceding, -1), in_time.rowsBetween(1, Window.unboundedFollowing)
-    )
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    after = in_time.rowsBetween(1, Window.unboundedFollowing)
     lined_up = line_up(rows, keys, ["time"])
     assert len(lined_up.inputFiles()) > 4
     scanned = scan(lined_up, keys, total=sum_before(value), last=last_before(value), next=first_after(value))

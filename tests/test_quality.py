@@ -1,6 +1,7 @@
 """Each kind of check on rows that pass it and rows that fail it, and the profiles of raw tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillstar.operators import quality
 from tillstar.operators.profiling import discover_types, heavy_keys
@@ -25,7 +26,8 @@ from tillstar.operators.quality import QualityError, QualityReport
 )
 def test_check(frame, make_check, values, violations, passed):
     tables = {
-        "t": frame([(value,) for value in values], "x double"), "parents": frame([(1,), (1,), (None,)], "id double")
+        "t": frame([(value,) for value in values], "x double"),
+        "parents": frame([(1,), (1,), (None,)], "id double"),
     }
     (result,) = QualityReport.of(tables, [make_check()]).results
     assert (result.row_count, result.violations, result.passed) == (len(values), violations, passed)
@@ -55,6 +57,8 @@ def test_each_column_gets_the_narrowest_type_that_fits_every_value(frame):
 
 
 def test_a_heavy_key_is_found_among_many_light_ones_in_any_partition(spark):
-    key = "CASE WHEN id % 200 = 0 THEN 'spread' WHEN id < 700 THEN 'bunched' WHEN id % 7 = 0 THEN '' ELSE string(id) END AS key"
-    found = heavy_keys(spark.range(100_000, numPartitions=9).selectExpr(key), ["key"]).collect()
+    number = F.col("id")
+    key = F.when(number % 200 == 0, "spread").when(number < 700, "bunched").when(number % 7 == 0, "")
+    keys = spark.range(100_000, numPartitions=9).select(key.otherwise(number.cast("string")).alias("key"))
+    found = heavy_keys(keys, ["key"]).collect()
     assert sorted(map(tuple, found)) == [("key", "bunched", 696, 100_000), ("key", "spread", 500, 100_000)]

@@ -3,15 +3,17 @@
 from collections import defaultdict
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shop import order_records
-from tillstar.model import feed_schema, raw_schema
+from tillstar.model import DIM_CUSTOMERS, feed_schema, raw_schema
 from tillstar.operators.cleaning import inspect_orders
-from tillstar.queries.inputs import new_warehouse, table, tables
+from tillstar.queries.inputs import new_warehouse, tables
 from tillstar.queries.statements import stated_queries, statement
 from tillstar.queries.streams import stream_file_ingest
 from tillstar.streaming.ingest import OrderValidation, RetryFilter
@@ -25,19 +27,17 @@ from tillstar.streaming.upsert import CustomerUpsert, FactUpsert
 @pytest.fixture
 def jobs(spark, awkward_shop, folder):
     """Each job on the awkward tables with the feeds that it takes, by the name of its statement."""
-    customers, products, orders, signups = tables(
-        spark, awkward_shop, "wh_customers", "wh_products", "order_feed", "customer_feed"
-    )
+    orders, signups = tables(spark, awkward_shop, "order_feed", "customer_feed")
     warehouse, home = new_warehouse(spark, awkward_shop), folder("job")
     return {
-        "stream_validate_orders": (OrderValidation(spark, home, customers, products), [orders]),
+        "stream_validate_orders": (OrderValidation(warehouse, home), [orders]),
         "stream_drop_retries": (RetryFilter(spark, home), [orders]),
         "stream_upsert_facts": (FactUpsert(warehouse, home), [orders]),
         "stream_upsert_customers": (CustomerUpsert(warehouse, home), [signups]),
-        "stream_daily_revenue": (DailyRevenue(spark, home, products), [orders]),
+        "stream_daily_revenue": (DailyRevenue(warehouse, home), [orders]),
         "stream_quality_monitor": (QualityMonitor(spark, home), [orders]),
         "stream_order_sessions": (OrderSessions(spark, home), [orders]),
-        "stream_match_new_customers": (SignupMatcher(spark, home, customers), [orders, signups]),
+        "stream_match_new_customers": (SignupMatcher(warehouse, home), [orders, signups]),
     }
 
 
@@ -80,17 +80,8 @@ def test_a_late_message_joins_two_sessions_and_settled_ones_leave_the_state(spar
     noon = datetime(2025, 1, 1, 12)
 
     def message(order_id, sent_minutes, received_hours):
-        return (
-            0,
-            noon + timedelta(minutes=sent_minutes),
-            noon + timedelta(hours=received_hours),
-            order_id,
-            "C1",
-            None,
-            None,
-            None,
-            None,
-        )
+        sent, received = noon + timedelta(minutes=sent_minutes), noon + timedelta(hours=received_hours)
+        return 0, sent, received, order_id, "C1", None, None, None, None
 
     def deliver(*messages):
         frame(messages, feed_schema("orders")).write.parquet(folder("inbox"), mode="append")
@@ -123,6 +114,31 @@ def test_messages_that_do_not_count_are_quarantined(jobs, awkward_shop, folder,
     assert_matches_sql(job.read_quarantine().where("reason <> ''").select("feed_id"), refused, awkward_shop)
 
 
+def test_validation_sees_new_customers_and_a_replayed_batch_keeps_its_verdicts(jobs, frame, monkeypatch):
+    job, _ = jobs["stream_validate_orders"]
+    noon = datetime(2025, 1, 1, 12)
+
+    def order(feed_id):
+        return frame([(feed_id, noon, noon, "O1", "newcomer", "P5", "2", "2025-01-01", "3")], feed_schema("orders"))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(job.accepted, "append", Mock(side_effect=OSError("power cut")))
+        job.route(order(1), batch_id=0)
+    job.warehouse.table(DIM_CUSTOMERS).replace(frame([("newcomer",)], DIM_CUSTOMERS.schema))
+    job.route(order(1), batch_id=0)
+    job.route(order(2), batch_id=1)
+    assert_rows(job.read(), [(1, "O1", "unknown_customer", None), (2, "O1", "accepted", 6.0)])
+
+
+def test_a_running_job_stops_all_its_queries_when_one_fails(spark, jobs, folder, monkeypatch):
+    job, (feed,) = jobs["stream_upsert_customers"]
+    feed.write.parquet(folder("inbox"))
+    monkeypatch.setattr(job, "merge", Mock(side_effect=OSError("disk full")))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        job.keep_up(spark.readStream.schema(feed.schema).parquet(folder("inbox")), every="1 second")
+    assert not spark.streams.active
+
+
 def test_each_file_is_ingested_once(spark, frame, any_shop):
     per_file = defaultdict(list)
     for record in inspect_orders(frame(order_records(any_shop), f"file_path string, {raw_schema('orders')}")).collect():

@@ -1,19 +1,23 @@
 """Setting up, loading, restarting and repairing the warehouse. The rows are made up for the tests."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, file_states
+from tillstar.analytics.reports import standard_reports
 from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, STAR
 from tillstar.operators.conform import ConformanceError
-from tillstar.plans.load import conform_zone, load_table, load_warehouse, set_up
+from tillstar.plans.load import conform_zone, load_table, load_warehouse, set_up, undo_load
 from tillstar.plans.merging import PartChange
-from tillstar.plans.repair import repair_orphans
+from tillstar.plans.reconciliation import reconcile
+from tillstar.plans.repair import repair_calendar, repair_orphans
+from tillstar.plans.summaries import MonthlySales
 from tillstar.queries.inputs import new_processed_zone, new_warehouse, warehouse_star
 from tillstar.sources.processed import publish
-from tillstar.sources.versioned import Split, VersionedTable
+from tillstar.sources.versioned import RollbackError, Split, VersionedTable
 from tillstar.sources.warehouse import Warehouse
 
 EARLIER, NOW, LATER = (datetime(2025, month, 1) for month in (1, 2, 3))
@@ -77,6 +81,11 @@ def test_a_repeated_source_key_fails_the_load(warehouse, frame):
     assert not warehouse.table(DIM_PRODUCTS).exists()
 
 
+def test_a_missing_column_fails_the_load(warehouse, frame):
+    with pytest.raises(ConformanceError, match="has no column category"):
+        load_table(warehouse, DIM_PRODUCTS, frame([("A", "a", "x", 1.0)], PRODUCTS).drop("category"), NOW)
+
+
 def test_conforming_sorts_every_row_or_strictly_writes_nothing(spark, warehouse, frame, folder):
     publish({"dim_products": frame([("A", "a", "x", 1.0), ("B" * 21, "b", "x", 1.0)], PRODUCTS)}, folder("zone"))
     with pytest.raises(ConformanceError, match="product_id: too_long"):
@@ -174,3 +183,80 @@ def test_repair_adds_placeholders_once_and_leaves_other_rows(spark, awkward_shop
     assert missing and repair_orphans(warehouse).isEmpty()
     placeholders = [(row.missing_id, None, None, None, None, None, False, row.first_loaded_at) for row in missing]
     assert_rows(warehouse.table(DIM_CUSTOMERS).read(), before + placeholders)
+
+
+def test_missing_days_are_added_once_and_an_impossible_key_is_only_reported(warehouse, facts):
+    warehouse.table(FACT_ORDERS).replace(facts(O1=20240229, O2=20240229, O3=20230229))
+    impossible = (20230229, None, 1, 2.0, EARLIER)
+    assert_rows(repair_calendar(warehouse), [(20240229, date(2024, 2, 29), 2, 4.0, EARLIER), impossible])
+    assert_rows(repair_calendar(warehouse), [impossible])
+    assert_rows(warehouse.table(DIM_DATE).read(), [(20240229, date(2024, 2, 29), 2024, 2, 29, 1, "Thursday")])
+
+
+@pytest.mark.parametrize("split", [None, Split.by_month()])
+def test_loads_are_undone_newest_first_and_can_be_made_again(warehouse, facts, split):
+    table, original = warehouse.table(FACT_ORDERS), facts(O1=20240105)
+    table.replace(original, split)
+    load_table(warehouse, FACT_ORDERS, facts(O1=20240205, O2=20240305), NOW)
+    after_first = table.read()
+    load_table(warehouse, FACT_ORDERS, facts(O3=20240305), LATER)
+
+    with pytest.raises(RollbackError, match="written since"):
+        undo_load(warehouse, NOW)
+    assert undo_load(warehouse, LATER) == [FACT_ORDERS.name]
+    assert undo_load(warehouse, LATER) == []
+    assert_rows(table.read(), after_first)
+    undo_load(warehouse, NOW)
+    assert_rows(table.read(), original)
+    assert not any(version.endswith("v00000001") for version in table.unused_versions())
+
+    load_table(warehouse, FACT_ORDERS, facts(O1=20240205, O2=20240305), NOW)
+    assert_rows(table.read(), after_first)
+
+
+def test_undoing_the_very_first_load_leaves_an_empty_table(spark, folder, facts):
+    warehouse = Warehouse(spark, folder("warehouse"), namespace="undone_shop")
+    load_table(warehouse, FACT_ORDERS, facts(O1=20240105), NOW)
+    undo_load(warehouse, NOW)
+    assert spark.table("undone_shop.fact_orders").isEmpty()
+
+
+def test_nothing_is_undone_if_one_table_has_lost_its_earlier_version(warehouse, frame, facts):
+    products = warehouse.table(DIM_PRODUCTS)
+    for loaded_at in (EARLIER, NOW):
+        load_table(warehouse, DIM_PRODUCTS, frame([("A", str(loaded_at), "x", 1.0)], PRODUCTS), loaded_at)
+    load_table(warehouse, FACT_ORDERS, facts(O1=20240105), NOW)
+    (expired,) = products.unused_versions()
+    shutil.rmtree(expired.removeprefix("file:"))
+    with pytest.raises(RollbackError, match="expired"):
+        undo_load(warehouse, NOW)
+    assert warehouse.table(FACT_ORDERS).read().count() == products.read().count() == 1
+
+
+def test_reconciling_finds_rows_that_were_lost_or_altered(facts):
+    stored, staged = facts(same=1, altered=1, older=1), facts(same=1, altered=2, lost=1, **{"x" * 21: 1})
+    accounts = reconcile({FACT_ORDERS.name: stored}, {FACT_ORDERS.name: staged}, [FACT_ORDERS])
+    assert_rows(accounts, [(FACT_ORDERS.name, 4, 1, 1, 1, 1, False)])
+
+
+def test_stored_sums_redo_only_changed_months_and_agree_with_the_full_report(warehouse, frame, facts):
+    def months_summed():
+        sales = MonthlySales(warehouse)
+        months = sales.update()
+        assert_rows(sales.report(), standard_reports(warehouse.read())["monthly_revenue_by_category"])
+        return months
+
+    warehouse.table(FACT_ORDERS).replace(facts(O1=20240105, O2=20240205), Split.by_month())
+    load_table(warehouse, DIM_PRODUCTS, frame([("P", "rake", "Garden", 2.0)], PRODUCTS), EARLIER)
+    repair_calendar(warehouse)
+    assert months_summed() == [202401, 202402]
+
+    load_table(warehouse, DIM_PRODUCTS, frame([("P", "rake", "Tools", 2.0)], PRODUCTS), NOW)
+    assert months_summed() == []
+    load_table(warehouse, FACT_ORDERS, facts(O2=20240305), LATER)
+    assert months_summed() == [202402, 202403]
+    repair_calendar(warehouse)
+    assert months_summed() == [202403]
+    assert_rows(MonthlySales(warehouse).report(), [(2024, 1, "Tools", 2.0, 1), (2024, 3, "Tools", 2.0, 1)])
+    undo_load(warehouse, LATER)
+    assert months_summed() == [202402, 202403]

@@ -1,4 +1,4 @@
-"""Signs of trouble that no single row shows: shifted distributions and missing or inflated days."""
+"""Signs of trouble that no single row shows: shifted distributions, missing or inflated days, late loads."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import sum_or_zero
+from tillstar.model import LOADED_AT
 from tillstar.operators.frames import labelled, records, small_frame
 from tillstar.operators.joins import with_calendar
 from tillstar.operators.ordered import line_up, scan, sum_before
@@ -65,5 +67,33 @@ def daily_volume_alerts(facts: DataFrame, dates: DataFrame, weeks: int = 8, fact
     )
 
 
+def load_delays(facts: DataFrame, dates: DataFrame, allowed_days: int = 1) -> DataFrame:
+    """Per order month, how many days orders took to reach the warehouse, and so how long its reports kept moving.
+
+    Orders that took more than ``allowed_days`` are late. ``median_days`` and ``p99_days`` are the fewest days
+    within which half and 99% of the orders were loaded. They are exact, from one row per month and delay.
+    """
+    days, orders, month = F.col("days"), F.col("orders"), Window.partitionBy("year", "month")
+
+    def days_until(percent: int) -> Column:
+        return F.min(F.when(F.col("loaded") * 100 >= F.col("total") * percent, days))
+
+    return (
+        with_calendar(facts, dates, "date", "year", "month")
+        .groupBy("year", "month", F.datediff(F.col(LOADED_AT).cast("date"), "date").alias("days"))
+        .agg(F.count("*").alias("orders"), F.sum("line_total").alias("revenue"))
+        .withColumns({"loaded": F.sum(orders).over(month.orderBy(days)), "total": F.sum(orders).over(month)})
+        .groupBy("year", "month")
+        .agg(
+            F.sum(orders).alias("order_count"),
+            sum_or_zero(F.when(days > allowed_days, orders)).alias("late_orders"),
+            sum_or_zero(F.when(days > allowed_days, F.col("revenue"))).alias("late_revenue"),
+            days_until(50).alias("median_days"),
+            days_until(99).alias("p99_days"),
+            F.max(days).alias("longest_days"),
+        )
+    )
+
+
 def _mean(value: Column, copies: Column) -> Column:
     return F.try_divide(F.sum(F.when(copies > 0, value * copies)), F.sum(copies))

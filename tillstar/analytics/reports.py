@@ -26,11 +26,22 @@ def standard_reports(star: Tables) -> Tables:
 
 def monthly_revenue_by_category(facts: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and orders per month and category, each month's best category first."""
+    return sum_by_category(monthly_product_sales(facts, dates), products)
+
+
+def monthly_product_sales(facts: DataFrame, dates: DataFrame, *within: str) -> DataFrame:
+    """``revenue`` and ``orders`` per product, year and month, and per value of the columns ``within``."""
     return (
         with_calendar(facts, dates, "year", "month")
-        .groupBy("product_id", "year", "month")
+        .groupBy("product_id", "year", "month", *within)
         .agg(F.sum("line_total").alias("revenue"), F.count("*").alias("orders"))
-        .join(products, "product_id")
+    )
+
+
+def sum_by_category(product_sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The monthly report from ``monthly_product_sales``, under each product's present category."""
+    return (
+        product_sales.join(products, "product_id")
         .groupBy("year", "month", "category")
         .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("order_count"))
         .orderBy("year", "month", F.desc_nulls_last("revenue"), "category")

@@ -13,6 +13,12 @@ def date_key(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def day_of_key(key: Column) -> Column:
+    """The day that an integer ``yyyyMMdd`` stands for; null if there is no such day."""
+    fields = ((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    return F.when(key.between(1_01_01, 9999_12_31), F.try_make_timestamp_ntz(*fields, *[F.lit(0)] * 3).cast("date"))
+
+
 def month_number(day: Column) -> Column:
     """A number that grows by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if a CSV header put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def blank_to_null(text: Column) -> Column:

@@ -27,8 +27,13 @@ _ACTIVITY_HALF_LIFE = 30
 _SPEND_HALF_LIFE = 120
 
 
-def buyer_snapshot(orders: DataFrame, as_of: date) -> DataFrame:
-    """One row per customer who ordered before ``as_of``, from orders with a ``date``.
+def order_days(orders: DataFrame) -> DataFrame:
+    """The ``spend`` of each customer on each ``date`` with an order, which is all that the models look at."""
+    return orders.groupBy("customer_id", "date").agg(sum_or_zero("line_total").alias("spend"))
+
+
+def buyer_snapshot(days: DataFrame, as_of: date) -> DataFrame:
+    """One row per customer who ordered before ``as_of``, from their ``order_days``.
 
     ``bought_again`` and ``actual_spend`` describe the quarter from ``as_of`` on. All other columns come from
     earlier orders alone: ``activity`` counts order days with fading weight, and ``pace`` is the recent spend
@@ -39,9 +44,8 @@ def buyer_snapshot(orders: DataFrame, as_of: date) -> DataFrame:
     # Total weight of the days since the first order, plus a month, so that a new buyer's pace is not wild.
     exposure = (1 - _fading(F.max(past) + 30, _SPEND_HALF_LIFE)) * _SPEND_HALF_LIFE / math.log(2)
     return (
-        orders.where(F.col("date") < as_of + QUARTER)
-        .groupBy("customer_id", F.datediff(F.lit(as_of), "date").alias("age"))
-        .agg(sum_or_zero("line_total").alias("spend"))
+        days.where(F.col("date") < as_of + QUARTER)
+        .withColumn("age", F.datediff(F.lit(as_of), "date"))
         .groupBy("customer_id")
         .agg(
             F.min(past).alias("recency"),
@@ -64,11 +68,11 @@ class RepeatPurchaseModel(TableModel):
     weights: DataFrame
 
     @classmethod
-    def fit(cls, orders: DataFrame, as_of: date) -> RepeatPurchaseModel:
-        """Learn from the orders before ``as_of``."""
+    def fit(cls, days: DataFrame, as_of: date) -> RepeatPurchaseModel:
+        """Learn from the ``order_days`` before ``as_of``."""
         features = _return_features()
         examples, seen = materialize_measuring(
-            buyer_snapshot(orders, as_of - QUARTER).select(
+            buyer_snapshot(days, as_of - QUARTER).select(
                 array_to_vector(F.array(*features.values())).alias("features"),
                 F.col("bought_again").cast("double").alias("label"),
             ),
@@ -82,7 +86,7 @@ class RepeatPurchaseModel(TableModel):
             # With nothing to learn from, the odds are even after a month of silence and fall from there.
             weights = {"intercept": math.log(30), "recency": -1.0}
         rounded = [(name, round(float(weight), DECIMALS)) for name, weight in weights.items()]
-        return cls(small_frame(orders.sparkSession, rounded, "feature string, weight double"))
+        return cls(small_frame(days.sparkSession, rounded, "feature string, weight double"))
 
     def predict(self, buyers: DataFrame) -> DataFrame:
         """Add to a ``buyer_snapshot`` the ``probability`` of an order in the coming quarter."""
@@ -102,13 +106,13 @@ class SpendModel(TableModel):
     multiples: DataFrame
 
     @classmethod
-    def fit(cls, orders: DataFrame, as_of: date, min_peers: int = 10) -> SpendModel:
-        """Learn from the orders before ``as_of``."""
+    def fit(cls, days: DataFrame, as_of: date, min_peers: int = 10) -> SpendModel:
+        """Learn from the ``order_days`` before ``as_of``."""
         # The best multiple is the median of spend over pace, weighted by pace. A histogram is enough to find it.
         ratio = F.least(F.round(F.col("actual_spend") / F.col("pace"), 2), F.lit(10.0))
         peers = Window.partitionBy("band")
         multiples = (
-            buyer_snapshot(orders, as_of - QUARTER)
+            buyer_snapshot(days, as_of - QUARTER)
             .where(F.col("pace") > 0)
             .groupBy(_band(), ratio.alias("multiple"))
             .agg(F.count("*").alias("buyers"), F.sum(F.ceil("pace")).alias("weight"))

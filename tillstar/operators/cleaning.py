@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import parse_date, parse_decimal, parse_whole
-from tillstar.functions.text import blank_to_null, first_name_where, named
+from tillstar.functions.text import first_name_where, named
 from tillstar.operators.dedup import keep_best, mark_best
 from tillstar.settings import DATE_FORMATS, Cleaning
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column."""
-    return rows.select(
-        *(blank_to_null(named(name)).alias(name) if kind == "string" else named(name) for name, kind in rows.dtypes)
-    )
+    return rows.replace("", None)
 
 
 def parse_dates(rows: DataFrame, column: str, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:

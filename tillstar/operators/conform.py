@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import blank_to_null, first_name_where
+from tillstar.functions.text import blank_to_null, names_where
 from tillstar.model import Field, TableSpec
 from tillstar.operators.frames import records
 from tillstar.operators.quality import measure_key
@@ -19,19 +19,32 @@ class ConformanceError(ValueError):
     """Staged rows that the warehouse cannot take, where the job may not just set them aside."""
 
 
+class _Misfit(NamedTuple):
+    field: Field
+    problem: str
+    applies: Column
+
+
 def conforming_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that fit, with the table's columns picked by name and cast to its types."""
-    return staged.where(~is_refused(spec)).select(*(_cast(field).alias(field.name) for field in spec.fields))
+    casts = (_cast(field).alias(field.name) for field in spec.fields)
+    return staged.where(~is_refused(staged, spec)).select(*casts)
 
 
 def refused_rows(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """The other rows as they came, with ``problems`` such as ``state:too_long``."""
-    return staged.where(is_refused(spec)).withColumn("problems", _problems(spec, spec.fields))
+    misfits = _misfits(spec, _of_other_type(staged, spec))
+    return staged.where(_any(misfits)).withColumn("problems", _listed(misfits))
+
+
+def is_refused(staged: DataFrame, spec: TableSpec) -> Column:
+    """Whether any value of a staged row does not fit."""
+    return _any(_misfits(spec, _of_other_type(staged, spec)))
 
 
 def text_problems(spec: TableSpec) -> Column:
-    """The ``problems`` of a row's text columns, which show before it is cleaned; null if there are none."""
-    return _problems(spec, [field for field in spec.fields if field.max_length])
+    """The ``problems`` of a row's key and text, which show before it is cleaned; null if there are none."""
+    return _listed(_misfits(spec, converted=[]))
 
 
 def offending_values(staged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -39,12 +52,13 @@ def offending_values(staged: DataFrame, spec: TableSpec) -> DataFrame:
 
     The problem is ``null_key``, ``too_long`` or, for a value that cannot be cast, ``wrong_type``.
     """
+    misfits = _misfits(spec, _of_other_type(staged, spec))
     values = records(
-        {"column_name": field.name, "problem": _problem(spec, field), "value_length": _length(field)}
-        for field in spec.fields
+        {"column_name": field.name, "problem": F.when(applies, problem), "value_length": _length(field)}
+        for field, problem, applies in misfits
     )
     return (
-        staged.where(is_refused(spec))
+        staged.where(_any(misfits))
         .select(F.col(spec.key).cast("string").alias("row_key"), F.inline(values))
         .where(F.col("problem").isNotNull())
     )
@@ -65,23 +79,30 @@ def require_unique_keys(source: DataFrame, spec: TableSpec) -> int:
     return keys.row_count
 
 
-def is_refused(spec: TableSpec) -> Column:
-    """Whether any value of a staged row does not fit."""
-    return reduce(or_, (_problem(spec, field).isNotNull() for field in spec.fields))
+def _misfits(spec: TableSpec, converted: list[Field]) -> list[_Misfit]:
+    """Every way in which a row can fail the table, in column order."""
+    misfits = [_Misfit(spec.fields[0], "null_key", F.col(spec.key).isNull())]
+    for field in spec.fields:
+        if field in converted:
+            misfits.append(_Misfit(field, "wrong_type", F.col(field.name).isNotNull() & _cast(field).isNull()))
+        if field.max_length:
+            misfits.append(_Misfit(field, "too_long", _length(field) > field.max_length))
+    return misfits
+
+
+def _of_other_type(staged: DataFrame, spec: TableSpec) -> list[Field]:
+    absent = [name for name in spec.columns if name not in staged.columns]
+    if absent:
+        raise ConformanceError(f"staged {spec.name} has no column {', '.join(absent)}")
+    return [field for field in spec.fields if staged.schema[field.name].dataType != field.type]
 
 
-def _problems(spec: TableSpec, fields: Sequence[Field]) -> Column:
-    listed = [F.concat(F.lit(f"{field.name}:"), _problem(spec, field)) for field in fields]
-    return blank_to_null(F.concat_ws(",", *listed))
+def _any(misfits: list[_Misfit]) -> Column:
+    return reduce(or_, (misfit.applies for misfit in misfits)).eqNullSafe(True)
 
 
-def _problem(spec: TableSpec, field: Field) -> Column:
-    problems = {"wrong_type": F.col(field.name).isNotNull() & _cast(field).isNull()}
-    if field.name == spec.key:
-        problems["null_key"] = F.col(field.name).isNull()
-    if field.max_length:
-        problems["too_long"] = _length(field) > field.max_length
-    return first_name_where(problems)
+def _listed(misfits: list[_Misfit]) -> Column:
+    return blank_to_null(names_where({f"{field.name}:{problem}": applies for field, problem, applies in misfits}))
 
 
 def _cast(field: Field) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar.functions.text import quoted
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -50,7 +52,7 @@ def as_schema(schema: StructType | str) -> StructType:
 
 def shaped(rows: DataFrame, schema: StructType) -> DataFrame:
     """Just the columns of ``schema``, in its order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.selectExpr(*(f"CAST({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:

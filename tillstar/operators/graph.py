@@ -52,10 +52,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     stranded, change = 0.0, float(graph["nodes"] > 0)
     while change >= tolerance:
         even_share = (1 - damping + damping * stranded) / graph["nodes"]
-        for _ in range(_STEPS_PER_PASS):
-            ranks = _hand_on(links, ranks, damping, even_share)
         stored, sums = materialize_measuring(
-            ranks,
+            _hand_on(links, ranks, damping, even_share),
             "ranks",
             total=F.sum(score),
             stranded=sum_or_zero(F.when(F.col("is_dead_end"), score)),
@@ -87,13 +85,13 @@ def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _hand_on(links: DataFrame, ranks: DataFrame, damping: float, even_share: float) -> DataFrame:
-    scores = ranks.select(F.col("node").alias("source"), "score")
-    return (
-        links.join(scores.hint("shuffle_hash"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            (even_share + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-            F.sum(F.when(F.col("is_own"), F.col("score"))).alias("previous"),
-            F.max("is_dead_end").alias("is_dead_end"),
-        )
-    )
+    """The scores after one pass, next to the ``previous`` ones from before its last step."""
+    received = [
+        (even_share + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
+        F.sum(F.when(F.col("is_own"), F.col("score"))).alias("previous"),
+        F.max("is_dead_end").alias("is_dead_end"),
+    ]
+    for _ in range(_STEPS_PER_PASS):
+        scores = ranks.selectExpr("node AS source", "score").hint("shuffle_hash")
+        ranks = links.join(scores, "source").groupBy(F.col("target").alias("node")).agg(*received)
+    return ranks

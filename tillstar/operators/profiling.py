@@ -12,7 +12,7 @@ from tillstar.functions.parsing import parse_date, parse_decimal, parse_whole
 from tillstar.functions.text import blank_to_null, first_name_where, named, names_where
 from tillstar.operators.cleaning import blanks_to_null
 from tillstar.operators.dedup import possible_repeats
-from tillstar.operators.frames import records, summarise
+from tillstar.operators.frames import records
 from tillstar.settings import DATE_FORMATS
 
 # The kinds of value that a column of each type may hold, narrowest type first.
@@ -27,23 +27,25 @@ _TYPES = {
 
 def discover_types(raw: DataFrame) -> DataFrame:
     """One row per column with the narrowest type that fits all its values, from one scan and no sample."""
-    kinds = blanks_to_null(raw).select(*(_kind(named(name)).alias(name) for name in raw.columns))
-
-    def entry(position: int, name: str) -> dict:
-        filled = F.count(named(name))
-        fitting = {type_name: F.count_if(named(name).isin(*held)) for type_name, held in _TYPES.items()}
-        narrowest = first_name_where({kind: (filled > 0) & (count == filled) for kind, count in fitting.items()})
-        return {
-            "column_name": name,
-            "position": position,
-            "filled": filled,
-            "whole_values": fitting["bigint"],
-            "numeric_values": fitting["double"],
-            "iso_dates": fitting["date"],
-            "inferred_type": F.coalesce(narrowest, F.lit("string")),
-        }
-
-    return summarise(kinds, [entry(position, name) for position, name in enumerate(raw.columns, 1)])
+    kind, filled = F.col("kind"), F.col("filled")
+    fitting = [sum_or_zero(F.when(kind.isin(*held), F.col("cells"))).alias(name) for name, held in _TYPES.items()]
+    narrowest = F.when(filled > 0, first_name_where({name: F.col(name) == filled for name in _TYPES}))
+    return (
+        _cells(raw)
+        .groupBy("position", _kind(F.col("value")).alias("kind"))
+        .agg(F.count("value").alias("cells"))
+        .groupBy("position")
+        .agg(F.sum("cells").alias("filled"), *fitting)
+        .select(
+            _column_name(raw),
+            (F.col("position") + 1).alias("position"),
+            filled,
+            F.col("bigint").alias("whole_values"),
+            F.col("double").alias("numeric_values"),
+            F.col("date").alias("iso_dates"),
+            F.coalesce(narrowest, F.lit("string")).alias("inferred_type"),
+        )
+    )
 
 
 def profile_columns(raw: DataFrame) -> DataFrame:
@@ -52,15 +54,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     Equal values are counted first, so each is measured once and a dominant one is shuffled once per task.
     """
     value, copies = F.col("value"), F.col("copies")
-    # One row of nulls keeps every column in the result, even for an empty table.
-    nothing = raw.sparkSession.range(1, numPartitions=1).select()
-    counted = (
-        blanks_to_null(raw)
-        .unionByName(nothing, allowMissingColumns=True)
-        .select(F.posexplode(F.array(*map(named, raw.columns))).alias("position", "value"))
-        .groupBy("position", "value")
-        .agg(F.count(value).alias("copies"))
-    )
+    counted = _cells(raw).groupBy("position", "value").agg(F.count(value).alias("copies"))
     measures = [
         F.sum(copies).alias("filled"),
         F.count(value).alias("distinct_values"),
@@ -72,7 +66,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         F.max(copies).alias("top_count"),
     ]
     profile = counted.groupBy("position").agg(*measures)
-    return profile.select(F.get(F.lit(raw.columns), "position").alias("column_name"), *profile.columns[1:])
+    return profile.select(_column_name(raw), *profile.columns[1:])
 
 
 def date_spellings(raw: DataFrame, column: str, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
@@ -144,6 +138,20 @@ def heavy_keys(raw: DataFrame, columns: Sequence[str], share: float = 0.005) ->
     )
 
 
+def _cells(raw: DataFrame) -> DataFrame:
+    """Each cell's ``position``, from 0, and ``value``. One row of nulls keeps the columns of an empty table."""
+    nothing = raw.sparkSession.range(1, numPartitions=1).select()
+    return (
+        raw.unionByName(nothing, allowMissingColumns=True)
+        .select(F.posexplode(F.array(*map(named, raw.columns))).alias("position", "value"))
+        .withColumn("value", blank_to_null(F.col("value")))
+    )
+
+
+def _column_name(raw: DataFrame) -> Column:
+    return F.get(F.lit(raw.columns), "position").alias("column_name")
+
+
 def _kind(text: Column) -> Column:
     figures = {
         "int": parse_whole(text).isNotNull(),

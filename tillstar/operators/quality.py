@@ -6,12 +6,12 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
 from tillstar.model import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Tables
-from tillstar.operators.frames import summarise, union_all
+from tillstar.operators.frames import small_frame, summarise, union_all
 from tillstar.settings import Thresholds
 
 
@@ -183,6 +183,10 @@ class QualityReport:
     def first_failure(self) -> Row | None:
         return next((result for result in self.results if not result.passed), None)
 
+    def as_frame(self, spark: SparkSession) -> DataFrame:
+        """The results as a table."""
+        return small_frame(spark, self.results, self.SCHEMA)
+
     def enforce(self) -> None:
         """Raise ``QualityError`` unless every check passed."""
         if self.first_failure:

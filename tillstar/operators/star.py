@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import date_key
+from tillstar.functions.dates import date_key, day_of_key
 from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.operators.cleaning import clean_customers, clean_orders, clean_products
 from tillstar.operators.frames import kept, labelled
@@ -22,14 +22,14 @@ def order_facts(orders: DataFrame, *carried: str) -> DataFrame:
 
 def date_dimension(facts: DataFrame) -> DataFrame:
     """One row of calendar values for each day that has a fact. Days between are not filled in."""
-    key = F.col("date_key")
-    day = F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    day = F.col("date")
     return (
-        facts.select(key)
+        facts.select("date_key")
         .distinct()
+        .withColumn("date", day_of_key(F.col("date_key")))
         .select(
-            key,
-            day.alias("date"),
+            "date_key",
+            day,
             F.year(day).alias("year"),
             F.month(day).alias("month"),
             F.dayofmonth(day).alias("day"),

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.draws import draw_below, draw_fraction, draw_from
-from tillstar.model import Tables
+from tillstar.model import RAW_COLUMNS, Tables
+from tillstar.operators.joins import with_calendar
 from tillstar.settings import DATE_FORMATS
 
 # Made-up values for generated customers and products.
@@ -92,6 +93,12 @@ def inject_defects(
     )
 
 
+def dirty_orders(facts: DataFrame, dates: DataFrame, defects: Defects = Defects(), seed: int = 42) -> DataFrame:
+    """The facts that have a date row, turned back into a raw extract with defects."""
+    orders = with_calendar(facts, dates, F.col("date").alias("order_date")).select(*RAW_COLUMNS["orders"])
+    return inject_defects(orders, "order_id", "quantity", "order_date", defects, seed)
+
+
 def as_dirty_extracts(tables: Tables, seed: int = 42) -> Tables:
     """Generated tables as a source system would send them: emails and quantities missing, rows repeated."""
     customer_defects = Defects(missing_rate=0.03, repeat_rate=0.025)

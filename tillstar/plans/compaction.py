@@ -16,9 +16,7 @@ from tillstar.sources.parquet import store_partitions
 LANDED_DATE = "landed_date"
 
 
-def compact_drops(
-    spark: SparkSession, root: str, output_folder: str, arrivals: DataFrame | None = None
-) -> Tables:
+def compact_drops(spark: SparkSession, root: str, output_folder: str, arrivals: DataFrame | None = None) -> Tables:
     """Store every record of every drop as text with its ``file_path``: one table per dataset, split by day.
 
     A file's day comes from ``arrivals`` (``file_path``, ``landed_at``), or without those from its modification

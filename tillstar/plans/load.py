@@ -25,7 +25,7 @@ from tillstar.session import for_each, together
 from tillstar.sources import files
 from tillstar.sources.parquet import store
 from tillstar.sources.processed import delivery_id, read_staged
-from tillstar.sources.versioned import Split
+from tillstar.sources.versioned import Manifest, RollbackError, Split
 from tillstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,6 +82,7 @@ def load_warehouse(
     """
     spark = warehouse.spark
     delivery = delivery_id(spark, processed_folder)
+    log.info("loading %s with load time %s", processed_folder, loaded_at.isoformat())
     done = {"load": _load_id(loaded_at, delivery)}
     due = [spec for spec in specs if not delivery or warehouse.table(spec).manifest().note != done]
     staged = _read_staged(spark, processed_folder, due, strict)
@@ -126,6 +127,30 @@ def load_table(
     )
 
 
+def undo_load(warehouse: Warehouse, loaded_at: datetime) -> list[str]:
+    """Take back the load made at ``loaded_at``, facts first, and return the names of the tables restored.
+
+    A merge overwrites values, so loading a corrected delivery cannot remove all that a wrong one brought. If
+    any table has been written since that load, or has lost its earlier version, nothing is changed. Running
+    this again finishes a stopped undo and otherwise does nothing.
+    """
+
+    def is_from_load(manifest: Manifest) -> bool:
+        return manifest.note.get("load", "").startswith(_load_id(loaded_at, None))
+
+    loaded = [spec for spec in reversed(STAR) if any(map(is_from_load, warehouse.table(spec).history()))]
+    for table in map(warehouse.table, loaded):
+        if not is_from_load(table.manifest()):
+            raise RollbackError(f"{table.folder} has been written since the load of {loaded_at}")
+        table.require_earlier_version()
+    for spec in loaded:
+        table = warehouse.table(spec)
+        while is_from_load(table.manifest()):
+            table.roll_back()
+        warehouse.register(spec)
+    return [spec.name for spec in loaded]
+
+
 def load_summary(spark: SparkSession, loads: Sequence[TableLoad]) -> DataFrame:
     """The counts of a load as a table, one row per merged table in order."""
     counts = ("staged", "refused", "inserted", "updated", "rows_affected", "final_rows")

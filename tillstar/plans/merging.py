@@ -33,9 +33,7 @@ class Merge:
     parts: tuple[PartChange, ...] = ()
 
 
-def merge_into(
-    table: VersionedTable, source: DataFrame, spec: TableSpec, note: dict[str, Any] | None = None
-) -> Merge:
+def merge_into(table: VersionedTable, source: DataFrame, spec: TableSpec, note: dict[str, Any] | None = None) -> Merge:
     """Upsert ``source``, which has the stored columns and unique keys, and publish ``note`` with the result.
 
     A table kept in one folder is rewritten whole. Of a split table only the parts that change are.

@@ -40,9 +40,7 @@ class AuditedRefresh:
     written_files: DataFrame | None
 
 
-def refresh(
-    spark: SparkSession, raw_folder: str, processed_folder: str, settings: Settings = Settings()
-) -> Refresh:
+def refresh(spark: SparkSession, raw_folder: str, processed_folder: str, settings: Settings = Settings()) -> Refresh:
     """Publish the delivery in ``raw_folder``, or raise ``QualityError`` and leave the zone as it was."""
     outcome = attempt_refresh(spark, raw_folder, processed_folder, settings)
     outcome.report.enforce()

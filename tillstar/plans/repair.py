@@ -1,7 +1,8 @@
-"""Placeholder customers and products for facts that were loaded ahead of them.
+"""Dimension rows for facts that were loaded ahead of them.
 
-The reports join facts to their dimensions, so an orphan's revenue silently drops out. A placeholder brings it
-back, and the next load that has the real row overwrites the placeholder like any other row.
+The reports join facts to their dimensions, so an orphan's revenue silently drops out. A missing day can be
+worked out from its key. A missing customer or product gets a placeholder, which the next load that has the
+real row overwrites like any other row.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tillstar.model import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, LOADED_AT, TableSpec
+from tillstar.functions.dates import day_of_key
+from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, LOADED_AT, TableSpec
 from tillstar.operators.frames import labelled
 from tillstar.operators.quality import QualityReport, refers_to
+from tillstar.operators.star import date_dimension
 from tillstar.plans.merging import merge_into
 from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
@@ -37,7 +40,7 @@ def find_missing_members(facts: DataFrame, dimension: DataFrame, key: str) -> Da
 
 
 def repair_orphans(warehouse: Warehouse) -> DataFrame:
-    """Add the missing rows, confirm that every id in the facts now has one, and return what was missing."""
+    """Add the missing customers and products, confirm that no fact lacks one now, and return what was missing."""
     facts = warehouse.table(FACT_ORDERS).read()
 
     def repair(spec: TableSpec) -> tuple[str, DataFrame]:
@@ -55,6 +58,21 @@ def repair_orphans(warehouse: Warehouse) -> DataFrame:
     return labelled(found)
 
 
+def repair_calendar(warehouse: Warehouse) -> DataFrame:
+    """Add the calendar row of each day that only the facts know, and return what was missing.
+
+    A key that stands for no real day cannot be repaired. It is returned with a null ``date``.
+    """
+    table, key = warehouse.table(DIM_DATE), DIM_DATE.key
+    found = find_missing_members(warehouse.table(FACT_ORDERS).read(), table.read(), key)
+    missing = materialize(found.withColumnRenamed("missing_id", key), "missing-days")
+    days = date_dimension(missing).dropna(subset="date")
+    if not days.isEmpty():
+        merge_into(table, days, DIM_DATE)
+        warehouse.register(DIM_DATE)
+    return missing.select(key, day_of_key(F.col(key)).alias("date"), "fact_rows", "revenue", "first_loaded_at")
+
+
 def _placeholders(missing: DataFrame, spec: TableSpec) -> DataFrame:
     unknown = [
         F.lit(False if field.type == BooleanType() else None).cast(field.type).alias(field.name)

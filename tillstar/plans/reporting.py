@@ -9,6 +9,7 @@ from tillstar.analytics.reports import standard_reports
 from tillstar.model import Tables
 from tillstar.plans.load import TableLoad, load_warehouse
 from tillstar.plans.refresh import Refresh, attempt_refresh
+from tillstar.plans.summaries import MonthlySales
 from tillstar.session import for_each
 from tillstar.settings import Settings
 from tillstar.sources import files
@@ -26,8 +27,14 @@ class FullRun:
 
 
 def write_reports(warehouse: Warehouse, reports_folder: str) -> Tables:
-    """Answer the four standard reports from the stored warehouse, one Parquet folder each."""
-    reports = standard_reports(warehouse.read())
+    """Answer the four standard reports from the stored warehouse, one Parquet folder each.
+
+    If the facts are kept by month, the monthly report reads only the months that changed since its last run.
+    """
+    reports, monthly = dict(standard_reports(warehouse.read())), MonthlySales(warehouse)
+    if monthly.is_usable():
+        monthly.update()
+        reports["monthly_revenue_by_category"] = monthly.report()
     stored = for_each(warehouse.spark, lambda name: store(reports[name], files.join(reports_folder, name)), reports)
     return dict(zip(reports, stored))
 

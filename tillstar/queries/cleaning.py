@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import dates
-from tillstar.operators import cleaning, star
+from tillstar.operators import cleaning, recovery, star
 from tillstar.plans.exports import wide_orders
 from tillstar.plans.intake import split_orders
 from tillstar.queries.inputs import extracts, table
@@ -55,6 +55,11 @@ def order_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantine
 
 
+def recover_rejected_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The facts that cleaning loses to a slip with only one reading, such as a dollar sign or a time of day."""
+    return recovery.recover_orders(table(spark, sf_dir, "raw_orders"))
+
+
 def parse_mixed_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each raw order's date as it was spelled and as it is read."""
     orders = table(spark, sf_dir, "raw_orders").select("order_id", F.col("order_date").alias("spelled"), "order_date")

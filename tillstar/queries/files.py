@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import FACT_ORDERS, RAW_COLUMNS, STAR
+from tillstar.model import FACT_ORDERS, RAW_COLUMNS
 from tillstar.operators import inventory, synthetic
 from tillstar.operators.frames import shaped
-from tillstar.operators.joins import with_calendar
 from tillstar.operators.star import row_counts
 from tillstar.plans.compaction import compact_drops, compaction_summary
 from tillstar.plans.exports import export_sample, export_wide_orders
@@ -16,7 +15,7 @@ from tillstar.queries.inputs import extracts, new_processed_zone, new_raw_zone,
 from tillstar.session import for_each
 from tillstar.sources import drops
 from tillstar.sources.extracts import export_csv, read_csv, read_extracts, write_csv
-from tillstar.sources.processed import read_staged
+from tillstar.sources.processed import read_staged, read_zone
 from tillstar.sources.scratch import scratch_folder
 
 
@@ -52,8 +51,7 @@ def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the cleaned star to a processed zone and count the rows that each folder reads back."""
-    zone = new_processed_zone(spark, sf_dir)
-    return row_counts({spec.name: read_staged(spark, zone, spec.name) for spec in STAR})
+    return row_counts(read_zone(spark, new_processed_zone(spark, sf_dir)))
 
 
 def stage_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,8 +79,7 @@ def generate_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 def inject_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the dated warehouse orders as a dirty extract; return each as read back, with its ``copies``."""
     columns, folder = RAW_COLUMNS["orders"], scratch_folder(spark, "dirty-orders")
-    orders = with_calendar(*tables(spark, sf_dir, "wh_orders", "wh_dates"), F.col("date").alias("order_date"))
-    write_csv(synthetic.inject_defects(orders.select(*columns), "order_id", "quantity", "order_date"), folder)
+    write_csv(synthetic.dirty_orders(*tables(spark, sf_dir, "wh_orders", "wh_dates")), folder)
     return (
         read_csv(spark, folder, columns)
         .withColumn("unit_price_at_order", F.col("unit_price_at_order").cast("double"))

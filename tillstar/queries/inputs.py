@@ -25,6 +25,7 @@ from tillstar.sources import files
 from tillstar.sources.extracts import write_extracts
 from tillstar.sources.processed import publish
 from tillstar.sources.scratch import scratch_folder
+from tillstar.sources.versioned import Split
 from tillstar.sources.warehouse import Warehouse
 
 # The first day after the orders in the warehouse.
@@ -34,7 +35,10 @@ YEAR_END = date(2025, 1, 1)
 LOAD_TIME = datetime(2025, 10, 1, 2)
 
 WAREHOUSE_TABLES = {
-    "wh_customers": DIM_CUSTOMERS, "wh_products": DIM_PRODUCTS, "wh_dates": DIM_DATE, "wh_orders": FACT_ORDERS
+    "wh_customers": DIM_CUSTOMERS,
+    "wh_products": DIM_PRODUCTS,
+    "wh_dates": DIM_DATE,
+    "wh_orders": FACT_ORDERS,
 }
 
 SCHEMAS = {
@@ -89,5 +93,13 @@ def new_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return warehouse
 
 
+def new_monthly_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
+    """``new_warehouse`` with its facts stored in one folder per month."""
+    warehouse = new_warehouse(spark, sf_dir)
+    facts = warehouse.table(FACT_ORDERS)
+    facts.replace(facts.read(), Split.by_month())
+    return warehouse
+
+
 def _path(sf_dir: str, name: str) -> str:
     return files.join(str(sf_dir), f"{name}.parquet")

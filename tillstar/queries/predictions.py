@@ -1,30 +1,18 @@
-"""Fitting each model on the warehouse, saving it, and predicting with the saved copy.
-
-Models of the future learn from the orders before a cut-off only, so the later orders show how good they are.
-"""
+"""The models, back-tested: those of the future learn up to a cut-off, and later orders show how good they are."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.analytics.customers import recency_frequency_spend
-from tillstar.analytics.sales import daily_category_sales
-from tillstar.models.buyers import RepeatPurchaseModel, SpendModel, buyer_snapshot
-from tillstar.models.categories import CategoryModel
-from tillstar.models.demand import forecast_demand, with_actual_units
 from tillstar.models.outliers import score_orders
-from tillstar.models.quantity import QuantityModel
-from tillstar.models.recommendations import recommend
 from tillstar.models.rules import suggest_rules
-from tillstar.models.segments import SegmentModel
 from tillstar.operators.cleaning import clean_orders, clean_products
-from tillstar.operators.joins import flag_known, with_calendar
+from tillstar.plans import predicting
 from tillstar.queries.inputs import YEAR_END, tables, warehouse_star
 from tillstar.sources.parquet import store
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import scratch_folder
 
 LAST_QUARTER = date(2024, 10, 1)
 LAST_FOUR_WEEKS = date(2024, 12, 4)
@@ -32,56 +20,41 @@ LAST_FOUR_WEEKS = date(2024, 12, 4)
 
 def learned_quantity_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A predicted quantity for every imputed order (``fill``) and every other of the last quarter (``test``)."""
-    orders = with_calendar(*tables(spark, sf_dir, "wh_orders", "wh_dates"), "date", how="left")
-    imputed, is_recent = F.col("quantity_was_imputed"), F.col("date") >= LAST_QUARTER
-    model = QuantityModel.fit(orders.where(~imputed & ~is_recent)).save(scratch_folder(spark, "quantity-model"))
-    role = F.when(imputed, "fill").otherwise("test")
-    return model.predict(orders.where(imputed | is_recent)).select("order_id", role.alias("role"), "predicted_quantity")
+    model_folder = scratch_folder(spark, "quantity-model")
+    return predicting.predict_quantities(warehouse_star(spark, sf_dir), LAST_QUARTER, model_folder)
 
 
 def repeat_purchase_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each earlier buyer's chance of ordering in the last quarter, next to whether they did."""
-    orders = _dated_orders(spark, sf_dir)
-    model = RepeatPurchaseModel.fit(orders, LAST_QUARTER).save(scratch_folder(spark, "repeat-model"))
-    return model.predict(buyer_snapshot(orders, LAST_QUARTER)).select("customer_id", "bought_again", "probability")
+    model_folder = scratch_folder(spark, "repeat-model")
+    return predicting.predict_repeat_purchases(warehouse_star(spark, sf_dir), LAST_QUARTER, model_folder)
 
 
 def customer_value_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each earlier buyer's predicted spend in the last quarter, next to the real one and the one before."""
-    orders = _dated_orders(spark, sf_dir)
-    model = SpendModel.fit(orders, LAST_QUARTER).save(scratch_folder(spark, "spend-model"))
-    predicted = model.predict(buyer_snapshot(orders, LAST_QUARTER))
-    return predicted.select("customer_id", "previous_spend", "actual_spend", "predicted_spend")
+    return predicting.predict_spend(warehouse_star(spark, sf_dir), LAST_QUARTER, scratch_folder(spark, "spend-model"))
 
 
 def customer_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each buyer's segment, one of five, by recency, frequency and spend."""
-    buyers = materialize(recency_frequency_spend(*tables(spark, sf_dir, "wh_orders", "wh_dates"), YEAR_END), "buyers")
-    return SegmentModel.fit(buyers).save(scratch_folder(spark, "segment-model")).predict(buyers)
+    return predicting.segment_buyers(warehouse_star(spark, sf_dir), YEAR_END, scratch_folder(spark, "segment-model"))
 
 
 def product_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored ten products for each customer to buy next, from the orders before the last quarter."""
-    orders = _dated_orders(spark, sf_dir).where(F.col("date") < LAST_QUARTER)
-    return store(recommend(orders, *tables(spark, sf_dir, "wh_products")), scratch_folder(spark, "recommendations"))
+    lists = predicting.recommend_products(warehouse_star(spark, sf_dir), LAST_QUARTER)
+    return store(lists, scratch_folder(spark, "recommendations"))
 
 
 def product_category_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A suggested category for each product of the extract that is new or has none."""
     known, raw = tables(spark, sf_dir, "wh_products", "raw_products")
-    model = CategoryModel.fit(known).save(scratch_folder(spark, "category-model"))
-    incoming = flag_known(clean_products(raw).dropna(subset="product_id"), known, "product_id", "is_known")
-    wanted = incoming.where(~F.col("is_known") | F.col("category").isNull())
-    return model.predict(
-        wanted.select("product_id", "product_name", F.col("category").alias("given_category"))
-    ).drop("product_name")
+    return predicting.suggest_categories(known, clean_products(raw), scratch_folder(spark, "category-model"))
 
 
 def category_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast units per category and day of the last four weeks, next to the real ones."""
-    facts, dates, products = tables(spark, sf_dir, "wh_orders", "wh_dates", "wh_products")
-    daily = materialize(daily_category_sales(facts, dates, products.dropna(subset="category")), "daily-sales")
-    return with_actual_units(forecast_demand(daily, LAST_FOUR_WEEKS), daily)
+    return predicting.forecast_category_demand(warehouse_star(spark, sf_dir), LAST_FOUR_WEEKS)
 
 
 def unusual_order_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +66,3 @@ def unusual_order_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Null limits, ranges and text patterns that the warehouse's own rows suggest as further checks."""
     return suggest_rules(warehouse_star(spark, sf_dir))
-
-
-def _dated_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return with_calendar(*tables(spark, sf_dir, "wh_orders", "wh_dates"), "date")

@@ -124,6 +124,11 @@ def daily_volume_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.daily_volume_alerts(*tables(spark, sf_dir, "wh_orders", "wh_dates"))
 
 
+def load_delay_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each month's orders took to reach the warehouse, and how much revenue came late."""
+    return monitoring.load_delays(*tables(spark, sf_dir, "wh_orders", "wh_dates"))
+
+
 def daily_delivery_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish or hold each day of the order feed by itself. Customers who signed up by feed are known."""
     messages, signups, customers, products = tables(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.model import FACT_ORDERS, RAW_COLUMNS
 from tillstar.operators.frames import labelled, small_frame
-from tillstar.operators.quality import QualityError, QualityReport
+from tillstar.operators.quality import QualityError
 from tillstar.plans.refresh import attempt_refresh, audited_refresh, refresh
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.queries.inputs import LOAD_TIME, extracts, new_raw_zone, new_warehouse, table
@@ -53,10 +53,8 @@ def gate_blocks_bad_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
             report = error.report
     standing = numbers.get(delivery_id(spark, zone), 0)
     facts = read_staged(spark, zone, FACT_ORDERS.name).count() if standing else 0
-    return small_frame(
-        spark,
-        [(*result, standing, facts) for result in report.results],
-        f"{QualityReport.SCHEMA}, published_delivery int, published_facts bigint",
+    return report.as_frame(spark).withColumns(
+        {"published_delivery": F.lit(standing), "published_facts": F.lit(facts).cast("bigint")}
     )
 
 

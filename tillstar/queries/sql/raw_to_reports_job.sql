@@ -1,9 +1,4 @@
 WITH gate AS (SELECT bool_and(passed) AS loaded FROM {{quality_suite}})
 SELECT *, false AS loaded FROM {{monthly_revenue_by_category}} WHERE NOT (SELECT loaded FROM gate)
 UNION ALL
-SELECT year, month, category, sum(line_total), count(DISTINCT order_id), true
-FROM {{merge_fact_orders}}
-JOIN {{merge_dim_date}} USING (date_key)
-JOIN {{merge_dim_products}} USING (product_id)
-WHERE (SELECT loaded FROM gate)
-GROUP BY year, month, category
+SELECT *, true FROM {{incremental_revenue_report}} WHERE (SELECT loaded FROM gate)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import DIM_CUSTOMERS, FACT_ORDERS
-from tillstar.queries.inputs import table, tables
+from tillstar.model import DIM_CUSTOMERS
+from tillstar.queries.inputs import new_monthly_warehouse, new_warehouse, table, tables
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.versioned import Split
 from tillstar.sources.warehouse import Warehouse
@@ -26,8 +26,8 @@ def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_validate_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accept or quarantine each order message, and return the status of all."""
-    dimensions = tables(spark, sf_dir, "wh_customers", "wh_products")
-    return _replay(OrderValidation(spark, scratch_folder(spark, "validation"), *dimensions), sf_dir, "order_feed")
+    job = OrderValidation(new_warehouse(spark, sf_dir), scratch_folder(spark, "validation"))
+    return _replay(job, sf_dir, "order_feed")
 
 
 def stream_drop_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,8 +37,7 @@ def stream_drop_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_upsert_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table, kept by month, after the order feed has been merged into it batch by batch."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.table(FACT_ORDERS).replace(table(spark, sf_dir, "wh_orders"), Split.by_month())
+    warehouse = new_monthly_warehouse(spark, sf_dir)
     return _replay(FactUpsert(warehouse, scratch_folder(spark, "fact-upsert")), sf_dir, "order_feed")
 
 
@@ -52,7 +51,7 @@ def stream_upsert_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live revenue per order date and category, each order in its newest version."""
-    job = DailyRevenue(spark, scratch_folder(spark, "daily-revenue"), table(spark, sf_dir, "wh_products"))
+    job = DailyRevenue(new_warehouse(spark, sf_dir), scratch_folder(spark, "daily-revenue"))
     return _replay(job, sf_dir, "order_feed")
 
 
@@ -68,7 +67,7 @@ def stream_order_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_match_new_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders of customers whom the warehouse lacks, each with its sign-up message if one came in time."""
-    job = SignupMatcher(spark, scratch_folder(spark, "signup-matches"), table(spark, sf_dir, "wh_customers"))
+    job = SignupMatcher(new_warehouse(spark, sf_dir), scratch_folder(spark, "signup-matches"))
     return _replay(job, sf_dir, "order_feed", "customer_feed")
 
 

@@ -22,23 +22,25 @@ from tillstar.model import (
 )
 from tillstar.operators.conform import conforming_rows
 from tillstar.operators.frames import labelled
-from tillstar.operators.merge import preview_changes, stamped, upsert
+from tillstar.operators.merge import stamped, upsert
 from tillstar.operators.star import build_star
 from tillstar.plans import load
-from tillstar.plans.repair import repair_orphans
+from tillstar.plans.reconciliation import preview_load, reconcile
+from tillstar.plans.repair import repair_calendar, repair_orphans
+from tillstar.plans.summaries import MonthlySales
 from tillstar.queries.inputs import (
     LOAD_TIME,
     extracts,
+    new_monthly_warehouse,
     new_processed_zone,
     new_warehouse,
-    table,
     tables,
     warehouse_star,
 )
 from tillstar.session import together
 from tillstar.sources.parquet import store
+from tillstar.sources.processed import read_zone
 from tillstar.sources.scratch import materialize, scratch_folder
-from tillstar.sources.versioned import Split
 from tillstar.sources.warehouse import Warehouse
 
 _UPDATABLE = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS)
@@ -68,6 +70,24 @@ def warehouse_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _rows_per_load_time(Warehouse(spark, folder).read())
 
 
+def warehouse_load_undo(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the extracts, take the load back, and count the rows per load time in both states."""
+    warehouse = new_warehouse(spark, sf_dir)
+    load.load_warehouse(warehouse, new_processed_zone(spark, sf_dir), LOAD_TIME)
+    loaded = warehouse.read()
+    load.undo_load(warehouse, LOAD_TIME)
+    return labelled({"loaded": _rows_per_load_time(loaded), "undone": _rows_per_load_time(warehouse.read())}, "state")
+
+
+def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many staged rows the warehouse refuses, lacks, has with other values or matches, before and after a load."""
+    warehouse, zone = new_warehouse(spark, sf_dir), new_processed_zone(spark, sf_dir)
+    staged = read_zone(spark, zone)
+    before = reconcile(warehouse.read(), staged)
+    load.load_warehouse(warehouse, zone, LOAD_TIME)
+    return labelled({"before": before, "after": reconcile(warehouse.read(), staged)}, "state")
+
+
 def audit_loaded_at(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows of each table would date from each load time after the extracts are merged."""
     targets, sources = warehouse_star(spark, sf_dir), _sources(spark, sf_dir)
@@ -101,19 +121,27 @@ def merge_fact_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the cleaned orders into facts kept by month, and account for the rows of each month."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    _, staged = together(
-        spark,
-        lambda: warehouse.table(FACT_ORDERS).replace(table(spark, sf_dir, "wh_orders"), Split.by_month()),
-        lambda: _staged(spark, sf_dir, FACT_ORDERS),
+    warehouse, staged = together(
+        spark, lambda: new_monthly_warehouse(spark, sf_dir), lambda: _staged(spark, sf_dir, FACT_ORDERS)
     )
     return load.load_and_account(warehouse, FACT_ORDERS, staged, LOAD_TIME)
 
 
+def incremental_revenue_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly revenue by category after a load, from stored sums of which only the changed months are redone."""
+    warehouse, zone = together(
+        spark, lambda: new_monthly_warehouse(spark, sf_dir), lambda: new_processed_zone(spark, sf_dir)
+    )
+    sales = MonthlySales(warehouse)
+    sales.update()
+    load.load_warehouse(warehouse, zone, LOAD_TIME)
+    sales.update()
+    return sales.report()
+
+
 def load_change_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that loading the extracts would insert or really change. Nothing is written."""
-    targets, sources = warehouse_star(spark, sf_dir), _sources(spark, sf_dir)
-    return labelled({spec.name: preview_changes(targets[spec.name], sources[spec.name], spec) for spec in _UPDATABLE})
+    return preview_load(warehouse_star(spark, sf_dir), build_star(extracts(spark, sf_dir)), _UPDATABLE)
 
 
 def revenue_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,6 +154,11 @@ def repair_orphan_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repair_orphans(new_warehouse(spark, sf_dir))
 
 
+def repair_missing_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add a calendar row for each day that only the facts know, and list the revenue that returns to the reports."""
+    return repair_calendar(new_warehouse(spark, sf_dir))
+
+
 def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored table of every version of every customer, with its period of validity."""
     versions = history.customer_history(*tables(spark, sf_dir, "wh_customers", "customer_feed"))

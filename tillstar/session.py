@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached tables too, so that they are not written as tiny files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A load or a streaming batch has more stages than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

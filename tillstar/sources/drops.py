@@ -72,6 +72,15 @@ def list_data_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     ).where((F.col("size") > 0) & ~file_name(F.col("file_path")).rlike("^[_.]"))
 
 
+def read_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Each drop of every dataset as one row of ``file_path``, ``landed_at`` and its whole ``body``."""
+    return spark.read.text(files.join(root, RAW), wholetext=True, **_CSV_FILES).select(
+        _relative_path(spark, root),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_drops(
     spark: SparkSession,
     root: str,

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstar.functions.text import named
+from tillstar.functions.text import quoted
 from tillstar.operators.frames import small_frame
 from tillstar.sources import files
 
@@ -48,4 +48,4 @@ def gather(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
 
 
 def _read_back(rows: DataFrame, folder: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*map(named, rows.columns))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*map(quoted, rows.columns))

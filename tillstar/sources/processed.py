@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import Tables
+from tillstar.model import STAR, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
 from tillstar.sources.parquet import store
@@ -48,3 +48,9 @@ def read_staged(spark: SparkSession, zone: str, table: str) -> DataFrame:
     """One table of a completely published zone."""
     delivery_id(spark, zone)
     return spark.read.parquet(files.join(zone, table))
+
+
+def read_zone(spark: SparkSession, zone: str) -> Tables:
+    """All four tables of a completely published zone."""
+    names = [spec.name for spec in STAR]
+    return dict(zip(names, for_each(spark, lambda name: read_staged(spark, zone, name), names)))

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.text import first_name_where
-from tillstar.model import RAW_COLUMNS, feed_schema, raw_schema
+from tillstar.model import DIM_CUSTOMERS, DIM_PRODUCTS, RAW_COLUMNS, feed_schema, raw_schema
 from tillstar.operators.cleaning import blanks_to_null, inspect_orders, type_orders
-from tillstar.operators.frames import kept
 from tillstar.operators.joins import flag_known
 from tillstar.session import together
 from tillstar.settings import Cleaning, Settings
 from tillstar.sources.parquet import read_stored
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob, append_to, each_batch
 from tillstar.streaming.outputs import BatchLog
 
@@ -89,35 +89,34 @@ def validate_orders(
 
 
 class OrderValidation(StreamJob):
-    """Routes each order message to the accepted table, typed, or to the quarantine with its raw values."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        customers: DataFrame,
-        products: DataFrame,
-        settings: Settings = Settings(),
-    ):
-        super().__init__(spark, folder)
-        self.customers, self.products, self.settings = customers, products, settings
+    """Routes each order message to the accepted table, typed, or to the quarantine with its raw values.
+
+    Each batch is checked against the warehouse's customers and products as they are at that time.
+    """
+
+    def __init__(self, warehouse: Warehouse, folder: str, settings: Settings = Settings()):
+        super().__init__(warehouse.spark, folder)
+        self.warehouse, self.settings = warehouse, settings
         envelope = "feed_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz"
-        self.accepted = BatchLog(spark, self.path("accepted"), f"{envelope}, {_TYPED_ORDER}")
-        self.quarantine = BatchLog(spark, self.path("quarantine"), f"{feed_schema('orders')}, status string")
+        self.accepted = BatchLog(self.spark, self.path("accepted"), f"{envelope}, {_TYPED_ORDER}")
+        self.quarantine = BatchLog(self.spark, self.path("quarantine"), f"{feed_schema('orders')}, status string")
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         # The dimensions are joined inside the batch, where Spark can split a hot customer or product.
-        return {"validate": messages.writeStream.foreachBatch(self.route)}
+        return {"validate": each_batch(messages, self.route)}
 
     def route(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate a batch of messages and append it to the two outputs."""
-        is_good = F.col("status") == "accepted"
-        with kept(validate_orders(batch, self.customers, self.products, self.settings)) as judged:
-            together(
-                self.spark,
-                lambda: self.accepted.append(type_orders(judged.where(is_good), self.settings.cleaning), batch_id),
-                lambda: self.quarantine.append(judged.where(~is_good), batch_id),
-            )
+        """Validate a batch of messages and append it to the two outputs.
+
+        Whatever the stored quarantine lacks is accepted. A batch that is run again after a crash therefore
+        puts each message in exactly one output, even if the dimensions have changed in between.
+        """
+        customers, products = (self.warehouse.table(spec).read() for spec in (DIM_CUSTOMERS, DIM_PRODUCTS))
+        judged = validate_orders(batch, customers, products, self.settings)
+        self.quarantine.append(judged.where(F.col("status") != "accepted"), batch_id)
+        good = batch.join(self.quarantine.read(batch_id, batch_id), "feed_id", "left_anti")
+        cleaning = self.settings.cleaning
+        self.accepted.append(type_orders(inspect_orders(good, cleaning), cleaning), batch_id)
 
     def read(self) -> DataFrame:
         """Every message with its ``status``, and its ``line_total`` if it was accepted."""

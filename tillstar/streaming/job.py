@@ -98,6 +98,9 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with kept(batch), scratch_scope(spark):
+            # Once cached, the batch has a known size. Spark would otherwise take it for huge, and shuffle a
+            # whole stored table to join it.
+            batch.count()
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(run)

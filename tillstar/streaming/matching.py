@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import moment
+from tillstar.model import DIM_CUSTOMERS
 from tillstar.operators.cleaning import blanks_to_null
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import first_after, line_up, scan
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob, each_batch
 from tillstar.streaming.outputs import Carryover, SettlingTable
 
@@ -42,18 +44,16 @@ class SignupMatcher(StreamJob):
     carried along until the order feed has left its reach.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, known_customers: DataFrame, reach: timedelta = timedelta(hours=24)
-    ):
-        super().__init__(spark, folder)
-        self.known_customers, self.reach = known_customers.select("customer_id"), reach
+    def __init__(self, warehouse: Warehouse, folder: str, reach: timedelta = timedelta(hours=24)):
+        super().__init__(warehouse.spark, folder)
+        self.customers, self.reach = warehouse.table(DIM_CUSTOMERS), reach
         self.matches = SettlingTable(
-            spark,
+            self.spark,
             self.path("matches"),
             "feed_id bigint, customer_id string, customer_feed_id bigint, state string, order_came_first boolean",
         )
         self.recent = Carryover(
-            spark,
+            self.spark,
             self.path("recent"),
             "is_order boolean, feed_id bigint, customer_id string, received_at timestamp_ntz, state string, "
             "match struct<feed_id: bigint, received_at: timestamp_ntz, state: string>, is_settled boolean",
@@ -67,8 +67,11 @@ class SignupMatcher(StreamJob):
 
     def advance(self, batch: DataFrame, batch_id: int) -> None:
         """Match the open and the new orders against the carried and the new sign-ups."""
+        if self.matches.has(batch_id):
+            return
         reached = dict(batch.groupBy("is_order").agg(F.max("received_at")).collect())
-        new = lookup(batch.dropna(subset="customer_id"), self.known_customers, ["customer_id"], "left_anti")
+        known = self.customers.read().select("customer_id")
+        new = lookup(batch.dropna(subset="customer_id"), known, ["customer_id"], "left_anti")
         carried = self.recent.read(batch_id - 1).where(~F.col("is_settled")).select(*_MESSAGE)
         matched = match_signups(carried.unionByName(new), self.reach)
         is_settled = self._is_settled(orders_reached=reached.get(True), signups_reached=reached.get(False))

@@ -22,26 +22,35 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless they were added before."""
-        if not files.exists(self.spark, self._marker(batch_id)):
-            store(shaped(rows, self.schema), files.join(self.folder, f"{_BATCH}={batch_id}"))
+        if not self.has(batch_id):
+            store(shaped(rows, self.schema), self._batch_folder(batch_id))
             files.write_text(self.spark, self._marker(batch_id), "")
 
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch has been added completely."""
+        return files.exists(self.spark, self._marker(batch_id))
+
     def last_batch(self) -> int:
         """The newest complete batch; -1 before the first."""
         names = files.list_names(self.spark, self.folder)
         started = sorted((int(name.partition("=")[2]) for name in names if name.startswith(_BATCH)), reverse=True)
-        return next((batch_id for batch_id in started if files.exists(self.spark, self._marker(batch_id))), -1)
+        return next(filter(self.has, started), -1)
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of a range of batches, by default of all complete ones."""
         last = self.last_batch() if last is None else last
         if last < first:
             return small_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.folder)
-        return rows.where(F.col(_BATCH).between(first, last)).drop(_BATCH)
+        reader = self.spark.read.schema(self.schema)
+        if first == last:
+            return reader.parquet(self._batch_folder(first))
+        return reader.parquet(self.folder).where(F.col(_BATCH).between(first, last)).drop(_BATCH)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return files.join(self.folder, f"{_BATCH}={batch_id}")
 
     def _marker(self, batch_id: int) -> str:
-        return files.join(self.folder, f"{_BATCH}={batch_id}", _DONE)
+        return files.join(self._batch_folder(batch_id), _DONE)
 
 
 class Carryover:
@@ -79,6 +88,10 @@ class SettlingTable:
         self.open.write(rows.where(~is_settled), batch_id)
         self.settled.append(rows.where(is_settled), batch_id)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch has been written completely."""
+        return self.settled.has(batch_id)
+
     def read(self) -> DataFrame:
         """The whole result after the last complete batch."""
         last = self.settled.last_batch()

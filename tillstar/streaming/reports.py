@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import hour_start
 from tillstar.functions.money import from_micros, to_micros
+from tillstar.model import DIM_PRODUCTS
 from tillstar.operators.cleaning import inspect_orders, type_orders
 from tillstar.operators.dedup import keep_best
 from tillstar.operators.frames import records
 from tillstar.operators.joins import lookup
 from tillstar.settings import Cleaning
 from tillstar.sources.versioned import VersionedTable
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob, each_batch
 from tillstar.streaming.outputs import BatchLog
 
@@ -29,24 +31,26 @@ class DailyRevenue(StreamJob):
     A streaming aggregation cannot take anything back, so the job keeps a ledger. A message that is newer than
     all before it for its order adds one entry with the booking that it makes and the one that it reverses. The
     report moves by those entries alone, in whole millionths, so that a reversal leaves no residue.
+
+    An order is booked under the category that its product has in the warehouse when the message arrives.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, cleaning: Cleaning = Cleaning()):
-        super().__init__(spark, folder)
-        self.products, self.cleaning = products, cleaning
+    def __init__(self, warehouse: Warehouse, folder: str, cleaning: Cleaning = Cleaning()):
+        super().__init__(warehouse.spark, folder)
+        self.products, self.cleaning = warehouse.table(DIM_PRODUCTS), cleaning
         self.ledger = BatchLog(
-            spark, self.path("ledger"), f"order_id string, version {_VERSION}, booked {_BOOKING}, reversed {_BOOKING}"
+            self.spark,
+            self.path("ledger"),
+            f"order_id string, version {_VERSION}, booked {_BOOKING}, reversed {_BOOKING}",
         )
         self.report = VersionedTable(
-            spark,
+            self.spark,
             self.path("report"),
             "order_date date, category string, order_count bigint, priced_orders bigint, micros decimal(38,0)",
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        orders = type_orders(inspect_orders(messages, self.cleaning), self.cleaning).where(
-            F.col("order_id").isNotNull()
-        )
+        orders = type_orders(inspect_orders(messages, self.cleaning), self.cleaning).dropna(subset="order_id")
         versions = orders.select(
             "order_id", F.struct("sent_at", "feed_id").alias("version"), "product_id", "order_date", "line_total"
         )
@@ -74,7 +78,7 @@ class DailyRevenue(StreamJob):
         standing = keep_best(touched, ["order_id"], newest_first).select(
             "order_id", F.col("version").alias("standing_version"), F.col("booked").alias("reversed")
         )
-        known = self.products.select("product_id", "category", F.lit(True).alias("is_known"))
+        known = self.products.read().select("product_id", "category", F.lit(True).alias("is_known"))
         booking = F.struct("order_date", "category", to_micros(F.col("line_total")).alias("micros"))
         return (
             keep_best(versions, ["order_id"], newest_first)
