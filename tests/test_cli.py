@@ -106,6 +106,12 @@ def test_commands_that_read_the_warehouse_store_their_result(spark, run, medium_
     assert not spark.read.parquet(folder(f"out/{written}")).isEmpty()
 
 
+def test_sql_sees_the_tables_by_their_plain_names(spark, run, small_shop, folder):
+    warehouse, statement = new_warehouse(spark, small_shop).folder, "-- a comment\nSELECT count(*) n FROM fact_orders;"
+    assert run("sql", statement, "--warehouse", warehouse, "--output", folder("out")) == 0
+    assert_rows(spark.read.parquet(folder("out")), [(table(spark, small_shop, "wh_orders").count(),)])
+
+
 def test_defect_rates_are_options(spark, run, small_shop, folder):
     warehouse, rates = new_warehouse(spark, small_shop).folder, ["--missing-rate", "1", "--repeat-rate", "1"]
     assert run("inject-defects", "--warehouse", warehouse, "--output", folder("dirty"), *rates) == 0

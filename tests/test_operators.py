@@ -63,9 +63,9 @@ def test_scans_equal_windows_when_a_group_spans_many_slices(frame, many_tasks, k
     )
 
 
-@pytest.mark.parametrize("small_group", [1, 4, 100])
+@pytest.mark.parametrize(("small_group", "own_bits"), [(1, 0), (4, 0), (100, 0), (1, 5), (1, 1000), (4, 1000)])
 @pytest.mark.parametrize("symmetric", [True, False])
-def test_overlap_filters_lose_no_pair(frame, symmetric, small_group):
+def test_overlap_filters_lose_no_pair(frame, symmetric, small_group, own_bits):
     rng = random.Random(2)
     items, weights = range(60), [1 / (1 + n) for n in range(60)]
     memberships = [
@@ -90,6 +90,7 @@ def test_overlap_filters_lose_no_pair(frame, symmetric, small_group):
         min_groups=12,
         symmetric=symmetric,
         small_group=small_group,
+        own_bits=own_bits,
     )
     assert len(expected) > 20
     assert_rows(found, expected)

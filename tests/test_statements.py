@@ -1,4 +1,6 @@
-"""Every query whose result SQL can state agrees with DuckDB."""
+"""Every query whose result SQL can state agrees with DuckDB, on ordinary, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,10 +8,27 @@ from tests.compare import assert_matches_sql, assert_rows
 from tillstar.queries.registry import all_queries
 from tillstar.queries.statements import stated_queries, statement
 
+SHOPS = ("small_shop", "awkward_shop", "empty_shop")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The outcome of each selected case. On tiny tables a query mostly waits, so several run at a time."""
+    folders = {shop: request.getfixturevalue(shop) for shop in SHOPS}
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name, shop):
+        assert_matches_sql(all_queries()[name](spark, folders[shop]), statement(name), folders[shop])
+
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["shop"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
+@pytest.mark.parametrize("shop", SHOPS)
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, name, any_shop):
-    assert_matches_sql(all_queries()[name](spark, any_shop), statement(name), any_shop)
+def test_query_matches_its_statement(comparisons, name, shop):
+    comparisons[name, shop].result()
 
 
 @pytest.mark.parametrize("other", [[], [("a", 1.0)] * 2, [("a", 1.000001)], [("a", None)], [("A", 1.0)]])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shop import order_records
 from tillstar.model import DIM_CUSTOMERS, feed_schema, raw_schema
@@ -49,9 +50,7 @@ def forget_last_commit(job):
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", [name for name in stated_queries() if name.startswith("stream_")])
-def test_more_batches_that_each_run_twice_give_the_same_result(jobs, awkward_shop, folder, monkeypatch, name):
-    job, feeds = jobs[name]
+def run_every_batch_twice(job, monkeypatch):
     catch_up = job.catch_up
 
     def crash_and_recover(*streams):
@@ -60,9 +59,33 @@ def test_more_batches_that_each_run_twice_give_the_same_result(jobs, awkward_sho
         catch_up(*streams)
 
     monkeypatch.setattr(job, "catch_up", crash_and_recover)
+
+
+@pytest.mark.parametrize("name", [name for name in stated_queries() if name.startswith("stream_")])
+def test_more_batches_that_each_run_twice_give_the_same_result(jobs, awkward_shop, folder, monkeypatch, name):
+    job, feeds = jobs[name]
+    run_every_batch_twice(job, monkeypatch)
     assert_matches_sql(replay_feeds(job, feeds, folder("inbox"), waves=4), statement(name), awkward_shop)
 
 
+def test_sessions_that_last_for_days_are_exact_while_the_carried_state_stays_small(spark, tmp_path, monkeypatch):
+    def steady(customer, days):
+        for step in range(days * 48):
+            sent = datetime(2025, 1, 1) + timedelta(minutes=30 * step)
+            yield sent, sent + timedelta(hours=24 if step % 70 == 5 else 0), f"O{step % 100}", customer
+
+    messages = [*steady("never pauses", 10), *steady("stops", 6)]
+    feed = [(number, *message, None, None, None, None) for number, message in enumerate(messages)]
+    inputs = shop.write({"order_feed": feed}, tmp_path / "inputs")
+    job = OrderSessions(spark, str(tmp_path / "job"))
+    run_every_batch_twice(job, monkeypatch)
+    sessions = replay_feeds(job, tables(spark, inputs, "order_feed"), str(tmp_path / "inbox"), waves=4)
+
+    assert_matches_sql(sessions, statement("stream_order_sessions"), inputs)
+    assert_rows(job.sessions.settled.read().select("customer_id", "messages", "order_count"), [("stops", 288, 100)])
+    assert job.recent.read(3).where("NOT is_settled AND NOT is_archived").count() <= 50
+
+
 @pytest.mark.parametrize("leader", [0, 1])
 def test_either_feed_may_run_ahead_of_the_other(spark, jobs, awkward_shop, folder, leader):
     job, feeds = jobs["stream_match_new_customers"]

@@ -78,6 +78,12 @@ def report(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         show(rows)
 
 
+@command(Option("statement", help="over dim_customers, dim_products, dim_date and fact_orders"), *WAREHOUSE, RESULT)
+def sql(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Run a report of your own, in Spark SQL, on the warehouse."""
+    show(open_warehouse(spark, args).sql(args.statement), args.output)
+
+
 @command(Option("name", choices=ANALYSES, metavar="NAME", help="one of: %(choices)s"), *WAREHOUSE, _AS_OF, RESULT)
 def analyse(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Run an analysis of sales, products, customers or data quality on the warehouse."""
@@ -132,4 +138,4 @@ def query(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     show(all_queries()[args.name](spark, args.tables), args.output)
 
 
-COMMANDS = (report, analyse, predict, screen, export, sample, query)
+COMMANDS = (report, sql, analyse, predict, screen, export, sample, query)

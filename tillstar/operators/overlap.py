@@ -9,23 +9,40 @@ simply counted. For large groups, two filters that can never lose a pair decide
 * Bitmap filter (Sandes et al., 2020). A fixed-width bitmap of each item's large groups bounds how many of
   those two items can share. It is tested inside the join, so hopeless pairs are never emitted.
 
-The pairs that remain are then counted exactly.
+The very largest groups each have a bit of their own, so the bitmaps count meetings there exactly. Only for the
+groups in between, which share bits, are the remaining pairs counted by a further join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import chunked_join, lookup
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_measuring
 
 SMALL_GROUP = 16
+OWN_BITS = 2048
 
-_WORDS = [f"bits_{index}" for index in range(8)]
-_ITEM_COLUMNS = ["item", "groups", "small", "remaining", "slack", *_WORDS]
+_SHARED_WORDS = 8
+_PAIR = ["item_a", "item_b", "groups_a", "groups_b"]
+
+
+@dataclass(frozen=True)
+class _Bitmap:
+    """Groups of more than ``own_above`` members have their own bits, in the first ``own_words`` of 64 each."""
+
+    own_above: float
+    own_words: int
+    shared_words: int
+
+    @property
+    def words(self) -> list[str]:
+        return [f"bits_{index}" for index in range(self.own_words + self.shared_words)]
 
 
 def overlapping_pairs(
@@ -36,67 +53,86 @@ def overlapping_pairs(
     min_groups: int,
     symmetric: bool,
     small_group: int = SMALL_GROUP,
+    own_bits: int = OWN_BITS,
 ) -> DataFrame:
     """``item_a``, ``item_b``, their numbers of groups ``groups_a`` and ``groups_b``, and how many are ``shared``.
 
     Only items in at least ``min_groups`` groups take part. A pair is returned if it shares at least
     ``needed(groups_a, groups_b)`` groups, which must be positive and never fall as either number grows. If
     ``symmetric``, each pair comes once, with the item in fewer groups first; otherwise each direction is
-    judged alone. Repeated memberships count once.
+    judged alone. Repeated memberships count once. ``small_group`` and ``own_bits`` affect only the speed.
     """
-    entries = _describe_entries(memberships.select(F.col(item).alias("item"), *group), group, min_groups, small_group)
+    distinct = materialize(memberships.select(F.col(item).alias("item"), *group).distinct(), "memberships")
+    groups, bitmap = _describe_groups(distinct, group, small_group, own_bits)
+    entries = _describe_entries(lookup(distinct, groups, group), bitmap, min_groups)
     is_small, fewest = F.col("size") <= small_group, F.lit(min_groups)
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
     required = needed(groups_a, groups_b)
 
-    probes = _side(entries, "a").where(
+    probes = _side(entries, group, "a").where(
         is_small | (F.col("remaining_a") >= needed(groups_a, groups_a if symmetric else fewest))
     )
-    members = _side(entries, "b").where(is_small | (F.col("remaining_b") >= needed(fewest, groups_b)))
+    members = _side(entries, group, "b").where(is_small | (F.col("remaining_b") >= needed(fewest, groups_b)))
     if symmetric:
         is_pair = (groups_a < groups_b) | ((groups_a == groups_b) & (F.col("item_a") < F.col("item_b")))
     else:
         is_pair = F.col("item_a") != F.col("item_b")
-    most_large = _set_bits([F.col(f"{word}_a").bitwiseAND(F.col(f"{word}_b")) for word in _WORDS]) + _lesser("slack")
+    most_large = _common_bits(bitmap.words) + _lesser("slack")
     is_hopeful = F.when(is_small, _lesser("small") + most_large >= required).otherwise(
         (_lesser("remaining") >= required) & (most_large >= required)
     )
 
-    pair = ["item_a", "item_b", "groups_a", "groups_b"]
+    in_small = F.count_if(is_small)
     candidates = (
         chunked_join(probes, members, group, "size", F.col("item_b"))
         .where(is_pair & is_hopeful)
-        .groupBy(*pair)
-        .agg(F.count_if(is_small).alias("shared_small"), F.max(most_large).alias("most_large"))
-        .where(F.col("shared_small") + F.col("most_large") >= required)
+        .groupBy(*_PAIR)
+        .agg(
+            (in_small + F.max(_common_bits(bitmap.words[: bitmap.own_words]))).alias("shared"),
+            (in_small + F.max(most_large)).alias("most"),
+        )
+        .where(F.col("most") >= required)
+        .drop("most")
     )
-
-    large = entries.where(~is_small)
-    return (
-        candidates.transform(lookup, large.select(F.col("item").alias("item_a"), *group), ["item_a"], "left")
-        .transform(lookup, large.select(F.col("item").alias("item_b"), *group, "size"), ["item_b", *group], "left")
-        .groupBy(*pair)
-        .agg((F.max("shared_small") + F.count("size")).alias("shared"))
-        .where(F.col("shared") >= required)
+    if not bitmap.shared_words:
+        return candidates
+    in_between = entries.where(~is_small & (F.col("size") <= bitmap.own_above))
+    return _add_meetings(candidates, in_between, group).where(F.col("shared") >= required)
+
+
+def _describe_groups(
+    memberships: DataFrame, group: Sequence[str], small_group: int, own_bits: int
+) -> tuple[DataFrame, _Bitmap]:
+    """Each group with its ``size`` and, unless it is small, its ``bit``."""
+    size, limits = F.col("size"), [*(small_group * 8**step for step in range(4)), math.inf]
+    sizes, found = materialize_measuring(
+        memberships.groupBy(*group).agg(F.count("*").alias("size")),
+        "groups",
+        above=F.array(*(F.count_if(size > limit) for limit in limits)),
     )
+    above = dict(zip(limits, found["above"]))
+    own_above = min(limit for limit in limits if above[limit] <= own_bits)
+    bitmap = _Bitmap(own_above, math.ceil(above[own_above] / 64), _SHARED_WORDS if own_above > small_group else 0)
 
+    has_own = size > own_above
+    own = F.row_number().over(Window.partitionBy(has_own).orderBy(*group)) - 1
+    shared = (64 * bitmap.own_words + F.pmod(F.xxhash64(*group), F.lit(64 * _SHARED_WORDS))).cast("int")
+    others = sizes.where(~has_own).withColumn("bit", F.when(size > small_group, shared))
+    return sizes.where(has_own).withColumn("bit", own).unionByName(others), bitmap
 
-def _describe_entries(memberships: DataFrame, group: Sequence[str], min_groups: int, small_group: int) -> DataFrame:
-    """Each distinct membership with its group's ``size`` and what the filters need to know about its item.
+
+def _describe_entries(memberships: DataFrame, bitmap: _Bitmap, min_groups: int) -> DataFrame:
+    """Each membership with its group's ``size`` and what the filters need to know about its item.
 
     ``small`` counts the item's small groups and ``remaining`` those at least as large as this one. ``slack``
     is how many of its large groups the bitmap hides because they fell on the same bit.
     """
-    distinct = memberships.distinct()
-    sizes = distinct.groupBy(*group).agg(F.count("*").alias("size"))
-    level = F.when(F.col("size") > small_group, F.col("size")).otherwise(0)
-    sized = materialize(lookup(distinct, sizes, group).withColumn("level", level), "memberships")
+    level = F.when(F.col("bit").isNotNull(), F.col("size")).otherwise(0)
+    sized = materialize(memberships.withColumn("level", level), "sized-memberships")
 
-    bit = F.when(F.col("level") > 0, F.pmod(F.xxhash64(*group), F.lit(64 * len(_WORDS))).cast("int"))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     words = [
-        F.bit_or(F.when(F.shiftright(bit, 6) == index, mask).otherwise(0)).alias(word)
-        for index, word in enumerate(_WORDS)
+        F.expr(f"bit_or(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0)) AS {word}")
+        for index, word in enumerate(bitmap.words)
     ]
     descending = Window.partitionBy("item").orderBy(F.desc("level"))
     whole_item = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -110,21 +146,36 @@ def _describe_entries(memberships: DataFrame, group: Sequence[str], min_groups:
             F.sum("at_level").over(whole_item).alias("groups"),
             F.sum(F.when(F.col("level") == 0, F.col("at_level")).otherwise(0)).over(whole_item).alias("small"),
             F.sum("at_level").over(descending).alias("remaining"),
-            *(F.bit_or(word).over(whole_item).alias(word) for word in _WORDS),
+            *(F.bit_or(word).over(whole_item).alias(word) for word in bitmap.words),
         )
         .where(F.col("groups") >= min_groups)
-        .withColumn("slack", F.col("groups") - F.col("small") - _set_bits([F.col(word) for word in _WORDS]))
+        .withColumn("slack", F.col("groups") - F.col("small") - _set_bits(bitmap.words))
     )
-    return materialize(lookup(sized.where(F.col("size") > 1), levels, ["item", "level"]).drop("level"), "entries")
+    entries = lookup(sized.where(F.col("size") > 1), levels, ["item", "level"])
+    return materialize(entries.drop("level", "bit"), "entries")
+
 
+def _add_meetings(pairs: DataFrame, entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add to each pair's ``shared`` the groups among ``entries`` that hold both its items."""
+    return (
+        pairs.transform(lookup, entries.select(F.col("item").alias("item_a"), *group), ["item_a"], "left")
+        .transform(lookup, entries.select(F.col("item").alias("item_b"), *group, "size"), ["item_b", *group], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("shared") + F.count("size")).alias("shared"))
+    )
 
-def _side(entries: DataFrame, side: str) -> DataFrame:
-    return entries.withColumnsRenamed({name: f"{name}_{side}" for name in _ITEM_COLUMNS})
+
+def _side(entries: DataFrame, group: Sequence[str], side: str) -> DataFrame:
+    return entries.toDF(*(name if name in (*group, "size") else f"{name}_{side}" for name in entries.columns))
 
 
 def _lesser(name: str) -> Column:
     return F.least(f"{name}_a", f"{name}_b")
 
 
-def _set_bits(words: Sequence[Column]) -> Column:
-    return sum(F.bit_count(word) for word in words)
+def _common_bits(words: Sequence[str]) -> Column:
+    return _set_bits([f"{word}_a & {word}_b" for word in words])
+
+
+def _set_bits(words: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"bit_count({word})" for word in words) or "0")

@@ -13,6 +13,7 @@ from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, T
 from tillstar.operators.cleaning import clean_customers, clean_orders, clean_products
 from tillstar.operators.frames import kept, labelled
 from tillstar.settings import Cleaning
+from tillstar.sources.scratch import materialize
 
 
 def order_facts(orders: DataFrame, *carried: str) -> DataFrame:
@@ -41,13 +42,13 @@ def date_dimension(facts: DataFrame) -> DataFrame:
 
 def build_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Tables:
     """The four star tables, in load order, from the raw ``customers``, ``products`` and ``orders``."""
-    facts = order_facts(clean_orders(extracts["orders"], cleaning))
-    return {
-        DIM_CUSTOMERS.name: clean_customers(extracts["customers"], cleaning),
-        DIM_PRODUCTS.name: clean_products(extracts["products"], cleaning),
-        DIM_DATE.name: date_dimension(facts),
-        FACT_ORDERS.name: facts,
-    }
+    return _around(order_facts(clean_orders(extracts["orders"], cleaning)), extracts, cleaning)
+
+
+def stored_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Tables:
+    """``build_star`` with the facts in scratch space, for a lazy result that would otherwise clean them twice."""
+    facts = materialize(order_facts(clean_orders(extracts["orders"], cleaning)), "facts")
+    return _around(facts, extracts, cleaning)
 
 
 @contextmanager
@@ -67,3 +68,12 @@ def kept_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Iterator[Tab
 def row_counts(tables: Tables) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, from one Spark action."""
     return labelled({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()})
+
+
+def _around(facts: DataFrame, extracts: Tables, cleaning: Cleaning) -> Tables:
+    return {
+        DIM_CUSTOMERS.name: clean_customers(extracts["customers"], cleaning),
+        DIM_PRODUCTS.name: clean_products(extracts["products"], cleaning),
+        DIM_DATE.name: date_dimension(facts),
+        FACT_ORDERS.name: facts,
+    }

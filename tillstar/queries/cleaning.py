@@ -40,12 +40,12 @@ def build_dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The star built from the extracts, shown as each fact with the attributes of its three dimensions."""
-    return wide_orders(star.build_star(extracts(spark, sf_dir)))
+    return wide_orders(star.stored_star(extracts(spark, sf_dir)))
 
 
 def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows each table of the star built from the extracts has."""
-    return star.row_counts(star.build_star(extracts(spark, sf_dir)))
+    return star.row_counts(star.stored_star(extracts(spark, sf_dir)))
 
 
 def order_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from tillstar.model import Tables
 from tillstar.operators import profiling, quality
 from tillstar.operators.cleaning import blanks_to_null, clean_orders, inspect_orders
 from tillstar.operators.frames import labelled
-from tillstar.operators.star import build_star
+from tillstar.operators.star import stored_star
 from tillstar.plans.intake import gate_daily_deliveries
 from tillstar.queries.inputs import WAREHOUSE_TABLES, extracts, table, tables
 from tillstar.settings import Thresholds
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import scratch_folder
 
 # The share of missing values that cleaning expects in these raw columns. Others should have none.
 _EXPECTED_GAPS = {"email": 0.05, "quantity": 0.05}
@@ -35,9 +35,7 @@ _DATE_COLUMNS = {
 
 def quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome of each of the nine standard checks on the cleaned star."""
-    star = build_star(extracts(spark, sf_dir))
-    star = {**star, "fact_orders": materialize(star["fact_orders"], "facts")}
-    return quality.run_checks(star, quality.standard_checks()).orderBy("position")
+    return quality.run_checks(stored_star(extracts(spark, sf_dir)), quality.standard_checks()).orderBy("position")
 
 
 def check_unique_key(spark: SparkSession, sf_dir: str) -> DataFrame:

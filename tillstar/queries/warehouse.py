@@ -23,7 +23,7 @@ from tillstar.model import (
 from tillstar.operators.conform import conforming_rows
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import stamped, upsert
-from tillstar.operators.star import build_star
+from tillstar.operators.star import build_star, stored_star
 from tillstar.plans import load
 from tillstar.plans.reconciliation import preview_load, reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
@@ -90,7 +90,7 @@ def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def audit_loaded_at(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many rows of each table would date from each load time after the extracts are merged."""
-    targets, sources = warehouse_star(spark, sf_dir), _sources(spark, sf_dir)
+    targets, sources = warehouse_star(spark, sf_dir), _loadable(build_star(extracts(spark, sf_dir)))
     return _rows_per_load_time({spec.name: upsert(targets[spec.name], sources[spec.name], spec) for spec in _UPDATABLE})
 
 
@@ -146,7 +146,8 @@ def load_change_set(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How loading the extracts would change the monthly revenue that was already reported."""
-    return restatement.revenue_restatement(warehouse_star(spark, sf_dir), _sources(spark, sf_dir))
+    sources = _loadable(stored_star(extracts(spark, sf_dir)))
+    return restatement.revenue_restatement(warehouse_star(spark, sf_dir), sources)
 
 
 def repair_orphan_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,8 +176,7 @@ def _merged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
     return warehouse.table(spec).read()
 
 
-def _sources(spark: SparkSession, sf_dir: str) -> Tables:
-    star = build_star(extracts(spark, sf_dir))
+def _loadable(star: Tables) -> Tables:
     return {spec.name: stamped(conforming_rows(star[spec.name], spec), spec, LOAD_TIME) for spec in STAR}
 
 

@@ -15,7 +15,7 @@ def join(folder: str, *names: str) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as that file system wants it."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -48,7 +48,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, target = locate(spark, folder)
     if not filesystem.exists(target):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
+    # The paths come over as one text. A stream leaves thousands of entries, and a call for each would be slow.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(target))
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -77,3 +80,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     filesystem, target = locate(spark, path)
     if not filesystem.rename(target.suffix(".pending"), target):
         raise OSError(f"could not publish {path}")
+
+
+def _java_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, name)

@@ -36,6 +36,12 @@ class Warehouse:
         """The current rows of all four tables."""
         return {spec.name: self.table(spec).read() for spec in STAR}
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the four tables go by their plain names, as temporary views of this session."""
+        for name, rows in self.read().items():
+            rows.createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def register(self, spec: TableSpec) -> None:
         """Declare a table in the catalog where it is missing, and point it at the current version."""
         if not self.namespace:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,19 +26,23 @@ _SESSION = ["customer_id", "session_start", "session_end"]
 _SESSION_SCHEMA = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz"
 
 
-def assign_sessions(messages: DataFrame, gap: timedelta) -> DataFrame:
-    """Add ``session_start`` and ``session_end``. A pause of more than ``gap`` in ``sent_at`` ends a session."""
+def assign_sessions(messages: DataFrame, gap: timedelta, began: Column | str = "sent_at") -> DataFrame:
+    """Set ``session_start`` and ``session_end``. A pause of more than ``gap`` in ``sent_at`` ends a session.
+
+    ``began`` gives the known start of a message's session, in case its first messages are no longer at hand.
+    """
     slotted = messages.withColumn("slot", slot_number(F.col("sent_at"), gap))
     in_time = Window.partitionBy("customer_id").orderBy("slot")
     continues = F.col("first") <= F.lag("last").over(in_time) + F.lit(gap)
     slots = (
         slotted.groupBy("customer_id", "slot")
-        .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
+        .agg(F.min("sent_at").alias("first"), F.max("sent_at").alias("last"), F.min(began).alias("began"))
+        .withColumn("opening", F.when(continues, None).otherwise(F.col("began")))
         .withColumn("session_start", F.max("opening").over(in_time))
         .withColumn("session_end", F.max("last").over(Window.partitionBy("customer_id", "session_start")))
+        .select(*_SESSION, "slot")
     )
-    return lookup(slotted, slots.select(*_SESSION, "slot"), ["customer_id", "slot"]).drop("slot")
+    return lookup(slotted.drop("session_start", "session_end"), slots, ["customer_id", "slot"]).drop("slot")
 
 
 class OrderSessions(StreamJob):
@@ -47,6 +51,10 @@ class OrderSessions(StreamJob):
     A message may be up to ``lateness`` old on arrival and then still extend or join sessions; older ones go to
     a side output. A session is settled once no such message can reach it, and only the messages of open
     sessions are carried to the next batch.
+
+    A session that lasts longer than ``lateness`` may never end, so it moves its old messages to an archive
+    instead. It is counted only when it settles or the result is read. What a batch carries is therefore
+    bounded by about twice ``lateness`` of traffic, however long the job runs.
     """
 
     def __init__(
@@ -62,8 +70,14 @@ class OrderSessions(StreamJob):
             spark, self.path("sessions"), f"{_SESSION_SCHEMA}, messages bigint, order_count bigint"
         )
         self.too_late = BatchLog(spark, self.path("too_late"), feed_schema("orders"))
+        self.archive = BatchLog(
+            spark, self.path("archive"), "customer_id string, session_start timestamp_ntz, order_id string"
+        )
         self.recent = Carryover(
-            spark, self.path("recent"), f"{_SESSION_SCHEMA}, sent_at timestamp_ntz, order_id string, is_settled boolean"
+            spark,
+            self.path("recent"),
+            f"{_SESSION_SCHEMA}, sent_at timestamp_ntz, order_id string, "
+            "is_long boolean, is_settled boolean, is_archived boolean",
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -80,17 +94,46 @@ class OrderSessions(StreamJob):
 
     def read(self) -> DataFrame:
         """All sessions, settled or still open, with their messages and distinct orders."""
-        return self.sessions.read()
+        last = self.sessions.settled.last_batch()
+        long_and_open = self.recent.read(last).where("is_long AND NOT is_settled")
+        return self.sessions.read().unionByName(_totals(self._with_archive(long_and_open, last)).drop("is_settled"))
 
     def _update_sessions(self, timely: DataFrame, batch_id: int) -> None:
-        columns = ["customer_id", "order_id", "sent_at"]
-        carried = self.recent.read(batch_id - 1).where(~F.col("is_settled")).select(*columns)
-        (now,) = timely.agg(F.max("received_at")).first()
-        is_over = F.col("session_end") < moment(now - self.lateness - self.gap) if now else F.lit(False)
-        placed = assign_sessions(carried.unionByName(timely.select(*columns).dropna()), self.gap)
-        sessions = (
-            self.recent.write(placed.withColumn("is_settled", is_over), batch_id)
-            .groupBy(*_SESSION, "is_settled")
-            .agg(F.count("*").alias("messages"), F.count_distinct("order_id").alias("order_count"))
+        recent = self.recent.write(self._place(timely, batch_id), batch_id)
+        counted = recent.where("is_settled OR NOT is_long")
+        _, only_short = together(
+            self.spark,
+            lambda: self.archive.append(recent.where("is_archived"), batch_id),
+            counted.where("is_long").isEmpty,
         )
-        self.sessions.write(sessions, F.col("is_settled"), batch_id)
+        if not only_short:
+            counted = self._with_archive(counted, batch_id)
+        self.sessions.write(_totals(counted), F.col("is_settled"), batch_id)
+
+    def _place(self, timely: DataFrame, batch_id: int) -> DataFrame:
+        """The carried and the new messages, each with its session and with what becomes of it."""
+        carried = self.recent.read(batch_id - 1).where("NOT is_settled AND NOT is_archived")
+        new = timely.select("customer_id", "order_id", "sent_at").dropna()
+        messages = carried.unionByName(new, allowMissingColumns=True)
+        (now,) = timely.agg(F.max("received_at")).first()
+
+        def is_out_of_reach(time: str) -> Column:
+            return F.col(time) < moment(now - self.lateness - self.gap) if now else F.lit(False)
+
+        is_long = F.col("session_end") > F.col("session_start") + F.lit(self.lateness)
+        is_settled = is_out_of_reach("session_end")
+        is_archived = is_long & ~is_settled & is_out_of_reach("sent_at")
+        placed = assign_sessions(messages, self.gap, began=F.coalesce("session_start", "sent_at"))
+        return placed.withColumns({"is_long": is_long, "is_settled": is_settled, "is_archived": is_archived})
+
+    def _with_archive(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Add to the messages of a batch those that their sessions archived in earlier batches."""
+        sessions = messages.where("is_long").select(*_SESSION, "is_settled").distinct()
+        archived = lookup(self.archive.read(last=batch_id - 1), sessions, ["customer_id", "session_start"])
+        return messages.unionByName(archived, allowMissingColumns=True)
+
+
+def _totals(messages: DataFrame) -> DataFrame:
+    return messages.groupBy(*_SESSION, "is_settled").agg(
+        F.count("*").alias("messages"), F.count_distinct("order_id").alias("order_count")
+    )
