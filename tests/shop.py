@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.model import RAW_COLUMNS
 from tillstar.operators.frames import as_schema
 from tillstar.queries.inputs import SCHEMAS
+from tillstar.schema import RAW_COLUMNS
 
 GUEST = "C0"
 ORDER_HEADER = "order_id,customer_id,product_id,quantity,order_date,unit_price_at_order"

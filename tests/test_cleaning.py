@@ -10,11 +10,11 @@ from tests.compare import assert_rows
 from tillstar.functions.dates import day_of_key, hour_start, slot_number
 from tillstar.functions.money import from_micros, ratio_to_cents, to_micros
 from tillstar.functions.parsing import parse_date, parse_decimal, parse_whole
-from tillstar.model import raw_schema
 from tillstar.operators.cleaning import clean_customers, clean_orders, clean_products, judge_orders, type_orders
 from tillstar.operators.recovery import recover_orders
 from tillstar.operators.star import date_dimension, order_facts
 from tillstar.queries.inputs import table
+from tillstar.schema import raw_schema
 from tillstar.settings import Cleaning
 
 

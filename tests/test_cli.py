@@ -1,18 +1,18 @@
-"""The command line, from generating data to reading reports."""
+"""The command line, from generating data to reading reports. Faulty orders are made up for the tests."""
 
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, file_states
 from tests.shop import GOOD_ORDER, HUGE_ORDER, write_delivery
 from tillstar.cli import COMMANDS, main
 from tillstar.cli.analysis import ANALYSES
-from tillstar.model import FACT_ORDERS
 from tillstar.queries.inputs import new_warehouse, table
 from tillstar.queries.registry import all_queries
 from tillstar.queries.reports import imputation_rate
+from tillstar.schema import FACT_ORDERS
 from tillstar.settings import Settings
 from tillstar.sources.drops import write_drops
 from tillstar.sources.warehouse import Warehouse
@@ -51,6 +51,27 @@ def test_a_failed_check_is_named_and_gives_exit_code_1(run, folder, capsys, comm
     assert not Path(folder("processed")).exists()
 
 
+def test_strict_cleaning_names_the_malformed_row(run, folder, capsys):
+    write_delivery(folder("raw"), "O1,C1,P1,two,2024-02-29,4.5")
+    assert run("refresh", "--strict") == 1
+    assert 'tillstar: malformed number in {"order_id":"O1","quantity":"two"' in capsys.readouterr().err
+    assert not Path(folder("processed")).exists()
+
+
+def test_a_wrong_folder_is_refused_before_anything_is_overwritten(run, small_shop, folder, capsys):
+    raw = write_delivery(folder("raw"), GOOD_ORDER)
+    before = file_states(folder(""))
+    for arguments, complaint in (
+        (["report"], "there is no warehouse"),
+        (["load"], "holds no dim_customers"),
+        (["audit", "--incoming", raw], "would overwrite"),
+        (["query", "imputation_rate", "--tables", small_shop, "--output", raw], "is not empty"),
+    ):
+        assert run(*arguments) == 1
+        assert complaint in capsys.readouterr().err
+    assert file_states(folder("")) == before
+
+
 def test_options_win_over_the_settings_file(run, folder, capsys):
     incoming = write_delivery(folder("incoming"), GOOD_ORDER, HUGE_ORDER)
     assert run("audit", "--incoming", incoming, "--processed", folder("elsewhere"), "--quantity-range", "1", "500") == 0
@@ -96,7 +117,7 @@ def test_drops_are_listed_compacted_and_ingested(spark, run, awkward_shop, folde
     [
         *((f"analyse {name} --as-of 2024-10-01", "") for name in ANALYSES),
         ("predict spend --as-of 2024-10-01", "predictions"),
-        ("export", ""),
+        ("export", "wide_orders"),
         ("sample --fraction 0.5", "fact_orders"),
     ],
 )
@@ -115,7 +136,7 @@ def test_sql_sees_the_tables_by_their_plain_names(spark, run, small_shop, folder
 def test_defect_rates_are_options(spark, run, small_shop, folder):
     warehouse, rates = new_warehouse(spark, small_shop).folder, ["--missing-rate", "1", "--repeat-rate", "1"]
     assert run("inject-defects", "--warehouse", warehouse, "--output", folder("dirty"), *rates) == 0
-    copies = spark.read.csv(folder("dirty"), header=True).groupBy("order_id", "quantity").count()
+    copies = spark.read.csv(folder("dirty/orders"), header=True).groupBy("order_id", "quantity").count()
     assert_rows(copies.drop("order_id").distinct(), [(None, 2)])
 
 

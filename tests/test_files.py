@@ -10,10 +10,10 @@ from pyspark.errors import PythonException
 
 from tests.compare import assert_rows
 from tests.shop import order_records, parsed_drops
-from tillstar.model import RAW_COLUMNS
 from tillstar.plans.compaction import compact_drops
 from tillstar.queries import files as queries
 from tillstar.queries.inputs import table
+from tillstar.schema import RAW_COLUMNS
 from tillstar.sources import files
 from tillstar.sources.drops import read_drops, write_drops
 from tillstar.sources.extracts import ExtractError, export_csv, read_csv

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.compare import assert_rows
 from tests.shop import dated_orders, rows_of
-from tillstar.model import FACT_ORDERS
 from tillstar.models.categories import CategoryModel
 from tillstar.models.outliers import score_orders
 from tillstar.models.rules import as_checks
@@ -20,6 +19,7 @@ from tillstar.queries import predictions
 from tillstar.queries.inputs import SCHEMAS, warehouse_star
 from tillstar.queries.predictions import LAST_FOUR_WEEKS, LAST_QUARTER
 from tillstar.queries.registry import all_queries
+from tillstar.schema import FACT_ORDERS
 
 MODELS = [query for query in all_queries().values() if query.__module__ == predictions.__name__]
 

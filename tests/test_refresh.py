@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, file_states
 from tests.shop import GOOD_ORDER, HUGE_ORDER, write_delivery
-from tillstar.model import FACT_ORDERS, STAR, feed_schema
 from tillstar.operators.quality import QualityError
 from tillstar.plans.intake import gate_daily_deliveries, split_orders
 from tillstar.plans.refresh import audited_refresh, refresh
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.queries.cleaning import build_fact_orders
 from tillstar.queries.inputs import LOAD_TIME, table
+from tillstar.schema import FACT_ORDERS, STAR, feed_schema
 from tillstar.settings import Settings, Thresholds
 from tillstar.sources.processed import IncompleteZoneError, publish, read_staged
 from tillstar.sources.warehouse import Warehouse
@@ -76,9 +76,9 @@ def test_a_failed_delivery_does_not_load_what_an_earlier_one_left_in_the_zone(sp
 
 
 def test_splitting_orders_stores_the_facts_and_one_folder_per_reason(spark, awkward_shop, folder):
-    facts, _ = split_orders(table(spark, awkward_shop, "raw_orders"), folder("facts"), folder("quarantine"))
+    facts, _ = split_orders(table(spark, awkward_shop, "raw_orders"), folder("out"))
     assert_rows(facts, build_fact_orders(spark, awkward_shop))
-    reasons = {path.name.removeprefix("reason=") for path in Path(folder("quarantine")).glob("reason=*")}
+    reasons = {path.name.removeprefix("reason=") for path in Path(folder("out/quarantine")).glob("reason=*")}
     assert reasons == {"missing_date", "bad_date", "bad_quantity", "bad_price", "duplicate"}
 
 
@@ -91,10 +91,10 @@ def test_a_day_moves_between_facts_and_quarantine_when_its_verdict_changes(spark
 
     def gate(known_customer):
         known = frame([(known_customer, "P1")], "customer_id string, product_id string")
-        gate_daily_deliveries(messages, known, known, folder("facts"), folder("held"))
+        gate_daily_deliveries(messages, known, known, folder("out"))
         return [
             sorted(spark.read.parquet(folder(name)).select("order_id", "delivery_date").collect())
-            for name in ("facts", "held")
+            for name in ("out/facts", "out/quarantine")
         ]
 
     first, second = date(2025, 1, 1), date(2025, 1, 2)

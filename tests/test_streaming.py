@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tests import shop
 from tests.compare import assert_matches_sql, assert_rows
 from tests.shop import order_records
-from tillstar.model import DIM_CUSTOMERS, feed_schema, raw_schema
 from tillstar.operators.cleaning import inspect_orders
 from tillstar.queries.inputs import new_warehouse, tables
 from tillstar.queries.statements import stated_queries, statement
 from tillstar.queries.streams import stream_file_ingest
+from tillstar.schema import DIM_CUSTOMERS, feed_schema, raw_schema
 from tillstar.streaming.ingest import OrderValidation, RetryFilter
 from tillstar.streaming.matching import SignupMatcher
 from tillstar.streaming.replay import replay_feeds

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tests.shop import dated_orders, rows_of
 from tillstar.functions.parsing import parse_date
-from tillstar.model import DIMENSIONS, FACT_ORDERS
 from tillstar.operators import synthetic
 from tillstar.operators.quality import QualityReport, standard_checks
 from tillstar.operators.star import build_star
 from tillstar.plans.exports import export_sample
 from tillstar.queries import files as queries
 from tillstar.queries.inputs import warehouse_star
+from tillstar.schema import DIMENSIONS, FACT_ORDERS
 
 
 def assert_plausible(hits, trials, chance):

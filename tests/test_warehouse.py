@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, file_states
 from tillstar.analytics.reports import standard_reports
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, STAR
 from tillstar.operators.conform import ConformanceError
 from tillstar.plans.load import conform_zone, load_table, load_warehouse, set_up, undo_load
 from tillstar.plans.merging import PartChange
@@ -16,6 +15,7 @@ from tillstar.plans.reconciliation import reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.summaries import MonthlySales
 from tillstar.queries.inputs import new_processed_zone, new_warehouse, warehouse_star
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, STAR
 from tillstar.sources.processed import publish
 from tillstar.sources.versioned import RollbackError, Split, VersionedTable
 from tillstar.sources.warehouse import Warehouse

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.model import LOADED_AT
 from tillstar.operators.frames import labelled, records, small_frame
 from tillstar.operators.joins import with_calendar
 from tillstar.operators.ordered import line_up, scan, sum_before
 from tillstar.operators.series import fill_days
+from tillstar.schema import LOADED_AT
 
 _SIDES = ("warehouse", "extract")
 

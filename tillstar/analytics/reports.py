@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import MICROS, from_micros, ratio_to_cents, to_micros
-from tillstar.model import STAR, Tables
 from tillstar.operators.joins import with_calendar
+from tillstar.schema import STAR, Tables
 
 
 def standard_reports(star: Tables) -> Tables:
@@ -51,7 +51,7 @@ def sum_by_category(product_sales: DataFrame, products: DataFrame) -> DataFrame:
 def revenue_by_state(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, revenue and revenue per buying customer in each state, best state first."""
     return (
-        _spend_per_customer(facts)
+        spend_per_customer(facts)
         .join(customers, "customer_id")
         .groupBy("state")
         .agg(
@@ -67,7 +67,7 @@ def top_customers_by_lifetime_value(facts: DataFrame, customers: DataFrame, limi
     """The customers who spent most, with their orders and average order. Ties go to the smaller id."""
     spend = F.col("spend")
     return (
-        _spend_per_customer(facts)
+        spend_per_customer(facts)
         .join(customers, "customer_id")
         .orderBy(spend.desc_nulls_last(), "customer_id")
         .limit(limit)
@@ -93,7 +93,8 @@ def imputation_rate(facts: DataFrame) -> DataFrame:
     )
 
 
-def _spend_per_customer(facts: DataFrame) -> DataFrame:
+def spend_per_customer(facts: DataFrame) -> DataFrame:
+    """Each customer's ``orders`` and exact ``spend`` in millionths, from which two of the reports start."""
     return facts.groupBy("customer_id").agg(
         F.sum(to_micros(F.col("line_total"))).alias("spend"), F.count("*").alias("orders")
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.model import DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.operators.frames import records
 from tillstar.operators.joins import lookup, with_calendar
 from tillstar.operators.merge import pair_rows, upsert
+from tillstar.schema import DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 
 _BOOKING = ("date_key", "product_id", "line_total")
 

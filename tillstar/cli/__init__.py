@@ -1,6 +1,6 @@
 """Run the shop's data jobs. Folders are URIs of any file system that Spark can reach.
 
-The exit code is 1 if the data was refused, with the reason on standard error, and 2 for a wrong command line.
+The exit code is 1 if data or a folder was refused, with the reason on standard error, and 2 for a wrong command line.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields, replace
 
+from pyspark.errors import SparkRuntimeException
+
 from tillstar.cli import analysis, deliveries, streams, warehouse
+from tillstar.cli.common import FolderError
 from tillstar.operators.conform import ConformanceError
 from tillstar.operators.quality import QualityError, ReconciliationError
 from tillstar.session import build_session
@@ -22,7 +25,15 @@ from tillstar.sources.versioned import RollbackError
 
 COMMANDS = (*deliveries.COMMANDS, *warehouse.COMMANDS, *analysis.COMMANDS, *streams.COMMANDS)
 
-_REFUSALS = (QualityError, ConformanceError, ExtractError, IncompleteZoneError, ReconciliationError, RollbackError)
+_REFUSALS = (
+    ConformanceError,
+    ExtractError,
+    FolderError,
+    IncompleteZoneError,
+    QualityError,
+    ReconciliationError,
+    RollbackError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -43,11 +54,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.command.run(build_session(f"tillstar {args.command.name}"), args, settings)
     except _REFUSALS as error:
-        print(f"tillstar: {error}", file=sys.stderr)
-        return 1
+        return _refuse(error)
+    except SparkRuntimeException as error:
+        # Strict cleaning raises from inside a task.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        return _refuse(error.getMessageParameters()["errorMessage"])
     return 0
 
 
+def _refuse(reason: object) -> int:
+    print(f"tillstar: {reason}", file=sys.stderr)
+    return 1
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tillstar", description=__doc__)
     parser.add_argument("--config", metavar="YAML", help="settings file; options win over it")

@@ -21,7 +21,6 @@ from tillstar.cli.common import (
     open_warehouse,
     show,
 )
-from tillstar.model import DIM_PRODUCTS, FACT_ORDERS
 from tillstar.models.outliers import score_orders
 from tillstar.models.rules import suggest_rules
 from tillstar.operators.star import row_counts
@@ -29,8 +28,10 @@ from tillstar.plans import predicting
 from tillstar.plans.exports import export_sample, export_wide_orders
 from tillstar.plans.reporting import write_reports
 from tillstar.queries.registry import all_queries
+from tillstar.schema import DIM_PRODUCTS, FACT_ORDERS
 from tillstar.settings import Settings
 from tillstar.sources import files
+from tillstar.sources.parquet import store
 from tillstar.sources.processed import read_zone
 
 # Each analysis, followed by the arguments that it takes.
@@ -97,7 +98,8 @@ def analyse(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 def predict(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Fit a model on the warehouse, save it in model/ and write its predictions to predictions/."""
     star, as_of = open_warehouse(spark, args).read(), args.as_of or date.today()
-    show(_MODELS[args.target](star, as_of, files.join(args.output, "model")), files.join(args.output, "predictions"))
+    predictions = _MODELS[args.target](star, as_of, files.join(args.output, "model"))
+    show(store(predictions, files.join(args.output, "predictions")))
 
 
 @command(PROCESSED, *WAREHOUSE, OUTPUT)
@@ -113,12 +115,12 @@ def screen(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     }
     for name, rows in findings.items():
         print(name)
-        show(rows, files.join(args.output, name))
+        show(store(rows, files.join(args.output, name)))
 
 
 @command(*WAREHOUSE, OUTPUT)
 def export(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Write all orders as one flat table for dashboards, split by year and month."""
+    """Write all orders to wide_orders/ as one flat table for dashboards, split by year and month."""
     show(export_wide_orders(open_warehouse(spark, args).read(), args.output))
 
 

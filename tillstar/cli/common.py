@@ -9,10 +9,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import Tables
+from tillstar.schema import Tables
 from tillstar.settings import Folders, Settings
+from tillstar.sources import files
 from tillstar.sources.extracts import read_extracts
-from tillstar.sources.parquet import store
+from tillstar.sources.parquet import read_stored
 from tillstar.sources.warehouse import Warehouse
 
 Handler = Callable[[SparkSession, Namespace, Settings], None]
@@ -20,6 +21,10 @@ Handler = Callable[[SparkSession, Namespace, Settings], None]
 _SHOWN_ROWS = 50
 
 
+class FolderError(ValueError):
+    """A folder that an option names is not what the command needs."""
+
+
 class Option:
     """The arguments of one ``ArgumentParser.add_argument`` call."""
 
@@ -64,7 +69,7 @@ ROOT = folder("root", "the folder above raw/, in which CSV drops land", required
 PROCESSED = folder("processed", "the processed zone")
 REPORTS = folder("reports", "where the reports go")
 OUTPUT = folder("output", "where the job writes", required=True)
-RESULT = folder("output", "store the whole result here as Parquet")
+RESULT = folder("output", "a new folder for the whole result as Parquet")
 SEED = Option("--seed", type=int, default=42, help="the same seed gives the same rows on any cluster")
 
 WAREHOUSE = (
@@ -80,8 +85,10 @@ CHECKS = (
 )
 
 
-def open_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    """The warehouse that the options name."""
+def open_warehouse(spark: SparkSession, args: Namespace, may_be_new: bool = False) -> Warehouse:
+    """The warehouse that the options name. A mistyped folder must not pass for a warehouse without rows."""
+    if not may_be_new and not files.exists(spark, args.warehouse):
+        raise FolderError(f"there is no warehouse at {args.warehouse}")
     return Warehouse(spark, args.warehouse, args.namespace)
 
 
@@ -91,5 +98,10 @@ def open_extracts(spark: SparkSession, settings: Settings) -> Tables:
 
 
 def show(rows: DataFrame, output: str | None = None) -> None:
-    """Print the first rows, after storing all of them if there is an ``output`` folder."""
-    (store(rows, output) if output else rows).show(_SHOWN_ROWS, truncate=False)
+    """Print the first rows, after storing all of them if there is an ``output`` folder, which must be new."""
+    if output:
+        if files.list_names(rows.sparkSession, output):
+            raise FolderError(f"{output} is not empty")
+        rows.write.parquet(output, mode="append")
+        rows = read_stored(rows.sparkSession, output, rows.schema)
+    rows.show(_SHOWN_ROWS, truncate=False)

@@ -15,6 +15,7 @@ from tillstar.cli.common import (
     ROOT,
     SEED,
     WAREHOUSE,
+    FolderError,
     Option,
     command,
     folder,
@@ -22,7 +23,6 @@ from tillstar.cli.common import (
     open_warehouse,
     show,
 )
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, feed_schema
 from tillstar.operators import profiling
 from tillstar.operators.frames import labelled
 from tillstar.operators.inventory import folder_totals, header_layouts
@@ -31,9 +31,10 @@ from tillstar.operators.synthetic import Defects, as_dirty_extracts, dirty_order
 from tillstar.plans.compaction import compact_drops, compaction_summary
 from tillstar.plans.intake import gate_daily_deliveries, split_orders
 from tillstar.plans.refresh import attempt_refresh, audited_refresh
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, feed_schema
 from tillstar.settings import Settings
 from tillstar.sources import drops, files
-from tillstar.sources.extracts import read_extracts, write_csv, write_extracts
+from tillstar.sources.extracts import read_extracts, write_extracts
 
 _PROFILES = {
     "types": profiling.discover_types,
@@ -64,10 +65,11 @@ def generate(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     Option("--repeat-rate", type=float, default=Defects.repeat_rate, metavar="SHARE"),
 )
 def inject_defects(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Write the warehouse's orders as a dirty CSV extract, to test cleaning."""
+    """Write the warehouse's orders to orders/ as a dirty CSV extract, to test cleaning."""
     star = open_warehouse(spark, args).read()
     defects = Defects(args.missing_rate, args.repeat_rate, settings.cleaning.date_formats)
-    write_csv(dirty_orders(star[FACT_ORDERS.name], star[DIM_DATE.name], defects, args.seed), args.output)
+    orders = dirty_orders(star[FACT_ORDERS.name], star[DIM_DATE.name], defects, args.seed)
+    write_extracts({"orders": orders}, args.output)
 
 
 @command(Option("aspect", choices=_PROFILES), RAW, RESULT)
@@ -88,6 +90,8 @@ def refresh(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 @command(RAW, PROCESSED, *CHECKS, folder("incoming", "extracts to land in the raw zone first"))
 def audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Refresh with a log of the column types, row counts, checks and files written."""
+    if args.incoming and files.qualify(spark, args.incoming) == files.qualify(spark, args.raw):
+        raise FolderError("--incoming is the raw zone itself; landing it would overwrite it")
     incoming = read_extracts(spark, args.incoming, settings.cleaning.quoted_line_breaks) if args.incoming else None
     audited = audited_refresh(spark, args.raw, args.processed, settings, incoming)
     show(audited.run_log)
@@ -98,8 +102,7 @@ def audit(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 @command(RAW, OUTPUT)
 def quarantine(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Sort every raw order row into facts/ or, with its reason, into quarantine/."""
-    folders = [files.join(args.output, name) for name in ("facts", "quarantine")]
-    _, left_out = split_orders(open_extracts(spark, settings)["orders"], *folders, settings.cleaning)
+    _, left_out = split_orders(open_extracts(spark, settings)["orders"], args.output, settings.cleaning)
     show(left_out.groupBy("reason").count())
 
 
@@ -123,8 +126,7 @@ def gate_days(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     known = star[DIM_CUSTOMERS.name].select("customer_id")
     if args.customers:
         known = known.union(spark.read.schema("customer_id string").parquet(args.customers))
-    folders = [files.join(args.output, name) for name in ("facts", "quarantine")]
-    show(gate_daily_deliveries(messages, known, star[DIM_PRODUCTS.name], *folders, settings))
+    show(gate_daily_deliveries(messages, known, star[DIM_PRODUCTS.name], args.output, settings))
 
 
 @command(ROOT)

@@ -7,7 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.cli.common import ROOT, WAREHOUSE, Option, command, folder, open_warehouse, show
-from tillstar.model import RAW_COLUMNS, feed_schema
+from tillstar.schema import RAW_COLUMNS, feed_schema
 from tillstar.settings import Settings
 from tillstar.sources.drops import watch_drops
 from tillstar.streaming.ingest import OrderFileIngest, OrderValidation, RetryFilter
@@ -47,13 +47,14 @@ def stream_drop_retries(spark: SparkSession, args: Namespace, settings: Settings
 @command(_ORDERS, *WAREHOUSE, *_JOB)
 def stream_facts(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the warehouse's facts current from order messages."""
-    _run(FactUpsert(open_warehouse(spark, args), args.output, settings.cleaning), args, _feed(spark, args, "orders"))
+    job = FactUpsert(open_warehouse(spark, args, may_be_new=True), args.output, settings.cleaning)
+    _run(job, args, _feed(spark, args, "orders"))
 
 
 @command(_CUSTOMERS, *WAREHOUSE, *_JOB)
 def stream_customers(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the warehouse's customers current from sign-ups and account changes."""
-    job = CustomerUpsert(open_warehouse(spark, args), args.output, settings.cleaning)
+    job = CustomerUpsert(open_warehouse(spark, args, may_be_new=True), args.output, settings.cleaning)
     _run(job, args, _feed(spark, args, "customers"))
 
 

@@ -20,13 +20,13 @@ from tillstar.cli.common import (
     open_warehouse,
     show,
 )
-from tillstar.model import DIM_CUSTOMERS, FACT_ORDERS, STAR
 from tillstar.operators.frames import small_frame
 from tillstar.operators.quality import ReconciliationError
 from tillstar.plans import reconciliation
 from tillstar.plans.load import load_summary, load_warehouse, set_up, undo_load
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.reporting import raw_to_reports
+from tillstar.schema import DIM_CUSTOMERS, FACT_ORDERS, STAR
 from tillstar.settings import Settings
 from tillstar.sources.processed import read_zone
 from tillstar.sources.versioned import Split
@@ -50,13 +50,15 @@ def setup(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     splits = {FACT_ORDERS.name: Split.by_month()} if args.facts_by_month else {}
     if args.customer_buckets:
         splits[DIM_CUSTOMERS.name] = Split.by_hash(DIM_CUSTOMERS.key, args.customer_buckets)
-    set_up(open_warehouse(spark, args), read_zone(spark, args.existing) if args.existing else None, splits)
+    existing = read_zone(spark, args.existing) if args.existing else None
+    set_up(open_warehouse(spark, args, may_be_new=True), existing, splits)
 
 
 @command(PROCESSED, *WAREHOUSE, RESULT)
 def preview(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """List the rows that a load would insert or change, without loading."""
-    show(reconciliation.preview_load(open_warehouse(spark, args).read(), read_zone(spark, args.processed)), args.output)
+    stored = open_warehouse(spark, args, may_be_new=True).read()
+    show(reconciliation.preview_load(stored, read_zone(spark, args.processed)), args.output)
 
 
 @command(
@@ -67,14 +69,15 @@ def preview(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 )
 def load(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Merge the processed zone into the warehouse."""
-    loads = load_warehouse(open_warehouse(spark, args), args.processed, _load_time(args), strict=args.refuse_misfits)
+    warehouse = open_warehouse(spark, args, may_be_new=True)
+    loads = load_warehouse(warehouse, args.processed, _load_time(args), strict=args.refuse_misfits)
     show(load_summary(spark, loads))
 
 
 @command(RAW, PROCESSED, *WAREHOUSE, REPORTS, *CHECKS, _LOADED_AT)
 def run(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Refresh, load and report in one go."""
-    warehouse = open_warehouse(spark, args)
+    warehouse = open_warehouse(spark, args, may_be_new=True)
     outcome = raw_to_reports(args.raw, args.processed, warehouse, args.reports, _load_time(args), settings)
     show(outcome.refresh.report.as_frame(spark))
     outcome.refresh.report.enforce()

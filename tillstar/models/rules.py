@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tillstar.functions.parsing import is_finite
-from tillstar.model import Tables
 from tillstar.operators import quality
 from tillstar.operators.dedup import top_per_key
 from tillstar.operators.frames import small_frame, summarise
+from tillstar.schema import Tables
 from tillstar.session import for_each, together
 
 # In the shape of a text, one symbol stands for each run of these characters.

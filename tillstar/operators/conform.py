@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import blank_to_null, names_where
-from tillstar.model import Field, TableSpec
 from tillstar.operators.frames import records
 from tillstar.operators.quality import measure_key
+from tillstar.schema import Field, TableSpec
 
 
 class ConformanceError(ValueError):

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.model import RAW_COLUMNS
+from tillstar.schema import RAW_COLUMNS
 from tillstar.sources.drops import dataset_of, file_name, header_line, header_names
 
 

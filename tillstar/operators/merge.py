@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import moment
 from tillstar.functions.text import names_where
-from tillstar.model import LOADED_AT, TableSpec
+from tillstar.schema import LOADED_AT, TableSpec
 
 
 def stamped(source: DataFrame, spec: TableSpec, loaded_at: datetime) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.model import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.operators.frames import small_frame, summarise, union_all
+from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.settings import Thresholds
 
 

@@ -12,10 +12,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.model import RAW_COLUMNS
 from tillstar.operators.cleaning import clean_orders, inspect_orders
 from tillstar.operators.joins import lookup
 from tillstar.operators.star import order_facts
+from tillstar.schema import RAW_COLUMNS
 from tillstar.settings import Cleaning
 from tillstar.sources.scratch import materialize
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key, day_of_key
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.operators.cleaning import clean_customers, clean_orders, clean_products
 from tillstar.operators.frames import kept, labelled
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.settings import Cleaning
 from tillstar.sources.scratch import materialize
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.draws import draw_below, draw_fraction, draw_from
-from tillstar.model import RAW_COLUMNS, Tables
 from tillstar.operators.joins import with_calendar
+from tillstar.schema import RAW_COLUMNS, Tables
 from tillstar.settings import DATE_FORMATS
 
 # Made-up values for generated customers and products.

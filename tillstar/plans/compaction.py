@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import RAW_COLUMNS, Tables
 from tillstar.operators.frames import labelled
 from tillstar.operators.joins import lookup
+from tillstar.schema import RAW_COLUMNS, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
 from tillstar.sources.drops import RAW, list_data_files, read_drops

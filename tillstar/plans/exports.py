@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.draws import draw_fraction
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, DIMENSIONS, FACT_ORDERS, Tables, TableSpec
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup, with_calendar
 from tillstar.operators.quality import ReconciliationError, measure_orphans
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, DIMENSIONS, FACT_ORDERS, Tables, TableSpec
 from tillstar.session import for_each
 from tillstar.sources import files
 from tillstar.sources.parquet import store
@@ -36,8 +36,8 @@ def wide_orders(star: Tables) -> DataFrame:
 
 
 def export_wide_orders(star: Tables, folder: str) -> DataFrame:
-    """Replace ``folder`` by ``wide_orders``, split by year and month, and return it as read back."""
-    return store(wide_orders(star), folder, split_by=["year", "month"])
+    """Replace the table ``wide_orders`` in ``folder``, split by year and month, and return it as read back."""
+    return store(wide_orders(star), files.join(folder, "wide_orders"), split_by=["year", "month"])
 
 
 def export_sample(star: Tables, folder: str, fraction: float = 0.1, seed: int = 42) -> Tables:

@@ -1,32 +1,32 @@
-"""Jobs that sort incoming orders without losing any: into facts and quarantine, or day by day."""
+"""Jobs that sort incoming orders, row by row or day by day, into the tables ``facts`` and ``quarantine``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.model import RAW_COLUMNS
 from tillstar.operators.cleaning import clean_orders, judge_orders, type_orders
 from tillstar.operators.frames import small_frame
 from tillstar.operators.joins import flag_known
 from tillstar.operators.quality import ReconciliationError
 from tillstar.operators.star import order_facts, row_counts
+from tillstar.schema import RAW_COLUMNS
 from tillstar.session import together
 from tillstar.settings import Cleaning, Settings, Thresholds
+from tillstar.sources import files
 from tillstar.sources.parquet import store, store_partitions
 from tillstar.sources.scratch import materialize, scratch_scope
 
 DELIVERY_DATE = "delivery_date"
 
 
-def split_orders(
-    raw_orders: DataFrame, facts_folder: str, quarantine_folder: str, cleaning: Cleaning = Cleaning()
-) -> tuple[DataFrame, DataFrame]:
+def split_orders(raw_orders: DataFrame, folder: str, cleaning: Cleaning = Cleaning()) -> tuple[DataFrame, DataFrame]:
     """Write the facts, and every raw row that did not become one with its ``reason``; return both as stored.
 
     Fails unless the two together have exactly as many rows as came in.
     """
     spark = raw_orders.sparkSession
+    facts_folder, quarantine_folder = _outputs(folder)
     with scratch_scope(spark):
         judged = materialize(judge_orders(raw_orders, cleaning), "judged-orders")
         left_out = judged.where(F.col("defect").isNotNull()).withColumnRenamed("defect", "reason")
@@ -45,8 +45,7 @@ def gate_daily_deliveries(
     messages: DataFrame,
     known_customers: DataFrame,
     known_products: DataFrame,
-    facts_folder: str,
-    quarantine_folder: str,
+    folder: str,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Clean and check the order messages of each day of arrival by themselves; return one verdict per day.
@@ -56,6 +55,7 @@ def gate_daily_deliveries(
     both places, so a day is never in both.
     """
     spark, day = messages.sparkSession, F.col(DELIVERY_DATE)
+    facts_folder, quarantine_folder = _outputs(folder)
     messages = messages.withColumn(DELIVERY_DATE, F.col("received_at").cast("date"))
     orders = clean_orders(messages.select(*RAW_COLUMNS["orders"], day), settings.cleaning, [DELIVERY_DATE])
     with scratch_scope(spark):
@@ -75,6 +75,10 @@ def gate_daily_deliveries(
     return small_frame(spark, verdicts, judged.schema)
 
 
+def _outputs(folder: str) -> tuple[str, str]:
+    return files.join(folder, "facts"), files.join(folder, "quarantine")
+
+
 def _judge_days(
     messages: DataFrame, facts: DataFrame, customers: DataFrame, products: DataFrame, thresholds: Thresholds
 ) -> DataFrame:

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import DIMENSIONS, FACT_ORDERS, STAR, Tables, TableSpec
 from tillstar.operators.conform import (
     conforming_rows,
     offending_values,
@@ -21,6 +20,7 @@ from tillstar.operators.conform import (
 from tillstar.operators.frames import labelled, small_frame
 from tillstar.operators.merge import stamped
 from tillstar.plans.merging import PartChange, merge_into
+from tillstar.schema import DIMENSIONS, FACT_ORDERS, STAR, Tables, TableSpec
 from tillstar.session import for_each, together
 from tillstar.sources import files
 from tillstar.sources.parquet import store

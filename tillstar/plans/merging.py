@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstar.model import TableSpec
 from tillstar.operators.merge import is_change, merged_columns, pair_rows, pair_source_rows
+from tillstar.schema import TableSpec
 from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.versioned import VersionedTable
 

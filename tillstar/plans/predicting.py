@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import recency_frequency_spend
 from tillstar.analytics.sales import daily_category_sales
-from tillstar.model import DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.models.buyers import RepeatPurchaseModel, SpendModel, buyer_snapshot, order_days
 from tillstar.models.categories import CategoryModel
 from tillstar.models.demand import forecast_demand, with_actual_units
@@ -21,6 +20,7 @@ from tillstar.models.quantity import QuantityModel
 from tillstar.models.recommendations import recommend
 from tillstar.models.segments import SegmentModel
 from tillstar.operators.joins import flag_known, with_calendar
+from tillstar.schema import DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, Tables
 from tillstar.sources.scratch import materialize
 
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.model import STAR, Tables, TableSpec
 from tillstar.operators.conform import conforming_rows, is_refused
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import is_change, pair_source_rows, preview_changes
+from tillstar.schema import STAR, Tables, TableSpec
 
 _OUTCOMES = ("refused", "missing", "different", "matching")
 

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import Tables
 from tillstar.operators.frames import labelled, small_frame
 from tillstar.operators.profiling import discover_types
 from tillstar.operators.quality import QualityReport, standard_checks
 from tillstar.operators.star import kept_star, row_counts
+from tillstar.schema import Tables
 from tillstar.session import together
 from tillstar.settings import Settings
 from tillstar.sources.drops import list_data_files

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tillstar.functions.dates import day_of_key
-from tillstar.model import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, LOADED_AT, TableSpec
 from tillstar.operators.frames import labelled
 from tillstar.operators.quality import QualityReport, refers_to
 from tillstar.operators.star import date_dimension
 from tillstar.plans.merging import merge_into
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, LOADED_AT, TableSpec
 from tillstar.session import for_each
 from tillstar.sources.scratch import materialize
 from tillstar.sources.warehouse import Warehouse

@@ -5,11 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from tillstar.analytics.reports import standard_reports
-from tillstar.model import Tables
+from tillstar.analytics.reports import spend_per_customer, standard_reports
+from tillstar.operators.frames import kept
 from tillstar.plans.load import TableLoad, load_warehouse
 from tillstar.plans.refresh import Refresh, attempt_refresh
 from tillstar.plans.summaries import MonthlySales
+from tillstar.schema import FACT_ORDERS, Tables
 from tillstar.session import for_each
 from tillstar.settings import Settings
 from tillstar.sources import files
@@ -31,11 +32,13 @@ def write_reports(warehouse: Warehouse, reports_folder: str) -> Tables:
 
     If the facts are kept by month, the monthly report reads only the months that changed since its last run.
     """
-    reports, monthly = dict(standard_reports(warehouse.read())), MonthlySales(warehouse)
+    star, monthly = warehouse.read(), MonthlySales(warehouse)
+    reports = dict(standard_reports(star))
     if monthly.is_usable():
         monthly.update()
         reports["monthly_revenue_by_category"] = monthly.report()
-    stored = for_each(warehouse.spark, lambda name: store(reports[name], files.join(reports_folder, name)), reports)
+    with kept(spend_per_customer(star[FACT_ORDERS.name])):
+        stored = for_each(warehouse.spark, lambda name: store(reports[name], files.join(reports_folder, name)), reports)
     return dict(zip(reports, stored))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.reports import monthly_product_sales, sum_by_category
-from tillstar.model import DIM_DATE, DIM_PRODUCTS, FACT_ORDERS
+from tillstar.schema import DIM_DATE, DIM_PRODUCTS, FACT_ORDERS
 from tillstar.sources import files
 from tillstar.sources.versioned import Split, VersionedTable
 from tillstar.sources.warehouse import Warehouse

@@ -50,8 +50,7 @@ def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def order_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw order row that does not become a fact, with the reason."""
-    raw = table(spark, sf_dir, "raw_orders")
-    _, quarantine = split_orders(raw, scratch_folder(spark, "facts"), scratch_folder(spark, "quarantine"))
+    _, quarantine = split_orders(table(spark, sf_dir, "raw_orders"), scratch_folder(spark, "sorted-orders"))
     return quarantine
 
 

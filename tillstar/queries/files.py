@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import FACT_ORDERS, RAW_COLUMNS
 from tillstar.operators import inventory, synthetic
 from tillstar.operators.frames import shaped
 from tillstar.operators.star import row_counts
 from tillstar.plans.compaction import compact_drops, compaction_summary
 from tillstar.plans.exports import export_sample, export_wide_orders
 from tillstar.queries.inputs import extracts, new_processed_zone, new_raw_zone, table, tables, warehouse_star
+from tillstar.schema import FACT_ORDERS, RAW_COLUMNS
 from tillstar.session import for_each
 from tillstar.sources import drops
 from tillstar.sources.extracts import export_csv, read_csv, read_extracts, write_csv

@@ -10,7 +10,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import (
+from tillstar.operators.star import kept_star
+from tillstar.schema import (
     DIM_CUSTOMERS,
     DIM_DATE,
     DIM_PRODUCTS,
@@ -20,7 +21,6 @@ from tillstar.model import (
     feed_schema,
     raw_schema,
 )
-from tillstar.operators.star import kept_star
 from tillstar.sources import files
 from tillstar.sources.extracts import write_extracts
 from tillstar.sources.processed import publish

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics import monitoring
-from tillstar.model import Tables
 from tillstar.operators import profiling, quality
 from tillstar.operators.cleaning import blanks_to_null, clean_orders, inspect_orders
 from tillstar.operators.frames import labelled
 from tillstar.operators.star import stored_star
 from tillstar.plans.intake import gate_daily_deliveries
 from tillstar.queries.inputs import WAREHOUSE_TABLES, extracts, table, tables
+from tillstar.schema import Tables
 from tillstar.settings import Thresholds
 from tillstar.sources.scratch import scratch_folder
 
@@ -133,9 +133,7 @@ def daily_delivery_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
         spark, sf_dir, "order_feed", "customer_feed", "wh_customers", "wh_products"
     )
     known = customers.select("customer_id").unionByName(signups.select("customer_id"))
-    return gate_daily_deliveries(
-        messages, known, products, scratch_folder(spark, "facts"), scratch_folder(spark, "held")
-    )
+    return gate_daily_deliveries(messages, known, products, scratch_folder(spark, "daily-deliveries"))
 
 
 def _raw_tables(spark: SparkSession, sf_dir: str) -> Tables:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.model import FACT_ORDERS, RAW_COLUMNS
 from tillstar.operators.frames import labelled, small_frame
 from tillstar.operators.quality import QualityError
 from tillstar.plans.refresh import attempt_refresh, audited_refresh, refresh
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.queries.inputs import LOAD_TIME, extracts, new_raw_zone, new_warehouse, table
+from tillstar.schema import FACT_ORDERS, RAW_COLUMNS
 from tillstar.session import for_each
 from tillstar.sources.processed import delivery_id, read_staged
 from tillstar.sources.scratch import scratch_folder

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import DIM_CUSTOMERS
 from tillstar.queries.inputs import new_monthly_warehouse, new_warehouse, table, tables
+from tillstar.schema import DIM_CUSTOMERS
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.versioned import Split
 from tillstar.sources.warehouse import Warehouse

@@ -9,17 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics import history, restatement
-from tillstar.model import (
-    DIM_CUSTOMERS,
-    DIM_DATE,
-    DIM_PRODUCTS,
-    DIMENSIONS,
-    FACT_ORDERS,
-    LOADED_AT,
-    STAR,
-    Tables,
-    TableSpec,
-)
 from tillstar.operators.conform import conforming_rows
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import stamped, upsert
@@ -37,6 +26,17 @@ from tillstar.queries.inputs import (
     tables,
     warehouse_star,
 )
+from tillstar.schema import (
+    DIM_CUSTOMERS,
+    DIM_DATE,
+    DIM_PRODUCTS,
+    DIMENSIONS,
+    FACT_ORDERS,
+    LOADED_AT,
+    STAR,
+    Tables,
+    TableSpec,
+)
 from tillstar.session import together
 from tillstar.sources.parquet import store
 from tillstar.sources.processed import read_zone

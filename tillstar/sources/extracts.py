@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import named
-from tillstar.model import RAW_COLUMNS, Tables
+from tillstar.schema import RAW_COLUMNS, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
 

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.model import STAR, Tables
+from tillstar.schema import STAR, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
 from tillstar.sources.parquet import store
@@ -20,7 +20,7 @@ _MARKER = "_delivery"
 
 
 class IncompleteZoneError(RuntimeError):
-    """The last attempt to publish into the zone has not finished."""
+    """The zone lacks a table, or the last attempt to publish into it has not finished."""
 
 
 def publish(tables: Tables, zone: str) -> Tables:
@@ -47,7 +47,10 @@ def delivery_id(spark: SparkSession, zone: str) -> str | None:
 def read_staged(spark: SparkSession, zone: str, table: str) -> DataFrame:
     """One table of a completely published zone."""
     delivery_id(spark, zone)
-    return spark.read.parquet(files.join(zone, table))
+    folder = files.join(zone, table)
+    if not files.exists(spark, folder):
+        raise IncompleteZoneError(f"{zone} holds no {table}")
+    return spark.read.parquet(folder)
 
 
 def read_zone(spark: SparkSession, zone: str) -> Tables:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillstar.model import STAR, Tables, TableSpec
 from tillstar.operators.frames import summarise, union_all
+from tillstar.schema import STAR, Tables, TableSpec
 from tillstar.sources import files
 from tillstar.sources.versioned import Manifest, VersionedTable
 

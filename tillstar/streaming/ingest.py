@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.text import first_name_where
-from tillstar.model import DIM_CUSTOMERS, DIM_PRODUCTS, RAW_COLUMNS, feed_schema, raw_schema
 from tillstar.operators.cleaning import blanks_to_null, inspect_orders, type_orders
 from tillstar.operators.joins import flag_known
+from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS, RAW_COLUMNS, feed_schema, raw_schema
 from tillstar.session import together
 from tillstar.settings import Cleaning, Settings
 from tillstar.sources.parquet import read_stored

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import moment
-from tillstar.model import DIM_CUSTOMERS
 from tillstar.operators.cleaning import blanks_to_null
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import first_after, line_up, scan
+from tillstar.schema import DIM_CUSTOMERS
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob, each_batch
 from tillstar.streaming.outputs import Carryover, SettlingTable

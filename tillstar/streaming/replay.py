@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import slot_number
-from tillstar.model import RAW_COLUMNS
 from tillstar.operators.frames import union_all
+from tillstar.schema import RAW_COLUMNS
 from tillstar.sources import files
 from tillstar.sources.drops import watch_drops, write_drops
 from tillstar.streaming.job import StreamJob

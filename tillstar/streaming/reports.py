@@ -10,11 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import hour_start
 from tillstar.functions.money import from_micros, to_micros
-from tillstar.model import DIM_PRODUCTS
 from tillstar.operators.cleaning import inspect_orders, type_orders
 from tillstar.operators.dedup import keep_best
 from tillstar.operators.frames import records
 from tillstar.operators.joins import lookup
+from tillstar.schema import DIM_PRODUCTS
 from tillstar.settings import Cleaning
 from tillstar.sources.versioned import VersionedTable
 from tillstar.sources.warehouse import Warehouse

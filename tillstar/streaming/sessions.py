@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.functions.dates import moment, slot_number
-from tillstar.model import feed_schema
 from tillstar.operators.cleaning import blanks_to_null
 from tillstar.operators.joins import lookup
+from tillstar.schema import feed_schema
 from tillstar.session import together
 from tillstar.streaming.job import StreamJob, each_batch
 from tillstar.streaming.outputs import BatchLog, Carryover, SettlingTable

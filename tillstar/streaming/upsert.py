@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.model import DIM_CUSTOMERS, FACT_ORDERS, LOADED_AT, TableSpec, feed_schema
 from tillstar.operators.cleaning import blanks_to_null, inspect_orders, type_customers, type_orders
 from tillstar.operators.conform import text_problems
 from tillstar.operators.star import order_facts
 from tillstar.plans.merging import merge_into
+from tillstar.schema import DIM_CUSTOMERS, FACT_ORDERS, LOADED_AT, TableSpec, feed_schema
 from tillstar.settings import Cleaning
 from tillstar.sources.parquet import read_stored
 from tillstar.sources.warehouse import Warehouse
