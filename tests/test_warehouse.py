@@ -81,6 +81,14 @@ def test_a_repeated_source_key_fails_the_load(warehouse, frame):
     assert not warehouse.table(DIM_PRODUCTS).exists()
 
 
+def test_a_repeated_order_fails_the_load_before_any_dimension_is_merged(warehouse, frame, facts, folder):
+    product, order = frame([("P", "a", "x", 1.0)], PRODUCTS), facts(O1=20240105)
+    publish({"dim_products": product, "fact_orders": order.union(order)}, folder("zone"))
+    with pytest.raises(ConformanceError, match="repeat a key"):
+        load_warehouse(warehouse, folder("zone"), NOW, [DIM_PRODUCTS, FACT_ORDERS])
+    assert not warehouse.table(DIM_PRODUCTS).exists()
+
+
 def test_a_missing_column_fails_the_load(warehouse, frame):
     with pytest.raises(ConformanceError, match="has no column category"):
         load_table(warehouse, DIM_PRODUCTS, frame([("A", "a", "x", 1.0)], PRODUCTS).drop("category"), NOW)

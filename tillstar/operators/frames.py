@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.functions.text import quoted
+from tillstar.session import unless_set
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,8 +40,11 @@ def summarise(rows: DataFrame, entries: Iterable[Mapping[str, Any]]) -> DataFram
 @contextmanager
 def kept(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside the block. A lost partition is rebuilt from its lineage."""
+    # Let Spark size the cached partitions, so that a small table is not written as hundreds of tiny files.
+    with unless_set(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,18 @@ class TableLoad:
         return self.inserted + self.updated
 
 
+@dataclass(frozen=True)
+class _Admitted:
+    """The staged ``rows`` of one table that are ready to be merged, and where the others went."""
+
+    spec: TableSpec
+    load_id: str
+    rows: DataFrame
+    accepted: int
+    refused: int
+    quarantine: str
+
+
 def set_up(warehouse: Warehouse, existing: Tables | None = None, splits: Mapping[str, Split] | None = None) -> None:
     """Create whichever of the four tables are missing, filled with the ``existing`` rows if there are any.
 
@@ -77,8 +90,8 @@ def load_warehouse(
     """Merge the processed zone into the warehouse: the dimensions side by side, and then the facts.
 
     Each table remembers the last load that it took. Restarting a stopped load with the same ``loaded_at``
-    therefore merges, and reports, only the tables that it had not finished. With ``strict``, a row that does
-    not fit fails the load before anything is written.
+    therefore merges, and reports, only the tables that it had not finished. A repeated key fails the load
+    before any table is merged. With ``strict``, a row that does not fit fails it before anything is written.
     """
     spark = warehouse.spark
     delivery = delivery_id(spark, processed_folder)
@@ -86,14 +99,11 @@ def load_warehouse(
     done = {"load": _load_id(loaded_at, delivery)}
     due = [spec for spec in specs if not delivery or warehouse.table(spec).manifest().note != done]
     staged = _read_staged(spark, processed_folder, due, strict)
+    admitted = for_each(spark, lambda spec: _admit(warehouse, spec, staged[spec.name], loaded_at, delivery), due)
 
     loads = []
     for group in (DIMENSIONS, (FACT_ORDERS,)):
-        loads += for_each(
-            spark,
-            lambda spec: load_table(warehouse, spec, staged[spec.name], loaded_at, delivery),
-            [spec for spec in group if spec in due],
-        )
+        loads += for_each(spark, partial(_merge, warehouse), [table for table in admitted if table.spec in group])
         for spec in group:
             if spec in specs:
                 warehouse.register(spec)
@@ -104,27 +114,7 @@ def load_table(
     warehouse: Warehouse, spec: TableSpec, staged: DataFrame, loaded_at: datetime, delivery: str | None = None
 ) -> TableLoad:
     """Quarantine the staged rows that do not fit and merge the others, stamping those that are new."""
-    table, load_id = warehouse.table(spec), _load_id(loaded_at, delivery)
-    quarantine = files.join(warehouse.folder, "quarantine", spec.name, f"load={load_id}")
-    source = conforming_rows(staged, spec)
-    refused, accepted = together(
-        warehouse.spark,
-        lambda: store(refused_rows(staged, spec), quarantine).count(),
-        lambda: require_unique_keys(source, spec),
-    )
-    merge = merge_into(table, stamped(source, spec, loaded_at), spec, note={"load": load_id})
-    updated = accepted - merge.inserted if spec.updatable else 0
-    log.info("%s: %d inserted, %d updated, %d refused", spec.name, merge.inserted, updated, refused)
-    return TableLoad(
-        table_name=spec.name,
-        staged=accepted + refused,
-        refused=refused,
-        inserted=merge.inserted,
-        updated=updated,
-        final_rows=table.read().count(),
-        quarantine=quarantine,
-        parts=merge.parts,
-    )
+    return _merge(warehouse, _admit(warehouse, spec, staged, loaded_at, delivery))
 
 
 def undo_load(warehouse: Warehouse, loaded_at: datetime) -> list[str]:
@@ -220,5 +210,35 @@ def _read_staged(spark: SparkSession, zone: str, specs: Sequence[TableSpec], str
     return dict(for_each(spark, read, specs))
 
 
+def _admit(
+    warehouse: Warehouse, spec: TableSpec, staged: DataFrame, loaded_at: datetime, delivery: str | None
+) -> _Admitted:
+    load_id, source = _load_id(loaded_at, delivery), conforming_rows(staged, spec)
+    quarantine = files.join(warehouse.folder, "quarantine", spec.name, f"load={load_id}")
+    refused, accepted = together(
+        warehouse.spark,
+        lambda: store(refused_rows(staged, spec), quarantine).count(),
+        lambda: require_unique_keys(source, spec),
+    )
+    return _Admitted(spec, load_id, stamped(source, spec, loaded_at), accepted, refused, quarantine)
+
+
+def _merge(warehouse: Warehouse, admitted: _Admitted) -> TableLoad:
+    spec, table = admitted.spec, warehouse.table(admitted.spec)
+    merge = merge_into(table, admitted.rows, spec, note={"load": admitted.load_id})
+    updated = admitted.accepted - merge.inserted if spec.updatable else 0
+    log.info("%s: %d inserted, %d updated, %d refused", spec.name, merge.inserted, updated, admitted.refused)
+    return TableLoad(
+        table_name=spec.name,
+        staged=admitted.accepted + admitted.refused,
+        refused=admitted.refused,
+        inserted=merge.inserted,
+        updated=updated,
+        final_rows=table.read().count(),
+        quarantine=admitted.quarantine,
+        parts=merge.parts,
+    )
+
+
 def _load_id(loaded_at: datetime, delivery: str | None) -> str:
     return f"{loaded_at:%Y%m%dT%H%M%S}" + (f"-{delivery}" if delivery else "")

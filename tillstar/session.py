@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
@@ -19,8 +20,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Size the partitions of cached tables too, so that they are not written as tiny files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A load or a streaming batch has more stages than the 100 whose compiled code Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every column expression makes building plans much slower.
@@ -36,6 +35,19 @@ def build_session(app_name: str = "tillstar", conf: Mapping[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, give these values to the session's settings that nobody has set."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

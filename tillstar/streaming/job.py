@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.operators.frames import kept
+from tillstar.session import unless_set
 from tillstar.sources import files
 from tillstar.sources.scratch import scratch_scope
 
@@ -47,7 +48,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch at an interval such as ``"1 minute"``, or else until all present input is processed."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _unless_set(self.spark, self._session_defaults()):
+        with unless_set(self.spark, self._session_defaults()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoints", name))
                 for name, writer in self.writers(*streams).items()
@@ -73,7 +74,7 @@ class StreamJob(ABC):
     @contextmanager
     def _running(self, streams: Sequence[DataFrame], every: str | None = None) -> Iterator[list[StreamingQuery]]:
         # A query copies the session's settings when it starts, but its file sources keep reading the original.
-        with _unless_set(self.spark, self._session_defaults()):
+        with unless_set(self.spark, self._session_defaults()):
             queries = self.start(*streams, every=every)
             try:
                 yield queries
@@ -109,15 +110,3 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
 def append_to(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Spark's own exactly-once Parquet sink."""
     return stream.writeStream.format("parquet").option("path", folder)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
