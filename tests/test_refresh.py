@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, file_states
 from tests.shop import GOOD_ORDER, HUGE_ORDER, write_delivery
 from tillstar.operators.quality import QualityError
+from tillstar.operators.star import kept_star
 from tillstar.plans.intake import gate_daily_deliveries, split_orders
 from tillstar.plans.refresh import audited_refresh, refresh
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.queries.cleaning import build_fact_orders
-from tillstar.queries.inputs import LOAD_TIME, table
+from tillstar.queries.inputs import LOAD_TIME, extracts, table
 from tillstar.schema import FACT_ORDERS, STAR, feed_schema
 from tillstar.settings import Settings, Thresholds
 from tillstar.sources.processed import IncompleteZoneError, publish, read_staged
@@ -55,6 +56,24 @@ def test_a_half_published_zone_cannot_be_read_until_it_is_published_again(spark,
     assert read_staged(spark, folder("zone"), "a").count() == 1
 
 
+def test_rows_rebuilt_after_losing_caches_and_shuffles_are_the_rows_that_were_checked(spark, awkward_shop, folder):
+    delivery = {dataset: rows.repartition(5) for dataset, rows in extracts(spark, awkward_shop).items()}
+    context = spark.sparkContext._jsc
+    with kept_star(delivery) as star:
+        checked = {name: rows.collect() for name, rows in star.items()}
+
+        # Forget everything that the only executor holds, as Spark does when it loses one.
+        executor, caches = context.sc().env(), list(context.getPersistentRDDs())
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cache in caches:
+            executor.blockManager().master().removeRdd(cache, True)
+
+        published = publish(star, folder("zone"))
+    assert len(caches) >= len(star)
+    for name, rows in published.items():
+        assert_rows(rows, checked[name])
+
+
 def test_the_audit_lists_the_data_files_written(spark, folder):
     audit = audited_refresh(spark, write_delivery(folder("raw"), GOOD_ORDER), folder("zone"))
     zone = Path(folder("zone"))

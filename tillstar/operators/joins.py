@@ -49,7 +49,8 @@ def chunked_join(
     chunks = F.ceil(F.col(size) / chunk_rows)
     visits = probes.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0), chunks - 1)))
     dealt = members.withColumn(_CHUNK, F.pmod(F.xxhash64(member_id), chunks)).drop(size)
-    return visits.join(dealt, [*keys, _CHUNK]).drop(_CHUNK)
+    # Few rows can mean many comparisons, so the visits are spread even if Spark broadcasts the members.
+    return visits.repartition(*keys, _CHUNK).join(dealt, [*keys, _CHUNK]).drop(_CHUNK)
 
 
 def with_calendar(facts: DataFrame, dates: DataFrame, *columns: str | Column, how: str = "inner") -> DataFrame:

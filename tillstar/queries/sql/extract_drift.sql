@@ -5,16 +5,22 @@ WITH sides AS (
     SELECT is_old, unnest(['quantity', 'unit_price_at_order', 'line_total']) AS measure,
         round(unnest([quantity, unit_price_at_order, line_total]), 6) AS value
     FROM sides
-), shares AS (
-    SELECT *,
-        count(*) FILTER (is_old) OVER up_to / nullif(count(*) FILTER (is_old) OVER whole, 0) AS old_share,
-        count(*) FILTER (NOT is_old) OVER up_to / nullif(count(*) FILTER (NOT is_old) OVER whole, 0) AS new_share
+), counted AS (
+    SELECT measure, value, count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS new_count,
+        sum(value) FILTER (is_old) AS old_sum, sum(value) FILTER (NOT is_old) AS new_sum
     FROM measured
     WHERE value IS NOT NULL
+    GROUP BY measure, value
+), shares AS (
+    SELECT *,
+        sum(old_count) OVER up_to / nullif(sum(old_count) OVER whole, 0) AS old_share,
+        sum(new_count) OVER up_to / nullif(sum(new_count) OVER whole, 0) AS new_share
+    FROM counted
     WINDOW whole AS (PARTITION BY measure), up_to AS (PARTITION BY measure ORDER BY value)
 )
-SELECT measure, count(*) FILTER (is_old) AS warehouse_values, count(*) FILTER (NOT is_old) AS extract_values,
-    avg(value) FILTER (is_old) AS warehouse_mean, avg(value) FILTER (NOT is_old) AS extract_mean,
+SELECT measure, CAST(coalesce(sum(old_count), 0) AS BIGINT) AS warehouse_values,
+    CAST(coalesce(sum(new_count), 0) AS BIGINT) AS extract_values,
+    sum(old_sum) / warehouse_values AS warehouse_mean, sum(new_sum) / extract_values AS extract_mean,
     max(abs(old_share - new_share)) AS max_gap
 FROM (VALUES ('quantity'), ('unit_price_at_order'), ('line_total')) AS wanted(measure)
 LEFT JOIN shares USING (measure)
