@@ -55,7 +55,8 @@ def write_drops(drops: DataFrame, root: str) -> None:
                 filesystem.move(pending, f"{base}/{path}")
             yield batch.select(["file_path"])
 
-    written = drops.select("file_path", "body").mapInArrow(write, "file_path string")
+    # One input split can hold many thousands of drops, and creating a file costs far more than moving its bytes.
+    written = drops.select("file_path", "body").repartition("file_path").mapInArrow(write, "file_path string")
     written.write.save(format="noop", mode="append")
 
 

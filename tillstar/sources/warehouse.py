@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillstar.operators.frames import summarise, union_all
-from tillstar.schema import STAR, Tables, TableSpec
+from tillstar.schema import DIMENSIONS, FACT_ORDERS, STAR, Tables, TableSpec
 from tillstar.sources import files
 from tillstar.sources.versioned import Manifest, VersionedTable
 
@@ -33,8 +33,10 @@ class Warehouse:
         return VersionedTable(self.spark, files.join(self.folder, spec.name), spec.schema)
 
     def read(self) -> Tables:
-        """The current rows of all four tables."""
-        return {spec.name: self.table(spec).read() for spec in STAR}
+        """The current rows of all four tables, in load order."""
+        # Facts are taken first, so that during a load they are never newer than their dimensions.
+        facts = self.table(FACT_ORDERS).read()
+        return {**{spec.name: self.table(spec).read() for spec in DIMENSIONS}, FACT_ORDERS.name: facts}
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which the four tables go by their plain names, as temporary views of this session."""
