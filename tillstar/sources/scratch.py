@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,12 +22,17 @@ from tillstar.sources import files
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def application_folder(spark: SparkSession) -> str:
+    """The folder that holds all scratch space of this application, for as long as it runs."""
+    return _own_folder(spark, _shared_folder(spark))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder in scratch space."""
-    parent = _open_scope.get() or _own_folder(spark, _shared_folder(spark))
-    return files.join(parent, f"{label}-{uuid4().hex[:12]}")
+    return files.join(_open_scope.get() or application_folder(spark), f"{label}-{uuid4().hex[:12]}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -34,7 +40,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -44,6 +52,13 @@ def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tu
     return stored, seen.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        filesystem, made_here = files.locate(table.sparkSession, _table_folders.pop(table))
+        filesystem.delete(made_here, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block when it ends, as a long-running job must."""
