@@ -6,10 +6,21 @@ and ``embeddings`` (vec_id, embedding). Where an operator's output is bulky, the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, extraction, packing, search, simhash, tokens
+from tillstar.llm import (
+    bpe,
+    extraction,
+    packing,
+    pitman_yor,
+    quality_classifier,
+    quality_rules,
+    search,
+    simhash,
+    tokens,
+    toxicity,
+)
 from tillstar.sources import files
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -48,6 +59,37 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. A quarter of the labels are held out, so that the model can be measured."""
+    docs, held_out = table(spark, sf_dir, "documents"), _held_out(folds=4)
+    model = toxicity.train(docs, table(spark, sf_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text statistics and byte perplexity, and whether the rules keep it."""
+    return quality_rules.apply_rules(table(spark, sf_dir, "documents"))
+
+
+def quality_classifier_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled as good, and whether that keeps it."""
+    return quality_classifier.classify(table(spark, sf_dir, "documents"), trusted_documents(spark, sf_dir))
+
+
+def trusted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that are labelled as good."""
+    return table(spark, sf_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the corpus, of which a seventh is held out."""
+    scores = pitman_yor.score_documents(table(spark, sf_dir, "documents"), ~_held_out(folds=7))
+    return scores.withColumn("learned", ~F.col("learned")).withColumnsRenamed(
+        {"learned": "held_out", "unigram_score": "base_score"}
+    )
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product."""
     vectors = search.quantize(table(spark, sf_dir, "embeddings"))
@@ -58,3 +100,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicates(table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 2

@@ -6,7 +6,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -61,6 +61,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     return group_fingerprints(fingerprints(docs, shingle_words), max_distance)
 
 
+def keep_one_per_group(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """With all its columns, the row with the smallest id of each group of ``near_duplicates``.
+
+    Of rows with the same id one stays, chosen by a hash of its text. Rows without an id go.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    smallest = groups.where("doc_id = component_id").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row")).where("id IS NOT NULL")
+    # The window and the join share one shuffle, before which Spark already thins out the copies of an id.
+    copy = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row.text")))
+    return rows.withColumn("copy", copy).where("copy = 1").join(smallest, "id", "left_semi").select("row.*")
+
+
 def _majority_bits(content: bytes, shingle_words: int) -> np.ndarray:
     # On bytes, lower() and split() know only ASCII letters and ASCII white space.
     words = content.lower().split()
