@@ -2,21 +2,24 @@
 
 import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
+from tests import shop
 from tests.compare import assert_rows
 from tests.shop import order_records, parsed_drops
 from tillstar.plans.compaction import compact_drops
 from tillstar.queries import files as queries
 from tillstar.queries.inputs import table
+from tillstar.queries.streams import stream_file_ingest
 from tillstar.schema import RAW_COLUMNS
 from tillstar.sources import files
-from tillstar.sources.drops import read_drops, write_drops
+from tillstar.sources.drops import list_drops, read_drops, write_drops
 from tillstar.sources.extracts import ExtractError, export_csv, read_csv
+from tillstar.sources.listing import list_files
 from tillstar.sources.parquet import store_partitions
 from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -25,14 +28,39 @@ def test_drops_are_bound_by_their_own_headers(spark, any_shop):
     assert_rows(queries.csv_scan(spark, any_shop), order_records(any_shop))
 
 
-def test_large_drops_are_split_among_tasks_with_the_same_result(spark, awkward_shop, folder, configure):
+@pytest.mark.parametrize("piece_bytes", [1, 7, 90])
+def test_large_drops_are_split_among_tasks_with_the_same_result(spark, awkward_shop, folder, piece_bytes):
     root = folder("a root+%é")
     write_drops(table(spark, awkward_shop, "landing_files"), root)
-    configure({"spark.sql.files.maxPartitionBytes": "90"})
-    records = read_drops(spark, root, "orders", RAW_COLUMNS["orders"], whole_file_bytes=3)
+    records = read_drops(list_drops(spark, root, "orders"), root, RAW_COLUMNS["orders"], piece_bytes)
     assert_rows(records, order_records(awkward_shop))
 
 
+@pytest.mark.parametrize("piece_bytes", [3, 1000])
+def test_a_carriage_return_without_a_line_feed_is_data_at_any_size(spark, frame, folder, piece_bytes):
+    write_drops(frame([("raw/orders/a.csv", "x,y\r\n1,2\r\n1,2.0\r")], "file_path string, body string"), folder("root"))
+    records = read_drops(list_drops(spark, folder("root"), "orders"), folder("root"), ["y"], piece_bytes)
+    assert_rows(records.select("y"), [("2",), ("2.0\r",)])
+
+
+def test_only_the_name_of_a_file_hides_it_and_any_name_can_be_read(spark, tmp_path):
+    seen = [f"raw/orders/{name}.csv" for name in ("d/a", "_late/b", ".re/c", "d/o_10:30", "x=1/[a]*{b}")]
+    hidden = ["raw/orders/_late/_b.csv", "raw/orders/.re/.c.csv"]
+    body = "order_id,order_date\nO1,2025-01-01\n"
+    drops = [(path, datetime(2025, 1, 1, hour), body) for hour, path in enumerate(seen + hidden)]
+    inputs = shop.write({"landing_files": drops}, tmp_path / "inputs")
+    for query in (queries.csv_scan, stream_file_ingest):
+        assert_rows(query(spark, inputs).select("file_path"), zip(seen))
+    assert_rows(queries.zone_manifest(spark, inputs).groupBy().sum("data_files"), [(len(seen),)])
+    assert_rows(queries.compact_landing_files(spark, inputs).select("source_files"), [(len(seen),)])
+
+
+def test_a_listing_that_takes_several_rounds_finds_every_file_once(spark, frame, folder):
+    paths = [f"raw/{a}/{b}/{'deep/' * a}{b}.csv" for a in range(3) for b in range(4)]
+    write_drops(frame([(path, "x") for path in paths], "file_path string, body string"), folder("root"))
+    assert_rows(list_files(spark, folder("root"), "raw", folders_per_task=1).select("file_path"), zip(paths))
+
+
 def test_header_drift(spark, any_shop):
     expected = []
     for dataset, columns in RAW_COLUMNS.items():

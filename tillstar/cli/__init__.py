@@ -28,6 +28,7 @@ COMMANDS = (*deliveries.COMMANDS, *warehouse.COMMANDS, *analysis.COMMANDS, *stre
 _REFUSALS = (
     ConformanceError,
     ExtractError,
+    FileNotFoundError,
     FolderError,
     IncompleteZoneError,
     QualityError,

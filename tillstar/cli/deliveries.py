@@ -133,7 +133,7 @@ def gate_days(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 def inventory(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Take stock of the CSV drops: files and bytes per folder, and the header layouts in use."""
     show(folder_totals(drops.list_data_files(spark, args.root, drops.RAW)))
-    show(header_layouts(drops.read_bodies(spark, args.root)))
+    show(header_layouts(drops.read_headers(spark, args.root)))
 
 
 @command(ROOT, OUTPUT)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.cli.common import ROOT, WAREHOUSE, Option, command, folder, open_warehouse, show
 from tillstar.schema import RAW_COLUMNS, feed_schema
 from tillstar.settings import Settings
-from tillstar.sources.drops import watch_drops
+from tillstar.sources.drops import DropWatcher
 from tillstar.streaming.ingest import OrderFileIngest, OrderValidation, RetryFilter
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.matching import SignupMatcher
@@ -22,75 +23,86 @@ _CUSTOMERS = folder("customers", "where customer messages arrive as Parquet", re
 _JOB = (
     folder("output", "the job's outputs and checkpoints", required=True),
     Option("--every", metavar="INTERVAL", help='keep running, such as "1 minute"; else stop when caught up'),
+    Option("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of at most N files"),
+    Option("--state-partitions", type=int, metavar="N", help="counts only at the job's first start"),
 )
 
 
 @command(ROOT, *_JOB)
 def stream_files(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Clean each order drop once, as it lands."""
-    drops = watch_drops(spark, args.root, "orders", RAW_COLUMNS["orders"])
-    _run(OrderFileIngest(spark, args.output, settings.cleaning), args, drops)
+    job = OrderFileIngest(spark, args.output, settings.cleaning)
+    watcher = DropWatcher(spark, args.root, "orders", job.path("arrivals"), settings.streaming.files_per_batch)
+    _run(job, args, settings, watcher.records(RAW_COLUMNS["orders"]), look=watcher.look)
 
 
 @command(_ORDERS, *WAREHOUSE, *_JOB)
 def stream_validate(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Accept or quarantine each order message."""
-    _run(OrderValidation(open_warehouse(spark, args), args.output, settings), args, _feed(spark, args, "orders"))
+    _run_on_feeds(OrderValidation(open_warehouse(spark, args), args.output, settings), args, settings, "orders")
 
 
 @command(_ORDERS, *_JOB)
 def stream_drop_retries(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Pass each order message on once, however often it is resent."""
-    _run(RetryFilter(spark, args.output), args, _feed(spark, args, "orders"))
+    _run_on_feeds(RetryFilter(spark, args.output), args, settings, "orders")
 
 
 @command(_ORDERS, *WAREHOUSE, *_JOB)
 def stream_facts(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the warehouse's facts current from order messages."""
     job = FactUpsert(open_warehouse(spark, args, may_be_new=True), args.output, settings.cleaning)
-    _run(job, args, _feed(spark, args, "orders"))
+    _run_on_feeds(job, args, settings, "orders")
 
 
 @command(_CUSTOMERS, *WAREHOUSE, *_JOB)
 def stream_customers(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the warehouse's customers current from sign-ups and account changes."""
     job = CustomerUpsert(open_warehouse(spark, args, may_be_new=True), args.output, settings.cleaning)
-    _run(job, args, _feed(spark, args, "customers"))
+    _run_on_feeds(job, args, settings, "customers")
 
 
 @command(_ORDERS, *WAREHOUSE, *_JOB)
 def stream_revenue(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep live revenue per order date and category."""
-    _run(DailyRevenue(open_warehouse(spark, args), args.output, settings.cleaning), args, _feed(spark, args, "orders"))
+    _run_on_feeds(DailyRevenue(open_warehouse(spark, args), args.output, settings.cleaning), args, settings, "orders")
 
 
 @command(_ORDERS, *_JOB)
 def stream_monitor(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Count late, undated, malformed and incomplete order messages per hour."""
-    _run(QualityMonitor(spark, args.output, cleaning=settings.cleaning), args, _feed(spark, args, "orders"))
+    _run_on_feeds(QualityMonitor(spark, args.output, cleaning=settings.cleaning), args, settings, "orders")
 
 
 @command(_ORDERS, *_JOB)
 def stream_sessions(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Group each customer's order messages into shopping sessions."""
-    _run(OrderSessions(spark, args.output), args, _feed(spark, args, "orders"))
+    _run_on_feeds(OrderSessions(spark, args.output), args, settings, "orders")
 
 
 @command(_ORDERS, _CUSTOMERS, *WAREHOUSE, *_JOB)
 def stream_signups(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Match the orders of unknown customers with their sign-up message."""
-    feeds = [_feed(spark, args, dataset) for dataset in ("orders", "customers")]
-    _run(SignupMatcher(open_warehouse(spark, args), args.output), args, *feeds)
+    _run_on_feeds(SignupMatcher(open_warehouse(spark, args), args.output), args, settings, "orders", "customers")
 
 
-def _feed(spark: SparkSession, args: Namespace, dataset: str) -> DataFrame:
-    return spark.readStream.schema(feed_schema(dataset)).parquet(getattr(args, dataset))
+def _run_on_feeds(job: StreamJob, args: Namespace, settings: Settings, *datasets: str) -> None:
+    def feed(dataset: str) -> DataFrame:
+        reader = job.spark.readStream.option("maxFilesPerTrigger", settings.streaming.files_per_batch)
+        return reader.schema(feed_schema(dataset)).parquet(getattr(args, dataset))
 
+    _run(job, args, settings, *map(feed, datasets))
 
-def _run(job: StreamJob, args: Namespace, *streams: DataFrame) -> None:
+
+def _run(
+    job: StreamJob, args: Namespace, settings: Settings, *streams: DataFrame, look: Callable[[], None] = lambda: None
+) -> None:
+    if settings.streaming.state_partitions:
+        job.spark.conf.set("spark.sql.shuffle.partitions", settings.streaming.state_partitions)
     if args.every:
-        job.keep_up(*streams, every=args.every)
+        job.keep_up(*streams, every=args.every, look=look)
     else:
+        look()
         job.catch_up(*streams)
         show(job.read())
 

@@ -10,7 +10,7 @@ from tillstar.operators.joins import lookup
 from tillstar.schema import RAW_COLUMNS, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
-from tillstar.sources.drops import RAW, list_data_files, read_drops
+from tillstar.sources.drops import RAW, dataset_of, list_data_files, read_drops
 from tillstar.sources.parquet import store_partitions
 
 LANDED_DATE = "landed_date"
@@ -23,12 +23,14 @@ def compact_drops(spark: SparkSession, root: str, output_folder: str, arrivals:
     time. A file that ``arrivals`` lacks is kept under the null day. A rerun replaces the days that it finds
     files for and leaves other days, and the drops themselves, alone.
     """
+    listed = list_data_files(spark, root, RAW)
     if arrivals is None:
-        arrivals = list_data_files(spark, root, RAW).withColumnRenamed("modified_at", "landed_at")
+        arrivals = listed.withColumnRenamed("modified_at", "landed_at")
     days = arrivals.select("file_path", F.col("landed_at").cast("date").alias(LANDED_DATE))
 
     def compact(dataset: str) -> DataFrame:
-        records = lookup(read_drops(spark, root, dataset, RAW_COLUMNS[dataset]), days, ["file_path"], "left")
+        drops = listed.where(dataset_of(F.col("file_path")) == dataset)
+        records = lookup(read_drops(drops, root, RAW_COLUMNS[dataset]), days, ["file_path"], "left")
         return store_partitions(records, files.join(output_folder, dataset), LANDED_DATE)
 
     return dict(zip(RAW_COLUMNS, for_each(spark, compact, RAW_COLUMNS)))

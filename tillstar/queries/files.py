@@ -21,7 +21,8 @@ from tillstar.sources.scratch import scratch_folder
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the order drops as text, bound by the header of its own file."""
-    return drops.read_drops(spark, _landed(spark, sf_dir), "orders", RAW_COLUMNS["orders"])
+    root = _landed(spark, sf_dir)
+    return drops.read_drops(drops.list_drops(spark, root, "orders"), root, RAW_COLUMNS["orders"])
 
 
 def zone_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:

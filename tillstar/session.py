@@ -35,6 +35,11 @@ def build_session(app_name: str = "tillstar", conf: Mapping[str, str] | None = N
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process that holds the session."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, give these values to the session's settings that nobody has set."""

@@ -35,6 +35,20 @@ class Thresholds:
     line_total_range: tuple[float, float] = (0, 100_000)
 
 
+@dataclass(frozen=True)
+class Streaming:
+    """The sizes of a streaming job.
+
+    A batch takes at most ``files_per_batch`` files, so a backlog is worked off in steps. ``state_partitions`` is fixed
+    for good by a job's first start; by default it is the session's number of shuffle partitions. A job that keeps a
+    warehouse table current folds its changes into it after every ``fold_every`` batches.
+    """
+
+    files_per_batch: int = 10_000
+    state_partitions: int | None = None
+    fold_every: int = 20
+
+
 @dataclass(frozen=True)
 class Folders:
     """Where the zones lie, as URIs of any file system that Spark can reach."""
@@ -52,6 +66,7 @@ class Settings:
     folders: Folders = Folders()
     cleaning: Cleaning = Cleaning()
     thresholds: Thresholds = Thresholds()
+    streaming: Streaming = Streaming()
 
     @classmethod
     def from_yaml(cls, path: str | Path) -> Settings:
@@ -62,6 +77,7 @@ class Settings:
             folders=_section(Folders, given.get("folders")),
             cleaning=_section(Cleaning, given.get("cleaning")),
             thresholds=_section(Thresholds, given.get("thresholds")),
+            streaming=_section(Streaming, given.get("streaming")),
         )
 
 

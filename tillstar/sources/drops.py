@@ -1,13 +1,15 @@
 """CSV drops: the many files that senders leave under ``raw/<dataset>/``, each with a layout of its own.
 
-Spark's CSV reader binds all files to one header, so drops are read as text and every line is bound by the
-header of its own file. A record is one line. Paths are given relative to the folder above ``raw/``.
+Spark's CSV reader binds all files to one header, so drops are read as text, in pieces of whole lines that each
+get the header of their own file. A record is one line. Paths are given relative to the folder above ``raw/``.
 """
 
 from __future__ import annotations
 
-import re
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
+from functools import partial
+from io import BufferedReader
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,16 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import blank_to_null
-from tillstar.operators.joins import lookup
+from tillstar.shipping import ship_library
 from tillstar.sources import files
+from tillstar.sources.listing import lines_between, list_files, open_lines, task_slots
+from tillstar.sources.parquet import read_stored
+from tillstar.sources.scratch import materialize_measuring, scratch_scope
 
 RAW = "raw"
 
-# Up to this size a file is read whole, which needs no shuffle. Larger files are split among tasks.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# Every file is read in pieces of about this size, so a large one is shared among tasks and never held whole.
+PIECE_BYTES = 4 << 20
 
-_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[!_.]*.csv"}
-_SCHEME_AND_HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+_ARRIVAL = "file_path string, size bigint"
 _BYTE_ORDER_MARK = "^\ufeff"
 _FIRST_LINE = _BYTE_ORDER_MARK + r"?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
@@ -65,47 +69,57 @@ def list_data_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
     Empty files, markers and checksums are no data files. No content is read.
     """
-    listed = spark.read.load(files.join(root, folder), format="binaryFile", recursiveFileLookup=True)
-    return listed.select(
-        _relative_path(spark, root),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified_at"),
-    ).where((F.col("size") > 0) & ~file_name(F.col("file_path")).rlike("^[_.]"))
-
-
-def read_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Each drop of every dataset as one row of ``file_path``, ``landed_at`` and its whole ``body``."""
-    return spark.read.text(files.join(root, RAW), wholetext=True, **_CSV_FILES).select(
-        _relative_path(spark, root),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    if not files.exists(spark, files.join(root, folder.partition("/")[0])):
+        raise FileNotFoundError(f"there is no folder {folder} in {root}")
+    return list_files(spark, root, folder).where((F.col("size") > 0) & ~file_name(F.col("file_path")).rlike("^[_.]"))
+
+
+def list_drops(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    """``list_data_files`` for the CSV files of one dataset."""
+    return list_data_files(spark, root, f"{RAW}/{dataset}").where(dataset_of(F.col("file_path")) == dataset)
+
+
+def read_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Each drop of every dataset as ``file_path``, ``landed_at`` and a ``body`` that ends after the header."""
+    listed = list_data_files(spark, root, RAW).where(dataset_of(F.col("file_path")) != "")
+    headers = _read_pieces(listed.selectExpr("file_path", "0L AS start", "0L AS stop"), root)
+    return headers.join(listed.selectExpr("file_path", "CAST(modified_at AS timestamp_ntz) AS landed_at"), "file_path")
 
 
-def read_drops(
-    spark: SparkSession,
-    root: str,
-    dataset: str,
-    columns: Sequence[str],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Every record of a dataset's drops as ``file_path`` and ``columns``, all text; see ``parse_drops``."""
-    folder = files.join(root, RAW, dataset)
-    if files.exists(spark, files.join(root, RAW)) and not files.exists(spark, folder):
-        return spark.range(0).select(*(F.lit("").alias(name) for name in ("file_path", *columns)))
-    path, is_small = _relative_path(spark, root), F.col("_metadata.file_size") <= whole_file_bytes
-    small = spark.read.text(folder, wholetext=True, **_CSV_FILES).where(is_small)
-    large = spark.read.text(folder, lineSep="\n", **_CSV_FILES).where(~is_small)
-    lines = _lines_of_bodies(small.select(path, F.col("value").alias("body")))
-    return _bind(lines.unionByName(_lines_of_splits(large, path)), columns)
-
-
-def watch_drops(spark: SparkSession, root: str, dataset: str, columns: Sequence[str]) -> DataFrame:
-    """The records of ``read_drops`` as a stream that takes each file once, however old its timestamp is."""
-    folder = files.join(root, RAW, dataset)
-    files.make_folder(spark, folder)
-    bodies = spark.readStream.option("maxFileAge", "36500d").text(folder, wholetext=True, **_CSV_FILES)
-    return parse_drops(bodies.select(_relative_path(spark, root), F.col("value").alias("body")), columns)
+def read_drops(listed: DataFrame, root: str, columns: Sequence[str], piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``parse_drops`` for the files that a table or a stream lists by ``file_path`` and ``size``."""
+    start = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes)))
+    pieces = listed.select("file_path", start.alias("start")).withColumn("stop", F.col("start") + piece_bytes)
+    return parse_drops(_read_pieces(pieces, root), columns)
+
+
+class DropWatcher:
+    """A dataset's drops as a stream that takes each file once, however old its timestamp is.
+
+    ``look`` appends the names of new files to a Parquet table in ``folder``, and that table is the stream's source.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, dataset: str, folder: str, files_per_batch: int):
+        self.spark, self.root, self.dataset, self.folder = spark, root, dataset, folder
+        self.files_per_batch = files_per_batch
+        for needed in (files.join(root, RAW), folder):
+            files.make_folder(spark, needed)
+
+    def look(self) -> None:
+        """Announce the drops that have landed since the last look."""
+        with scratch_scope(self.spark):
+            listed = list_drops(self.spark, self.root, self.dataset).select("file_path", "size")
+            unknown = listed.join(read_stored(self.spark, self.folder, _ARRIVAL), "file_path", "left_anti")
+            new, found = materialize_measuring(unknown, "new-drops", drops=F.count("*"))
+            if found["drops"]:
+                tasks = 1 + found["drops"] // self.files_per_batch
+                writer = new.coalesce(tasks).write.option("maxRecordsPerFile", self.files_per_batch)
+                writer.parquet(self.folder, mode="append")
+
+    def records(self, columns: Sequence[str]) -> DataFrame:
+        """``read_drops`` for the announced drops, at most ``files_per_batch`` of them in a batch."""
+        reader = self.spark.readStream.schema(_ARRIVAL).options(maxFileAge="36500d", maxFilesPerTrigger=1)
+        return read_drops(reader.parquet(self.folder), self.root, columns)
 
 
 def parse_drops(drops: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -137,12 +151,30 @@ def file_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    prefix = re.sub(_SCHEME_AND_HOST, "", files.qualify(spark, root)).rstrip("/") + "/"
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    # In a URI a plus sign stands for itself, but url_decode would read it as a space.
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(prefix) + 1)).alias("file_path")
+def _read_pieces(pieces: DataFrame, root: str) -> DataFrame:
+    """For each ``file_path``, ``start`` and ``stop``, a ``body`` of the header and the lines that begin there."""
+    spark = pieces.sparkSession
+    ship_library(spark)
+    spread = pieces.repartition(task_slots(spark), "file_path", "start")
+    bodies = spread.mapInArrow(partial(_bodies, files.arrow_uri(spark, root)), "file_path string, body binary")
+    return bodies.withColumn("body", F.col("body").cast("string"))
+
+
+def _bodies(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = FileSystem.from_uri(root_uri)
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with open_lines(filesystem, f"{base}/{piece['file_path']}") as file:
+            header = _read_header(file)
+            _, records = lines_between(file, max(piece["start"], file.tell()), piece["stop"])
+        yield pa.record_batch({"file_path": [piece["file_path"]], "body": [header + records]})
+
+
+def _read_header(file: BufferedReader) -> bytes:
+    """The first line that is not blank, behind a byte order mark whether or not the file has one."""
+    line = file.readline().removeprefix(BOM_UTF8)
+    while line in (b"\n", b"\r\n"):
+        line = file.readline()
+    return BOM_UTF8 + line
 
 
 def _lines(body: Column) -> Column:
@@ -158,23 +190,6 @@ def _lines_of_bodies(drops: DataFrame) -> DataFrame:
     )
 
 
-def _lines_of_splits(text: DataFrame, path: Column) -> DataFrame:
-    """Give each line of files that several tasks read the header of its file."""
-    lines = text.select(
-        path,
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-    ).where(F.col("line") != "")
-    headers = lines.groupBy("file_path").agg(
-        header_names(F.min_by("line", "place")).alias("header"), F.min("place").alias("header_place")
-    )
-    return (
-        lookup(lines, headers, ["file_path"])
-        .where(F.col("place") != F.col("header_place"))
-        .select("file_path", "header", "line")
-    )
-
-
 def _bind(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     def field(name: str) -> Column:
         return F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name)

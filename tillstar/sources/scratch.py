@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillstar.session import is_local
 from tillstar.sources import files
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -77,7 +78,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
     return context.getCheckpointDir()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstar.operators.frames import kept
-from tillstar.session import unless_set
+from tillstar.session import is_local, unless_set
 from tillstar.sources import files
 from tillstar.sources.scratch import scratch_scope
 
@@ -60,10 +61,18 @@ class StreamJob(ABC):
             for query in queries:
                 query.awaitTermination()
 
-    def keep_up(self, *streams: DataFrame, every: str) -> None:
-        """Run a batch at every interval until one of the job's queries fails or is stopped."""
+    def keep_up(self, *streams: DataFrame, every: str, look: Callable[[], None] = lambda: None) -> None:
+        """Run a batch at every interval until one of the job's queries fails or is stopped.
+
+        ``look`` is called as often, for a source that has to go and find its input.
+        """
+        (interval,) = self.spark.sql(f"SELECT INTERVAL '{every}'").first()
         with self._running(streams, every) as queries:
+            due = time.monotonic()
             for query in cycle(queries):
+                if time.monotonic() >= due:
+                    due = time.monotonic() + interval.total_seconds()
+                    look()
                 if query.awaitTermination(timeout=1):
                     return
 
@@ -85,8 +94,8 @@ class StreamJob(ABC):
     def _session_defaults(self) -> dict[str, str]:
         slots = str(self.spark.sparkContext.defaultParallelism)
         return {
-            # The number of state partitions is fixed by the first run and cannot be adapted later.
-            "spark.sql.shuffle.partitions": slots,
+            # The first run fixes the number of state partitions. A cluster's slots of the moment say nothing about it.
+            **({"spark.sql.shuffle.partitions": slots} if is_local(self.spark) else {}),
             # Spark would otherwise start one task for each file of a batch, just to look up its size.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": slots,
             **(_STATE_ON_DISK if self.keeps_every_key else {}),

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import slot_number
 from tillstar.operators.frames import union_all
 from tillstar.schema import RAW_COLUMNS
+from tillstar.settings import Streaming
 from tillstar.sources import files
-from tillstar.sources.drops import watch_drops, write_drops
+from tillstar.sources.drops import DropWatcher, write_drops
 from tillstar.streaming.job import StreamJob
 
 
@@ -30,9 +31,11 @@ def replay_feeds(job: StreamJob, feeds: Sequence[DataFrame], inbox: str, waves:
 
 def replay_drops(job: StreamJob, drops: DataFrame, dataset: str, root: str, waves: int = 3) -> DataFrame:
     """Lay out files below ``root`` in order of ``landed_at``, restarting the job for each wave; return its result."""
+    watcher = DropWatcher(job.spark, root, dataset, job.path("arrivals"), Streaming.files_per_batch)
     for in_wave in _waves([drops], "landed_at", waves):
         write_drops(drops.where(in_wave), root)
-        job.catch_up(watch_drops(job.spark, root, dataset, RAW_COLUMNS[dataset]))
+        watcher.look()
+        job.catch_up(watcher.records(RAW_COLUMNS[dataset]))
     return job.read()
 
 
