@@ -116,6 +116,26 @@ def test_any_text_survives_a_csv_round_trip(frame, folder):
     assert_rows(exported, [[value or None for value in row] for row in rows])
 
 
+@pytest.mark.parametrize(("mark", "line_end"), [("", "\n"), ("\ufeff", "\r\n")])
+def test_a_cut_extract_reads_like_the_whole_one_wherever_the_cuts_fall(spark, tmp_path, mark, line_end):
+    # Made-up fields: line breaks in quotes, values that look like records or span many ranges, and stray quotes.
+    fields = ["a", "", '5" disk', '""', '"x,\n""y"",\nz"', '"\n"', '"' + "1,2,3\n" * 60 + '"', '"é"" "']
+    rng = random.Random(5)
+    lines = ['"a","b\nb",c', *(",".join(rng.choices(fields, [9] * 6 + [1, 9], k=3)) for _ in range(200))]
+    (tmp_path / "large.csv").write_bytes((mark + line_end.join(lines)).encode())
+    (tmp_path / "sm[a]ll.csv").write_bytes(line_end.join([lines[0], "1,2,3"]).encode())
+    whole, cut = (read_csv(spark, str(tmp_path), ["a"], smallest_piece=size) for size in (10**9, 20))
+    assert len(cut.inputFiles()) > 3 and whole.count() == 201
+    assert_rows(cut, whole)
+
+
+def test_one_large_extract_is_read_by_several_tasks_by_default(spark, tmp_path):
+    (tmp_path / "orders.csv").write_text("id,note\n" + f'1,"{"x" * 200}\n{"y" * 200}"\n' * 80_000)
+    rows = read_csv(spark, str(tmp_path / "orders.csv"), ["id"])
+    assert rows.rdd.getNumPartitions() > 1
+    assert_rows(rows.groupBy("note").count(), [("x" * 200 + "\n" + "y" * 200, 80_000)])
+
+
 def test_extracts_are_bound_by_name_and_must_agree_on_their_header(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes("\ufeffb,note,a\r\n2,x,1\r\n".encode())
     for line_breaks in (True, False):

@@ -17,7 +17,7 @@ class Cleaning:
     """How raw text is read.
 
     ``strict`` fails the job on a malformed number instead of setting it aside. ``quoted_line_breaks``
-    allows line breaks inside CSV values, at the price that each file is read by one task.
+    allows line breaks inside CSV values, at the price that a large file is first copied in pieces.
     """
 
     date_formats: tuple[str, ...] = DATE_FORMATS

@@ -11,6 +11,7 @@ from tillstar.functions.text import named
 from tillstar.schema import RAW_COLUMNS, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
+from tillstar.sources.cutting import SMALLEST_PIECE, in_pieces
 
 # RFC 4180: quotes are doubled, and no other character is special or trimmed.
 _DIALECT = {
@@ -22,8 +23,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file whose values may hold line breaks is read by a single task, so no file is left to grow large.
-_RECORDS_PER_FILE = 2_000_000
+# Files of this many orders are small enough to be read back without being cut first.
+_RECORDS_PER_FILE = 250_000
 
 
 class ExtractError(ValueError):
@@ -37,12 +38,20 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    line_breaks: bool = True,
+    smallest_piece: int = SMALLEST_PIECE,
+) -> DataFrame:
     """Read a CSV file or folder: ``columns`` first, bound by header name, then whatever else it has.
 
-    The read fails if the files of a folder disagree on their header, instead of mixing up their columns.
+    The read fails if the files of a folder disagree on their header, instead of mixing up their columns. A large
+    file is read by many tasks. If values may hold ``line_breaks``, that costs a copy of it in scratch space.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    paths = in_pieces(spark, path, smallest_piece) if line_breaks else path
+    rows = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(paths)
     missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise ExtractError(f"{path} has no column {', '.join(missing)}")
