@@ -17,6 +17,7 @@ from tillstar.queries.cleaning import build_fact_orders
 from tillstar.queries.inputs import LOAD_TIME, extracts, table
 from tillstar.schema import FACT_ORDERS, STAR, feed_schema
 from tillstar.settings import Settings, Thresholds
+from tillstar.sources import files
 from tillstar.sources.processed import IncompleteZoneError, publish, read_staged
 from tillstar.sources.warehouse import Warehouse
 
@@ -46,14 +47,36 @@ def test_thresholds_are_settings(spark, folder):
     assert refresh(spark, write_delivery(folder("raw"), HUGE_ORDER), folder("zone"), generous).published
 
 
-def test_a_half_published_zone_cannot_be_read_until_it_is_published_again(spark, folder):
-    fine, broken = spark.range(1), spark.range(1).select(F.raise_error("disk full").cast("int").alias("id"))
+def test_a_write_that_fails_on_one_table_leaves_the_whole_last_delivery(spark, folder):
+    names = [spec.name for spec in STAR]
+    publish(dict.fromkeys(names, spark.range(1)), folder("zone"))
+    before, broken = file_states(folder("zone")), spark.range(1).select(F.raise_error("disk full").cast("int"))
     with pytest.raises(Exception, match="disk full"):
-        publish({"a": fine, "b": broken}, folder("zone"))
-    with pytest.raises(IncompleteZoneError):
-        read_staged(spark, folder("zone"), "a")
-    publish({"a": fine, "b": fine}, folder("zone"))
-    assert read_staged(spark, folder("zone"), "a").count() == 1
+        publish({**dict.fromkeys(names, spark.range(5)), names[-1]: broken.toDF("id")}, folder("zone"))
+    assert file_states(folder("zone")) == before
+    assert [spark.read.parquet(folder(f"zone/{name}")).count() for name in names] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("failure", [OSError, KeyboardInterrupt])
+def test_a_failed_swap_is_taken_back_and_a_killed_one_blocks_readers(spark, folder, monkeypatch, failure):
+    zone, move = folder("zone"), files.move
+    publish({"a": spark.range(1), "b": spark.range(1)}, zone)
+
+    def fail_on_last(session, source, target):
+        if "_staging" in source and source.endswith("/b"):
+            raise failure
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(failure):
+        patch.setattr(files, "move", fail_on_last)
+        publish({"a": spark.range(2), "b": spark.range(2)}, zone)
+    if failure is OSError:
+        assert [read_staged(spark, zone, name).count() for name in "ab"] == [1, 1]
+    else:
+        with pytest.raises(IncompleteZoneError):
+            read_staged(spark, zone, "a")
+    publish({"a": spark.range(3), "b": spark.range(3)}, zone)
+    assert [read_staged(spark, zone, name).count() for name in "ab"] == [3, 3]
 
 
 def test_rows_rebuilt_after_losing_caches_and_shuffles_are_the_rows_that_were_checked(spark, awkward_shop, folder):

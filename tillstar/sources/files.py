@@ -82,9 +82,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new small file that readers see either whole or not at all."""
     write_text(spark, path + ".pending", text)
-    filesystem, target = locate(spark, path)
-    if not filesystem.rename(target.suffix(".pending"), target):
-        raise OSError(f"could not publish {path}")
+    move(spark, path + ".pending", path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not taken yet, on the same file system."""
+    (filesystem, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if not filesystem.rename(source, target):
+        raise OSError(f"could not move {path} to {new_path}")
 
 
 def _java_class(spark: SparkSession, name: str) -> Any:

@@ -1,8 +1,11 @@
 """The processed zone: one plain Parquet folder per star table, all from the same delivery.
 
-No file system replaces four folders at once. A marker file therefore names the delivery that the folders
-hold, and is blank while they are being replaced. Readers refuse a zone with a blank marker, so a job that
-died halfway can never feed a mixture of two deliveries into the warehouse.
+A delivery is written to a staging folder first, so a failed write leaves the last one as it was. Only then do the
+folders change places, and the replaced ones are kept for a retention policy to expire.
+
+No file system renames four folders at once. A marker file therefore names the delivery that the folders hold, and is
+blank while they change places. Readers refuse a zone with a blank marker, so a job that died in that moment can never
+feed a mixture of two deliveries into the warehouse.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.schema import STAR, Tables
 from tillstar.session import for_each
 from tillstar.sources import files
-from tillstar.sources.parquet import store
+from tillstar.sources.parquet import read_stored, store
 
 _MARKER = "_delivery"
 
@@ -26,11 +29,15 @@ class IncompleteZoneError(RuntimeError):
 def publish(tables: Tables, zone: str) -> Tables:
     """Replace the folder of each table and return the tables as read back."""
     spark = next(iter(tables.values())).sparkSession
-    marker = files.join(zone, _MARKER)
-    files.write_text(spark, marker, "")
-    stored = for_each(spark, lambda name: store(tables[name], files.join(zone, name)), tables)
-    files.write_text(spark, marker, uuid4().hex)
-    return dict(zip(tables, stored))
+    delivery = uuid4().hex
+    staging = files.join(zone, f"_staging-{delivery}")
+    try:
+        for_each(spark, lambda name: store(tables[name], files.join(staging, name)), tables)
+        _swap_in(spark, zone, staging, delivery)
+    finally:
+        filesystem, made_here = files.locate(spark, staging)
+        filesystem.delete(made_here, True)
+    return {name: read_stored(spark, files.join(zone, name), rows.schema) for name, rows in tables.items()}
 
 
 def delivery_id(spark: SparkSession, zone: str) -> str | None:
@@ -57,3 +64,24 @@ def read_zone(spark: SparkSession, zone: str) -> Tables:
     """All four tables of a completely published zone."""
     names = [spec.name for spec in STAR]
     return dict(zip(names, for_each(spark, lambda name: read_staged(spark, zone, name), names)))
+
+
+def _swap_in(spark: SparkSession, zone: str, staging: str, delivery: str) -> None:
+    """If a step fails, the steps before it are taken back in reverse order."""
+    marker, replaced = files.join(zone, _MARKER), files.join(zone, "_replaced", f"by-{delivery}")
+    names = files.list_names(spark, staging)
+    present = [name for name in files.list_names(spark, zone) if name in names]
+    earlier = files.read_text(spark, marker) if files.exists(spark, marker) else uuid4().hex
+    moves = [(files.join(zone, name), files.join(replaced, name)) for name in present]
+    moves += [(files.join(staging, name), files.join(zone, name)) for name in names]
+
+    files.write_text(spark, marker, "")
+    for done, (source, target) in enumerate(moves):
+        try:
+            files.move(spark, source, target)
+        except Exception:
+            for back_to, back_from in reversed(moves[:done]):
+                files.move(spark, back_from, back_to)
+            files.write_text(spark, marker, earlier)
+            raise
+    files.write_text(spark, marker, delivery)
