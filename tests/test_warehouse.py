@@ -75,6 +75,15 @@ def test_columns_are_picked_by_name_and_misfits_are_quarantined_whole(spark, war
     )
 
 
+def test_a_number_that_its_column_cannot_hold_is_quarantined_and_not_cut(spark, warehouse, facts):
+    quantities = F.expr("CASE order_id WHEN 'whole' THEN 2.0D WHEN 'broken' THEN 2.9D WHEN 'huge' THEN 1e12 END")
+    staged = facts(whole=20240105, broken=20240105, huge=20240105, missing=20240105).withColumn("quantity", quantities)
+    load = load_table(warehouse, FACT_ORDERS, staged, NOW)
+    assert_rows(warehouse.table(FACT_ORDERS).read().select("order_id", "quantity"), [("whole", 2), ("missing", None)])
+    refused = spark.read.parquet(load.quarantine).select("quantity", "problems")
+    assert_rows(refused, [(2.9, "quantity:wrong_type"), (1e12, "quantity:wrong_type")])
+
+
 def test_a_repeated_source_key_fails_the_load(warehouse, frame):
     with pytest.raises(ConformanceError, match="repeat a key"):
         load_table(warehouse, DIM_PRODUCTS, frame([("A", "a", "x", 1.0), ("A", "b", "x", 1.0)], PRODUCTS), NOW)

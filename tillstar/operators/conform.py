@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from tillstar.functions.text import blank_to_null, names_where
 from tillstar.operators.frames import records
@@ -44,13 +45,13 @@ def is_refused(staged: DataFrame, spec: TableSpec) -> Column:
 
 def text_problems(spec: TableSpec) -> Column:
     """The ``problems`` of a row's key and text, which show before it is cleaned; null if there are none."""
-    return _listed(_misfits(spec, converted=[]))
+    return _listed(_misfits(spec, converted={}))
 
 
 def offending_values(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per value that does not fit: ``row_key``, ``column_name``, ``problem`` and ``value_length``.
 
-    The problem is ``null_key``, ``too_long`` or, for a value that cannot be cast, ``wrong_type``.
+    The problem is ``null_key``, ``too_long`` or, for a value that a cast would lose or alter, ``wrong_type``.
     """
     misfits = _misfits(spec, _of_other_type(staged, spec))
     values = records(
@@ -79,22 +80,31 @@ def require_unique_keys(source: DataFrame, spec: TableSpec) -> int:
     return keys.row_count
 
 
-def _misfits(spec: TableSpec, converted: list[Field]) -> list[_Misfit]:
-    """Every way in which a row can fail the table, in column order."""
+def _misfits(spec: TableSpec, converted: dict[Field, DataType]) -> list[_Misfit]:
+    """Every way in which a row can fail the table, in column order. ``converted`` has the staged types that differ."""
     misfits = [_Misfit(spec.fields[0], "null_key", F.col(spec.key).isNull())]
     for field in spec.fields:
         if field in converted:
-            misfits.append(_Misfit(field, "wrong_type", F.col(field.name).isNotNull() & _cast(field).isNull()))
+            misfits.append(_Misfit(field, "wrong_type", _is_altered(field, converted[field])))
         if field.max_length:
             misfits.append(_Misfit(field, "too_long", _length(field) > field.max_length))
     return misfits
 
 
-def _of_other_type(staged: DataFrame, spec: TableSpec) -> list[Field]:
+def _of_other_type(staged: DataFrame, spec: TableSpec) -> dict[Field, DataType]:
     absent = [name for name in spec.columns if name not in staged.columns]
     if absent:
         raise ConformanceError(f"staged {spec.name} has no column {', '.join(absent)}")
-    return [field for field in spec.fields if staged.schema[field.name].dataType != field.type]
+    types = {field: staged.schema[field.name].dataType for field in spec.fields}
+    return {field: staged_type for field, staged_type in types.items() if staged_type != field.type}
+
+
+def _is_altered(field: Field, staged_type: DataType) -> Column:
+    """A value must come back from its cast as it was. Text has many spellings for one value, and need only be read."""
+    staged = F.col(field.name)
+    if staged_type == StringType() or field.type == StringType():
+        return staged.isNotNull() & _cast(field).isNull()
+    return ~_cast(field).try_cast(staged_type).eqNullSafe(staged)
 
 
 def _any(misfits: list[_Misfit]) -> Column:
