@@ -1,5 +1,7 @@
 """Each model beats a simple rule on held-out orders, never sees them, and is reproducible."""
 
+import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -12,7 +14,8 @@ from tests.compare import assert_rows
 from tests.shop import dated_orders, rows_of
 from tillstar.models.categories import CategoryModel
 from tillstar.models.outliers import score_orders
-from tillstar.models.rules import as_checks
+from tillstar.models.recommendations import recommend
+from tillstar.models.rules import as_checks, suggest_rules
 from tillstar.models.segments import SegmentModel
 from tillstar.operators.quality import QualityReport
 from tillstar.queries import predictions
@@ -121,6 +124,29 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_shop):
     assert hits > 1.2 * best_seller_hits
 
 
+def test_recommendations_equal_scoring_every_product_for_every_customer(frame):
+    # Made up so that a small category, whose products have large shares, is most customers' lesser taste.
+    rng = random.Random(6)
+    category = {f"P{n:03}": "small" if n < 12 else "large" if n < 290 else None for n in range(300)}
+    small, others = list(category)[:12], list(category)[12:]
+    owned = {f"C{n}": {rng.choice(small), *rng.sample(others, rng.randrange(12))} for n in range(80)}
+    buyers = Counter(product for products in owned.values() for product in products)
+    category_buyers = Counter(category[product] for product in buyers.elements())
+
+    expected = []
+    for customer, products in owned.items():
+        taste = Counter(map(category.get, products))
+        scores = {
+            product: taste[category[product]] * (n / category_buyers[category[product]]) + 5 * n / buyers.total()
+            for product, n in buyers.items()
+            if product not in products
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:10]
+        expected += [(customer, place, product) for place, product in enumerate(best, 1)]
+    orders = frame([(c, p) for c, products in owned.items() for p in products], "customer_id string, product_id string")
+    assert_rows(recommend(orders, frame(category.items(), "product_id string, category string")), expected)
+
+
 def test_every_list_is_as_long_as_the_unbought_products_allow(spark, awkward_shop):
     lists = predictions.product_recommendations(spark, awkward_shop).toPandas()
     orders = dated_orders(awkward_shop)
@@ -226,3 +252,10 @@ def test_suggested_rules_pass_on_their_history_and_catch_a_corrupt_delivery(spar
         "fact_orders_unit_price_at_order_range",
         "fact_orders_line_total_nulls",
     ]
+
+
+@pytest.mark.parametrize("shapes", [7, 60])
+def test_a_column_with_many_common_shapes_gets_its_pattern(frame, shapes):
+    codes = frame([("X" + "-1" * (row % shapes),) for row in range(840)], "code string")
+    (rule,) = suggest_rules({"parts": codes}).where("rule = 'pattern'").collect()
+    assert rule.pattern.count("|") == shapes - 1 and rule.observed_fraction == 0

@@ -106,10 +106,10 @@ class SpendModel(TableModel):
     multiples: DataFrame
 
     @classmethod
-    def fit(cls, days: DataFrame, as_of: date, min_peers: int = 10) -> SpendModel:
-        """Learn from the ``order_days`` before ``as_of``."""
+    def fit(cls, days: DataFrame, as_of: date, min_peers: int = 10, max_multiple: float = 10.0) -> SpendModel:
+        """Learn from the ``order_days`` before ``as_of``. No forecast exceeds ``max_multiple`` times the pace."""
         # The best multiple is the median of spend over pace, weighted by pace. A histogram is enough to find it.
-        ratio = F.least(F.round(F.col("actual_spend") / F.col("pace"), 2), F.lit(10.0))
+        ratio = F.least(F.round(F.col("actual_spend") / F.col("pace"), 2), F.lit(max_multiple))
         peers = Window.partitionBy("band")
         multiples = (
             buyer_snapshot(days, as_of - QUARTER)

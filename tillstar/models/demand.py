@@ -11,18 +11,20 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.series import fill_days
 
 
-def forecast_demand(daily: DataFrame, start: date, days: int = 28, level_weeks: int = 6) -> DataFrame:
+def forecast_demand(
+    daily: DataFrame, start: date, days: int = 28, level_weeks: int = 6, pattern_weeks: int = 52
+) -> DataFrame:
     """``forecast_units`` per ``category`` and ``forecast_date`` from ``start`` on, using only earlier days.
 
-    ``daily`` has the ``units`` of each ``category`` and ``order_date``. The forecast is the category's recent
-    level times the whole shop's pattern of weekdays. Both are medians, so promotions and closed days do not
-    carry over into ordinary weeks.
+    ``daily`` has the ``units`` of each ``category`` and ``order_date``. The forecast is the category's level in
+    the last ``level_weeks`` times the whole shop's pattern of weekdays in the last ``pattern_weeks``. Both are medians,
+    so promotions and closed days do not carry over into ordinary weeks.
     """
     past = daily.where(F.col("order_date") < start).select("category", "order_date", "units")
     history = fill_days(past, ["category"], "order_date").withColumns(
         {"weekday": F.weekday("order_date"), "weeks_ago": F.floor((F.datediff(F.lit(start), "order_date") - 1) / 7)}
     )
-    pattern = F.broadcast(_weekday_pattern(history.where(F.col("weeks_ago") < 52)))
+    pattern = F.broadcast(_weekday_pattern(history.where(F.col("weeks_ago") < pattern_weeks)))
     factor = F.coalesce("factor", F.lit(1.0))
     recent = F.when(F.col("weeks_ago") < level_weeks, F.try_divide("units", factor))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))

@@ -8,7 +8,7 @@ with customers times products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.dedup import top_per_key
@@ -67,16 +67,15 @@ def _shelves(purchases: DataFrame) -> DataFrame:
 def _walks(purchases: DataFrame, limit: int) -> DataFrame:
     """The positions that each customer looks at.
 
-    On the shop's shelf these always include ``limit`` products beyond the customer's own. A category's shelf
-    is walked in proportion to the customer's taste for it.
+    Scores fall along a category's shelf, and so does the part of them that is the same for all customers along the
+    shop's. A product behind ``limit`` others that the customer does not own can therefore never make the list.
     """
     bought, depth, start = F.col("bought"), F.col("depth"), F.col("start")
-    share = bought / F.max(bought).over(Window.partitionBy("customer_id"))
     return (
         _on_both_shelves(purchases.select("customer_id", "category"))
         .groupBy("customer_id", *_SHELF)
         .agg(F.count("*").alias("bought"))
-        .withColumn("depth", bought + F.when(F.col("whole_shop"), limit).otherwise(F.ceil(limit * F.sqrt(share))))
+        .withColumn("depth", bought + limit)
         .withColumn("taste", F.when(F.col("whole_shop"), 0).otherwise(bought))
         # An account that has bought most of the catalog walks far, so its walk is shared out in strides.
         .withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_STRIDE))))

@@ -13,15 +13,14 @@ from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tillstar.functions.parsing import is_finite
 from tillstar.operators import quality
-from tillstar.operators.dedup import top_per_key
 from tillstar.operators.frames import small_frame, summarise
+from tillstar.operators.joins import lookup
 from tillstar.schema import Tables
 from tillstar.session import for_each, together
 
 # In the shape of a text, one symbol stands for each run of these characters.
 _RUNS = {"A": r"\p{Lu}+", "a": r"[\p{L}&&[^\p{Lu}]]+", "9": "[0-9]+"}
 
-_MOST_SHAPES = 6
 _RAREST_SHAPE = 0.01
 _LEAST_COVERAGE = 0.9
 _RANGE_MARGIN = 0.25
@@ -53,7 +52,7 @@ def suggest_rules(tables: Tables, growing: Collection[str] = ("date_key", "year"
     """One ``Suggestion`` per row, all of which the given tables pass.
 
     Every column gets a limit on nulls. A number gets a range, unless it is ``growing`` with time, and a text
-    gets a pattern if a few shapes, like those of ids or state codes, cover nearly all its values.
+    gets a pattern if nine in ten of its values have a shape, like that of an id, which one in a hundred share.
     """
     spark = next(iter(tables.values())).sparkSession
     per_table = for_each(spark, lambda name: list(_suggest(name, tables[name], growing)), tables)
@@ -79,7 +78,7 @@ def _suggest(table: str, rows: DataFrame, growing: Collection[str]) -> Iterator[
         if column.low is not None and column.name not in growing:
             outside = _fractions(column.filled - column.finite, column.rows)
             yield Suggestion(table, column.name, "range", *outside, *_widened(column))
-        common = [s for s in shapes if s.name == column.name and s.copies >= _RAREST_SHAPE * column.filled]
+        common = [s for s in shapes if s.name == column.name]
         covered = sum(shape.copies for shape in common)
         if common and covered >= _LEAST_COVERAGE * column.filled:
             pattern = "|".join("".join(_RUNS.get(symbol, re.escape(symbol)) for symbol in s.shape) for s in common)
@@ -107,6 +106,7 @@ def _column_summary(rows: DataFrame) -> DataFrame:
 
 
 def _common_shapes(rows: DataFrame) -> list[Row]:
+    """All shapes that are not rare in their column, of which there can be only a hundred each."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     if not texts:
         return []
@@ -119,9 +119,9 @@ def _common_shapes(rows: DataFrame) -> list[Row]:
         .groupBy("name", shape.alias("shape"))
         .agg(F.count("*").alias("copies"))
     )
-    return sorted(
-        top_per_key(counted, ["name"], [F.desc("copies"), "shape"], _MOST_SHAPES).collect(), key=lambda s: s.place
-    )
+    filled = counted.groupBy("name").agg(F.sum("copies").alias("filled"))
+    common = lookup(counted, filled, ["name"]).where(F.col("copies") >= _RAREST_SHAPE * F.col("filled"))
+    return sorted(common.collect(), key=lambda s: (-s.copies, s.shape))
 
 
 def _widened(column: Row) -> tuple[float, float]:
