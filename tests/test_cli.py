@@ -83,11 +83,11 @@ def test_a_load_is_previewed_screened_reconciled_and_undone(spark, run, folder,
     write_delivery(folder("raw"), GOOD_ORDER)
     assert run("refresh") == run("preview", "--output", folder("preview")) == 0
     assert spark.read.parquet(folder("preview")).where("change_type = 'insert'").count() == 4
-    assert run("load", "--loaded-at", "2025-10-01") == run("reconcile") == 0
+    assert run("load", "--journal", folder("journal")) == run("reconcile") == 0
     assert run("screen", "--output", folder("screened")) == 0
     assert spark.read.parquet(folder("screened/drift")).where("max_gap = 0").count() == 3
 
-    assert run("undo", "--loaded-at", "2025-10-01") == run("unused-versions") == 0
+    assert run("undo", "--journal", folder("journal")) == run("unused-versions") == 0
     assert run("reconcile") == 1
     printed = capsys.readouterr()
     assert "fact_orders/v00000001" in printed.out and "missing or different in dim_customers" in printed.err

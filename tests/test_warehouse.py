@@ -1,6 +1,5 @@
 """Setting up, loading, restarting and repairing the warehouse. The rows are made up for the tests."""
 
-import shutil
 from datetime import date, datetime
 
 import pytest
@@ -9,15 +8,16 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, file_states
 from tillstar.analytics.reports import standard_reports
 from tillstar.operators.conform import ConformanceError
-from tillstar.plans.load import conform_zone, load_table, load_warehouse, set_up, undo_load
+from tillstar.plans.load import conform_zone, load_table, load_warehouse, set_up
 from tillstar.plans.merging import PartChange
 from tillstar.plans.reconciliation import reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.summaries import MonthlySales
+from tillstar.plans.undo import UndoError, undo_load, write_journal
 from tillstar.queries.inputs import new_processed_zone, new_warehouse, warehouse_star
 from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, STAR
 from tillstar.sources.processed import publish
-from tillstar.sources.versioned import RollbackError, Split, VersionedTable
+from tillstar.sources.versioned import OvertakenError, Split, VersionedTable
 from tillstar.sources.warehouse import Warehouse
 
 EARLIER, NOW, LATER = (datetime(2025, month, 1) for month in (1, 2, 3))
@@ -38,6 +38,20 @@ def facts(frame):
     )
 
 
+@pytest.fixture
+def journalled_load(folder):
+    """``journalled_load(warehouse, loaded_at, fact_orders=rows, ...)`` loads tables and returns their journal."""
+
+    def load(warehouse, loaded_at, **staged):
+        journal, specs = folder(f"journal-{loaded_at:%m}"), [spec for spec in STAR if spec.name in staged]
+        write_journal(warehouse, staged, journal, specs)
+        for spec in specs:
+            load_table(warehouse, spec, staged[spec.name], loaded_at)
+        return journal
+
+    return load
+
+
 @pytest.mark.parametrize("split", LAYOUTS)
 def test_merge_overwrites_with_nulls_keeps_first_load_times_and_deletes_nothing(warehouse, frame, split):
     table = warehouse.table(DIM_PRODUCTS)
@@ -211,43 +225,64 @@ def test_missing_days_are_added_once_and_an_impossible_key_is_only_reported(ware
 
 
 @pytest.mark.parametrize("split", [None, Split.by_month()])
-def test_loads_are_undone_newest_first_and_can_be_made_again(warehouse, facts, split):
+def test_loads_are_undone_newest_first_and_can_be_made_again(warehouse, facts, journalled_load, split):
     table, original = warehouse.table(FACT_ORDERS), facts(O1=20240105)
     table.replace(original, split)
-    load_table(warehouse, FACT_ORDERS, facts(O1=20240205, O2=20240305), NOW)
+    first = journalled_load(warehouse, NOW, fact_orders=facts(O1=20240205, O2=20240305))
     after_first = table.read()
-    load_table(warehouse, FACT_ORDERS, facts(O3=20240305), LATER)
+    second = journalled_load(warehouse, LATER, fact_orders=facts(O2=20240405, O3=20240305))
 
-    with pytest.raises(RollbackError, match="written since"):
-        undo_load(warehouse, NOW)
-    assert undo_load(warehouse, LATER) == [FACT_ORDERS.name]
-    assert undo_load(warehouse, LATER) == []
+    with pytest.raises(UndoError, match="written since"):
+        undo_load(warehouse, first)
+    assert undo_load(warehouse, second) == [FACT_ORDERS.name]
+    assert undo_load(warehouse, second) == []
     assert_rows(table.read(), after_first)
-    undo_load(warehouse, NOW)
+    undo_load(warehouse, first)
     assert_rows(table.read(), original)
-    assert not any(version.endswith("v00000001") for version in table.unused_versions())
 
     load_table(warehouse, FACT_ORDERS, facts(O1=20240205, O2=20240305), NOW)
     assert_rows(table.read(), after_first)
 
 
-def test_undoing_the_very_first_load_leaves_an_empty_table(spark, folder, facts):
+def test_undoing_the_very_first_load_leaves_an_empty_table(spark, folder, facts, journalled_load):
     warehouse = Warehouse(spark, folder("warehouse"), namespace="undone_shop")
-    load_table(warehouse, FACT_ORDERS, facts(O1=20240105), NOW)
-    undo_load(warehouse, NOW)
+    undo_load(warehouse, journalled_load(warehouse, NOW, fact_orders=facts(O1=20240105)))
     assert spark.table("undone_shop.fact_orders").isEmpty()
 
 
-def test_nothing_is_undone_if_one_table_has_lost_its_earlier_version(warehouse, frame, facts):
-    products = warehouse.table(DIM_PRODUCTS)
-    for loaded_at in (EARLIER, NOW):
-        load_table(warehouse, DIM_PRODUCTS, frame([("A", str(loaded_at), "x", 1.0)], PRODUCTS), loaded_at)
-    load_table(warehouse, FACT_ORDERS, facts(O1=20240105), NOW)
-    (expired,) = products.unused_versions()
-    shutil.rmtree(expired.removeprefix("file:"))
-    with pytest.raises(RollbackError, match="expired"):
-        undo_load(warehouse, NOW)
-    assert warehouse.table(FACT_ORDERS).read().count() == products.read().count() == 1
+def test_an_undo_keeps_what_later_loads_did_to_other_rows(warehouse, facts, journalled_load):
+    journal = journalled_load(warehouse, NOW, fact_orders=facts(O1=20240105))
+    load_table(warehouse, FACT_ORDERS, facts(O2=20240106), LATER)
+    undo_load(warehouse, journal)
+    assert_rows(warehouse.table(FACT_ORDERS).read().select("order_id"), [("O2",)])
+
+
+def test_nothing_is_undone_if_a_row_of_one_table_has_changed_again(warehouse, frame, facts, journalled_load, folder):
+    product = frame([("A", "a", "x", 1.0)], PRODUCTS)
+    journal = journalled_load(warehouse, NOW, dim_products=product, fact_orders=facts(O1=20240105))
+    load_table(warehouse, DIM_PRODUCTS, frame([("A", "b", "x", 1.0)], PRODUCTS), LATER)
+    for path, complaint in ((journal, "written since"), (folder("elsewhere"), "no complete journal")):
+        with pytest.raises(UndoError, match=complaint):
+            undo_load(warehouse, path)
+    assert warehouse.table(FACT_ORDERS).read().count() == warehouse.table(DIM_PRODUCTS).read().count() == 1
+
+
+@pytest.mark.parametrize("split", [None, Split.by_month()])
+def test_a_load_that_another_overtakes_fails_and_loses_nothing(warehouse, facts, monkeypatch, split):
+    table, write = warehouse.table(FACT_ORDERS), VersionedTable._write
+    table.replace(facts(O1=20240105), split)
+
+    def write_and_be_overtaken(*arguments):
+        monkeypatch.undo()
+        written = write(*arguments)
+        load_table(warehouse, FACT_ORDERS, facts(O3=20240305), LATER)
+        return written
+
+    monkeypatch.setattr(VersionedTable, "_write", write_and_be_overtaken)
+    with pytest.raises(OvertakenError):
+        load_table(warehouse, FACT_ORDERS, facts(O2=20240205), NOW)
+    load_table(warehouse, FACT_ORDERS, facts(O2=20240205), NOW)
+    assert_rows(table.read().select("order_id"), [("O1",), ("O2",), ("O3",)])
 
 
 def test_reconciling_finds_rows_that_were_lost_or_altered(facts):
@@ -256,7 +291,7 @@ def test_reconciling_finds_rows_that_were_lost_or_altered(facts):
     assert_rows(accounts, [(FACT_ORDERS.name, 4, 1, 1, 1, 1, False)])
 
 
-def test_stored_sums_redo_only_changed_months_and_agree_with_the_full_report(warehouse, frame, facts):
+def test_stored_sums_redo_only_changed_months_and_agree_with_the_full_report(warehouse, frame, facts, journalled_load):
     def months_summed():
         sales = MonthlySales(warehouse)
         months = sales.update()
@@ -270,10 +305,10 @@ def test_stored_sums_redo_only_changed_months_and_agree_with_the_full_report(war
 
     load_table(warehouse, DIM_PRODUCTS, frame([("P", "rake", "Tools", 2.0)], PRODUCTS), NOW)
     assert months_summed() == []
-    load_table(warehouse, FACT_ORDERS, facts(O2=20240305), LATER)
+    journal = journalled_load(warehouse, LATER, fact_orders=facts(O2=20240305))
     assert months_summed() == [202402, 202403]
     repair_calendar(warehouse)
     assert months_summed() == [202403]
     assert_rows(MonthlySales(warehouse).report(), [(2024, 1, "Tools", 2.0, 1), (2024, 3, "Tools", 2.0, 1)])
-    undo_load(warehouse, LATER)
+    undo_load(warehouse, journal)
     assert months_summed() == [202402, 202403]

@@ -17,11 +17,12 @@ from tillstar.cli import analysis, deliveries, streams, warehouse
 from tillstar.cli.common import FolderError
 from tillstar.operators.conform import ConformanceError
 from tillstar.operators.quality import QualityError, ReconciliationError
+from tillstar.plans.undo import UndoError
 from tillstar.session import build_session
 from tillstar.settings import Settings
 from tillstar.sources.extracts import ExtractError
 from tillstar.sources.processed import IncompleteZoneError
-from tillstar.sources.versioned import RollbackError
+from tillstar.sources.versioned import OvertakenError
 
 COMMANDS = (*deliveries.COMMANDS, *warehouse.COMMANDS, *analysis.COMMANDS, *streams.COMMANDS)
 
@@ -31,9 +32,10 @@ _REFUSALS = (
     FileNotFoundError,
     FolderError,
     IncompleteZoneError,
+    OvertakenError,
     QualityError,
     ReconciliationError,
-    RollbackError,
+    UndoError,
 )
 
 

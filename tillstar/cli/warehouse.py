@@ -23,9 +23,10 @@ from tillstar.cli.common import (
 from tillstar.operators.frames import small_frame
 from tillstar.operators.quality import ReconciliationError
 from tillstar.plans import reconciliation
-from tillstar.plans.load import load_summary, load_warehouse, set_up, undo_load
+from tillstar.plans.load import load_summary, load_warehouse, set_up
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.reporting import raw_to_reports
+from tillstar.plans.undo import undo_load, write_journal
 from tillstar.schema import DIM_CUSTOMERS, FACT_ORDERS, STAR
 from tillstar.settings import Settings
 from tillstar.sources.processed import read_zone
@@ -66,10 +67,13 @@ def preview(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     *WAREHOUSE,
     _LOADED_AT,
     Option("--refuse-misfits", action="store_true", help="fail instead of quarantining rows that do not fit"),
+    folder("journal", "a new folder in which to record the rows that change, so that the load can be undone"),
 )
 def load(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Merge the processed zone into the warehouse."""
     warehouse = open_warehouse(spark, args, may_be_new=True)
+    if args.journal:
+        write_journal(warehouse, read_zone(spark, args.processed), args.journal)
     loads = load_warehouse(warehouse, args.processed, _load_time(args), strict=args.refuse_misfits)
     show(load_summary(spark, loads))
 
@@ -95,11 +99,11 @@ def reconcile(spark: SparkSession, args: Namespace, settings: Settings) -> None:
         raise ReconciliationError(f"staged rows are missing or different in {', '.join(behind)}")
 
 
-@command(*WAREHOUSE, Option("--loaded-at", type=datetime.fromisoformat, metavar="TIME", required=True))
+@command(*WAREHOUSE, folder("journal", "the journal that the load recorded", required=True))
 def undo(spark: SparkSession, args: Namespace, settings: Settings) -> None:
-    """Take back the load made at the given time, if nothing has been written since."""
-    restored = undo_load(open_warehouse(spark, args), args.loaded_at)
-    print(f"restored {', '.join(restored)}" if restored else f"no table holds a load of {args.loaded_at}")
+    """Take back a load, if none of its rows has been written since."""
+    restored = undo_load(open_warehouse(spark, args), args.journal)
+    print(f"restored {', '.join(restored)}" if restored else "no table holds a row of that load")
 
 
 @command(*WAREHOUSE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.merge import is_change, merged_columns, pair_rows, pair_source_rows
 from tillstar.schema import TableSpec
 from tillstar.sources.scratch import materialize, scratch_scope
-from tillstar.sources.versioned import VersionedTable
+from tillstar.sources.versioned import Manifest, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,19 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: TableSpec, note:
 
     A table kept in one folder is rewritten whole. Of a split table only the parts that change are.
     """
-    if table.manifest().split:
-        return _merge_parts(table, source, spec, note)
+    version = table.manifest()
+    if version.split:
+        return _merge_parts(table, version, source, spec, note)
     seen = Observation()
     pairs = pair_rows(table.read(), source, spec).observe(seen, F.count_if(F.col("old").isNull()).alias("inserted"))
-    table.replace(pairs.select(*merged_columns(spec)), note=note)
+    table.replace(pairs.select(*merged_columns(spec)), note=note, based_on=version)
     return Merge(seen.get["inserted"])
 
 
-def _merge_parts(table: VersionedTable, source: DataFrame, spec: TableSpec, note: dict[str, Any] | None) -> Merge:
-    part = table.manifest().split.column
+def _merge_parts(
+    table: VersionedTable, version: Manifest, source: DataFrame, spec: TableSpec, note: dict[str, Any] | None
+) -> Merge:
+    part = version.split.column
     # A correction can move a row, so any part may hold its old values. The semi-join lets Spark find them
     # without shuffling the table whenever the source is small enough to broadcast.
     stored = table.read().join(source.select(spec.key), spec.key, "left_semi")
@@ -63,7 +66,7 @@ def _merge_parts(table: VersionedTable, source: DataFrame, spec: TableSpec, note
         parts = [change.part for change in touched]
         if parts or note:
             untouched_rows = table.read(parts).join(changes.select(spec.key), spec.key, "left_anti")
-            table.replace_parts(untouched_rows.unionByName(changes.drop("old_part", "new_part")), parts, note)
+            table.replace_parts(untouched_rows.unionByName(changes.drop("old_part", "new_part")), parts, note, version)
     return Merge(sum(change.inserted for change in touched), touched)
 
 

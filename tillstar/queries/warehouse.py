@@ -17,6 +17,7 @@ from tillstar.plans import load
 from tillstar.plans.reconciliation import preview_load, reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.summaries import MonthlySales
+from tillstar.plans.undo import undo_load, write_journal
 from tillstar.queries.inputs import (
     LOAD_TIME,
     extracts,
@@ -71,11 +72,13 @@ def warehouse_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warehouse_load_undo(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the extracts, take the load back, and count the rows per load time in both states."""
-    warehouse = new_warehouse(spark, sf_dir)
-    load.load_warehouse(warehouse, new_processed_zone(spark, sf_dir), LOAD_TIME)
+    """Load the extracts, take the load back from its journal, and count the rows per load time in both states."""
+    warehouse, zone = new_warehouse(spark, sf_dir), new_processed_zone(spark, sf_dir)
+    journal = scratch_folder(spark, "journal")
+    write_journal(warehouse, read_zone(spark, zone), journal)
+    load.load_warehouse(warehouse, zone, LOAD_TIME)
     loaded = warehouse.read()
-    load.undo_load(warehouse, LOAD_TIME)
+    undo_load(warehouse, journal)
     return labelled({"loaded": _rows_per_load_time(loaded), "undone": _rows_per_load_time(warehouse.read())}, "state")
 
 

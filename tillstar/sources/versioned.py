@@ -2,16 +2,15 @@
 
 Overwriting a folder destroys it before the new rows exist. Here each write goes to a new folder ``v<n>``
 and ends by publishing a manifest, which lists the folders that now make up the table. Until then readers
-see the version before. A table has one writer at a time, and no version is ever removed from here.
+see the version before. A table has one writer at a time; one that another has overtaken fails instead of publishing.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,17 +53,17 @@ class Manifest:
     """One version: the folder of each part, how rows are split into parts, and the writer's note.
 
     The note is published together with the rows, so a restarted job can tell from it what it already did.
-    ``replaces`` is the path of the manifest that was current before this one.
+    ``path`` is where the manifest lies; a table that was never written has none.
     """
 
     folders: dict[str, str] = field(default_factory=dict)
     split: Split | None = None
     note: dict[str, Any] = field(default_factory=dict)
-    replaces: str | None = None
+    path: str | None = None
 
 
-class RollbackError(RuntimeError):
-    """An earlier version cannot be restored."""
+class OvertakenError(RuntimeError):
+    """Another job wrote the table while this one was working from its earlier rows."""
 
 
 class VersionedTable:
@@ -81,16 +80,11 @@ class VersionedTable:
 
     def manifest(self) -> Manifest:
         """The current version."""
-        return next(self.history(), Manifest())
-
-    def history(self) -> Iterator[Manifest]:
-        """The current version and those that led to it, newest first, as far as they have not been expired."""
         path = self._latest_manifest()
-        while path and files.exists(self.spark, path):
-            stored = json.loads(files.read_text(self.spark, path))
-            manifest = Manifest(**{**stored, "split": stored["split"] and Split(**stored["split"])})
-            yield manifest
-            path = manifest.replaces
+        if path is None:
+            return Manifest()
+        stored = json.loads(files.read_text(self.spark, path))
+        return Manifest(stored["folders"], stored["split"] and Split(**stored["split"]), stored["note"], path)
 
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The current rows, or only those of some parts. Later writes do not affect the result."""
@@ -104,40 +98,34 @@ class VersionedTable:
     def adopt(self, parquet_path: str) -> None:
         """Make an existing Parquet table of the same schema the current version, without copying it."""
         folders = {_WHOLE_TABLE: files.qualify(self.spark, parquet_path)}
-        self._publish(self._next_version(), Manifest(folders, replaces=self._latest_manifest()))
-
-    def replace(self, rows: DataFrame, split: Split | None = None, note: dict[str, Any] | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        version = self._next_version()
-        self._publish(version, Manifest(self._write(rows, version, split), split, note or {}, self._latest_manifest()))
-
-    def replace_parts(self, rows: DataFrame, parts: Collection[int], note: dict[str, Any] | None = None) -> None:
-        """Make ``rows`` the content of some parts of a split table. The files of the others stay as they are."""
-        current, version = self.manifest(), self._next_version()
+        self._publish(self._next_version(), Manifest(folders), self.manifest())
+
+    def replace(
+        self,
+        rows: DataFrame,
+        split: Split | None = None,
+        note: dict[str, Any] | None = None,
+        based_on: Manifest | None = None,
+    ) -> None:
+        """Make ``rows`` the whole table, if it is still at the version they are ``based_on``, by default this one."""
+        based_on, version = based_on or self.manifest(), self._next_version()
+        self._publish(version, Manifest(self._write(rows, version, split), split, note or {}), based_on)
+
+    def replace_parts(
+        self,
+        rows: DataFrame,
+        parts: Collection[int],
+        note: dict[str, Any] | None = None,
+        based_on: Manifest | None = None,
+    ) -> None:
+        """``replace`` for some parts of a split table. The files of the others stay as they are."""
+        based_on, version = based_on or self.manifest(), self._next_version()
         replaced = set(map(str, parts))
-        written = self._write(rows, version, current.split)
+        written = self._write(rows, version, based_on.split) if parts else {}
         if not replaced.issuperset(written):
             raise ValueError(f"rows fall outside the parts to replace: {sorted(set(written) - replaced)}")
-        kept = {part: folder for part, folder in current.folders.items() if part not in replaced}
-        self._publish(version, Manifest({**kept, **written}, current.split, note or {}, self._latest_manifest()))
-
-    def require_earlier_version(self) -> None:
-        """Raise ``RollbackError`` unless the rows from before the last write are all still stored."""
-        if self.manifest().replaces is None:
-            return
-        earlier = self._earlier_manifest()
-        if earlier is None or not all(files.exists(self.spark, path) for path in earlier.folders.values()):
-            raise RollbackError(f"the earlier version of {self.folder} has been expired")
-
-    def roll_back(self) -> None:
-        """Take back the last write by making the version before it current again. No row is copied."""
-        self.require_earlier_version()
-        earlier = self._earlier_manifest()
-        if earlier:
-            self._publish(self._next_version(), earlier)
-        else:
-            split, version = self.manifest().split, self._next_version()
-            self._publish(version, Manifest(self._write(self.read().limit(0), version, split), split))
+        kept = {part: folder for part, folder in based_on.folders.items() if part not in replaced}
+        self._publish(version, Manifest({**kept, **written}, based_on.split, note or {}), based_on)
 
     def unused_versions(self) -> list[str]:
         """Earlier version folders that hold none of the current rows, for a retention policy to expire."""
@@ -156,8 +144,11 @@ class VersionedTable:
         names = [name for name in files.list_names(self.spark, version) if name.startswith(f"{split.name}=")]
         return {name.partition("=")[2]: files.join(version, name) for name in names}
 
-    def _publish(self, version: str, manifest: Manifest) -> None:
-        files.publish_text(self.spark, files.join(version, _MANIFEST), json.dumps(asdict(manifest), indent=1))
+    def _publish(self, version: str, manifest: Manifest, based_on: Manifest) -> None:
+        if self._latest_manifest() != based_on.path:
+            raise OvertakenError(f"{self.folder} was written by another job in the meantime; run this one again")
+        content = {name: value for name, value in asdict(manifest).items() if name != "path"}
+        files.publish_text(self.spark, files.join(version, _MANIFEST), json.dumps(content, indent=1))
 
     def _versions(self) -> list[str]:
         names = files.list_names(self.spark, self.folder)
@@ -167,9 +158,6 @@ class VersionedTable:
         last = max((int(version[-8:]) for version in self._versions()), default=0)
         return files.join(self.folder, f"v{last + 1:08d}")
 
-    def _earlier_manifest(self) -> Manifest | None:
-        return next(islice(self.history(), 1, None), None)
-
     def _latest_manifest(self) -> str | None:
         paths = (files.join(version, _MANIFEST) for version in reversed(self._versions()))
         return next((path for path in paths if files.exists(self.spark, path)), None)
