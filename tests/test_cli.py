@@ -35,12 +35,15 @@ def run(tmp_path):
 
 def test_generated_data_goes_through_to_the_reports_and_a_second_run_adds_nothing(spark, run, folder):
     assert run("generate", "--orders", "500") == 0
-    assert run("setup", "--facts-by-month") == 0
+    assert run("setup") == 0
     assert run("run", "--loaded-at", "2025-10-01T02:00") == 0
     assert [run(command) for command in ("refresh", "load", "repair", "report")] == [0, 0, 0, 0]
     assert spark.read.parquet(folder("reports/imputation_rate")).first().total_rows == 500
     stamps = Warehouse(spark, folder("warehouse")).table(FACT_ORDERS).read().groupBy("loaded_at").count()
     assert_rows(stamps, [(datetime(2025, 10, 1, 2), 500)])
+    fact_files = list(Path(folder("warehouse/fact_orders")).rglob("*.parquet"))
+    assert {path.parent.name.partition("=")[0] for path in fact_files} == {"month_key"}
+    assert len({path.parent.parent for path in fact_files}) == 1
 
 
 @pytest.mark.parametrize("command", ["refresh", "audit", "run"])

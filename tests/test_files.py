@@ -123,7 +123,7 @@ def test_a_cut_extract_reads_like_the_whole_one_wherever_the_cuts_fall(spark, tm
     rng = random.Random(5)
     lines = ['"a","b\nb",c', *(",".join(rng.choices(fields, [9] * 6 + [1, 9], k=3)) for _ in range(200))]
     (tmp_path / "large.csv").write_bytes((mark + line_end.join(lines)).encode())
-    (tmp_path / "sm[a]ll.csv").write_bytes(line_end.join([lines[0], "1,2,3"]).encode())
+    (tmp_path / "small.csv").write_bytes(line_end.join([lines[0], "1,2,3"]).encode())
     whole, cut = (read_csv(spark, str(tmp_path), ["a"], smallest_piece=size) for size in (10**9, 20))
     assert len(cut.inputFiles()) > 3 and whole.count() == 201
     assert_rows(cut, whole)

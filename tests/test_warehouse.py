@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, file_states
 from tillstar.analytics.reports import standard_reports
 from tillstar.operators.conform import ConformanceError
-from tillstar.plans.load import conform_zone, load_table, load_warehouse, set_up
+from tillstar.plans.load import conform_zone, load_summary, load_table, load_warehouse, set_up
 from tillstar.plans.merging import PartChange
 from tillstar.plans.reconciliation import reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.summaries import MonthlySales
 from tillstar.plans.undo import UndoError, undo_load, write_journal
-from tillstar.queries.inputs import new_processed_zone, new_warehouse, warehouse_star
+from tillstar.queries.inputs import new_monthly_warehouse, new_processed_zone, new_warehouse, warehouse_star
 from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, STAR
 from tillstar.sources.processed import publish
 from tillstar.sources.versioned import OvertakenError, Split, VersionedTable
@@ -169,7 +169,7 @@ def test_only_changed_months_are_rewritten_and_a_moved_order_leaves_its_month(wa
 
 def test_a_load_that_dies_while_storing_the_facts_is_finished_by_a_restart(spark, small_shop, monkeypatch):
     zone = new_processed_zone(spark, small_shop)
-    straight, stopped = new_warehouse(spark, small_shop), new_warehouse(spark, small_shop)
+    straight, stopped = new_warehouse(spark, small_shop), new_monthly_warehouse(spark, small_shop)
     load_warehouse(straight, zone, NOW)
 
     publish_version = VersionedTable._publish
@@ -186,12 +186,13 @@ def test_a_load_that_dies_while_storing_the_facts_is_finished_by_a_restart(spark
     assert_rows(stopped.table(DIM_CUSTOMERS).read(), straight.table(DIM_CUSTOMERS).read())
 
     restarted = Warehouse(spark, stopped.folder)
-    assert [load.table_name for load in load_warehouse(restarted, zone, NOW)] == [FACT_ORDERS.name]
+    summary = load_summary(spark, load_warehouse(restarted, zone, NOW))
+    assert_rows(summary.select("position", "table_name"), [(4, FACT_ORDERS.name)])
     for spec in STAR:
         assert_rows(restarted.table(spec).read(), straight.table(spec).read())
 
 
-@pytest.mark.parametrize("splits", [{}, {FACT_ORDERS.name: Split.by_month()}])
+@pytest.mark.parametrize("splits", [{}, {FACT_ORDERS.name: None}])
 def test_sql_sees_each_load_by_name_and_a_second_setup_keeps_it(spark, folder, facts, splits):
     namespace = f"shop_{len(splits)}"
     warehouse = Warehouse(spark, folder("the shop's warehouse"), namespace)

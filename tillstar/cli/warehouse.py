@@ -27,7 +27,7 @@ from tillstar.plans.load import load_summary, load_warehouse, set_up
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.plans.undo import undo_load, write_journal
-from tillstar.schema import DIM_CUSTOMERS, FACT_ORDERS, STAR
+from tillstar.schema import DIM_CUSTOMERS, STAR
 from tillstar.settings import Settings
 from tillstar.sources.processed import read_zone
 from tillstar.sources.versioned import Split
@@ -43,12 +43,11 @@ _LOADED_AT = Option(
 @command(
     *WAREHOUSE,
     folder("existing", "rows to take over, in one Parquet folder per table"),
-    Option("--facts-by-month", action="store_true", help="loads then rewrite only the months that change"),
     Option("--customer-buckets", type=int, metavar="N", help="keep customers in N parts by their id"),
 )
 def setup(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Create the warehouse tables that are missing."""
-    splits = {FACT_ORDERS.name: Split.by_month()} if args.facts_by_month else {}
+    splits = {}
     if args.customer_buckets:
         splits[DIM_CUSTOMERS.name] = Split.by_hash(DIM_CUSTOMERS.key, args.customer_buckets)
     existing = read_zone(spark, args.existing) if args.existing else None

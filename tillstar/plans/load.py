@@ -65,15 +65,15 @@ class _Admitted:
 def set_up(warehouse: Warehouse, existing: Tables | None = None, splits: Mapping[str, Split] | None = None) -> None:
     """Create whichever of the four tables are missing, filled with the ``existing`` rows if there are any.
 
-    Tables that are already there keep their rows, so this is safe to run before every load. ``splits`` keeps
-    a new table in parts, such as facts by month; loads then rewrite only the parts that change.
+    Tables that are already there keep their rows, so this is safe to run before every load. Facts are kept by month,
+    and ``splits`` keeps other new tables in parts too; loads rewrite only the parts that change.
     """
 
     def create(spec: TableSpec) -> None:
         table = warehouse.table(spec)
         if not table.exists():
             rows = existing[spec.name] if existing and spec.name in existing else table.read()
-            table.replace(rows, (splits or {}).get(spec.name))
+            table.replace(rows, (splits or {}).get(spec.name, table.first_split))
 
     for_each(warehouse.spark, create, STAR)
     for spec in STAR:
@@ -118,12 +118,10 @@ def load_table(
 
 
 def load_summary(spark: SparkSession, loads: Sequence[TableLoad]) -> DataFrame:
-    """The counts of a load as a table, one row per merged table in order."""
+    """The counts of a load as a table, one row per merged table with its position in the load order."""
     counts = ("staged", "refused", "inserted", "updated", "rows_affected", "final_rows")
-    rows = [
-        (position, load.table_name, *(getattr(load, count) for count in counts))
-        for position, load in enumerate(loads, 1)
-    ]
+    positions = {spec.name: position for position, spec in enumerate(STAR, 1)}
+    rows = [(positions[load.table_name], load.table_name, *(getattr(load, name) for name in counts)) for load in loads]
     return small_frame(spark, rows, "position int, table_name string, " + ", ".join(f"{c} bigint" for c in counts))
 
 

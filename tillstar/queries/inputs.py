@@ -21,6 +21,7 @@ from tillstar.schema import (
     feed_schema,
     raw_schema,
 )
+from tillstar.session import together
 from tillstar.sources import files
 from tillstar.sources.extracts import write_extracts
 from tillstar.sources.processed import publish
@@ -101,5 +102,13 @@ def new_monthly_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     return warehouse
 
 
+def new_load(spark: SparkSession, sf_dir: str) -> tuple[Warehouse, str]:
+    """A ``new_monthly_warehouse`` and a ``new_processed_zone`` to load into it."""
+    warehouse, zone = together(
+        spark, lambda: new_monthly_warehouse(spark, sf_dir), lambda: new_processed_zone(spark, sf_dir)
+    )
+    return warehouse, zone
+
+
 def _path(sf_dir: str, name: str) -> str:
     return files.join(str(sf_dir), f"{name}.parquet")

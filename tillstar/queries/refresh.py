@@ -9,9 +9,9 @@ from tillstar.operators.frames import labelled, small_frame
 from tillstar.operators.quality import QualityError
 from tillstar.plans.refresh import attempt_refresh, audited_refresh, refresh
 from tillstar.plans.reporting import raw_to_reports
-from tillstar.queries.inputs import LOAD_TIME, extracts, new_raw_zone, new_warehouse, table
+from tillstar.queries.inputs import LOAD_TIME, extracts, new_monthly_warehouse, new_raw_zone, table
 from tillstar.schema import FACT_ORDERS, RAW_COLUMNS
-from tillstar.session import for_each
+from tillstar.session import for_each, together
 from tillstar.sources.processed import delivery_id, read_staged
 from tillstar.sources.scratch import scratch_folder
 
@@ -60,13 +60,11 @@ def gate_blocks_bad_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_to_reports_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole flow from CSV to the reports; return monthly revenue and whether the delivery was loaded."""
-    run = raw_to_reports(
-        new_raw_zone(spark, extracts(spark, sf_dir)),
-        scratch_folder(spark, "processed"),
-        new_warehouse(spark, sf_dir),
-        scratch_folder(spark, "reports"),
-        LOAD_TIME,
+    raw, warehouse = together(
+        spark, lambda: new_raw_zone(spark, extracts(spark, sf_dir)), lambda: new_monthly_warehouse(spark, sf_dir)
     )
+    processed, reports = (scratch_folder(spark, label) for label in ("processed", "reports"))
+    run = raw_to_reports(raw, processed, warehouse, reports, LOAD_TIME)
     return run.reports["monthly_revenue_by_category"].withColumn("loaded", F.lit(bool(run.loads)))
 
 

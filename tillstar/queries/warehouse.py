@@ -21,6 +21,7 @@ from tillstar.plans.undo import undo_load, write_journal
 from tillstar.queries.inputs import (
     LOAD_TIME,
     extracts,
+    new_load,
     new_monthly_warehouse,
     new_processed_zone,
     new_warehouse,
@@ -58,13 +59,13 @@ def warehouse_setup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_load_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the cleaned extracts into the warehouse and count what happened to each table."""
-    loads = load.load_warehouse(new_warehouse(spark, sf_dir), new_processed_zone(spark, sf_dir), LOAD_TIME)
-    return load.load_summary(spark, loads)
+    return load.load_summary(spark, load.load_warehouse(*new_load(spark, sf_dir), LOAD_TIME))
 
 
 def warehouse_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a load before the facts, restart it, repeat it a day later, and count the rows per load time."""
-    folder, zone = new_warehouse(spark, sf_dir).folder, new_processed_zone(spark, sf_dir)
+    warehouse, zone = new_load(spark, sf_dir)
+    folder = warehouse.folder
     load.load_warehouse(Warehouse(spark, folder), zone, LOAD_TIME, DIMENSIONS)
     load.load_warehouse(Warehouse(spark, folder), zone, LOAD_TIME)
     load.load_warehouse(Warehouse(spark, folder), zone, LOAD_TIME + timedelta(days=1))
@@ -73,7 +74,7 @@ def warehouse_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def warehouse_load_undo(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the extracts, take the load back from its journal, and count the rows per load time in both states."""
-    warehouse, zone = new_warehouse(spark, sf_dir), new_processed_zone(spark, sf_dir)
+    warehouse, zone = new_load(spark, sf_dir)
     journal = scratch_folder(spark, "journal")
     write_journal(warehouse, read_zone(spark, zone), journal)
     load.load_warehouse(warehouse, zone, LOAD_TIME)
@@ -84,7 +85,7 @@ def warehouse_load_undo(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many staged rows the warehouse refuses, lacks, has with other values or matches, before and after a load."""
-    warehouse, zone = new_warehouse(spark, sf_dir), new_processed_zone(spark, sf_dir)
+    warehouse, zone = new_load(spark, sf_dir)
     staged = read_zone(spark, zone)
     before = reconcile(warehouse.read(), staged)
     load.load_warehouse(warehouse, zone, LOAD_TIME)
@@ -124,17 +125,13 @@ def merge_fact_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def incremental_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the cleaned orders into facts kept by month, and account for the rows of each month."""
-    warehouse, staged = together(
-        spark, lambda: new_monthly_warehouse(spark, sf_dir), lambda: _staged(spark, sf_dir, FACT_ORDERS)
-    )
+    warehouse, staged = _warehouse_and_staged(spark, sf_dir, FACT_ORDERS)
     return load.load_and_account(warehouse, FACT_ORDERS, staged, LOAD_TIME)
 
 
 def incremental_revenue_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly revenue by category after a load, from stored sums of which only the changed months are redone."""
-    warehouse, zone = together(
-        spark, lambda: new_monthly_warehouse(spark, sf_dir), lambda: new_processed_zone(spark, sf_dir)
-    )
+    warehouse, zone = new_load(spark, sf_dir)
     sales = MonthlySales(warehouse)
     sales.update()
     load.load_warehouse(warehouse, zone, LOAD_TIME)
@@ -169,13 +166,15 @@ def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store(versions, scratch_folder(spark, "customer-history"))
 
 
-def _staged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
-    return materialize(build_star(extracts(spark, sf_dir))[spec.name], spec.name)
+def _warehouse_and_staged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> list[Warehouse | DataFrame]:
+    new = new_monthly_warehouse if spec == FACT_ORDERS else new_warehouse
+    cleaned = build_star(extracts(spark, sf_dir))[spec.name]
+    return together(spark, lambda: new(spark, sf_dir), lambda: materialize(cleaned, spec.name))
 
 
 def _merged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> DataFrame:
-    warehouse = new_warehouse(spark, sf_dir)
-    load.load_table(warehouse, spec, _staged(spark, sf_dir, spec), LOAD_TIME)
+    warehouse, staged = _warehouse_and_staged(spark, sf_dir, spec)
+    load.load_table(warehouse, spec, staged, LOAD_TIME)
     return warehouse.table(spec).read()
 
 

@@ -67,12 +67,13 @@ class OvertakenError(RuntimeError):
 
 
 class VersionedTable:
-    """The table in ``folder``. It has no rows until it is first written."""
+    """The table in ``folder``. Until it is first written it has no rows, and counts as having the ``first_split``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, first_split: Split | None = None):
         self.spark = spark
         self.folder = files.qualify(spark, folder)
         self.schema = as_schema(schema)
+        self.first_split = first_split
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -82,7 +83,7 @@ class VersionedTable:
         """The current version."""
         path = self._latest_manifest()
         if path is None:
-            return Manifest()
+            return Manifest(split=self.first_split)
         stored = json.loads(files.read_text(self.spark, path))
         return Manifest(stored["folders"], stored["split"] and Split(**stored["split"]), stored["note"], path)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 from tillstar.operators.frames import summarise, union_all
 from tillstar.schema import DIMENSIONS, FACT_ORDERS, STAR, Tables, TableSpec
 from tillstar.sources import files
-from tillstar.sources.versioned import Manifest, VersionedTable
+from tillstar.sources.versioned import Manifest, Split, VersionedTable
 
 _KEY = "tillstar.key"
 _MAX_LENGTH = "tillstar.max_length."
@@ -29,8 +29,9 @@ class Warehouse:
         self.namespace = namespace
 
     def table(self, spec: TableSpec) -> VersionedTable:
-        """The stored table that ``spec`` describes."""
-        return VersionedTable(self.spark, files.join(self.folder, spec.name), spec.schema)
+        """The stored table that ``spec`` describes. Facts are kept by month, so a load rewrites only some months."""
+        split = Split.by_month() if spec == FACT_ORDERS else None
+        return VersionedTable(self.spark, files.join(self.folder, spec.name), spec.schema, split)
 
     def read(self) -> Tables:
         """The current rows of all four tables, in load order."""
@@ -61,16 +62,16 @@ class Warehouse:
 
     def describe(self) -> DataFrame:
         """One row per column as the catalog has it: position, key, length limit, target and filled rows."""
-        return union_all(self._describe(spec.name) for spec in STAR)
+        return union_all(self._describe(spec) for spec in STAR)
 
-    def _describe(self, table_name: str) -> DataFrame:
-        name = f"{self.namespace}.{table_name}"
-        rows = self.spark.table(name)
+    def _describe(self, spec: TableSpec) -> DataFrame:
+        name, split = f"{self.namespace}.{spec.name}", self.table(spec).manifest().split
+        rows = self.spark.table(name).drop(split.name) if split else self.spark.table(name)
         recorded = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
         def entry(position: int, column: StructField) -> dict:
             return {
-                "table_name": table_name,
+                "table_name": spec.name,
                 "column_name": column.name,
                 "position": position,
                 "is_key": recorded[_KEY] == column.name,
