@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests import shop
 from tests.compare import assert_matches_sql, assert_rows
+from tests.metrics import rows_moved
 from tests.shop import order_records
 from tillstar.operators.cleaning import inspect_orders
 from tillstar.queries.inputs import new_warehouse, tables
 from tillstar.queries.statements import stated_queries, statement
 from tillstar.queries.streams import stream_file_ingest
-from tillstar.schema import DIM_CUSTOMERS, feed_schema, raw_schema
+from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS, feed_schema, raw_schema
+from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.ingest import OrderValidation, RetryFilter
 from tillstar.streaming.matching import SignupMatcher
 from tillstar.streaming.replay import replay_feeds
@@ -162,6 +165,50 @@ def test_a_running_job_stops_all_its_queries_when_one_fails(spark, jobs, folder,
     assert not spark.streams.active
 
 
+def deliver(job, frame, dataset, messages):
+    """Let made-up messages arrive and run the job until it has caught up."""
+    frame(messages, feed_schema(dataset)).write.parquet(job.path("inbox"), mode="append")
+    job.catch_up(job.spark.readStream.schema(feed_schema(dataset)).parquet(job.path("inbox")))
+
+
+def test_absurd_amounts_count_and_their_corrections_restore_the_exact_total(spark, frame, folder):
+    warehouse, noon = Warehouse(spark, folder("warehouse")), datetime(2025, 1, 1, 12)
+    warehouse.table(DIM_PRODUCTS).replace(frame([("P", "rake", "Garden", 1.0, noon)], DIM_PRODUCTS.schema))
+    job, feed_ids = DailyRevenue(warehouse, folder("job")), count()
+
+    def revenue_after(**prices):
+        orders = [(next(feed_ids), noon, noon, o, "C", "P", "2", "2025-01-01", price) for o, price in prices.items()]
+        deliver(job, frame, "orders", orders)
+        return tuple(job.read().select("order_count", "revenue").first())
+
+    assert revenue_after(O1="0.05", O2="1e40", O3="3e20") == (3, 2e40)
+    assert revenue_after(O2="1e308") == (3, float("inf"))
+    assert revenue_after(O2="0.1", O3="0.0000005") == (3, 0.300001)
+
+
+@pytest.mark.parametrize("name", ["stream_upsert_facts", "stream_upsert_customers", "stream_daily_revenue"])
+def test_a_batch_costs_the_same_however_much_is_stored(spark, jobs, frame, configure, name):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    (job, _), noon, costs = jobs[name], datetime(2025, 1, 1, 12), []
+    dataset = "customers" if name.endswith("customers") else "orders"
+    values = ("a", "b", None, "NY", None) if dataset == "customers" else ("C", "P5", "1", "2025-01-01", "2")
+    for batch in range(10):
+        messages = [(n, noon, noon, f"new{n}", *values) for n in range(100 * batch, 100 * batch + 100)]
+        with rows_moved(spark) as moved:
+            deliver(job, frame, dataset, messages)
+        costs.append(moved["read"] + moved["written"])
+    assert max(costs[2:]) <= costs[1] <= 600
+
+
+def test_changes_are_read_at_once_and_reach_the_warehouse_with_each_fold(spark, frame, folder):
+    warehouse, noon = Warehouse(spark, folder("warehouse")), datetime(2025, 1, 1, 12)
+    job, seen = CustomerUpsert(warehouse, folder("job"), fold_every=2), []
+    for number, state in enumerate(["NY", "CA", "TX"]):
+        deliver(job, frame, "customers", [(number, noon, noon, "C", "a", "b", None, state, None)])
+        seen.append([[row.state for row in rows.collect()] for rows in (job.read(), warehouse.read()["dim_customers"])])
+    assert seen == [[["NY"], []], [["CA"], ["CA"]], [["TX"], ["CA"]]]
+
+
 def test_each_file_is_ingested_once(spark, frame, any_shop):
     per_file = defaultdict(list)
     for record in inspect_orders(frame(order_records(any_shop), f"file_path string, {raw_schema('orders')}")).collect():

@@ -16,7 +16,7 @@ from tillstar.streaming.job import StreamJob
 from tillstar.streaming.matching import SignupMatcher
 from tillstar.streaming.reports import DailyRevenue, QualityMonitor
 from tillstar.streaming.sessions import OrderSessions
-from tillstar.streaming.upsert import CustomerUpsert, FactUpsert
+from tillstar.streaming.upsert import CustomerUpsert, FactUpsert, FeedUpsert
 
 _ORDERS = folder("orders", "where order messages arrive as Parquet", required=True)
 _CUSTOMERS = folder("customers", "where customer messages arrive as Parquet", required=True)
@@ -26,6 +26,7 @@ _JOB = (
     Option("--files-per-batch", type=int, metavar="N", help="work off a backlog in batches of at most N files"),
     Option("--state-partitions", type=int, metavar="N", help="counts only at the job's first start"),
 )
+_FOLD = Option("--fold-every", type=int, metavar="N", help="merge into the warehouse every N batches and at the end")
 
 
 @command(ROOT, *_JOB)
@@ -48,17 +49,19 @@ def stream_drop_retries(spark: SparkSession, args: Namespace, settings: Settings
     _run_on_feeds(RetryFilter(spark, args.output), args, settings, "orders")
 
 
-@command(_ORDERS, *WAREHOUSE, *_JOB)
+@command(_ORDERS, *WAREHOUSE, *_JOB, _FOLD)
 def stream_facts(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the warehouse's facts current from order messages."""
-    job = FactUpsert(open_warehouse(spark, args, may_be_new=True), args.output, settings.cleaning)
+    warehouse = open_warehouse(spark, args, may_be_new=True)
+    job = FactUpsert(warehouse, args.output, settings.cleaning, settings.streaming.fold_every)
     _run_on_feeds(job, args, settings, "orders")
 
 
-@command(_CUSTOMERS, *WAREHOUSE, *_JOB)
+@command(_CUSTOMERS, *WAREHOUSE, *_JOB, _FOLD)
 def stream_customers(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the warehouse's customers current from sign-ups and account changes."""
-    job = CustomerUpsert(open_warehouse(spark, args, may_be_new=True), args.output, settings.cleaning)
+    warehouse = open_warehouse(spark, args, may_be_new=True)
+    job = CustomerUpsert(warehouse, args.output, settings.cleaning, settings.streaming.fold_every)
     _run_on_feeds(job, args, settings, "customers")
 
 
@@ -104,6 +107,8 @@ def _run(
     else:
         look()
         job.catch_up(*streams)
+        if isinstance(job, FeedUpsert):
+            job.fold()
         show(job.read())
 
 

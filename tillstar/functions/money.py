@@ -6,6 +6,8 @@ in a total but not in a ranking or before rounding, so those add up whole millio
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,24 @@ def to_micros(amount: Column) -> Column:
     return F.when(F.abs(amount) < _LARGEST_LONG_AMOUNT, quickly).otherwise(scaled.cast("decimal(38,0)"))
 
 
+def in_whole_units(amount: Column) -> tuple[Column, Column]:
+    """Any amount as a unit and a number of units that fits a long, so that sums per unit are exact.
+
+    The unit is a millionth, or for an amount too large to have millionths a power of two. An infinite amount is its
+    own unit, and null has none.
+    """
+    is_usual, is_infinite = F.abs(amount) < _LARGEST_LONG_AMOUNT, F.abs(amount) == math.inf
+    power = F.pow(2.0, F.floor(F.log2(F.abs(amount))) - 56)
+    unit = F.when(is_usual, 1 / MICROS).when(is_infinite, amount).otherwise(power)
+    units = F.when(is_usual, to_micros(amount).cast("long")).when(is_infinite, 1)
+    return unit, units.otherwise((amount / power).cast("long"))
+
+
+def from_whole_units(unit: Column, units: Column) -> Column:
+    """The double amount for a sum of units."""
+    return F.when(unit == 1 / MICROS, from_micros(units)).otherwise(units.cast("double") * unit)
+
+
 def from_micros(micros: Column) -> Column:
     """Millionths as a double amount."""
     return micros.cast("double") / MICROS

@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.queries.inputs import new_monthly_warehouse, new_warehouse, table, tables
-from tillstar.schema import DIM_CUSTOMERS
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.versioned import Split
-from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.ingest import OrderFileIngest, OrderValidation, RetryFilter
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.matching import SignupMatcher
 from tillstar.streaming.replay import replay_drops, replay_feeds
 from tillstar.streaming.reports import DailyRevenue, QualityMonitor
 from tillstar.streaming.sessions import OrderSessions
-from tillstar.streaming.upsert import CustomerUpsert, FactUpsert
+from tillstar.streaming.upsert import CustomerUpsert, FactUpsert, FeedUpsert
 
 
 def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,15 +35,13 @@ def stream_drop_retries(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_upsert_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact table, kept by month, after the order feed has been merged into it batch by batch."""
     warehouse = new_monthly_warehouse(spark, sf_dir)
-    return _replay(FactUpsert(warehouse, scratch_folder(spark, "fact-upsert")), sf_dir, "order_feed")
+    return _replay_and_fold(FactUpsert(warehouse, scratch_folder(spark, "fact-upsert")), sf_dir, "order_feed")
 
 
 def stream_upsert_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The customer dimension, kept in buckets, after the customer feed has been merged into it batch by batch."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    buckets = Split.by_hash(DIM_CUSTOMERS.key, spark.sparkContext.defaultParallelism)
-    warehouse.table(DIM_CUSTOMERS).replace(table(spark, sf_dir, "wh_customers"), buckets)
-    return _replay(CustomerUpsert(warehouse, scratch_folder(spark, "customer-upsert")), sf_dir, "customer_feed")
+    """The customer dimension after the customer feed has been merged into it batch by batch."""
+    job = CustomerUpsert(new_warehouse(spark, sf_dir), scratch_folder(spark, "customer-upsert"))
+    return _replay_and_fold(job, sf_dir, "customer_feed")
 
 
 def stream_daily_revenue(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,3 +68,9 @@ def stream_match_new_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _replay(job: StreamJob, sf_dir: str, *feeds: str) -> DataFrame:
     return replay_feeds(job, tables(job.spark, sf_dir, *feeds), scratch_folder(job.spark, "inbox"))
+
+
+def _replay_and_fold(job: FeedUpsert, sf_dir: str, feed: str) -> DataFrame:
+    _replay(job, sf_dir, feed)
+    job.fold()
+    return job.read()

@@ -42,8 +42,8 @@ class BatchLog:
         if last < first:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
-        if first == last:
-            return reader.parquet(self._batch_folder(first))
+        if first > 0 or last == 0:
+            return reader.parquet(*map(self._batch_folder, range(first, last + 1)))
         return reader.parquet(self.folder).where(F.col(_BATCH).between(first, last)).drop(_BATCH)
 
     def _batch_folder(self, batch_id: int) -> str:

@@ -2,106 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstar.functions.dates import hour_start
-from tillstar.functions.money import from_micros, to_micros
+from tillstar.functions.money import from_whole_units, in_whole_units
 from tillstar.operators.cleaning import inspect_orders, type_orders
-from tillstar.operators.dedup import keep_best
 from tillstar.operators.frames import records
-from tillstar.operators.joins import lookup
 from tillstar.schema import DIM_PRODUCTS
 from tillstar.settings import Cleaning
+from tillstar.shipping import ship_library
 from tillstar.sources.versioned import VersionedTable
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob, each_batch
-from tillstar.streaming.outputs import BatchLog
 
-_VERSION = "struct<sent_at: timestamp_ntz, feed_id: bigint>"
-_BOOKING = "struct<order_date: date, category: string, micros: decimal(38,0)>"
+_GROUP = ["order_date", "category", "unit"]
+_BOOKING = "order_date date, category string, unit double, units bigint"
 
 
 class DailyRevenue(StreamJob):
     """Revenue per order date and category, in which a correction takes back the order's earlier amount.
 
-    A streaming aggregation cannot take anything back, so the job keeps a ledger. A message that is newer than
-    all before it for its order adds one entry with the booking that it makes and the one that it reverses. The
-    report moves by those entries alone, in whole millionths, so that a reversal leaves no residue.
+    A streaming aggregation cannot take anything back, so Spark's state keeps each order's standing booking. A message
+    that is newer than all before it for its order makes one booking and reverses another. The report moves by those
+    alone, so a batch costs what it holds. It adds up whole units, so a reversal leaves no residue however absurd the
+    amount was.
 
-    An order is booked under the category that its product has in the warehouse when the message arrives.
+    An order is booked under the category that its product had in the warehouse when the job was last started.
     """
 
+    keeps_every_key = True
+
     def __init__(self, warehouse: Warehouse, folder: str, cleaning: Cleaning = Cleaning()):
         super().__init__(warehouse.spark, folder)
         self.products, self.cleaning = warehouse.table(DIM_PRODUCTS), cleaning
-        self.ledger = BatchLog(
-            self.spark,
-            self.path("ledger"),
-            f"order_id string, version {_VERSION}, booked {_BOOKING}, reversed {_BOOKING}",
-        )
         self.report = VersionedTable(
             self.spark,
             self.path("report"),
-            "order_date date, category string, order_count bigint, priced_orders bigint, micros decimal(38,0)",
+            "order_date date, category string, unit double, order_count bigint, units decimal(38,0)",
         )
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        ship_library(self.spark)
         orders = type_orders(inspect_orders(messages, self.cleaning), self.cleaning).dropna(subset="order_id")
-        versions = orders.select(
-            "order_id", F.struct("sent_at", "feed_id").alias("version"), "product_id", "order_date", "line_total"
+        known = self.products.read().select("product_id", "category", F.lit(True).alias("is_known"))
+        unit, units = in_whole_units(F.col("line_total"))
+        # As text, a booking passes through the state without any of its types being converted.
+        booking = F.to_json(F.struct("order_date", "category", unit.alias("unit"), units.alias("units")))
+        versions = orders.join(known, "product_id", "left").select(
+            "order_id",
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)").alias("sent"),
+            "feed_id",
+            F.when(F.col("is_known"), booking).alias("booking"),
+        )
+        entries = versions.groupBy("order_id").applyInPandasWithState(
+            _rebook,
+            "booked string, reversed string",
+            "sent bigint, feed_id bigint, booking string",
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
-        return {"book": each_batch(versions, self.book)}
+        return {"book": each_batch(entries, self.book).outputMode("update")}
 
-    def book(self, versions: DataFrame, batch_id: int) -> None:
-        """Enter a batch of order versions in the ledger and move the report by the new entries."""
+    def book(self, entries: DataFrame, batch_id: int) -> None:
+        """Move the report by the entries of a batch, unless that has been done."""
         if self.report.manifest().note.get("batch_id") == batch_id:
             return
-        self.ledger.append(self._entries(versions, self.ledger.read(last=batch_id - 1)), batch_id)
-        moved = self.report.read().unionByName(_movements(self.ledger.read(batch_id, batch_id)))
-        totals = moved.groupBy("order_date", "category").agg(
-            *(F.sum(name).alias(name) for name in ("order_count", "priced_orders", "micros"))
-        )
+        moved = self.report.read().unionByName(_movements(entries))
+        totals = moved.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in ("order_count", "units")))
         self.report.replace(totals.where(F.col("order_count") > 0), note={"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         """Orders and revenue of each day and category that still holds an order."""
-        revenue = F.when(F.col("priced_orders") > 0, from_micros(F.col("micros")))
-        return self.report.read().select("order_date", "category", "order_count", revenue.alias("revenue"))
-
-    def _entries(self, versions: DataFrame, ledger: DataFrame) -> DataFrame:
-        newest_first = [F.desc("version")]
-        touched = ledger.join(versions.select("order_id").distinct(), "order_id", "left_semi")
-        standing = keep_best(touched, ["order_id"], newest_first).select(
-            "order_id", F.col("version").alias("standing_version"), F.col("booked").alias("reversed")
-        )
-        known = self.products.read().select("product_id", "category", F.lit(True).alias("is_known"))
-        booking = F.struct("order_date", "category", to_micros(F.col("line_total")).alias("micros"))
-        return (
-            keep_best(versions, ["order_id"], newest_first)
-            .join(standing, "order_id", "left")
-            .where(F.col("standing_version").isNull() | (F.col("version") > F.col("standing_version")))
-            .transform(lookup, known, ["product_id"], "left")
-            .withColumn("booked", F.when(F.col("is_known"), booking))
-        )
+        revenue = F.sum(from_whole_units(F.col("unit"), F.col("units")))
+        groups = self.report.read().groupBy("order_date", "category")
+        return groups.agg(F.sum("order_count").alias("order_count"), revenue.alias("revenue"))
+
+
+def _rebook(_: tuple, versions: Iterator[pd.DataFrame], standing: GroupState) -> Iterator[pd.DataFrame]:
+    rows = (row for some in versions for row in zip(*(some[name].tolist() for name in ("sent", "feed_id", "booking"))))
+    *version, booking = newest = max(rows, key=lambda row: row[:2])
+    *standing_version, standing_booking = standing.get if standing.exists else (None,)
+    if version > standing_version:
+        standing.update(newest)
+        if booking != standing_booking:
+            yield pd.DataFrame({"booked": [booking], "reversed": [standing_booking]})
 
 
 def _movements(entries: DataFrame) -> DataFrame:
     sides = records([{"sign": 1, "booking": F.col("booked")}, {"sign": -1, "booking": F.col("reversed")}])
-    sign, micros = F.col("sign"), F.col("booking.micros")
     return (
         entries.select(F.inline(sides))
-        .where(F.col("booking").isNotNull())
-        .select(
-            "booking.order_date",
-            "booking.category",
-            sign.alias("order_count"),
-            F.when(micros.isNotNull(), sign).otherwise(0).alias("priced_orders"),
-            (micros * sign).alias("micros"),
-        )
+        .dropna()
+        .select("sign", F.from_json("booking", _BOOKING).alias("booking"))
+        .select("sign", "booking.*")
+        .selectExpr(*_GROUP, "sign AS order_count", "units * sign AS units")
     )
 
 

@@ -10,13 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.operators.cleaning import blanks_to_null, inspect_orders, type_customers, type_orders
 from tillstar.operators.conform import text_problems
+from tillstar.operators.dedup import keep_best
+from tillstar.operators.merge import upsert
 from tillstar.operators.star import order_facts
 from tillstar.plans.merging import merge_into
 from tillstar.schema import DIM_CUSTOMERS, FACT_ORDERS, LOADED_AT, TableSpec, feed_schema
-from tillstar.settings import Cleaning
+from tillstar.settings import Cleaning, Streaming
+from tillstar.sources import files
 from tillstar.sources.parquet import read_stored
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.job import StreamJob, append_to, each_batch
+from tillstar.streaming.outputs import BatchLog
 
 
 class FeedUpsert(StreamJob):
@@ -24,17 +29,23 @@ class FeedUpsert(StreamJob):
 
     Spark's state remembers each key's version with the latest ``sent_at``, then the highest ``feed_id``, so an
     old message that arrives late never overwrites a newer one and the table needs no columns of the feed. A
-    new row is stamped with the arrival of its first message. Keep the table in parts (see ``Split``), so that
-    a batch rewrites only the parts in which something changes.
+    new row is stamped with the arrival of its first message.
+
+    A batch only appends the rows that it changed to a table of changes, so it costs what it holds. ``read`` lays
+    those over the warehouse table. After every ``fold_every`` batches they are merged into it, which is when other
+    readers of the warehouse get to see them.
     """
 
     keeps_every_key = True
     spec: TableSpec
     dataset: str
 
-    def __init__(self, warehouse: Warehouse, folder: str, cleaning: Cleaning = Cleaning()):
+    def __init__(
+        self, warehouse: Warehouse, folder: str, cleaning: Cleaning = Cleaning(), fold_every: int = Streaming.fold_every
+    ):
         super().__init__(warehouse.spark, folder)
-        self.warehouse, self.cleaning = warehouse, cleaning
+        self.warehouse, self.cleaning, self.fold_every = warehouse, cleaning, fold_every
+        self.changes = BatchLog(self.spark, self.path("changes"), self.spec.schema.add("changed_in", "long"))
 
     @abstractmethod
     def judge(self, messages: DataFrame) -> DataFrame:
@@ -61,18 +72,36 @@ class FeedUpsert(StreamJob):
         }
 
     def merge(self, newest: DataFrame, batch_id: int) -> None:
-        """Upsert the keys that a batch touched. Doing so again finds nothing to change."""
-        merge_into(self.warehouse.table(self.spec), newest, self.spec)
-        self.warehouse.register(self.spec)
+        """Record the rows that a batch touched, and fold if it is time to. Doing so again changes nothing."""
+        self.changes.append(newest.withColumn("changed_in", F.lit(batch_id)), batch_id)
+        if batch_id - self._last_folded() >= self.fold_every:
+            self.fold()
+
+    def fold(self) -> None:
+        """Merge all changes so far into the warehouse table."""
+        first, last = self._last_folded() + 1, self.changes.last_batch()
+        if first <= last:
+            with scratch_scope(self.spark):
+                merge_into(self.warehouse.table(self.spec), materialize(self._newest(first, last), "fold"), self.spec)
+            self.warehouse.register(self.spec)
+            files.write_text(self.spark, self.path("folded", f"{last:012d}"), "")
 
     def read(self) -> DataFrame:
-        """The warehouse table."""
-        return self.warehouse.table(self.spec).read()
+        """The warehouse table with the changes that have not been folded into it yet."""
+        first, last = self._last_folded() + 1, self.changes.last_batch()
+        stored = self.warehouse.table(self.spec).read()
+        return upsert(stored, self._newest(first, last), self.spec) if first <= last else stored
 
     def read_quarantine(self) -> DataFrame:
         """The messages that did not count, with their ``reason``."""
         return read_stored(self.spark, self.path("quarantine"), f"{feed_schema(self.dataset)}, reason string")
 
+    def _last_folded(self) -> int:
+        return max(map(int, filter(str.isdigit, files.list_names(self.spark, self.path("folded")))), default=-1)
+
+    def _newest(self, first: int, last: int) -> DataFrame:
+        return keep_best(self.changes.read(first, last), [self.spec.key], [F.desc("changed_in")]).drop("changed_in")
+
 
 class FactUpsert(FeedUpsert):
     """Keeps the facts current from order messages. References and ranges are not checked."""
