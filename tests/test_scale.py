@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.metrics import rows_moved
+from tillstar.operators import overlap
 from tillstar.operators.dedup import keep_best, mark_best
+from tillstar.operators.graph import page_rank
 from tillstar.operators.joins import chunked_join, lookup
 from tillstar.operators.ordered import line_up, scan, sum_before
+from tillstar.queries.inputs import table
 from tillstar.queries.registry import all_queries
 from tillstar.streaming.job import each_batch
 
@@ -63,6 +67,34 @@ def test_a_chunked_join_shares_out_a_group_that_is_large_on_both_sides(skewed):
     assert fullest_task_share(pairs) < 0.2
 
 
+def test_page_rank_shares_out_a_busy_source_and_shuffles_its_links_only_at_the_start(spark, skewed):
+    nodes = spark.range(ROWS // 3).toDF("node")
+    edges = skewed.selectExpr("if(key = 0, 0, 1 + key % 997) AS source", "id DIV 3 AS target", "1 AS weight")
+    with rows_moved(spark) as moved:
+        scores = page_rank(nodes, edges, tolerance=1, task_links=ROWS // 16)
+    assert moved["most_in_a_task"] < ROWS / 6
+    assert scores.groupBy().sum("score").first()[0] == pytest.approx(1)
+
+    dense = spark.range(10_000).selectExpr("id % 100 AS source", "id DIV 100 AS target", "1 + id % 7 AS weight")
+    with rows_moved(spark) as moved:
+        page_rank(spark.range(100).toDF("node"), dense, task_links=4000)
+    assert moved["shuffled"] < 3 * 10_000
+
+
+def test_comparisons_of_the_pair_search_grow_about_as_the_purchases_do(spark, medium_shop, large_shop, monkeypatch):
+    per_purchase = []
+    for shop in (medium_shop, large_shop):
+        purchases = table(spark, shop, "wh_orders").select("product_id", "customer_id").distinct().count()
+
+        def counted_join(*arguments, purchases=purchases):
+            per_purchase.append(chunked_join(*arguments).count() / purchases)
+            return chunked_join(*arguments)
+
+        monkeypatch.setattr(overlap, "chunked_join", counted_join)
+        all_queries()["similar_products_by_buyers"](spark, shop)
+    assert per_purchase[1] < min(1.25 * per_purchase[0], 8)
+
+
 def test_repeats_are_trimmed_before_their_only_shuffle(skewed):
     after, before = plan_of(keep_best(skewed, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before and "WindowGroupLimit" in after

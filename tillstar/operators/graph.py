@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
 from tillstar.operators.joins import lookup
-from tillstar.sources.scratch import materialize_measuring
+from tillstar.sources.scratch import discard, materialize_measuring
 
 # Steps of PageRank that Spark runs as one plan before their result is stored and tested.
 _STEPS_PER_PASS = 8
+_SALTED_SOURCE = ["source", "salt"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,25 +36,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
         distinct = joined.groupBy(high, low).agg(F.max("moved").alias("moved"))
-        links, state = materialize_measuring(distinct, "links", moved=F.count_if("moved"))
+        spent, (links, state) = links, materialize_measuring(distinct, "links", moved=F.count_if("moved"))
+        discard(spent)
     return links.select(high.alias("node"), low.alias("component"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, task_links: int = 250_000
+) -> DataFrame:
     """``node`` and ``score`` for distinct ``nodes`` and ``edges`` of ``source``, ``target`` and ``weight``.
 
-    A node without outgoing edges hands its score to all nodes evenly. That share is the same for every node,
-    so it only scales the fixed point and can be held still during a pass. Passes end once a step changes
-    the scores, which sum to 1, by less than ``tolerance`` in total.
+    Passes end once a step changes the scores, which sum to 1, by less than ``tolerance`` in total.
+
+    The links are dealt among tasks once, about ``task_links`` to each, and stay there; only scores travel. The links
+    out of a busy node are salted into several shares, and its score is sent to each of them.
     """
-    links, graph = materialize_measuring(_shares(nodes, edges), "links", nodes=F.count_if("is_own"))
-    score = F.col("score")
-    ranks = links.where("is_own").select(
-        F.col("source").alias("node"), F.lit(1 / max(graph["nodes"], 1)).alias("score")
+    stored, graph = materialize_measuring(
+        _shares(nodes, edges, max(task_links // 8, 1)), "links", links=F.count("*"), nodes=F.count_if("is_own")
     )
-    stranded, change = 0.0, float(graph["nodes"] > 0)
+    links = stored.repartition(math.ceil((graph["links"] + 1) / task_links), *_SALTED_SOURCE).persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        links.count()
+        return _converge(links, graph["nodes"], damping, tolerance)
+    finally:
+        links.unpersist()
+
+
+def _converge(links: DataFrame, nodes: int, damping: float, tolerance: float) -> DataFrame:
+    """A node without outgoing edges hands its score to all nodes evenly. That share is the same for every node,
+    so it only scales the fixed point and can be held still during a pass.
+    """
+    score = F.col("score")
+    ranks = links.where("is_own").selectExpr("source AS node", "salts").withColumn("score", F.lit(1 / max(nodes, 1)))
+    stranded, change, spent = 0.0, float(nodes > 0), []
     while change >= tolerance:
-        even_share = (1 - damping + damping * stranded) / graph["nodes"]
+        even_share = (1 - damping + damping * stranded) / nodes
         stored, sums = materialize_measuring(
             _hand_on(links, ranks, damping, even_share),
             "ranks",
@@ -59,21 +79,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             stranded=sum_or_zero(F.when(F.col("is_dead_end"), score)),
             change=F.sum(F.abs(score - F.col("previous"))),
         )
-        ranks = stored.select("node", (score / sums["total"]).alias("score"))
-        stranded, change = sums["stranded"] / sums["total"], sums["change"]
-    return ranks
+        discard(*spent)
+        ranks = stored.select("node", "salts", (score / sums["total"]).alias("score"))
+        stranded, change, spent = sums["stranded"] / sums["total"], sums["change"], [stored]
+    return ranks.drop("salts")
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
-def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _shares(nodes: DataFrame, edges: DataFrame, salt_links: int) -> DataFrame:
     """The edges with their share of the source's weight, plus an empty link from each node to itself.
 
-    That link keeps a node in the result when nothing points to it, and carries its previous score along.
+    That link keeps a node in the result when nothing points to it, and carries along its previous score and
+    the number of its ``salts``.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"), F.count("*").alias("degree"))
+    salts = F.ceil(F.coalesce("degree", F.lit(1)) / salt_links)
     own = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     return lookup(edges.unionByName(own, allowMissingColumns=True), outgoing, ["source"], "left").select(
         "source",
@@ -81,6 +104,8 @@ def _shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.zeroifnull(F.col("weight") / F.col("outgoing")).alias("share"),
         F.col("weight").isNull().alias("is_own"),
         F.col("outgoing").isNull().alias("is_dead_end"),
+        F.pmod(F.xxhash64("target"), salts).alias("salt"),
+        F.when(F.col("weight").isNull(), salts).alias("salts"),
     )
 
 
@@ -90,8 +115,10 @@ def _hand_on(links: DataFrame, ranks: DataFrame, damping: float, even_share: flo
         (even_share + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
         F.sum(F.when(F.col("is_own"), F.col("score"))).alias("previous"),
         F.max("is_dead_end").alias("is_dead_end"),
+        F.max("salts").alias("salts"),
     ]
     for _ in range(_STEPS_PER_PASS):
-        scores = ranks.selectExpr("node AS source", "score").hint("shuffle_hash")
-        ranks = links.join(scores, "source").groupBy(F.col("target").alias("node")).agg(*received)
+        scores = ranks.selectExpr("node AS source", "explode(sequence(0, salts - 1)) AS salt", "score")
+        handed = links.join(scores.hint("shuffle_hash"), _SALTED_SOURCE)
+        ranks = handed.groupBy(F.col("target").alias("node")).agg(*received)
     return ranks

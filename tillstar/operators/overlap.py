@@ -1,11 +1,13 @@
 """Exactly the pairs of items that share enough groups, without pairing up the members of large groups.
 
 Items are products, say, and groups their buyers or baskets. Small groups are cheap, so meetings there are
-simply counted. For large groups, two filters that can never lose a pair decide what is worth a look:
+simply counted. For large groups, three filters that can never lose a pair decide what is worth a look:
 
 * Prefix filter (Chaudhuri et al., 2006). Take an item's groups from small to large. If two items need ``t``
   groups in common, each has at least ``t`` left at the first one they share. So the largest groups of an item,
   such as a guest account, are never searched.
+* Length filter. That number ``t`` grows with both items, so what an item has left also limits how many groups its
+  partner may have. In a symmetric search, items meet only those whose class of size allows it, by the join's keys.
 * Bitmap filter (Sandes et al., 2020). A fixed-width bitmap of each item's large groups bounds how many of
   those two items can share. It is tested inside the join, so hopeless pairs are never emitted.
 
@@ -29,6 +31,7 @@ SMALL_GROUP = 16
 OWN_BITS = 2048
 
 _SHARED_WORDS = 8
+_CLASS_RATIO = 1.5
 _PAIR = ["item_a", "item_b", "groups_a", "groups_b"]
 
 
@@ -64,7 +67,7 @@ def overlapping_pairs(
     """
     distinct = materialize(memberships.select(F.col(item).alias("item"), *group).distinct(), "memberships")
     groups, bitmap = _describe_groups(distinct, group, small_group, own_bits)
-    entries = _describe_entries(lookup(distinct, groups, group), bitmap, min_groups)
+    entries, most_groups = _describe_entries(lookup(distinct, groups, group), bitmap, min_groups)
     is_small, fewest = F.col("size") <= small_group, F.lit(min_groups)
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
     required = needed(groups_a, groups_b)
@@ -74,6 +77,7 @@ def overlapping_pairs(
     )
     members = _side(entries, group, "b").where(is_small | (F.col("remaining_b") >= needed(fewest, groups_b)))
     if symmetric:
+        probes, members = _by_class(probes, members, is_small, needed, most_groups)
         is_pair = (groups_a < groups_b) | ((groups_a == groups_b) & (F.col("item_a") < F.col("item_b")))
     else:
         is_pair = F.col("item_a") != F.col("item_b")
@@ -84,7 +88,7 @@ def overlapping_pairs(
 
     in_small = F.count_if(is_small)
     candidates = (
-        chunked_join(probes, members, group, "size", F.col("item_b"))
+        chunked_join(probes, members, [*group, *["class_a", "class_b"] * symmetric], "size", F.col("item_b"))
         .where(is_pair & is_hopeful)
         .groupBy(*_PAIR)
         .agg(
@@ -100,6 +104,42 @@ def overlapping_pairs(
     return _add_meetings(candidates, in_between, group).where(F.col("shared") >= required)
 
 
+def _by_class(
+    probes: DataFrame,
+    members: DataFrame,
+    is_small: Column,
+    needed: Callable[[Column, Column], Column],
+    most_groups: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their own class of size, and once for each class that a partner could be in.
+
+    A probe is the one in fewer groups. Small groups have a single class.
+    """
+
+    def class_of(groups: Column) -> Column:
+        return F.when(is_small, 0).otherwise(F.floor(F.log(_CLASS_RATIO, groups)))
+
+    def fewest_in(size_class: Column) -> Column:
+        return F.floor(F.pow(_CLASS_RATIO, size_class))
+
+    def partners(first: Column, last: Column, is_possible: Callable[[Column], Column]) -> Column:
+        return F.explode(F.filter(F.sequence(first, last), lambda size_class: is_small | is_possible(size_class)))
+
+    a, b = F.col("groups_a"), F.col("groups_b")
+    larger = partners(
+        class_of(a),
+        class_of(F.lit(most_groups)),
+        lambda other: needed(a, F.greatest(a, fewest_in(other))) <= F.col("remaining_a"),
+    )
+    smaller = partners(
+        F.lit(0), class_of(b), lambda other: needed(fewest_in(other), b) <= F.least("remaining_b", fewest_in(other + 1))
+    )
+    return (
+        probes.withColumn("class_a", class_of(a)).withColumn("class_b", larger),
+        members.withColumn("class_b", class_of(b)).withColumn("class_a", smaller),
+    )
+
+
 def _describe_groups(
     memberships: DataFrame, group: Sequence[str], small_group: int, own_bits: int
 ) -> tuple[DataFrame, _Bitmap]:
@@ -121,8 +161,8 @@ def _describe_groups(
     return sizes.where(has_own).withColumn("bit", own).unionByName(others), bitmap
 
 
-def _describe_entries(memberships: DataFrame, bitmap: _Bitmap, min_groups: int) -> DataFrame:
-    """Each membership with its group's ``size`` and what the filters need to know about its item.
+def _describe_entries(memberships: DataFrame, bitmap: _Bitmap, min_groups: int) -> tuple[DataFrame, int]:
+    """Each membership with its group's ``size`` and what the filters need to know, and the most groups of any item.
 
     ``small`` counts the item's small groups and ``remaining`` those at least as large as this one. ``slack``
     is how many of its large groups the bitmap hides because they fell on the same bit.
@@ -152,7 +192,8 @@ def _describe_entries(memberships: DataFrame, bitmap: _Bitmap, min_groups: int)
         .withColumn("slack", F.col("groups") - F.col("small") - _set_bits(bitmap.words))
     )
     entries = lookup(sized.where(F.col("size") > 1), levels, ["item", "level"])
-    return materialize(entries.drop("level", "bit"), "entries")
+    stored, found = materialize_measuring(entries.drop("level", "bit"), "entries", most=F.max("groups"))
+    return stored, found["most"] or 1
 
 
 def _add_meetings(pairs: DataFrame, entries: DataFrame, group: Sequence[str]) -> DataFrame:
