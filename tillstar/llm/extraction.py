@@ -2,8 +2,8 @@
 
 After Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011). An element's density is its
 characters per tag, scaled down the more of them lie in links. The article is the container whose children's densities
-have the largest sum. The lowest density on the path from there to the body is the page's threshold: other subtrees
-must reach it to count as further parts of the article, and lists of links inside the article go if they do not.
+have the largest sum. The lowest density on the path from there to the body is the page's threshold: subtrees of another
+style must reach it to count as further parts of the article, and lists of links inside the article go if they do not.
 
 Density cannot tell a long notice or reader comment from prose, so what a page itself marks as such is removed first.
 """
@@ -14,6 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,7 +60,7 @@ def main_text(html: str) -> str:
     body = parse(html)
     _remove_furniture(body)
     measures = measure(body)
-    core = _article_around(measures[body].densest, measures)
+    core = _article_around(measures[_marked_scope(body, measures)].densest, measures)
     threshold = min(measures[element].density for element in core.path())
     parts = _with_headline(list(_parts(body, core, measures, threshold)), body, measures)
     lines = (" ".join(block.split()) for part in parts for block in _blocks(part, measures, threshold))
@@ -165,21 +166,38 @@ def _furniture_marks(element: Element) -> set[str]:
     return marks
 
 
+def _marked_scope(body: Element, measures: Measures) -> Element:
+    """The article that holds the page's headline, or else its main element, or else the whole body."""
+    filled = [element for element in reversed(measures) if measures[element].plain_chars]
+    around_headline = next((element.path() for element in filled if element.tag == "h1"), [])
+    articles = (element for element in around_headline if element.tag == "article")
+    return next(chain(articles, (element for element in filled if element.tag == "main")), body)
+
+
 def _article_around(densest: Element, measures: Measures) -> Element:
-    """The densest container, or the marked article that it is a section of or a mere frame around."""
+    """The densest container, or the article that it is a section of or a mere frame around."""
     for element in densest.path():
         if element.tag == "article":
             return element
-    own_prose = measures[densest].plain_chars - sum(
-        measures[child].plain_chars for child in densest.child_elements() if child.tag in CONTAINERS
-    )
+    inside, own_prose = densest.subtree(), _own_prose(densest, measures)
     for tag in _LANDMARKS:
-        marked = [inner for inner in densest.subtree() if inner.tag == tag and measures[inner].plain_chars > own_prose]
+        marked = [inner for inner in inside if inner.tag == tag and measures[inner].plain_chars > own_prose]
         if marked:
             return max(marked, key=lambda inner: measures[inner].plain_chars)
+    # Beside a short article, the boxes of a whole page can add up to more than its paragraphs do.
+    if not own_prose and measures[densest].chars == measures[densest.path()[-1]].chars:
+        holders = [inner.parent for inner in inside if inner.tag == "p" and inner.parent.tag in CONTAINERS]
+        if holders and any(_is_mostly_links(inner, measures[inner]) for inner in inside):
+            return max(holders, key=lambda holder: measures[holder].density_sum)
     return densest
 
 
+def _own_prose(element: Element, measures: Measures) -> int:
+    """The characters of an element that are neither in links, in headings nor in containers of their own."""
+    apart = (child for child in element.child_elements() if child.tag in CONTAINERS or child.tag in HEADINGS)
+    return measures[element].plain_chars - sum(measures[child].plain_chars for child in apart)
+
+
 def _parts(body: Element, core: Element, measures: Measures, threshold: float) -> Iterator[Element]:
     """In page order, the core and the other subtrees that reach the threshold and continue it."""
     path = set(core.path())
@@ -191,7 +209,7 @@ def _parts(body: Element, core: Element, measures: Measures, threshold: float) -
                 yield core
         elif element in path:
             waiting.extend(reversed(element.child_elements()))
-        elif measures[element].densest and measures[element].density >= threshold / 2:
+        elif measures[element].densest and not _is_mostly_links(element, measures[element]):
             if _continues(element, core, measures, threshold):
                 yield element
             else:
@@ -207,7 +225,8 @@ def _continues(element: Element, core: Element, measures: Measures, threshold: f
         core.tag not in _LANDMARKS
         and own.densest is element
         and own.density >= threshold
-        and len(element.child_elements()) > 1
+        and 2 * _own_prose(element, measures) > own.plain_chars
+        and sum(child.tag in BLOCKS for child in element.child_elements()) > 1
         and 2 * own.density_sum >= measures[core].density_sum
     )
 
@@ -235,11 +254,11 @@ def _blocks(part: Element, measures: Measures, threshold: float) -> Iterator[str
             pieces.append(item)
         elif item.tag not in BLOCKS:
             waiting.extend(reversed(item.children))
-        elif _is_link_list(item, measures[item], threshold):
+        elif _is_mostly_links(item, measures[item]) and measures[item].density < threshold:
             waiting.append(None)
         else:
             waiting.extend([None, *reversed(item.children), None])
 
 
-def _is_link_list(element: Element, own: Measure, threshold: float) -> bool:
-    return element.tag in _LISTS and own.density < threshold and own.link_chars > 2 * own.plain_chars
+def _is_mostly_links(element: Element, own: Measure) -> bool:
+    return element.tag in _LISTS and own.link_chars > 2 * own.plain_chars
