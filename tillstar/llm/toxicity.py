@@ -143,7 +143,12 @@ def _fit_machine(sentences: DataFrame, training: Training) -> ToxicityModel:
     """
     quarter, half_of_landmarks = max(training.sentences // 4, 1), max(training.landmarks // 2, 2)
     insults = _find_insults(sentences, limit=training.sentences)
-    suspects = _weighed(sentences.where("toxic"), lambda words: pc.is_in(words, insults).cast(pa.int8()).to_numpy())
+    # The insults of a rare language or group only stand out once the documents of the common ones are set aside.
+    explained = _with_insults_counted(sentences, insults).where("weight > 0").select("doc_id").distinct()
+    rarer = _find_insults(sentences.join(F.broadcast(explained), "doc_id", "left_anti"), limit=training.sentences)
+    insults = pa.concat_arrays([insults, rarer])
+
+    suspects = _with_insults_counted(sentences, insults)
     toxic = _collect(suspects.where("weight > 0 OR is_whole") if len(insults) else suspects, quarter)
     toxic = _with_slipped_in_letters(toxic, set(insults.to_pylist()))
     clean = _collect(sentences.where("NOT toxic"), 2 * quarter)
@@ -161,7 +166,7 @@ def _find_insults(sentences: DataFrame, limit: int) -> pa.Array:
     """The words that make toxic documents toxic, the best attested first.
 
     A single rare word proves nothing, so the evidence of all words that share a run of letters is added up. It must
-    come from several documents and well outweigh the number of words that could have come out so by chance. The
+    come from several documents and outweigh the number of words that could have come out so by chance. The
     word's own evidence must not speak against it.
     """
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
@@ -183,7 +188,7 @@ def _find_insults(sentences: DataFrame, limit: int) -> pa.Array:
     stems = F.transform(starts, lambda at: F.substring(F.concat(F.lit("^"), word, F.lit("$")), at, _STEM_LETTERS))
     by_stem = words.withColumn("evidence", evidence).withColumn("stem", F.explode(F.array_distinct(stems)))
     in_several = F.greatest(F.max(toxic) > 1, F.min("witness") < F.max("witness"))
-    is_telling = in_several & (F.sum("evidence") > 1.5 * math.log1p(totals["words"]))
+    is_telling = in_several & (F.sum("evidence") > math.log1p(totals["words"]))
     telling = by_stem.groupBy("stem").agg(is_telling.alias("is_telling")).where("is_telling")
     found = (
         lookup(by_stem.where("evidence > 0"), telling, ["stem"])
@@ -197,6 +202,10 @@ def _find_insults(sentences: DataFrame, limit: int) -> pa.Array:
     return found["word"].combine_chunks()
 
 
+def _with_insults_counted(sentences: DataFrame, insults: pa.Array) -> DataFrame:
+    return _weighed(sentences.where("toxic"), lambda words: pc.is_in(words, insults).cast(pa.int8()).to_numpy())
+
+
 def _weighed(sentences: DataFrame, weigh: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The sentences with a ``weight``: the sum of what ``weigh`` gives for their words."""
 
@@ -204,9 +213,9 @@ def _weighed(sentences: DataFrame, weigh: Callable[[pa.Array], np.ndarray]) -> D
         words = block["words"].flatten().dictionary_encode()
         offsets = offsets_of(block["words"].value_lengths().to_numpy())
         weight = run_sums(weigh(words.dictionary)[words.indices.to_numpy()], offsets)
-        return {"is_whole": block["is_whole"], "words": block["words"], "weight": weight}
+        return {"doc_id": block["doc_id"], "is_whole": block["is_whole"], "words": block["words"], "weight": weight}
 
-    return map_blocks(sentences, work, "is_whole boolean, words array<string>, weight double")
+    return map_blocks(sentences, work, "doc_id long, is_whole boolean, words array<string>, weight double")
 
 
 def _collect(sentences: DataFrame, limit: int, *preference: Column) -> pa.ListArray:
