@@ -6,6 +6,8 @@ and ``embeddings`` (vec_id, embedding). Where an operator's output is bulky, the
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(str(sf_dir), f"{name}.parquet"))
 
 
+def statement(name: str) -> str:
+    """What a query returns, or its columns that need no model, stated in DuckDB SQL over views of the tables."""
+    return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page."""
     return extraction.extract_main_text(table(spark, sf_dir, "pages"))
