@@ -54,18 +54,19 @@ def build_index(rows: DataFrame, shard_tokens: int) -> BigramIndex:
     Tokens are the words with A to Z in lower case, and then one boundary. All rows are indexed, but only the
     learned ones are counted. Words are told apart by a 64-bit hash.
     """
-    read = Stored(send_from_blocks(rows, _read_block), "words", figures=2)
+    read = Stored(send_from_blocks(rows, _read_block), "words", figures=2, short_lived="words")
     part_count, shard_count = (max(math.ceil(amount / shard_tokens), 1) for amount in read.figures)
     questions = forward(read.take("words"), partial(_ask_for_numbers, part_count))
-    parts = Stored(deliver([questions], partial(_number_words, shard_tokens)), "vocabulary", figures=2)
-    read.discard("words")
-
-    numbered = [read.take("stream"), parts.take("numbers")]
-    blocks = Stored(deliver(numbered, partial(_list_bigrams, shard_count)), "occurrences")
-    read.discard("stream")
-    parts.discard("numbers")
+    numbered = deliver([questions], partial(_number_words, shard_tokens))
+    parts = Stored(numbered, "vocabulary", figures=2, short_lived="numbers")
+    read.discard(only_short_lived=True)
+
+    listed = deliver([read.take("stream"), parts.take("numbers")], partial(_list_bigrams, shard_count))
+    blocks = Stored(listed, "occurrences", short_lived="counts")
+    read.discard()
+    parts.discard(only_short_lived=True)
     shards = Stored(deliver([blocks.take("counts")], _merge_counts), "bigrams")
-    blocks.discard("counts")
+    blocks.discard(only_short_lived=True)
     return BigramIndex(parts, blocks, shards, *map(int, parts.figures))
 
 

@@ -94,25 +94,31 @@ class Inbox:
 
 
 class Stored:
-    """Packets computed once and kept in scratch space, where they outlive any executor."""
+    """Packets computed once and kept in scratch space, where they outlive any executor.
 
-    def __init__(self, packets: DataFrame, label: str, figures: int = 1) -> None:
+    One ``short_lived`` kind can be kept apart, at the price of a sort and more files, to be freed before the others.
+    """
+
+    def __init__(self, packets: DataFrame, label: str, figures: int = 1, short_lived: str | None = None) -> None:
         self._spark, seen = packets.sparkSession, Observation()
         self._folder = scratch_folder(self._spark, label)
         sums = (F.sum(F.get("figures", place)).alias(f"sum_{place}") for place in range(figures))
+        marks = {"short_lived": F.col("kind") == short_lived} if short_lived else {}
+        writer = packets.observe(seen, *sums).withColumns(marks).write.options(**_PARQUET_OPTIONS)
         with freeing_shuffles(self._spark):
-            packets.observe(seen, *sums).write.options(**_PARQUET_OPTIONS).parquet(self._folder, partitionBy="kind")
+            writer.parquet(self._folder, partitionBy=list(marks))
         self.figures = [total or 0.0 for total in seen.get.values()]
 
     def take(self, *kinds: str) -> DataFrame:
         """The packets of some kinds."""
-        return self._spark.read.schema(_SCHEMA).parquet(self._folder).where(F.col("kind").isin(*kinds))
-
-    def discard(self, *kinds: str) -> None:
-        """Free the space of some kinds. Nothing may read them afterwards."""
-        for kind in kinds:
-            filesystem, made_here = files.locate(self._spark, files.join(self._folder, f"kind={kind}"))
-            filesystem.delete(made_here, True)
+        stored = self._spark.read.schema(_SCHEMA).parquet(self._folder)
+        return stored.where(F.col("kind").isin(*kinds)).select(*Packet._fields)
+
+    def discard(self, only_short_lived: bool = False) -> None:
+        """Free the space. Nothing may read those packets afterwards."""
+        folder = files.join(self._folder, "short_lived=true") if only_short_lived else self._folder
+        filesystem, made_here = files.locate(self._spark, folder)
+        filesystem.delete(made_here, True)
 
 
 def scatter(kind: str, addresses: np.ndarray, sender: int, arrays_of: Callable[[slice], Iterable]) -> Iterator[Packet]:

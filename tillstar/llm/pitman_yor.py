@@ -74,15 +74,14 @@ def score_documents(
     seatings = [stored.take(kind) for kind, stored in samples.items()]
     predict = partial(_predict, sampler, index.words, roots)
     answers = Stored(deliver([index.shards.take("bigrams", "askers"), *seatings], predict), "predictions")
-    index.shards.discard("bigrams", "askers", "menu")
-    for kind, stored in samples.items():
-        stored.discard(kind)
+    for stored in (index.parts, index.shards, *samples.values()):
+        stored.discard()
 
     at_home = [index.blocks.take("documents", "occurrences"), answers.take("answers")]
     with freeing_shuffles(docs.sparkSession):
         scores = materialize(receive(at_home, partial(_sum_up, index.tokens, index.words), _SCORES), "scores")
-    index.blocks.discard("documents", "occurrences")
-    answers.discard("answers")
+    index.blocks.discard()
+    answers.discard()
     return scores
 
 
@@ -104,16 +103,18 @@ def _run_chain(index: BigramIndex, sampler: Sampler) -> tuple[dict[int, _Root],
         appeal = sampler.root.draw_eagerness(root_tables, random) / (index.words + 1)
         reports = [index.parts.take("vocabulary"), index.shards.take("menu"), seated.take("tables")]
         summed = Stored(deliver(reports, partial(_reseat_root, sampler, sweep, appeal)), "root", figures=3)
-        seated.discard("tables")
         root_tables = summed.figures[1]
         root = _Root(*summed.figures, random.gamma(sampler.root.strength + sampler.root.discount * root_tables))
-        if sweep > sampler.burn_in:
-            roots[sweep] = root
-            samples |= {f"seating-{sweep}": seated, f"totals-{sweep}": summed}
+        state = {f"seating-{sweep}": seated, f"totals-{sweep}": summed}
         if sweep < last:
             reseat = partial(_reseat_contexts, sampler, sweep + 1, index.words, root)
             seated = Stored(deliver([index.shards.take("bigrams"), summed.take("draws")], reseat), "seating")
-            summed.discard("draws")
+        if sweep > sampler.burn_in:
+            roots[sweep] = root
+            samples |= state
+        else:
+            for stored in set(state.values()) - {index.shards}:
+                stored.discard()
     return roots, samples
 
 
