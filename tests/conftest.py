@@ -12,6 +12,11 @@ from tillstar.operators.frames import small_frame
 from tillstar.session import build_session
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

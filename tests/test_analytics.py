@@ -18,6 +18,10 @@ def shop(request):
     return request.getfixturevalue(request.param)
 
 
+def descending(amount, name):
+    return amount is None, -(amount or 0), name is not None, (name or "").encode()
+
+
 def folded(text):
     return (text or "").strip(" ").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
 
@@ -90,3 +94,16 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, shop):
         assert (
             bisect_left(values, estimate) - slack <= percentile / 100 * count <= bisect_right(values, estimate) + slack
         )
+
+
+@pytest.mark.parametrize(
+    ("report", "order"),
+    [
+        (reports.monthly_revenue_by_category, lambda row: (*row[:2], *descending(row.revenue, row.category))),
+        (reports.revenue_by_state, lambda row: descending(row.revenue, row.state)),
+        (reports.top_customers_by_lifetime_value, lambda row: descending(row.lifetime_value, row.customer_id)),
+    ],
+)
+def test_reports_list_the_best_first_with_nulls_last_and_ties_by_name(spark, shop, many_tasks, report, order):
+    rows = report(spark, shop).collect()
+    assert rows == sorted(rows, key=order)

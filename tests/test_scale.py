@@ -11,8 +11,11 @@ from tillstar.operators.dedup import keep_best, mark_best
 from tillstar.operators.graph import page_rank
 from tillstar.operators.joins import chunked_join, lookup
 from tillstar.operators.ordered import line_up, scan, sum_before
-from tillstar.queries.inputs import table
+from tillstar.plans.load import load_table
+from tillstar.queries.inputs import LOAD_TIME, new_monthly_warehouse, table
 from tillstar.queries.registry import all_queries
+from tillstar.schema import FACT_ORDERS
+from tillstar.sources.scratch import materialize
 from tillstar.streaming.job import each_batch
 
 ROWS = 120_000
@@ -67,7 +70,7 @@ def test_a_chunked_join_shares_out_a_group_that_is_large_on_both_sides(skewed):
     assert fullest_task_share(pairs) < 0.2
 
 
-def test_page_rank_shares_out_a_busy_source_and_shuffles_its_links_only_at_the_start(spark, skewed):
+def test_page_rank_shares_out_a_busy_source_and_shuffles_its_links_only_at_the_start(spark, skewed, configure):
     nodes = spark.range(ROWS // 3).toDF("node")
     edges = skewed.selectExpr("if(key = 0, 0, 1 + key % 997) AS source", "id DIV 3 AS target", "1 AS weight")
     with rows_moved(spark) as moved:
@@ -75,6 +78,7 @@ def test_page_rank_shares_out_a_busy_source_and_shuffles_its_links_only_at_the_s
     assert moved["most_in_a_task"] < ROWS / 6
     assert scores.groupBy().sum("score").first()[0] == pytest.approx(1)
 
+    configure({"spark.sql.shuffle.partitions": "2"})
     dense = spark.range(10_000).selectExpr("id % 100 AS source", "id DIV 100 AS target", "1 + id % 7 AS weight")
     with rows_moved(spark) as moved:
         page_rank(spark.range(100).toDF("node"), dense, task_links=4000)
@@ -95,6 +99,15 @@ def test_comparisons_of_the_pair_search_grow_about_as_the_purchases_do(spark, me
     assert per_purchase[1] < min(1.25 * per_purchase[0], 8)
 
 
+def test_a_small_load_shuffles_and_writes_only_the_month_that_it_changes(spark, large_shop):
+    warehouse = new_monthly_warehouse(spark, large_shop)
+    facts = warehouse.table(FACT_ORDERS)
+    corrections = materialize(facts.read([202406]).limit(100).withColumn("quantity", F.lit(101)), "corrections")
+    with rows_moved(spark) as moved:
+        load_table(warehouse, FACT_ORDERS, corrections, LOAD_TIME)
+    assert max(moved["written"], moved["shuffled"]) < facts.read([202406]).count() + 1000 < facts.read().count() / 10
+
+
 def test_repeats_are_trimmed_before_their_only_shuffle(skewed):
     after, before = plan_of(keep_best(skewed, ["key"], ["id"])).split("Exchange")
     assert "WindowGroupLimit" in before and "WindowGroupLimit" in after
