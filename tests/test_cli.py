@@ -96,6 +96,14 @@ def test_a_load_is_previewed_screened_reconciled_and_undone(spark, run, folder,
     assert "fact_orders/v00000001" in printed.out and "missing or different in dim_customers" in printed.err
 
 
+def test_drops_are_backfilled_and_what_the_extracts_lack_is_marked(spark, run, frame, folder):
+    write_drops(frame([("raw/products/a.csv", "product_id\nP1\nP2")], "file_path string, body string"), folder("root"))
+    write_delivery(folder("raw"))
+    assert run("backfill", "--root", folder("root"), "--last-day", "9999-01-01") == 0
+    assert run("mark-deletions", "--output", folder("gone")) == 0
+    assert_rows(spark.read.parquet(folder("gone")).select("row_key", "order_count"), [("P2", 0)])
+
+
 def test_raw_orders_are_profiled_quarantined_and_recovered(spark, run, folder):
     write_delivery(folder("raw"), GOOD_ORDER, "O1,C1,P1,3,2024-02-29,4.5", "O2,C1,P1,1,2024-02-29,$4")
     for aspect, rows in (("types", 16), ("values", 16), ("conflicts", 1)):

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, file_states
+from tests.shop import ORDER_HEADER
 from tillstar.analytics.reports import standard_reports
 from tillstar.operators.conform import ConformanceError
+from tillstar.plans.backfill import Backfill
+from tillstar.plans.deletions import mark_deletions
 from tillstar.plans.load import conform_zone, load_summary, load_table, load_warehouse, set_up
 from tillstar.plans.merging import PartChange
 from tillstar.plans.reconciliation import reconcile
@@ -16,6 +19,7 @@ from tillstar.plans.summaries import MonthlySales
 from tillstar.plans.undo import UndoError, undo_load, write_journal
 from tillstar.queries.inputs import new_monthly_warehouse, new_processed_zone, new_warehouse, warehouse_star
 from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, STAR
+from tillstar.sources.drops import write_drops
 from tillstar.sources.processed import publish
 from tillstar.sources.versioned import OvertakenError, Split, VersionedTable
 from tillstar.sources.warehouse import Warehouse
@@ -313,3 +317,45 @@ def test_stored_sums_redo_only_changed_months_and_agree_with_the_full_report(war
     assert_rows(MonthlySales(warehouse).report(), [(2024, 1, "Tools", 2.0, 1), (2024, 3, "Tools", 2.0, 1)])
     undo_load(warehouse, journal)
     assert months_summed() == [202402, 202403]
+
+
+def test_a_mark_keeps_its_first_time_and_goes_when_the_id_returns(warehouse, frame):
+    load_table(warehouse, DIM_PRODUCTS, frame([(key, "a", "x", 1.0) for key in "ABC"], PRODUCTS), EARLIER)
+
+    def marks(present, loaded_at):
+        sent = frame([(key, key) for key in present], "customer_id string, product_id string")
+        return mark_deletions(warehouse, {"customers": sent, "products": sent}, loaded_at).drop("table_name")
+
+    assert_rows(marks(["C", None], NOW), [("A", NOW), ("B", NOW)])
+    assert_rows(marks(["B", "B"], LATER), [("A", NOW), ("C", LATER)])
+    assert warehouse.table(DIM_PRODUCTS).read().count() == 3
+
+
+def test_a_backfill_holds_orders_back_and_can_be_continued_and_repeated(warehouse, frame, folder):
+    def orders(*lines):
+        return "\n".join([ORDER_HEADER, *(f"{line},2025-01-01,10" for line in lines)])
+
+    bodies = [
+        (1, "customers", "customer_id\nC1"),
+        (1, "products", "product_id\nP"),
+        (1, "orders", orders("O1,C1,P,1", "O2,C2,P,2", "O3,C2,P,3", "O4,,P,4", ",C1,P,5")),
+        (2, "orders", orders("O3,C2,P,30", "O1,C1,P,6")),
+        (4, "customers", "customer_id\nC2\nC1"),
+    ]
+    drops = frame(
+        [(f"raw/{dataset}/{day}.csv", datetime(2025, 1, day, 23), body) for day, dataset, body in bodies],
+        "file_path string, landed_at timestamp_ntz, body string",
+    )
+    write_drops(drops, folder("root"))
+    for last_day in (date(2025, 1, 1), None, None):
+        Backfill(warehouse).run(folder("root"), last_day, drops)
+
+    log = Backfill(warehouse).log().withColumn("landed_date", F.dayofmonth("landed_date"))
+    assert log.count() == 12
+    assert_rows(
+        log.where("table_name = 'fact_orders'").drop("table_name"),
+        [(1, 5, 1, 1, 0, 1, 3, 10.0), (2, 2, 0, 0, 1, 1, 3, 60.0), (4, 0, 0, 2, 0, 3, 1, 380.0)],
+    )
+    first, last = datetime(2025, 1, 2, 2), datetime(2025, 1, 5, 2)
+    stored = warehouse.table(FACT_ORDERS).read().select("order_id", "quantity", "loaded_at")
+    assert_rows(stored, [("O1", 6, first), ("O2", 2, last), ("O3", 30, last)])

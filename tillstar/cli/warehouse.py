@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -13,21 +13,24 @@ from tillstar.cli.common import (
     RAW,
     REPORTS,
     RESULT,
+    ROOT,
     WAREHOUSE,
     Option,
     command,
     folder,
+    open_extracts,
     open_warehouse,
     show,
 )
 from tillstar.operators.frames import small_frame
 from tillstar.operators.quality import ReconciliationError
-from tillstar.plans import reconciliation
+from tillstar.plans import deletions, reconciliation
+from tillstar.plans.backfill import Backfill
 from tillstar.plans.load import load_summary, load_warehouse, set_up
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.plans.undo import undo_load, write_journal
-from tillstar.schema import DIM_CUSTOMERS, STAR
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, FACT_ORDERS, STAR
 from tillstar.settings import Settings
 from tillstar.sources.processed import read_zone
 from tillstar.sources.versioned import Split
@@ -87,6 +90,23 @@ def run(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     show(load_summary(spark, outcome.loads))
 
 
+@command(ROOT, *WAREHOUSE, Option("--last-day", type=date.fromisoformat, metavar="DATE", required=True))
+def backfill(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Load a backlog of CSV drops, one day of arrival after the other, up to the last day that is complete."""
+    job = Backfill(open_warehouse(spark, args, may_be_new=True), settings.cleaning)
+    job.run(args.root, args.last_day)
+    show(job.log().orderBy("landed_date", "table_name"))
+
+
+@command(RAW, *WAREHOUSE, _LOADED_AT, RESULT)
+def mark_deletions(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Mark the customers and products that the full extracts no longer hold, and show their sales."""
+    warehouse = open_warehouse(spark, args)
+    marks = deletions.mark_deletions(warehouse, open_extracts(spark, settings), _load_time(args))
+    star = warehouse.read()
+    show(deletions.with_their_sales(marks, star[FACT_ORDERS.name], star[DIM_DATE.name]), args.output)
+
+
 @command(PROCESSED, *WAREHOUSE)
 def reconcile(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Confirm that the warehouse holds every row of the processed zone that it can take."""
@@ -126,4 +146,4 @@ def _load_time(args: Namespace) -> datetime:
     return args.loaded_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-COMMANDS = (setup, preview, load, run, reconcile, undo, repair, unused_versions)
+COMMANDS = (setup, preview, load, run, backfill, mark_deletions, reconcile, undo, repair, unused_versions)

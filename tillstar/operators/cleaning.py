@@ -65,13 +65,17 @@ def type_customers(customers: DataFrame, cleaning: Cleaning = Cleaning()) -> Dat
     return flag_present(parse_dates(customers, "signup_date", cleaning.date_formats), "email", "has_valid_email")
 
 
-def clean_products(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
-    """The product dimension. A product without a readable price stays, so that its orders keep it."""
+def clean_products(raw: DataFrame, cleaning: Cleaning = Cleaning(), within: Sequence[str] = ()) -> DataFrame:
+    """The product dimension. A product without a readable price stays, so that its orders keep it.
+
+    With ``within``, each value of those columns is a delivery that is cleaned alone.
+    """
     products = blanks_to_null(raw)
     unpriced = parse_decimal(_text("unit_price")).isNull()
     if cleaning.strict:
         products = _fail_on(products, F.col("unit_price").isNotNull() & unpriced, "product_id", "unit_price")
-    return parse_numbers(drop_repeats(products, "product_id", unpriced), "unit_price")
+    best = keep_best(products, ["product_id", *within], _preference(products.columns, [unpriced]))
+    return parse_numbers(best, "unit_price")
 
 
 def inspect_orders(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:

@@ -10,7 +10,15 @@ from tillstar.operators.frames import shaped
 from tillstar.operators.star import row_counts
 from tillstar.plans.compaction import compact_drops, compaction_summary
 from tillstar.plans.exports import export_sample, export_wide_orders
-from tillstar.queries.inputs import extracts, new_processed_zone, new_raw_zone, table, tables, warehouse_star
+from tillstar.queries.inputs import (
+    extracts,
+    new_landing_zone,
+    new_processed_zone,
+    new_raw_zone,
+    table,
+    tables,
+    warehouse_star,
+)
 from tillstar.schema import FACT_ORDERS, RAW_COLUMNS
 from tillstar.session import for_each
 from tillstar.sources import drops
@@ -21,13 +29,13 @@ from tillstar.sources.scratch import scratch_folder
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the order drops as text, bound by the header of its own file."""
-    root = _landed(spark, sf_dir)
+    root = new_landing_zone(spark, sf_dir)
     return drops.read_drops(drops.list_drops(spark, root, "orders"), root, RAW_COLUMNS["orders"])
 
 
 def zone_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The data files and bytes in each folder of the raw zone."""
-    return inventory.folder_totals(drops.list_data_files(spark, _landed(spark, sf_dir), drops.RAW))
+    return inventory.folder_totals(drops.list_data_files(spark, new_landing_zone(spark, sf_dir), drops.RAW))
 
 
 def header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,7 +47,7 @@ def compact_landing_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact all drops into Parquet and count files, records and keys per dataset and day of arrival."""
     arrivals = table(spark, sf_dir, "landing_files")
     return compaction_summary(
-        compact_drops(spark, _landed(spark, sf_dir), scratch_folder(spark, "compacted"), arrivals)
+        compact_drops(spark, new_landing_zone(spark, sf_dir), scratch_folder(spark, "compacted"), arrivals)
     )
 
 
@@ -87,9 +95,3 @@ def inject_defects(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy(*columns)
         .agg(F.count("*").cast("int").alias("copies"))
     )
-
-
-def _landed(spark: SparkSession, sf_dir: str) -> str:
-    root = scratch_folder(spark, "landing")
-    drops.write_drops(table(spark, sf_dir, "landing_files"), root)
-    return root

@@ -2,6 +2,7 @@
 
 ``raw_*`` are the new extracts and ``wh_*`` the warehouse before they are loaded. ``landing_files`` records the
 CSV drops of the raw zone, one row per file, and the two ``*_feed`` tables record the message feeds.
+``product_extracts`` has earlier exports of the catalog, each with its date.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tillstar.schema import (
 )
 from tillstar.session import together
 from tillstar.sources import files
+from tillstar.sources.drops import write_drops
 from tillstar.sources.extracts import write_extracts
 from tillstar.sources.processed import publish
 from tillstar.sources.scratch import scratch_folder
@@ -46,6 +48,7 @@ SCHEMAS = {
     **{f"raw_{dataset}": raw_schema(dataset) for dataset in RAW_COLUMNS},
     **{name: spec.schema for name, spec in WAREHOUSE_TABLES.items()},
     "landing_files": "file_path string, landed_at timestamp_ntz, body string",
+    "product_extracts": f"{raw_schema('products')}, extract_date date",
     "order_feed": feed_schema("orders"),
     "customer_feed": feed_schema("customers"),
 }
@@ -78,6 +81,13 @@ def new_raw_zone(spark: SparkSession, delivery: Tables) -> str:
     return folder
 
 
+def new_landing_zone(spark: SparkSession, sf_dir: str) -> str:
+    """A new folder that holds the recorded drops as files."""
+    root = scratch_folder(spark, "landing")
+    write_drops(table(spark, sf_dir, "landing_files"), root)
+    return root
+
+
 def new_processed_zone(spark: SparkSession, sf_dir: str) -> str:
     """A new processed zone that holds the star built from the extracts, unchecked."""
     folder = scratch_folder(spark, "processed")

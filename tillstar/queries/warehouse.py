@@ -8,12 +8,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.analytics import history, restatement
+from tillstar.analytics import history, prices, restatement
 from tillstar.operators.conform import conforming_rows
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import stamped, upsert
 from tillstar.operators.star import build_star, stored_star
-from tillstar.plans import load
+from tillstar.plans import deletions, load
+from tillstar.plans.backfill import Backfill
 from tillstar.plans.reconciliation import preview_load, reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
 from tillstar.plans.summaries import MonthlySales
@@ -21,10 +22,12 @@ from tillstar.plans.undo import undo_load, write_journal
 from tillstar.queries.inputs import (
     LOAD_TIME,
     extracts,
+    new_landing_zone,
     new_load,
     new_monthly_warehouse,
     new_processed_zone,
     new_warehouse,
+    table,
     tables,
     warehouse_star,
 )
@@ -166,6 +169,33 @@ def customer_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store(versions, scratch_folder(spark, "customer-history"))
 
 
+def product_price_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stored list price of every product, with what the warehouse's and the extract's orders paid under it."""
+    periods = prices.price_history(*tables(spark, sf_dir, "wh_products", "product_extracts"))
+    stored, cleaned = together(
+        spark, lambda: store(periods, scratch_folder(spark, "prices")), lambda: stored_star(extracts(spark, sf_dir))
+    )
+    targets, sources = warehouse_star(spark, sf_dir), _loadable(cleaned)
+    merged = (upsert(targets[spec.name], sources[spec.name], spec) for spec in (FACT_ORDERS, DIM_DATE))
+    return prices.sales_at_list_prices(stored, *merged)
+
+
+def mark_source_deletions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mark the customers and products that the extracts no longer hold, and list them with their sales."""
+    marks = deletions.mark_deletions(new_warehouse(spark, sf_dir), extracts(spark, sf_dir), LOAD_TIME)
+    return deletions.with_their_sales(marks, *tables(spark, sf_dir, "wh_orders", "wh_dates"))
+
+
+def daily_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the drops day by day, holding back orders that came too early, and count what each load did."""
+    warehouse, root = together(
+        spark, lambda: new_monthly_warehouse(spark, sf_dir), lambda: new_landing_zone(spark, sf_dir)
+    )
+    backfill = Backfill(warehouse)
+    backfill.run(root, arrivals=table(spark, sf_dir, "landing_files"))
+    return backfill.log()
+
+
 def _warehouse_and_staged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> list[Warehouse | DataFrame]:
     new = new_monthly_warehouse if spec == FACT_ORDERS else new_warehouse
     cleaned = build_star(extracts(spark, sf_dir))[spec.name]
