@@ -28,10 +28,10 @@ from tillstar.llm.bands import Band, judge
 from tillstar.llm.kneser_ney import COUNTS, Grams, HashArrays, Model, estimate
 from tillstar.llm.packets import Packet, gaps, receive, scatter, send_from_blocks
 from tillstar.llm.sampling import sample_evenly
-from tillstar.llm.tasks import Columns, freeing_shuffles, map_blocks, shuffle_width, texts
+from tillstar.llm.tasks import Columns, freeing_shuffles, map_blocks, texts
 from tillstar.llm.words import Words
 from tillstar.operators.joins import flag_known
-from tillstar.sources.scratch import discard, materialize
+from tillstar.sources.scratch import discard, materialize, materialize_measuring
 
 # Of a word without its outer punctuation: case, length, other characters than letters, and how the word ends.
 _SHAPES = (4, 4, 2, 3)
@@ -41,6 +41,9 @@ _OUTER_PUNCTUATION = ".,;:!?\"'()"
 # One in so many sampled documents is not learned from, so that some trusted text is always left for the quantiles.
 _HELD_BACK = 4
 
+# A task joins as many n-grams as this many documents have, which far outweighs its copy of a shard.
+_DOCUMENTS_PER_TASK = 5000
+
 
 @dataclass(frozen=True)
 class WordCoder:
@@ -80,14 +83,16 @@ def classify(
     the same id, or without one, are judged together.
     """
     languages = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("lang").alias("lang"))
-    known = materialize(flag_known(languages, trusted, "doc_id", "is_trusted"), "languages")
+    marked = flag_known(languages, trusted, "doc_id", "is_trusted")
+    known, found = materialize_measuring(marked, "languages", documents=F.count("*"))
     sample = materialize(sample_evenly(docs, known.where("is_trusted"), "lang", max_trusted_documents), "trusted")
     learned = sample.where(F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK)) != 0)
     coder, model = train(learned, order, vocabulary_size)
 
     facts = flag_known(known, learned, "doc_id", "is_learned").withColumnRenamed("doc_id", "id")
+    measured = perplexities(docs, coder, model, tasks=math.ceil(found["documents"] / _DOCUMENTS_PER_TASK))
     with freeing_shuffles(docs.sparkSession):
-        scored = materialize(perplexities(docs, coder, model).join(facts, F.expr("doc_id <=> id")), "perplexities")
+        scored = materialize(measured.join(facts, F.expr("doc_id <=> id")), "perplexities")
     discard(known, sample, model.weights)
     return judge(scored, F.col("is_trusted") & ~F.col("is_learned"), band).select(
         "doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", F.col("in_band").alias("kept")
@@ -109,14 +114,14 @@ def train(trusted_docs: DataFrame, order: int, vocabulary_size: int) -> tuple[Wo
     return coder, estimate(map_blocks(rows, lambda block: grams.count(*coder.encode(block["text"])), COUNTS), grams)
 
 
-def perplexities(docs: DataFrame, coder: WordCoder, model: Model, shard_size: int = 100_000) -> DataFrame:
+def perplexities(docs: DataFrame, coder: WordCoder, model: Model, tasks: int, shard_size: int = 100_000) -> DataFrame:
     """``n_tokens``, ``log10_probability`` and ``perplexity`` for each ``doc_id``. The end of a text is a token.
 
-    A shard has about ``shard_size`` n-grams. It is copied to as many lanes as it takes to fill the session's shuffle
-    partitions, and each block of documents uses one lane, so even the most common n-gram is shared among tasks.
+    A shard has about ``shard_size`` n-grams. It is copied to as many lanes as it takes to make ``tasks`` tasks, and
+    each block of documents uses one lane, so even the most common n-gram is shared out as the corpus grows.
     """
     shards = max(math.ceil(model.size / shard_size), 1)
-    layout = _Layout(model.grams, shards, lanes=math.ceil(2 * shuffle_width(docs.sparkSession) / shards))
+    layout = _Layout(model.grams, shards, lanes=max(math.ceil(tasks / shards), 1))
     packets = [
         send_from_blocks(model.weights, layout.send_weights),
         send_from_blocks(texts(docs), partial(layout.send_occurrences, coder)),

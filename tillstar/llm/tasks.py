@@ -17,7 +17,7 @@ from tillstar.shipping import ship_library
 
 Columns = Mapping[str, Any]
 
-# A task needs about twenty times the size of a block. Spark's own default of 64 MB suits only large executors.
+# A task needs about fifty times the size of a block. Spark's own default of 64 MB suits only large executors.
 _BLOCK_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DEFAULT_BLOCK_SIZE = "6m"
 
@@ -59,11 +59,6 @@ def map_blocks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schem
     return map_partitions(rows, lambda blocks: map(work, blocks), schema)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the cluster wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, an action's shuffle files go when it ends. For steps whose result is stored anyway."""
     return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
