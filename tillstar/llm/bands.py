@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import materialize
 
-# Quantiles are exact to one step of a histogram of all documents, which is about 0.2% of the perplexity.
+# Perplexities are rounded to about 0.2%, so that each task sums up any number of documents in a small histogram.
 _STEPS_PER_DECADE = 1000
 
 
@@ -34,13 +34,11 @@ def judge(scored: DataFrame, is_good: Column, band: Band) -> DataFrame:
     """Add ``min_perplexity``, ``max_perplexity`` and ``in_band`` to rows of ``lang``, ``n_tokens`` and ``perplexity``.
 
     Null is a language like any other. If no document is good there is no band, and all documents are in it.
-    ``scored`` is read twice, so it should be stored.
+    ``scored`` is read three times, so it should be stored.
     """
-    step = F.floor(F.log10("perplexity") * _STEPS_PER_DECADE)
-    histogram = materialize(scored.where(is_good).groupBy("lang", step.alias("step")).count(), "perplexities")
-    pooled = histogram.groupBy("step").agg(F.sum("count").alias("count")).withColumn("lang", F.isnull("step"))
-    common = _limits(pooled, band).first() or {"lowest": None, "highest": None}
-    own = materialize(_limits(histogram, band).where(F.col("documents") >= band.min_documents), "bands")
+    good = scored.where(is_good)
+    common = good.agg(*_limits(band)).first()
+    own = materialize(good.groupBy("lang").agg(*_limits(band)).where(F.col("documents") >= band.min_documents), "bands")
 
     leeway = band.margin * F.pow(10.0, band.allowance / F.col("n_tokens"))
     limits = {
@@ -52,19 +50,12 @@ def judge(scored: DataFrame, is_good: Column, band: Band) -> DataFrame:
     return joined.withColumns({**limits, "in_band": in_band}).select(*scored.columns, *limits, "in_band")
 
 
-def _limits(histogram: DataFrame, band: Band) -> DataFrame:
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
+def _limits(band: Band) -> list[Column]:
+    def quantile(at: float) -> Column:
+        return F.pow(10.0, F.percentile(F.rint(F.log10("perplexity") * _STEPS_PER_DECADE), at) / _STEPS_PER_DECADE)
 
-    def quantile(at: float, edge: int) -> Column:
-        return F.pow(10.0, (F.min(F.when(F.col("share") >= at, F.col("step"))) + edge) / _STEPS_PER_DECADE)
-
-    return (
-        histogram.withColumn("share", share)
-        .groupBy("lang")
-        .agg(
-            (F.lit(0.0) if band.lower_quantile is None else quantile(band.lower_quantile, 0)).alias("lowest"),
-            quantile(band.upper_quantile, 1).alias("highest"),
-            F.sum("count").alias("documents"),
-        )
-    )
+    return [
+        (F.lit(0.0) if band.lower_quantile is None else quantile(band.lower_quantile)).alias("lowest"),
+        quantile(band.upper_quantile).alias("highest"),
+        F.count("*").alias("documents"),
+    ]
