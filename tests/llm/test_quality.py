@@ -77,9 +77,10 @@ def test_the_sharded_join_equals_the_recursion(documents, configure, odd_texts):
 
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
     texts, textbook = [*odd_texts, *trusted[:5]], TextbookModel(map(symbols, trusted), 3, coder.symbols)
-    found = quality_classifier.perplexities(documents(texts), coder, model, tasks=20, shard_size=300)
+    found = quality_classifier.perplexities(documents(texts), coder, model, tasks=60, shard_size=300)
     assert model.size > 900
-    assert_rows(found.drop("perplexity"), [(n, len(s) + 1, textbook.score(s)) for n, s in enumerate(map(symbols, texts))])
+    expected = [(n, len(coded) + 1, textbook.score(coded)) for n, coded in enumerate(map(symbols, texts))]
+    assert_rows(found.drop("perplexity"), expected)
 
 
 def test_each_language_has_its_own_band_and_a_rare_one_that_of_all(frame):

@@ -43,6 +43,7 @@ _HELD_BACK = 4
 
 # A task joins as many n-grams as this many documents have, which far outweighs its copy of a shard.
 _DOCUMENTS_PER_TASK = 5000
+_COPIES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -123,7 +124,7 @@ def perplexities(docs: DataFrame, coder: WordCoder, model: Model, tasks: int, sh
     shards = max(math.ceil(model.size / shard_size), 1)
     layout = _Layout(model.grams, shards, lanes=max(math.ceil(tasks / shards), 1))
     packets = [
-        send_from_blocks(model.weights, layout.send_weights),
+        layout.copy_to_lanes(send_from_blocks(model.weights, layout.send_weights)),
         send_from_blocks(texts(docs), partial(layout.send_occurrences, coder)),
     ]
     partial_sums = receive(packets, layout.join_shard, "doc_id long, n_tokens long, weight double")
@@ -144,13 +145,24 @@ class _Layout:
     lanes: int
 
     def send_weights(self, sender: int, block: pa.RecordBatch) -> Iterator[Packet]:
-        """Every lane of a shard gets its n-grams, and all unigrams, of which there is one per symbol."""
+        """A shard gets its n-grams, and all unigrams, of which there is one per symbol."""
         grams, weights = block["gram"].to_numpy(), block["weight"].to_numpy()
         is_unigram, home = grams == self.grams.suffix(grams, 1), self._shard_of(grams)
         for shard in range(self.shards):
             wanted = is_unigram | (home == shard)
-            packet = Packet.of("model", shard, sender, grams[wanted], weights[wanted])
-            yield from (packet._replace(to=lane * self.shards + shard) for lane in range(self.lanes))
+            yield Packet.of("model", shard, sender, grams[wanted], weights[wanted])
+
+    def copy_to_lanes(self, packets: DataFrame) -> DataFrame:
+        """The copies are made in two steps, or the few tasks that read the model would have to write all of them."""
+        stride, first = max(math.isqrt(self.lanes), _COPIES_PER_TASK), F.col("first")
+        lanes = F.sequence(first, F.least(first + stride, F.lit(self.lanes)) - 1)
+        return (
+            packets.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1), F.lit(stride))))
+            .repartition("to", "sender", "first")
+            .withColumn("lane", F.explode(lanes))
+            .withColumn("to", F.col("lane") * self.shards + F.col("to"))
+            .select(*packets.columns)
+        )
 
     def send_occurrences(self, coder: WordCoder, sender: int, block: pa.RecordBatch) -> Iterator[Packet]:
         """Each shard gets the block's sorted n-grams that belong to it, each with the row that it occurs in."""
