@@ -15,8 +15,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two WORDS",
-    "ÉTÉ été İstanbul straße 東京 😀😀 a b c d \x00 \x1c e\x85f",
-    "it's   they'LL 12345 ... \n\n\n x   y 　  z\t\tend  ",
+    "ÉTÉ été İstanbul straße 東京 😀😀 a\u00a0b c\u2028d \x00 \x1c e\x85f",
+    "it's   they'LL 12345 ... \n\n\n x\u00a0  y \u3000 \u00a0z\t\tend  ",
     "<|endoftext|> </s> #1 *a* $2 50% a&b x|y",
     "same line\nsame line\n\n\n same line\nsame line\r\nsame line",
     "a b c d e " * 4,

@@ -38,6 +38,8 @@ def test_parts_become_placeholders_in_order_with_their_references_and_tokens(fra
     assert all(found.formatted.startswith(f"<{each.type}>", each.start) for each in found.attachments)
     assert found.attachment_tokens == 566
     assert [found.formatted[start : start + length] for start, length in found.loss_spans] == ["See", "here."]
+    with_end = chat.format_conversations(rows, learn_end=True)
+    assert_rows(with_end.select(chat.read_loss_text(F.col("formatted"), F.col("loss_spans"))), [("Seehere.</s>",)])
 
 
 def test_missing_parts_and_senseless_sizes(frame):
@@ -49,7 +51,7 @@ def test_missing_parts_and_senseless_sizes(frame):
 
 @pytest.mark.parametrize("turns_per_segment", [2, 512])
 def test_no_text_or_role_can_pass_for_a_marker(frame, turns_per_segment):
-    pieces = [*"<[]>/\\\n$😀", "s>", "</s>", "<s>", "[INST]", "[/INST]", "INST]", "[TURN]", "[/TURN]", "[ROLE]", "<image>"]
+    pieces = [*"<[]>/\\\n$😀", *"s> </s> <s> [INST] [/INST] INST] [TURN] [/TURN] [ROLE] <image>".split()]
     rng = random.Random(5)
 
     def hostile():
@@ -70,7 +72,7 @@ def test_no_text_or_role_can_pass_for_a_marker(frame, turns_per_segment):
 
 
 def test_equal_turns_are_all_kept_in_a_fixed_order(frame):
-    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 0, "system", None)]
+    rows = [(1, None, "user", "z"), *((1, 0, "user", text) for text in "baa"), (1, 0, "system", None)]
     segments = chat.format_conversations(chat.text_messages(frame(rows, TEXT_ROWS))).orderBy("segment")
     assert "".join(row.formatted for row in segments.collect()) == "[SYS][/SYS]" + "".join(
         f"[INST]{text}[/INST]" for text in "aabz"

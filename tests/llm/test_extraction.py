@@ -39,7 +39,8 @@ LAYOUTS = {
 def page(layout, rng):
     """A page and the lines of its article."""
     title, paragraphs = prose(rng, 6), [prose(rng, rng.randint(15, 90)) for _ in range(rng.randint(2, 9))]
-    marked = [re.sub(r" (\w+) ", rng.choice([r" \1 ", r" <b>\1</b> ", r' <a href="/">\1</a> ']), p, count=1) for p in paragraphs]
+    styles = [r" \1 ", r" <b>\1</b> ", r' <a href="/">\1</a> ']
+    marked = [re.sub(r" (\w+) ", rng.choice(styles), paragraph, count=1) for paragraph in paragraphs]
     blocks = [f"<p>{paragraph}</p>" for paragraph in marked]
     remarks = [prose(rng, rng.randint(5, 30)) for _ in range(rng.randint(1, 6))]
     body = layout.format(
@@ -78,14 +79,17 @@ def test_densities_follow_the_published_formula():
     ("markup", "text"),
     [
         ("just text", "just text"),
-        ("<p>a &amp; b&nbsp;&lt;c&gt; &#x1F600; &amp;amp;\n\t d<p>e<b>f</b> <!-- g -->h", "a & b <c> 😀 &amp; d\nef h"),
+        ("<p>a &amp; b&nbsp;&lt;c&gt; &#x1F600; &amp;amp;\n\t d", "a & b <c> 😀 &amp; d"),
+        ("<p>d<p>e<b>f</b> <!-- g -->h", "d\nef h"),
+        ("<form><div>" + "<a href=/>menu</a>" * 3 + "</div><div><p>all in a form</div></form>", "all in a form"),
+        (f"<div class=sidebar-left><h1>a</h1><p>{'b' * 600}</div><div id=comments>{'c' * 900}", "a\n" + "b" * 600),
         ("<article><p>kept<p hidden>no<p style='display: none'>no<p>kept</article>", "kept\nkept"),
-        ("<article><h2 id=comments>On comments</h2><ul><li>a<li>b</ul><table><tr><td>c<td>d", "On comments\na\nb\nc\nd"),
+        ("<article><h2 id=comments>Remarks</h2><ul><li>a<li>b</ul><table><tr><td>c<td>d", "Remarks\na\nb\nc\nd"),
         ("<article>first</article><article>other</article>", "first"),
         ("<nav>menu</nav><div><a href='/'>only a link</a></div><footer>small print</footer>", ""),
-        ("<![broken]><p>a&#" + "9" * 5000 + ";b", "a�b"),
+        ("<![broken]><p>a&#" + "9" * 5000 + ";b", "a\ufffdb"),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_small_pages(markup, text):
     assert main_text(markup) == text

@@ -122,7 +122,7 @@ def test_the_sharded_chain_agrees_with_reseating_customers_one_by_one(documents,
 
 
 def test_a_context_with_half_of_all_tokens_is_dealt_over_the_shards(spark):
-    rows = spark.range(4000, numPartitions=2).selectExpr("id AS doc_id", "concat('the ', id) AS text", "true AS learned")
+    rows = spark.range(0, 4000, 1, 2).selectExpr("id AS doc_id", "concat('the ', id) AS text", "true AS learned")
     packets = build_index(rows, shard_tokens=1000).shards.take("bigrams").collect()
     sizes = [len(Shard.read(Inbox([Packet(*packet)])).counts) for packet in packets]
     assert sum(sizes) == 8001 and max(sizes) < 0.2 * sum(sizes)

@@ -43,7 +43,8 @@ def test_most_pairs_are_pruned_where_lengths_or_directions_differ():
         sides = (RotatedBlock(ids[:rows], vectors[:rows], axes, 8) for rows in (20, 5000))
         found, exact = best_of_block(*sides, k=5, skip_own_id=True)
         rows = list(enumerate(vectors.tolist()))
-        assert_rows(zip(*map(np.ndarray.tolist, found.values())), [(q, n, s) for q, _, n, s in brute_force(rows[:20], rows, 5)])
+        expected = [(query_id, n, score) for query_id, _, n, score in brute_force(rows[:20], rows, 5)]
+        assert_rows(zip(*map(np.ndarray.tolist, found.values())), expected)
         assert exact < 0.1 * 20 * 5000
 
 

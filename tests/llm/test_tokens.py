@@ -19,7 +19,7 @@ from tests.llm.corpus import rows_of
 from tillstar.llm import bpe, queries
 from tillstar.llm.tokens import chunk_starts, tokenize, tokenizer_file
 
-AWKWARD_CHARACTERS = "ab'sl1. \t\n\r\x1c\x85\xa0\xe0   　あ😀"
+AWKWARD_CHARACTERS = "ab'sl1. \t\n\r\x1c\x85\xa0\xe0\u1680\u2003\u2028\u3000あ😀"
 
 
 @pytest.fixture(scope="module")

@@ -105,7 +105,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    messages: DataFrame, visitor: PartVisitor = PartVisitor(), turns_per_segment: int = 512
+    messages: DataFrame, visitor: PartVisitor = PartVisitor(), turns_per_segment: int = 512, learn_end: bool = False
 ) -> DataFrame:
     """One row per ``conv_id`` and ``segment``, which is the turn divided by ``turns_per_segment``.
 
@@ -113,7 +113,8 @@ def format_conversations(
     its whole text. Positions are code points from the start of the segment.
 
     * ``formatted``: the marked turns in order. The parts of a message are joined by line breaks.
-    * ``loss_spans``: ``start`` and ``length`` of each text part that the assistant wrote.
+    * ``loss_spans``: ``start`` and ``length`` of each text part that the assistant wrote and, with ``learn_end``, of
+      the marker that ends its turn.
     * ``attachments``: ``start``, ``type``, ``uri`` and ``tokens`` of each placeholder, in order.
     * ``attachment_tokens``: the sum of those tokens.
 
@@ -139,11 +140,16 @@ def format_conversations(
     )
 
     learned = F.filter(flat, lambda part: part["type"].isNull() & (role == "assistant"))
+    spans = F.transform(learned, lambda part: _fields(part, "start", "length"))
+    if learn_end:
+        length = F.length(_closing(role)).cast("long")
+        end = F.struct((F.col("start") + F.length("marked") - length).alias("start"), length.alias("length"))
+        spans = F.when(role == "assistant", F.array_append(spans, end)).otherwise(spans)
     attached = F.filter(flat, lambda part: part["type"].isNotNull())
     message = F.struct(
         "start",
         "marked",
-        F.transform(learned, lambda part: _fields(part, "start", "length")).alias("spans"),
+        spans.alias("spans"),
         F.transform(attached, lambda part: _fields(part, "start", "type", "uri", "tokens")).alias("attachments"),
     )
     attachments = F.flatten("messages.attachments")

@@ -35,6 +35,7 @@ FURNITURE_WORDS = frozenset(
 # First words of class names that describe an element instead of naming it, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+_LONGEST_MASTHEAD = 500
 _LANDMARKS = ("article", "main")
 _LISTS = CONTAINERS.difference(["td"]).union(["ul", "ol"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -140,12 +141,20 @@ def _remove_furniture(body: Element) -> None:
         if element in leads or element.tag in ("h1", "main"):
             leads.update([element, element.parent])
 
+    def is_frame(marked: Element) -> bool:
+        """A form can enclose a whole page, and a class can name what stands beside the article in it."""
+        own, page = counts[marked], counts[body]
+        if marked.tag in FURNITURE_TAGS - {"form"}:
+            return False
+        if marked in leads:
+            return 2 * own.plain_chars > page.plain_chars or own.plain_chars > _LONGEST_MASTHEAD
+        return marked.tag == "form" and own.chars == page.chars and own.link_tags > 2
+
     waiting = [(child, False) for child in body.child_elements()]
     while waiting:
         element, in_article = waiting.pop()
-        holds_most = 2 * counts[element].plain_chars > counts[body].plain_chars
         marks = _furniture_marks(element)
-        if not marks or (holds_most and element in leads and element.tag != "header"):
+        if not marks or is_frame(element):
             waiting.extend((child, in_article or element.tag in _LANDMARKS) for child in element.child_elements())
         elif in_article and marks == {"header"}:
             element.children = [inner for inner in element.subtree() if inner.tag in HEADINGS][:1]
