@@ -1,6 +1,7 @@
 """Setting up, loading, restarting and repairing the warehouse. The rows are made up for the tests."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -331,7 +332,8 @@ def test_a_mark_keeps_its_first_time_and_goes_when_the_id_returns(warehouse, fra
     assert warehouse.table(DIM_PRODUCTS).read().count() == 3
 
 
-def test_a_backfill_holds_orders_back_and_can_be_continued_and_repeated(warehouse, frame, folder):
+@pytest.mark.parametrize("first_stop", [date(2025, 1, 1), date(2025, 1, 4)])
+def test_a_backfill_holds_orders_back_and_can_be_continued(warehouse, frame, folder, monkeypatch, first_stop):
     def orders(*lines):
         return "\n".join([ORDER_HEADER, *(f"{line},2025-01-01,10" for line in lines)])
 
@@ -347,8 +349,11 @@ def test_a_backfill_holds_orders_back_and_can_be_continued_and_repeated(warehous
         "file_path string, landed_at timestamp_ntz, body string",
     )
     write_drops(drops, folder("root"))
-    for last_day in (date(2025, 1, 1), None, None):
-        Backfill(warehouse).run(folder("root"), last_day, drops)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(warehouse, "register", Mock(side_effect=OSError("power cut")))
+        Backfill(warehouse).run(folder("root"), first_stop, drops)
+    for _ in range(2):
+        Backfill(warehouse).run(folder("root"), arrivals=drops)
 
     log = Backfill(warehouse).log().withColumn("landed_date", F.dayofmonth("landed_date"))
     assert log.count() == 12

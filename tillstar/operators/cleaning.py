@@ -49,15 +49,18 @@ def add_line_total(orders: DataFrame) -> DataFrame:
     return orders.withColumn("line_total", F.col("quantity") * F.col("unit_price_at_order"))
 
 
-def drop_repeats(rows: DataFrame, key: str, *flaws: Column) -> DataFrame:
-    """One row per key, preferring rows for which the ``flaws`` are false, most important first."""
-    return keep_best(rows, [key], _preference(rows.columns, flaws))
+def drop_repeats(rows: DataFrame, key: str, *flaws: Column, within: Sequence[str] = ()) -> DataFrame:
+    """One row per key, preferring rows for which the ``flaws`` are false, most important first.
+
+    With ``within``, each value of those columns is a delivery that is cleaned alone.
+    """
+    return keep_best(rows, [key, *within], _preference(rows.columns, flaws))
 
 
-def clean_customers(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
+def clean_customers(raw: DataFrame, cleaning: Cleaning = Cleaning(), within: Sequence[str] = ()) -> DataFrame:
     """The customer dimension. A customer without a readable signup date or an email stays."""
     undated = parse_date(_text("signup_date"), cleaning.date_formats).isNull()
-    return type_customers(drop_repeats(blanks_to_null(raw), "customer_id", undated), cleaning)
+    return type_customers(drop_repeats(blanks_to_null(raw), "customer_id", undated, within=within), cleaning)
 
 
 def type_customers(customers: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
@@ -66,16 +69,12 @@ def type_customers(customers: DataFrame, cleaning: Cleaning = Cleaning()) -> Dat
 
 
 def clean_products(raw: DataFrame, cleaning: Cleaning = Cleaning(), within: Sequence[str] = ()) -> DataFrame:
-    """The product dimension. A product without a readable price stays, so that its orders keep it.
-
-    With ``within``, each value of those columns is a delivery that is cleaned alone.
-    """
+    """The product dimension. A product without a readable price stays, so that its orders keep it."""
     products = blanks_to_null(raw)
     unpriced = parse_decimal(_text("unit_price")).isNull()
     if cleaning.strict:
         products = _fail_on(products, F.col("unit_price").isNotNull() & unpriced, "product_id", "unit_price")
-    best = keep_best(products, ["product_id", *within], _preference(products.columns, [unpriced]))
-    return parse_numbers(best, "unit_price")
+    return parse_numbers(drop_repeats(products, "product_id", unpriced, within=within), "unit_price")
 
 
 def inspect_orders(raw: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:

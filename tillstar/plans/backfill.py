@@ -1,91 +1,177 @@
-"""Catching up on a backlog of CSV drops, as one warehouse load per day on which they landed.
+"""Catching up on a backlog of CSV drops, with the result of one warehouse load per day on which they landed.
 
-Drops are not complete extracts, so an order can come before its customer or product. It then waits in a table of its
-own, and is tried again with every later delivery unless that brings a newer version of it.
+Drops are not complete extracts, so an order can come before its customer or product. It then waits, and is loaded on
+the first day that has both, unless a newer version of it has come by then.
+
+Loading day after day would rewrite the tables as often. Instead, the day on which each delivered row would be loaded
+is worked out for the whole backlog at once, and each table is merged a single time.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.conform import is_refused
-from tillstar.operators.frames import small_frame, union_all
-from tillstar.operators.joins import flag_known
-from tillstar.operators.star import kept_star
+from tillstar.operators.cleaning import clean_customers, clean_orders, clean_products
+from tillstar.operators.conform import is_refused, refused_rows
+from tillstar.operators.frames import records, shaped, small_frame, union_all
+from tillstar.operators.joins import lookup
+from tillstar.operators.star import date_dimension, order_facts
 from tillstar.plans.compaction import LANDED_DATE, compact_drops
-from tillstar.plans.load import TableLoad, load_table
-from tillstar.schema import DIM_CUSTOMERS, DIM_PRODUCTS, DIMENSIONS, FACT_ORDERS, RAW_COLUMNS, STAR, Tables
+from tillstar.plans.merging import merge_into
+from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, DIM_PRODUCTS, FACT_ORDERS, LOADED_AT, STAR, Tables, TableSpec
 from tillstar.session import for_each
 from tillstar.settings import Cleaning
 from tillstar.sources import files
-from tillstar.sources.parquet import read_stored, store
-from tillstar.sources.scratch import materialize_measuring, scratch_folder, scratch_scope
+from tillstar.sources.parquet import read_stored, store, store_partitions
+from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillstar.sources.versioned import VersionedTable
 from tillstar.sources.warehouse import Warehouse
 
-_COUNTS = ("staged", "refused", "inserted", "updated", "final_rows")
-_LOG = f"table_name string, {', '.join(f'{name} bigint' for name in _COUNTS)}, waiting bigint, revenue double"
+_EVENTS = ("staged", "refused", "inserted", "updated", "waiting")
+_LOG = (
+    f"{LANDED_DATE} date, table_name string, staged bigint, refused bigint, inserted bigint, updated bigint, "
+    "final_rows bigint, waiting bigint, revenue double"
+)
 
 
 class Backfill:
-    """Loads each day's delivery as the nightly job would have, at ``load_hour`` of the next day.
+    """Loads each day's delivery as a job would have that runs ``load_delay`` after the day began.
 
-    The last day that was loaded is published together with the waiting facts, so a rerun starts after it.
+    A run first stores what it is going to merge, and then publishes its last day together with the waiting facts. A
+    run that dies after that is finished by the next, which goes on from that day.
     """
 
-    def __init__(self, warehouse: Warehouse, cleaning: Cleaning = Cleaning(), load_hour: time = time(2)):
-        self.spark, self.warehouse, self.cleaning, self.load_hour = warehouse.spark, warehouse, cleaning, load_hour
-        folder = files.join(warehouse.folder, "backfill")
-        self.waiting = VersionedTable(self.spark, files.join(folder, "waiting"), FACT_ORDERS.schema[:-1])
-        self._log_folder = files.join(folder, "log")
+    def __init__(
+        self, warehouse: Warehouse, cleaning: Cleaning = Cleaning(), load_delay: timedelta = timedelta(days=1, hours=2)
+    ):
+        self.spark, self.warehouse, self.cleaning, self.load_delay = warehouse.spark, warehouse, cleaning, load_delay
+        self.waiting = VersionedTable(self.spark, self._path("waiting"), FACT_ORDERS.schema[:-1])
 
-    def run(self, root: str, last_day: date | None = None, arrivals: DataFrame | None = None) -> None:
-        """Load the days up to ``last_day``, or all, that have not been loaded. See ``compact_drops`` for the rest."""
-        loaded_through = self.waiting.manifest().note.get("loaded_through", "")
+    def run(self, root: str, last_day: date = date.max, arrivals: DataFrame | None = None) -> None:
+        """Load the days up to ``last_day`` that have not been loaded. See ``compact_drops`` for the other arguments."""
+        self._merge()
+        done = self.waiting.manifest().note.get("last_day", "")
         with scratch_scope(self.spark):
-            records = compact_drops(self.spark, root, scratch_folder(self.spark, "backlog"), arrivals)
-            days = union_all(rows.select(LANDED_DATE) for rows in records.values()).dropna().distinct().collect()
-            for (day,) in sorted(days):
-                if day.isoformat() > loaded_through and day <= (last_day or day):
-                    on_day = F.col(LANDED_DATE) == day
-                    self._load(day, {name: records[name].where(on_day).select(*RAW_COLUMNS[name]) for name in records})
+            drops = compact_drops(self.spark, root, scratch_folder(self.spark, "backlog"), arrivals)
+            landed = union_all(rows.select(LANDED_DATE) for rows in drops.values()).dropna().distinct().collect()
+            days = sorted(day for (day,) in landed if day.isoformat() > done and day <= last_day)
+            if days:
+                is_due = F.col(LANDED_DATE).between(days[0], days[-1])
+                self._prepare({name: rows.where(is_due).drop("file_path") for name, rows in drops.items()}, days)
+        self._merge()
 
     def log(self) -> DataFrame:
         """Per delivery and table, the counts of its load; for facts also those still waiting, and the total revenue."""
-        return read_stored(self.spark, self._log_folder, f"{_LOG}, {LANDED_DATE} date").selectExpr(
-            LANDED_DATE, f"* EXCEPT ({LANDED_DATE})"
-        )
-
-    def _load(self, day: date, delivery: Tables) -> None:
-        spark, warehouse = self.spark, self.warehouse
-        loaded_at = datetime.combine(day + timedelta(days=1), self.load_hour)
-        with kept_star(delivery, self.cleaning) as star, scratch_scope(spark):
-            loads = for_each(spark, lambda spec: load_table(warehouse, spec, star[spec.name], loaded_at), DIMENSIONS)
-            due = self._with_waiting(star[FACT_ORDERS.name])
-            facts, found = materialize_measuring(due, "facts", new=F.count_if("is_new"), waiting=F.count_if("waits"))
-            fact_load = load_table(warehouse, FACT_ORDERS, facts.where("NOT waits").drop("is_new", "waits"), loaded_at)
-            (revenue,) = warehouse.table(FACT_ORDERS).read().agg(F.sum("line_total")).first()
-
-            entries = [_entry(load, 0, None) for load in loads]
-            entries.append(_entry(replace(fact_load, staged=found["new"]), found["waiting"], revenue))
-            store(small_frame(spark, entries, _LOG).coalesce(1), files.join(self._log_folder, f"{LANDED_DATE}={day}"))
-            self.waiting.replace(facts.where("waits"), note={"loaded_through": day.isoformat()})
-        for spec in STAR:
-            warehouse.register(spec)
-
-    def _with_waiting(self, delivered: DataFrame) -> DataFrame:
-        """The delivered facts and the waiting ones that they do not replace, each with whether it ``waits`` now."""
-        earlier = self.waiting.read().join(delivered, FACT_ORDERS.key, "left_anti")
-        facts = delivered.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        for spec in (DIM_CUSTOMERS, DIM_PRODUCTS):
-            facts = flag_known(facts, self.warehouse.table(spec).read(), spec.key, f"in_{spec.name}")
-        waits = ~is_refused(facts, FACT_ORDERS) & ~(F.col("in_dim_customers") & F.col("in_dim_products"))
-        return facts.select(*FACT_ORDERS.columns, "is_new", waits.alias("waits"))
-
-
-def _entry(load: TableLoad, waiting: int, revenue: float | None) -> tuple:
-    return load.table_name, *(getattr(load, name) for name in _COUNTS), waiting, revenue
+        stored = read_stored(self.spark, self._path("log"), _LOG)
+        return stored.select(LANDED_DATE, *stored.drop(LANDED_DATE).columns)
+
+    def _prepare(self, drops: Tables, days: Sequence[date]) -> None:
+        spark, stored = self.spark, self.warehouse.read()
+        cleaned = _clean_by_day(drops, self.cleaning)
+        marked = {spec: rows.withColumn("is_refused", is_refused(rows, spec)) for spec, rows in cleaned.items()}
+        on_arrival = F.when(~F.col("is_refused"), F.col(LANDED_DATE))
+        scheduled = {spec: rows.withColumn("loaded_on", on_arrival) for spec, rows in marked.items()}
+        scheduled[FACT_ORDERS] = _schedule_facts(marked[FACT_ORDERS], self.waiting.read(), scheduled, stored, days[0])
+
+        def prepare(spec: TableSpec) -> list[tuple]:
+            rows = materialize(_in_succession(scheduled[spec], stored[spec.name], spec), "backlog-rows")
+            load_time = F.col("first_loaded_on").cast("timestamp_ntz") + F.lit(self.load_delay)
+            final = rows.where("loaded_on IS NOT NULL AND replaced_on IS NULL").withColumn(LOADED_AT, load_time)
+            store(shaped(final, spec.schema), self._path("to_merge", spec.name))
+            store_partitions(refused_rows(cleaned[spec], spec), self._path("quarantine", spec.name), LANDED_DATE)
+            return list(_account(rows, stored[spec.name], spec, days))
+
+        entries = [entry for found in for_each(spark, prepare, STAR) for entry in found]
+        store_partitions(small_frame(spark, entries, _LOG), self._path("log"), LANDED_DATE)
+        still_waiting = scheduled[FACT_ORDERS].where("NOT is_refused AND waits_until IS NULL")
+        self.waiting.replace(still_waiting, note={"last_day": days[-1].isoformat()})
+
+    def _merge(self) -> None:
+        last_day = self.waiting.manifest().note.get("last_day")
+        if last_day and not files.exists(self.spark, self._path("merged", last_day)):
+            for spec in STAR:
+                rows = read_stored(self.spark, self._path("to_merge", spec.name), spec.schema)
+                merge_into(self.warehouse.table(spec), rows, spec)
+                self.warehouse.register(spec)
+            files.write_text(self.spark, self._path("merged", last_day), "")
+
+    def _path(self, *names: str) -> str:
+        return files.join(self.warehouse.folder, "backfill", *names)
+
+
+def _clean_by_day(drops: Tables, cleaning: Cleaning) -> dict[TableSpec, DataFrame]:
+    facts = materialize(order_facts(clean_orders(drops["orders"], cleaning, [LANDED_DATE]), LANDED_DATE), "facts")
+    return {
+        DIM_CUSTOMERS: clean_customers(drops["customers"], cleaning, [LANDED_DATE]),
+        DIM_PRODUCTS: clean_products(drops["products"], cleaning, [LANDED_DATE]),
+        DIM_DATE: date_dimension(facts).join(facts.select("date_key", LANDED_DATE).distinct(), "date_key"),
+        FACT_ORDERS: facts,
+    }
+
+
+def _schedule_facts(
+    delivered: DataFrame, waiting: DataFrame, dimensions: dict[TableSpec, DataFrame], stored: Tables, first_day: date
+) -> DataFrame:
+    """Add the day on which each fact is loaded, if any, and the day that ends its wait.
+
+    Facts from earlier runs have no day of landing. An order has at most one version per day, so its window is small.
+    """
+    facts = delivered.unionByName(waiting.withColumn("is_refused", F.lit(False)), allowMissingColumns=True)
+    for spec in (DIM_CUSTOMERS, DIM_PRODUCTS):
+        present = stored[spec.name].select(spec.key, F.lit(first_day).alias("loaded_on"))
+        rows = present.unionByName(dimensions[spec].select(present.columns))
+        facts = lookup(facts, rows.groupBy(spec.key).agg(F.min("loaded_on").alias(spec.name)), [spec.key], "left")
+
+    customer, product = F.col(DIM_CUSTOMERS.name), F.col(DIM_PRODUCTS.name)
+    has_both = ~F.col("is_refused") & customer.isNotNull() & product.isNotNull()
+    ready = F.when(has_both, F.greatest(LANDED_DATE, customer, product))
+    newer = F.lead(LANDED_DATE).over(Window.partitionBy(FACT_ORDERS.key, "is_refused").orderBy(LANDED_DATE))
+    outcome = {"loaded_on": F.when(newer.isNull() | (ready < newer), ready), "waits_until": F.least(ready, newer)}
+    return materialize(facts.withColumns(outcome), "scheduled-facts")
+
+
+def _in_succession(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add whether a row's key is stored, when the key is first loaded, and when the next version replaces the row."""
+    versions = Window.partitionBy(spec.key).orderBy(F.asc_nulls_last("loaded_on"))
+    matches = stored.join(rows.select(spec.key), spec.key, "left_semi").select(spec.key, F.lit(True).alias("is_stored"))
+    return rows.join(matches, spec.key, "left").withColumns(
+        {"first_loaded_on": F.first("loaded_on").over(versions), "replaced_on": F.lead("loaded_on").over(versions)}
+    )
+
+
+def _account(rows: DataFrame, stored: DataFrame, spec: TableSpec, days: Sequence[date]) -> Iterator[tuple]:
+    """One entry of the log per day."""
+
+    def event(day: str, **changes: Column) -> dict:
+        return {"day": F.col(day), **{name: F.lit(changes.get(name, 0)).cast("long") for name in _EVENTS}}
+
+    refused = F.col("is_refused")
+    inserted = F.col("is_stored").isNull() & (F.col("loaded_on") == F.col("first_loaded_on"))
+    events = [
+        event(LANDED_DATE, staged=F.lit(1), refused=refused, waiting=~refused),
+        event("loaded_on", inserted=inserted, updated=~inserted & spec.updatable),
+        event("waits_until" if spec == FACT_ORDERS else "loaded_on", waiting=-(~refused).cast("long")),
+    ]
+    sums = rows.select(F.inline(records(events))).groupBy("day").agg(*(F.sum(name).alias(name) for name in _EVENTS))
+    by_day = {row.day: row for row in sums.collect()}
+    periods = _revenue_by_period(rows, stored) if spec == FACT_ORDERS else []
+
+    final_rows, waiting = stored.count(), rows.where(F.col(LANDED_DATE).isNull()).count()
+    for day in days:
+        counts = by_day.get(day, dict.fromkeys(_EVENTS, 0))
+        final_rows, waiting = final_rows + counts["inserted"], waiting + counts["waiting"]
+        amounts = [amount for start, end, amount in periods if (start or day) <= day < (end or date.max)]
+        loaded = (counts[name] for name in _EVENTS[:-1])
+        yield day, spec.name, *loaded, final_rows, waiting, sum(amounts) if amounts else None
+
+
+def _revenue_by_period(rows: DataFrame, stored: DataFrame) -> list[tuple[date | None, date | None, float]]:
+    """The revenue of the facts that are in the table from one day until before another, for each such pair of days."""
+    loaded = rows.where("loaded_on IS NOT NULL")
+    overwriting = loaded.where("loaded_on = first_loaded_on").selectExpr("order_id", "loaded_on AS replaced_on")
+    facts = stored.join(overwriting, "order_id", "left").unionByName(loaded, allowMissingColumns=True)
+    return facts.dropna(subset="line_total").groupBy("loaded_on", "replaced_on").agg(F.sum("line_total")).collect()

@@ -62,12 +62,12 @@ def undo_load(warehouse: Warehouse, folder: str) -> list[str]:
         due, found = materialize_measuring(
             entries.where(~F.col("now").eqNullSafe(earlier)),
             "to-undo",
-            rows=F.count("*"),
+            entries=F.count("*"),
             overtaken=F.count_if(~F.col("now").eqNullSafe(F.col("after"))),
         )
         if found["overtaken"]:
             raise UndoError(f"{found['overtaken']} rows of {spec.name} have been written since that load")
-        return version, due if found["rows"] else None
+        return version, due if found["entries"] else None
 
     specs, restored = [spec for spec in reversed(STAR) if spec.name in recorded], []
     for spec, (version, due) in zip(specs, for_each(spark, still_loaded, specs)):

@@ -6,6 +6,7 @@ import io
 import zipfile
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -27,7 +28,7 @@ def ship_library(spark: SparkSession) -> None:
         # A library that runs from an archive was submitted as one, so the executors have it.
         if context in _supplied or not _PACKAGE.is_dir():
             return
-        path = files.join(application_folder(spark), f"{_PACKAGE.name}.zip")
+        path = files.join(application_folder(spark), f"{_PACKAGE.name}-{uuid4().hex[:12]}.zip")
         files.write_bytes(spark, path, _archive())
         context.addPyFile(path)
         _supplied.add(context)

@@ -47,7 +47,7 @@ class Warehouse:
 
     def register(self, spec: TableSpec) -> None:
         """Declare a table in the catalog where it is missing, and point it at the current version."""
-        if not self.namespace:
+        if not self.namespace or not self.table(spec).exists():
             return
         name, table = f"{self.namespace}.{spec.name}", self.table(spec)
         manifest = table.manifest()
