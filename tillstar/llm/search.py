@@ -178,6 +178,7 @@ def _deal(vectors: DataFrame, own: str, own_blocks: int, other: str, other_block
     """Put each vector into one block of its ``own`` side, and send it to every block of the ``other``."""
     home = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
     visits = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+    # The aliases make these columns of their own, since both sides may come from the same frame.
     return vectors.select(*(F.col(name).alias(name) for name in vectors.columns), home.alias(own), visits.alias(other))
 
 
