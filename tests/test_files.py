@@ -55,7 +55,7 @@ def test_only_the_name_of_a_file_hides_it_and_any_name_can_be_read(spark, tmp_pa
     assert_rows(queries.compact_landing_files(spark, inputs).select("source_files"), [(len(seen),)])
 
 
-def test_a_listing_that_takes_several_rounds_finds_every_file_once(spark, frame, folder):
+def test_a_listing_that_takes_several_jobs_finds_every_file_once(spark, frame, folder):
     paths = [f"raw/{a}/{b}/{'deep/' * a}{b}.csv" for a in range(3) for b in range(4)]
     write_drops(frame([(path, "x") for path in paths], "file_path string, body string"), folder("root"))
     assert_rows(list_files(spark, folder("root"), "raw", folders_per_task=1).select("file_path"), zip(paths))

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             (F.col("moved") | (low != lowest)).alias("moved"),
         )
         distinct = joined.groupBy(high, low).agg(F.max("moved").alias("moved"))
-        spent, (links, state) = links, materialize_measuring(distinct, "links", moved=F.count_if("moved"))
+        spent = links
+        links, state = materialize_measuring(distinct, "links", moved=F.count_if("moved"))
         discard(spent)
     return links.select(high.alias("node"), low.alias("component"))
 

@@ -30,18 +30,18 @@ def list_files(spark: SparkSession, root: str, folder: str, folders_per_task: in
     """``file_path`` from ``root``, ``size`` and ``modified_at`` of every file at any depth of ``root/folder``.
 
     A task goes on into ``folders_per_task`` of the folders that it finds. The others are dealt among the tasks of
-    a further round. The result is stored, so it does not change as more files land.
+    a further job. The result is stored, so it does not change as more files land.
     """
     ship_library(spark)
     walk = partial(_walk, files.arrow_uri(spark, root), folders_per_task)
-    is_folder, rounds = F.col("size").isNull(), []
+    is_folder, listed = F.col("size").isNull(), []
     folders, unlisted = spark.range(1, numPartitions=1).select(F.lit(folder).alias("file_path")), 1
     while unlisted:
         found = folders.mapInArrow(walk, from_arrow_schema(_ENTRY))
         entries, counts = materialize_measuring(found, "listing", folders=F.count_if(is_folder))
-        rounds.append(entries.where(~is_folder))
+        listed.append(entries.where(~is_folder))
         folders, unlisted = entries.where(is_folder).repartition(task_slots(spark), "file_path"), counts["folders"]
-    return union_all(rounds)
+    return union_all(listed)
 
 
 def task_slots(spark: SparkSession) -> int:

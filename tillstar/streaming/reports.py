@@ -24,6 +24,7 @@ from tillstar.streaming.job import StreamJob, each_batch
 
 _GROUP = ["order_date", "category", "unit"]
 _BOOKING = "order_date date, category string, unit double, units bigint"
+_SALTS = 8
 
 
 class DailyRevenue(StreamJob):
@@ -51,11 +52,15 @@ class DailyRevenue(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         ship_library(self.spark)
         orders = type_orders(inspect_orders(messages, self.cleaning), self.cleaning).dropna(subset="order_id")
-        known = self.products.read().select("product_id", "category", F.lit(True).alias("is_known"))
+        # Spark splits no hot key in a stream, so the orders of a best seller are salted.
+        salted = orders.withColumn("salt", F.pmod(F.hash("feed_id"), F.lit(_SALTS)))
+        known = self.products.read().selectExpr(
+            "product_id", "category", "true AS is_known", f"explode(sequence(0, {_SALTS - 1})) AS salt"
+        )
         unit, units = in_whole_units(F.col("line_total"))
         # As text, a booking passes through the state without any of its types being converted.
         booking = F.to_json(F.struct("order_date", "category", unit.alias("unit"), units.alias("units")))
-        versions = orders.join(known, "product_id", "left").select(
+        versions = salted.join(known, ["product_id", "salt"], "left").select(
             "order_id",
             F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)").alias("sent"),
             "feed_id",
