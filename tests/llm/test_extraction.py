@@ -32,6 +32,8 @@ LAYOUTS = {
     "line breaks": """<div>{menu}</div><div><h1>{title}</h1>{broken}</div><div>{line} {menu}</div>""",
     "in two parts": """<div>{menu}</div><h1>{title}</h1><div class="t">{first_half}</div><div class="x">{line}</div>
         <div class="t">{second_half}</div><div>{menu}</div>""",
+    "lead and box": """<div>{menu}</div><div><h1>{title}</h1>{first_half}<div class="m">{second_half}</div></div>""",
+    "nameless thread": """<article><h1>{title}</h1>{article}<div><h3>{line}</h3>{comments}{comments}</div></article>""",
     "a box per paragraph": """<div>{menu}</div><div><h1>{title}</h1>{boxes}</div><div>{line}{menu}</div>""",
 }
 

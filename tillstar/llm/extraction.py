@@ -5,7 +5,8 @@ characters per tag, scaled down the more of them lie in links. The article is th
 have the largest sum. The lowest density on the path from there to the body is the page's threshold: subtrees of another
 style must reach it to count as further parts of the article, and lists of links inside the article go if they do not.
 
-Density cannot tell a long notice or reader comment from prose, so what a page itself marks as such is removed first.
+Density cannot tell a long notice or reader comment from prose, so what a page marks as such, by name or by the
+shape of a comment thread, is removed first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ FURNITURE_WORDS = frozenset(
 # First words of class names that describe an element instead of naming it, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+_LONGEST_BYLINE = 60
 _LONGEST_MASTHEAD = 500
 _LANDMARKS = ("article", "main")
 _LISTS = CONTAINERS.difference(["td"]).union(["ul", "ol"])
@@ -154,7 +156,9 @@ def _remove_furniture(body: Element) -> None:
     while waiting:
         element, in_article = waiting.pop()
         marks = _furniture_marks(element)
-        if not marks or is_frame(element):
+        if _is_thread(element, counts) and counts[element].plain_chars < counts[body].plain_chars:
+            element.children = []
+        elif not marks or is_frame(element):
             waiting.extend((child, in_article or element.tag in _LANDMARKS) for child in element.child_elements())
         elif in_article and marks == {"header"}:
             element.children = [inner for inner in element.subtree() if inner.tag in HEADINGS][:1]
@@ -164,6 +168,27 @@ def _remove_furniture(body: Element) -> None:
             element.children = []
 
 
+def _is_thread(element: Element, counts: Measures) -> bool:
+    """Whether an element is nothing but several posts, each of a short linked or dated byline and a block of text."""
+
+    def filled_children(parent: Element) -> list[Element]:
+        return [child for child in parent.child_elements() if counts[child].chars]
+
+    def is_post(post: Element) -> bool:
+        byline, *rest = filled_children(post) or [post]
+        return (
+            any(block.tag in ("p", "div") for block in rest)
+            and byline.tag not in HEADINGS
+            and counts[byline].chars <= _LONGEST_BYLINE
+            and any(inner.tag in ("a", "cite", "time") for inner in byline.subtree())
+        )
+
+    if element.tag not in _LISTS:
+        return False
+    posts = [child for child in filled_children(element) if child.tag not in HEADINGS - {"h1"}]
+    return len(posts) > 1 and all(map(is_post, posts))
+
+
 def _furniture_marks(element: Element) -> set[str]:
     marks = {element.tag} & FURNITURE_TAGS
     # The id of a heading is usually made from its own words.
@@ -209,13 +234,13 @@ def _own_prose(element: Element, measures: Measures) -> int:
 
 def _parts(body: Element, core: Element, measures: Measures, threshold: float) -> Iterator[Element]:
     """In page order, the core and the other subtrees that reach the threshold and continue it."""
-    path = set(core.path())
+    path, under_headline = set(core.path()), _beside_under_headline(core, measures)
     waiting = [body]
     while waiting:
         element = waiting.pop()
-        if element is core:
-            if measures[core].plain_chars:
-                yield core
+        if element is core or element in under_headline:
+            if measures[element].plain_chars:
+                yield element
         elif element in path:
             waiting.extend(reversed(element.child_elements()))
         elif measures[element].densest and not _is_mostly_links(element, measures[element]):
@@ -225,6 +250,18 @@ def _parts(body: Element, core: Element, measures: Measures, threshold: float) -
                 waiting.extend(reversed(element.child_elements()))
 
 
+def _beside_under_headline(core: Element, measures: Measures) -> set[Element]:
+    """The paragraphs, loose or in plain boxes, that follow the same headline as an unmarked core does."""
+
+    def is_prose(element: Element) -> bool:
+        if element.tag not in CONTAINERS:
+            return element.tag in BLOCKS and not _is_mostly_links(element, measures[element])
+        return not element.attributes and {child.tag for child in element.child_elements()} == {"p"}
+
+    siblings = core.parent.child_elements() if core.parent and core.tag not in _LANDMARKS else []
+    return set(filter(is_prose, dropwhile(lambda sibling: sibling.tag != "h1", siblings)))
+
+
 def _continues(element: Element, core: Element, measures: Measures, threshold: float) -> bool:
     """Whether a subtree is styled like the core, or is a weighty run of dense blocks beside an unmarked one."""
     style, own = core.attributes.get("class"), measures[element]
@@ -270,4 +307,4 @@ def _blocks(part: Element, measures: Measures, threshold: float) -> Iterator[str
 
 
 def _is_mostly_links(element: Element, own: Measure) -> bool:
-    return element.tag in _LISTS and own.link_chars > 2 * own.plain_chars
+    return element.tag in _LISTS and own.link_chars > own.plain_chars
