@@ -45,6 +45,8 @@ def in_pieces(spark: SparkSession, path: str, smallest_piece: int = SMALLEST_PIE
 
     Only names and sizes are collected, as Spark does itself to plan a scan. Compressed files cannot be cut.
     """
+    if files.exists(spark, path) and files.total_bytes(spark, path) <= 2 * smallest_piece:
+        return [path]
     sizes = dict(spark.read.load(path, format="binaryFile").select("path", "length").collect())
     large = {name: size for name, size in sizes.items() if size > 2 * smallest_piece and not name.endswith(_COMPRESSED)}
     if not large:

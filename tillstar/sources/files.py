@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    filesystem, target = locate(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI."""
     filesystem, target = locate(spark, path)
