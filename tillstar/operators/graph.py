@@ -12,7 +12,7 @@ from tillstar.operators.joins import lookup
 from tillstar.sources.scratch import discard, materialize_measuring
 
 # Steps of PageRank that Spark runs as one plan before their result is stored and tested.
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 4
 _SALTED_SOURCE = ["source", "salt"]
 
 
