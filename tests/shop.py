@@ -205,6 +205,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             (path, _FEED_START + timedelta(hours=7 * n), body) for n, (path, body) in enumerate(_DROPS.items())
         ],
         "product_extracts": with_repeats(lambda: (*raw_product(), pick([*days[::15], date(2024, 2, 29)])), 300),
+        "erasure_requests": [(n, closed, _FEED_START) for n, closed in enumerate([GUEST, "C40", "C40", *_ODD_IDS])],
     }
 
 

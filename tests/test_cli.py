@@ -104,6 +104,17 @@ def test_drops_are_backfilled_and_what_the_extracts_lack_is_marked(spark, run, f
     assert_rows(spark.read.parquet(folder("gone")).select("row_key", "order_count"), [("P2", 0)])
 
 
+def test_a_customer_is_erased_and_the_folders_with_old_values_are_named(spark, run, frame, folder, capsys):
+    write_delivery(folder("raw"), GOOD_ORDER)
+    frame([("C1",)], "customer_id string").write.parquet(folder("requests"))
+    refused = folder("warehouse/quarantine/dim_customers")
+    assert run("refresh") == run("load") == 0
+    assert run("erase", "--requests", folder("requests"), "--load-quarantine", refused, "--output", folder("new")) == 0
+    star = Warehouse(spark, folder("warehouse")).read()
+    assert_rows(star["dim_customers"].select("customer_id", "last_name", "has_valid_email"), [("C1", None, False)])
+    assert star["fact_orders"].count() == 1 and "dim_customers/v00000001" in capsys.readouterr().out
+
+
 def test_raw_orders_are_profiled_quarantined_and_recovered(spark, run, folder):
     write_delivery(folder("raw"), GOOD_ORDER, "O1,C1,P1,3,2024-02-29,4.5", "O2,C1,P1,1,2024-02-29,$4")
     for aspect, rows in (("types", 16), ("values", 16), ("conflicts", 1)):

@@ -24,7 +24,7 @@ from tillstar.cli.common import (
 )
 from tillstar.operators.frames import small_frame
 from tillstar.operators.quality import ReconciliationError
-from tillstar.plans import deletions, reconciliation
+from tillstar.plans import deletions, erasure, reconciliation
 from tillstar.plans.backfill import Backfill
 from tillstar.plans.load import load_summary, load_warehouse, set_up
 from tillstar.plans.repair import repair_calendar, repair_orphans
@@ -32,8 +32,9 @@ from tillstar.plans.reporting import raw_to_reports
 from tillstar.plans.undo import undo_load, write_journal
 from tillstar.schema import DIM_CUSTOMERS, DIM_DATE, FACT_ORDERS, STAR
 from tillstar.settings import Settings
+from tillstar.sources import files
 from tillstar.sources.processed import read_zone
-from tillstar.sources.versioned import Split
+from tillstar.sources.versioned import Split, VersionedTable
 
 _LOADED_AT = Option(
     "--loaded-at",
@@ -107,6 +108,30 @@ def mark_deletions(spark: SparkSession, args: Namespace, settings: Settings) ->
     show(deletions.with_their_sales(marks, star[FACT_ORDERS.name], star[DIM_DATE.name]), args.output)
 
 
+@command(
+    *WAREHOUSE,
+    folder("requests", "a Parquet table with the customer_id of each account to erase", required=True),
+    folder("history", "a stored customer history"),
+    folder("load-quarantine", "the customers that loads refused"),
+    folder("feed-quarantine", "the customer messages that a stream refused"),
+    folder("output", "a new folder for the erased copies of the history and the quarantines", required=True),
+)
+def erase(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Blank the names and emails of closed accounts, and print the folders with old values that you must delete."""
+
+    def adopted(*options: str) -> list[VersionedTable]:
+        paths = {option: getattr(args, option) for option in options if getattr(args, option)}
+        return [erasure.adopt_erasable(spark, path, files.join(args.output, name)) for name, path in paths.items()]
+
+    warehouse = open_warehouse(spark, args)
+    accounts = [warehouse.table(DIM_CUSTOMERS), *adopted("history")]
+    quarantines = adopted("load_quarantine", "feed_quarantine")
+    leftovers = erasure.erase_customers(spark.read.parquet(args.requests), accounts, quarantines)
+    warehouse.register(DIM_CUSTOMERS)
+    for leftover in leftovers:
+        print(leftover)
+
+
 @command(PROCESSED, *WAREHOUSE)
 def reconcile(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Confirm that the warehouse holds every row of the processed zone that it can take."""
@@ -146,4 +171,4 @@ def _load_time(args: Namespace) -> datetime:
     return args.loaded_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-COMMANDS = (setup, preview, load, run, backfill, mark_deletions, reconcile, undo, repair, unused_versions)
+COMMANDS = (setup, preview, load, run, backfill, mark_deletions, erase, reconcile, undo, repair, unused_versions)

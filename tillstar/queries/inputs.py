@@ -2,7 +2,8 @@
 
 ``raw_*`` are the new extracts and ``wh_*`` the warehouse before they are loaded. ``landing_files`` records the
 CSV drops of the raw zone, one row per file, and the two ``*_feed`` tables record the message feeds.
-``product_extracts`` has earlier exports of the catalog, each with its date.
+``product_extracts`` has earlier exports of the catalog, each with its date, and ``erasure_requests`` names the
+accounts whose personal data is to go.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ SCHEMAS = {
     **{name: spec.schema for name, spec in WAREHOUSE_TABLES.items()},
     "landing_files": "file_path string, landed_at timestamp_ntz, body string",
     "product_extracts": f"{raw_schema('products')}, extract_date date",
+    "erasure_requests": "request_id bigint, customer_id string, requested_at timestamp_ntz",
     "order_feed": feed_schema("orders"),
     "customer_feed": feed_schema("customers"),
 }

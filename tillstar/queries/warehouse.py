@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.analytics import history, prices, restatement
-from tillstar.operators.conform import conforming_rows
+from tillstar.operators.cleaning import blanks_to_null, clean_customers
+from tillstar.operators.conform import conforming_rows, refused_rows, text_problems
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import stamped, upsert
 from tillstar.operators.star import build_star, stored_star
-from tillstar.plans import deletions, load
+from tillstar.plans import deletions, erasure, load
 from tillstar.plans.backfill import Backfill
 from tillstar.plans.reconciliation import preview_load, reconcile
 from tillstar.plans.repair import repair_calendar, repair_orphans
@@ -42,10 +43,11 @@ from tillstar.schema import (
     Tables,
     TableSpec,
 )
-from tillstar.session import together
+from tillstar.session import for_each, together
+from tillstar.sources import files
 from tillstar.sources.parquet import store
 from tillstar.sources.processed import read_zone
-from tillstar.sources.scratch import materialize, scratch_folder
+from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillstar.sources.warehouse import Warehouse
 
 _UPDATABLE = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS)
@@ -186,6 +188,19 @@ def mark_source_deletions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return deletions.with_their_sales(marks, *tables(spark, sf_dir, "wh_orders", "wh_dates"))
 
 
+def customer_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the customers, their history and both quarantines, erase the closed accounts there, and list all rows."""
+    requests, facts = tables(spark, sf_dir, "erasure_requests", "wh_orders")
+    folder = scratch_folder(spark, "customer-records")
+    # Working out the history leaves copies of names and emails in scratch space, which must not outlive the erasure.
+    with scratch_scope(spark):
+        records = _customer_records(spark, sf_dir)
+        stored = for_each(spark, lambda name: erasure.store_erasable(records[name], files.join(folder, name)), records)
+    dimension, versions, *quarantines = stored
+    erasure.erase_customers(requests, [dimension, versions], quarantines)
+    return erasure.erasure_report({name: each.read() for name, each in zip(records, stored)}, requests, facts)
+
+
 def daily_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the drops day by day, holding back orders that came too early, and count what each load did."""
     warehouse, root = together(
@@ -196,6 +211,17 @@ def daily_backfill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill.log()
 
 
+def _customer_records(spark: SparkSession, sf_dir: str) -> Tables:
+    known, feed, raw = tables(spark, sf_dir, "wh_customers", "customer_feed", "raw_customers")
+    spec, cleaned = DIM_CUSTOMERS, clean_customers(raw)
+    return {
+        spec.name: upsert(known, stamped(conforming_rows(cleaned, spec), spec, LOAD_TIME), spec),
+        "customer_history": history.customer_history(known, feed),
+        "load_quarantine": refused_rows(cleaned, spec),
+        "feed_quarantine": blanks_to_null(feed).withColumn("reason", text_problems(spec)).dropna(subset="reason"),
+    }
+
+
 def _warehouse_and_staged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> list[Warehouse | DataFrame]:
     new = new_monthly_warehouse if spec == FACT_ORDERS else new_warehouse
     cleaned = build_star(extracts(spark, sf_dir))[spec.name]

@@ -74,6 +74,7 @@ class VersionedTable:
         self.folder = files.qualify(spark, folder)
         self.schema = as_schema(schema)
         self.first_split = first_split
+        self._written_here: set[str] = set()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -135,13 +136,29 @@ class VersionedTable:
         older = [version for version in self._versions() if version < latest]
         return [version for version in older if not any(path.startswith(version) for path in needed)]
 
+    def formerly_adopted(self) -> list[str]:
+        """The Parquet tables that unused versions adopted, as far as they still exist."""
+        paths = (files.join(version, _MANIFEST) for version in self.unused_versions())
+        manifests = (json.loads(files.read_text(self.spark, path)) for path in paths if files.exists(self.spark, path))
+        named = {folder for manifest in manifests for folder in manifest["folders"].values()}
+        outside = (folder for folder in named if not folder.startswith(files.join(self.folder, "")))
+        current = self.manifest().folders.values()
+        return sorted(folder for folder in outside if folder not in current and files.exists(self.spark, folder))
+
+    def remove_own_unused_versions(self) -> None:
+        """Delete the unused versions that this very object wrote. Nothing may read them afterwards."""
+        for version in self._written_here.intersection(self.unused_versions()):
+            filesystem, made_here = files.locate(self.spark, version)
+            filesystem.delete(made_here, True)
+
     def _write(self, rows: DataFrame, version: str, split: Split | None) -> dict[str, str]:
         rows = shaped(rows, self.schema)
+        if split:
+            rows = gather(rows.withColumn(split.name, split.column), [split.name])
+        rows.write.parquet(version, partitionBy=split and split.name)
+        self._written_here.add(version)
         if split is None:
-            rows.write.parquet(version)
             return {_WHOLE_TABLE: version}
-        rows = gather(rows.withColumn(split.name, split.column), [split.name])
-        rows.write.parquet(version, partitionBy=split.name)
         names = [name for name in files.list_names(self.spark, version) if name.startswith(f"{split.name}=")]
         return {name.partition("=")[2]: files.join(version, name) for name in names}
 
