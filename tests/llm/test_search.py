@@ -5,7 +5,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import run_sql
-from tillstar.llm import queries
+from tillstar.llm import queries, search
 from tillstar.llm.search import RotatedBlock, best_of_block, quantize, top_k
 
 VECTORS = "vec_id long, vector array<long>"
@@ -48,6 +48,40 @@ def test_most_pairs_are_pruned_where_lengths_or_directions_differ():
         assert exact < 0.1 * 20 * 5000
 
 
+@pytest.fixture
+def waves(monkeypatch):
+    """For each wave of a search, its number of queries and the sizes of its blocks of candidates."""
+    seen, pair = [], search._block_pairs
+
+    def record(asking, asked, wave, places, block_rows):
+        seen.append((asked, np.bincount([row.place // block_rows for row in wave.collect()])))
+        return pair(asking, asked, wave, places, block_rows)
+
+    monkeypatch.setattr(search, "_block_pairs", record)
+    return seen
+
+
+def test_short_candidates_are_never_shuffled_once_all_queries_are_finished(frame, waves):
+    rng = np.random.default_rng(8)
+    vectors = 100 * rng.normal(size=(6000, 4)) * rng.lognormal(sigma=1.5, size=(6000, 1))
+    rows = list(enumerate(vectors.astype(int).tolist()))
+    found = top_k(frame(rows[:30], VECTORS), frame(rows, VECTORS), 5, block_values=200)
+    assert_rows(found, brute_force(rows[:30], rows, 5))
+    assert sum(asked * sizes.sum() for asked, sizes in waves) < 0.1 * 30 * 6000
+
+
+def test_a_query_whose_best_scores_are_negative_reaches_the_shortest_candidates(frame, many_tasks):
+    rows, asking = [(n, [n // 2 + 1, 0]) for n in range(400)], [(-1, [-3, 0]), (-2, [3, 0]), (-3, [0, 0])]
+    assert_rows(top_k(frame(asking, VECTORS), frame(rows, VECTORS), 5, block_values=4), brute_force(asking, rows, 5))
+
+
+def test_a_row_that_is_a_third_of_the_candidates_is_shared_among_blocks(frame, waves):
+    rows = [*enumerate(np.random.default_rng(9).integers(-9, 10, (2000, 2)).tolist()), *[(7, [9, 9])] * 1000]
+    found = top_k(frame(rows[:20], VECTORS), frame(rows, VECTORS), 3, block_values=200)
+    assert_rows(found, brute_force(rows[:20], rows, 3))
+    assert max(sizes.max() for _, sizes in waves) < 150
+
+
 def test_unusable_vectors_take_no_part_and_a_short_list_is_complete(frame):
     broken = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0], [1e30, 1.0]]
     rows = [(n, vector, "x") for n, vector in enumerate([[0.5, -0.0001], [1.0, 1.0], *broken])]

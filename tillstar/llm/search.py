@@ -1,10 +1,13 @@
 """Exact top-k search by inner product over whole-numbered vectors.
 
-Each block of queries meets each block of candidates in one task. There the candidates are taken by descending length,
-and two Cauchy-Schwarz bounds skip work, after Li et al., "FEXIPRO" (2017). A query is finished once its length times
-the next candidate's falls below its k-th score. Before that, a pair is dropped if its sum over the leading directions
-of the corpus's SVD, plus the product of the two residual lengths, falls below that score. Whatever is left gets
-its exact integer score, so the rotation affects only speed.
+The candidates are taken by descending length, and two Cauchy-Schwarz bounds skip work, after Li et al., "FEXIPRO"
+(2017). A query is finished once its length times the next candidate's falls below its k-th score. Before that, a pair
+is dropped if its sum over the leading directions of the corpus's SVD, plus the product of the two residual lengths,
+falls below that score. Whatever is left gets its exact integer score, so the rotation affects only speed.
+
+The order holds across the cluster. The candidates come in waves of growing size, the longest first. In a wave each
+block of unfinished queries meets each block of candidates in one task, and brings the k-th scores of the waves before.
+Finished queries are not shuffled again, nor are the candidates that no query is left for.
 """
 
 from __future__ import annotations
@@ -17,17 +20,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tillstar.llm.arrays import owners, run_offsets
-from tillstar.llm.tasks import Columns, map_partitions, prepare_tasks
+from tillstar.llm.arrays import offsets_of, owners, run_offsets
+from tillstar.llm.tasks import Columns, freeing_shuffles, map_partitions, prepare_tasks
+from tillstar.operators.frames import small_frame
+from tillstar.operators.joins import lookup
+from tillstar.session import for_each
+from tillstar.sources.scratch import discard, materialize, materialize_measuring
 
 # Bounds are widened by this share of the product of both lengths, far more than floating point can be off by.
 _ROUNDING = 1e-9
 _LARGEST_TILE = 256
 _NO_SCORE = np.iinfo(np.int64).min
 
+# Lengths within about 2% are one class, so a thousand classes cover all vectors whose scores fit into 64 bits.
+_CLASSES_PER_DOUBLING = 32
+_WAVE_GROWTH = 8
+
+_BLOCKS = ["query_block", "candidate_block"]
+_FOUND = "query_id long, vec_id long, score long"
+
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, which has ``floor(scale * x)`` for each component of ``embedding``.
@@ -58,28 +73,71 @@ def top_k(
     as it occurs, and queries with the same id share one ranking.
 
     The partial sums cover the directions that hold ``leading_energy`` of the candidates' squared length. A block has
-    about ``block_values`` components. Each side is shuffled once per block of the other, so make blocks as large as
-    the executors allow; a task needs about 100 bytes per value.
+    about ``block_values`` components. In a wave each side is shuffled once per block of the other, so make blocks as
+    large as the executors allow; a task needs about 100 bytes per value.
     """
     spark = candidates.sparkSession
     prepare_tasks(spark)
-    queries, candidates = (side.select("vec_id", "vector").dropna() for side in (queries, candidates))
-    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)]
-    width = max(widest or 1 for _, widest in sizes)
-    query_blocks, candidate_blocks = (max(math.ceil(rows * width / block_values), 1) for rows, _ in sizes)
+    (queries, asked), (candidates, offered) = for_each(spark, _store_with_lengths, (queries, candidates))
+    width = max(asked["width"] or 1, offered["width"] or 1)
+    block_rows, order = max(block_values // width, 1), _LengthOrder(candidates)
     axes, leading = _principal_axes(candidates, width, leading_energy)
     search = partial(_search_block, spark.sparkContext.broadcast(axes), leading, k, skip_own_id)
 
-    blocks = ["query_block", "candidate_block"]
-    asking = _deal(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
-    offered = _deal(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks)
-    found = (
-        asking.groupBy(blocks)
-        .cogroup(offered.groupBy(blocks))
-        .applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best, stored = _ranked(small_frame(spark, [], _FOUND), k), [queries, candidates]
+    queries = queries.withColumn("floor", F.lit(_NO_SCORE))
+    for wave in order.waves(block_rows):
+        if wave.start:
+            unfinished = _unfinished(queries, best.where(F.col("rank") == k), order.longest_from(wave.start))
+            queries, asked = materialize_measuring(unfinished, "unfinished-queries", count=F.count("*"))
+            stored.append(queries)
+        if not asked["count"]:
+            break
+        pairs = _block_pairs(queries, asked["count"], order.rows_at(wave), len(wave), block_rows)
+        found = pairs.applyInArrow(lambda left, right: search(left, right), _FOUND)
+        with freeing_shuffles(spark):
+            best = materialize(_ranked(found.unionByName(best.drop("rank")), k), "nearest")
+        stored.append(best)
+    discard(*(table for table in stored if table is not best))
+    return best
+
+
+class _LengthOrder:
+    """Places for the candidates, the longest first, from one count per class of lengths instead of a sort.
+
+    A candidate draws one of the places of its class. Some places thus stay empty and others are shared, but any long
+    run of them holds about as many candidates, even if most have the same length, vector or id.
+    """
+
+    def __init__(self, candidates: DataFrame) -> None:
+        counts = dict(candidates.groupBy("length_class").count().collect())
+        self._candidates, self._top = candidates, max(counts, default=0)
+        classes = range(self._top, min(counts, default=0) - 1, -1)
+        self._offsets = offsets_of(np.array([counts.get(length_class, 0) for length_class in classes]))
+
+    def waves(self, first_rows: int) -> Iterator[range]:
+        """All places, in runs that grow by a fixed factor."""
+        start, stop, places = 0, first_rows, int(self._offsets[-1])
+        while start < places:
+            yield range(start, min(stop, places))
+            start, stop = stop, stop * _WAVE_GROWTH
+
+    def longest_from(self, place: int) -> float:
+        """A length that all candidates from this place on miss by 1 or more, which leaves room for rounding."""
+        return 2 ** (self._class_at(place) / _CLASSES_PER_DOUBLING)
+
+    def rows_at(self, wave: range) -> DataFrame:
+        """The candidates of a wave, with their ``place`` in it."""
+        offsets, length_class = F.lit(self._offsets.astype(np.int64)), F.col("length_class")
+        first, stop = (offsets[(self._top - length_class + later).cast("int")] for later in (0, 1))
+        return (
+            self._candidates.where(length_class.between(self._class_at(wave[-1]), self._class_at(wave[0])))
+            .withColumn("place", first + F.floor(F.col("draw") * (stop - first)) - wave.start)
+            .where(F.col("place").between(0, len(wave) - 1))
+        )
+
+    def _class_at(self, place: int) -> int:
+        return self._top + 1 - int(np.searchsorted(self._offsets, place, "right"))
 
 
 class RotatedBlock:
@@ -87,16 +145,16 @@ class RotatedBlock:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, axes: np.ndarray, leading: int) -> None:
         lengths = np.linalg.norm(vectors, axis=1)
-        order = np.argsort(-lengths)
-        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        self.order = np.argsort(-lengths)
+        self.ids, self.vectors, self.lengths = ids[self.order], vectors[self.order], lengths[self.order]
         self.heads = self.vectors @ axes[:, :leading]
         self.residuals = np.linalg.norm(self.vectors @ axes[:, leading:], axis=1)
 
 
 def best_of_block(
-    queries: RotatedBlock, candidates: RotatedBlock, k: int, skip_own_id: bool
+    queries: RotatedBlock, candidates: RotatedBlock, k: int, skip_own_id: bool, floors: np.ndarray | int = _NO_SCORE
 ) -> tuple[dict[str, np.ndarray], int]:
-    """Each query's ``k`` best of one block, and the number of pairs whose exact score was needed."""
+    """Each query's ``k`` best of one block that reach its floor, and the number of pairs that were scored exactly."""
     scores = np.full((len(queries.ids), k), _NO_SCORE)
     ids = np.zeros_like(scores)
     start = exact = 0
@@ -104,7 +162,8 @@ def best_of_block(
         # Tiles start small, because nothing can be pruned before a query has k scores.
         tile = slice(start, start + min(max(start, 2 * k), _LARGEST_TILE))
         ceiling = queries.lengths * candidates.lengths[start]
-        needed = scores[:, -1] - _ROUNDING * ceiling
+        to_reach = np.maximum(scores[:, -1], floors)
+        needed = to_reach - _ROUNDING * ceiling
         still_open = np.flatnonzero(ceiling >= needed)
         if not len(still_open):
             break
@@ -113,7 +172,7 @@ def best_of_block(
         rows, columns = np.nonzero(bounds >= needed[still_open, None])
         rows, columns = still_open[rows], columns + start
         products = _inner_products(queries.vectors, rows, candidates.vectors, columns)
-        good = products >= scores[rows, -1]
+        good = products >= to_reach[rows]
         if skip_own_id:
             good &= queries.ids[rows] != candidates.ids[columns]
         _admit(scores, ids, rows[good], products[good], candidates.ids[columns[good]])
@@ -122,14 +181,49 @@ def best_of_block(
     return {"query_id": queries.ids[np.nonzero(filled)[0]], "vec_id": ids[filled], "score": scores[filled]}, exact
 
 
+def _store_with_lengths(vectors: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The draws only share out the work. They are stored, so that every wave and every retry sees the same ones."""
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    measured = vectors.select("vec_id", "vector").withColumn("length", length).dropna().withColumn("draw", F.rand(0))
+    classed = measured.withColumn("length_class", F.ceil(F.log2(F.col("length") + 1) * _CLASSES_PER_DOUBLING))
+    return materialize_measuring(classed, "vectors", count=F.count("*"), width=F.max(F.size("vector")))
+
+
+def _unfinished(queries: DataFrame, kth_best: DataFrame, longest: float) -> DataFrame:
+    """The queries that a candidate of this length could still serve, each with its k-th score as its ``floor``."""
+    scored = lookup(queries, kth_best.select(F.col("query_id").alias("vec_id"), "score"), ["vec_id"], "left")
+    floored = scored.withColumn("floor", F.coalesce("score", "floor")).drop("score")
+    return floored.where(F.col("length") * longest >= F.col("floor"))
+
+
+def _block_pairs(queries: DataFrame, asked: int, wave: DataFrame, places: int, block_rows: int) -> PandasCogroupedOps:
+    """Each vector lies in one block of its own side, and is sent to every block of the other."""
+
+    def each_of(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def grouped(rows: DataFrame, names: list[str], *blocks: Column) -> GroupedData:
+        return rows.select(*names, *(block.alias(name) for block, name in zip(blocks, _BLOCKS))).groupBy(_BLOCKS)
+
+    query_blocks, candidate_blocks = (math.ceil(rows / block_rows) for rows in (asked, places))
+    query_block, candidate_block = (F.col("draw") * query_blocks).cast("int"), (F.col("place") / block_rows).cast("int")
+    asking = grouped(queries, ["vec_id", "vector", "floor"], query_block, each_of(candidate_blocks))
+    return asking.cogroup(grouped(wave, ["vec_id", "vector"], each_of(query_blocks), candidate_block))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _search_block(
     axes: Broadcast, leading: int, k: int, skip_own_id: bool, queries: pa.Table, candidates: pa.Table
 ) -> pa.Table:
-    sides = (
+    asking, offered = (
         RotatedBlock(side["vec_id"].to_numpy(), _matrix(side["vector"], len(axes.value)), axes.value, leading)
         for side in (queries, candidates)
     )
-    return pa.table(best_of_block(*sides, k, skip_own_id)[0])
+    return pa.table(best_of_block(asking, offered, k, skip_own_id, queries["floor"].to_numpy()[asking.order])[0])
 
 
 def _inner_products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -174,14 +268,6 @@ def _principal_axes(candidates: DataFrame, width: int, energy: float) -> tuple[n
     return axes, int(np.searchsorted(np.cumsum(strengths), energy * strengths.sum())) + 1
 
 
-def _deal(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Put each vector into one block of its ``own`` side, and send it to every block of the ``other``."""
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int")
-    visits = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    # The aliases make these columns of their own, since both sides may come from the same frame.
-    return vectors.select(*(F.col(name).alias(name) for name in vectors.columns), home.alias(own), visits.alias(other))
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
