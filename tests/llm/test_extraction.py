@@ -35,6 +35,18 @@ LAYOUTS = {
     "lead and box": """<div>{menu}</div><div><h1>{title}</h1>{first_half}<div class="m">{second_half}</div></div>""",
     "nameless thread": """<article><h1>{title}</h1>{article}<div><h3>{line}</h3>{comments}{comments}</div></article>""",
     "a box per paragraph": """<div>{menu}</div><div><h1>{title}</h1>{boxes}</div><div>{line}{menu}</div>""",
+    "own header": """<header><h1>{line}</h1>{menu}</header><div><div class="post-header"><h1>{title}</h1>{line}</div>
+        <div class="post-body">{article}</div></div><div>{line}</div>""",
+    "long nameless posts": """<div>{menu}</div><div><h1>{title}</h1>{article}</div><section>{posts}</section>""",
+    "counted comments": """<div>{menu}</div><div><h1>{title}</h1>{article}<div><h3>2 Comments</h3><p>{notice}
+        <p>{notice}</div></div>""",
+    "inserts": """<div>{menu}</div><article><h1>{title}</h1>{first_half}<div><i>Advertisement</i> {line}</div>
+        <div data-ad-slot=1>{notice}</div><div><label>{line}</label><input type=email></div>{second_half}
+        <div><a rel=sponsored href=/>Buy</a> {line}</div><p><a href=/>Print</a> | <a href=/>Send</a></article>""",
+    "small print": """<div style="position: fixed"><p>{notice}<p>{notice}</div><div><h1>{line}</h1>{menu}</div>
+        <div><h1>{title}</h1>{article}</div><div class="z"><p>{notice}<p>&copy; {notice}</div>""",
+    "headline with its lead": """<div>{menu}</div><div class="top"><h1>{title}</h1>{lead}</div>
+        <article>{after_lead}</article><div>{line}{menu}</div>""",
 }
 
 
@@ -50,6 +62,8 @@ def page(layout, rng):
         article="".join(blocks),
         first_half="".join(blocks[: len(blocks) // 2]),
         second_half="".join(blocks[len(blocks) // 2 :]),
+        lead=blocks[0],
+        after_lead="".join(blocks[1:]),
         broken="<br><br>\n".join(marked),
         boxes="".join(f"<div>{paragraph}</div>" for paragraph in marked),
         menu="<ul>" + "".join(f'<li><a href="/">{prose(rng, 2)}</a>' for _ in range(6)) + "</ul>",
@@ -90,16 +104,26 @@ def test_densities_follow_the_published_formula():
         ("<article>first</article><article>other</article>", "first"),
         ("<nav>menu</nav><div><a href='/'>only a link</a></div><footer>small print</footer>", ""),
         ("<![broken]><p>a&#" + "9" * 5000 + ";b", "a\ufffdb"),
+        (f"<article><p>{'a' * 70}<ul><li><input type=checkbox>b</ul><p>see <a href=/>this", "a" * 70 + "\nb\nsee this"),
+        ("<article><h1>a</h1><div><p>short<form><input></form></div></article>", "a\nshort"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_small_pages(markup, text):
     assert main_text(markup) == text
 
 
+def test_the_heading_that_the_title_repeats_leads_to_the_article():
+    paragraph, remark = (prose(random.Random(words), words) for words in (20, 200))
+    site = "<title>Rain at last | Site</title><div><h1>Site</h1>" + "<a href=/>menu</a>" * 3
+    markup = f"{site}</div><div><h2>Rain at last</h2><p>{paragraph}<p>{paragraph}</div><article><p>{remark}</article>"
+    assert main_text(markup).split("\n") == ["Rain at last", paragraph, paragraph]
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
     assert main_text("<article>" + "<p><b>unclosed " * 20_000) == "\n".join(["unclosed"] * 20_000)
+    assert main_text("<article>" + "<h2>unclosed " * 20_000) == "\n".join(["unclosed"] * 20_000)
 
 
 @settings(max_examples=300, deadline=None, database=None)

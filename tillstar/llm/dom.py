@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -36,6 +36,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl",))),
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
     "tr": (("tr",), ("table",)),
+    **dict.fromkeys(HEADINGS, (HEADINGS, ())),
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -66,6 +67,16 @@ class Element:
             waiting.extend(reversed(found[-1].child_elements()))
         return found
 
+    def texts(self) -> Iterator[str]:
+        """The trimmed texts below this element, in page order, but for empty ones."""
+        waiting: list[Element | str] = [self]
+        while waiting:
+            item = waiting.pop()
+            if not isinstance(item, str):
+                waiting.extend(reversed(item.children))
+            elif item.strip():
+                yield item.strip()
+
     def path(self) -> list[Element]:
         """This element and all above it, up to the body."""
         found = [self]
@@ -75,7 +86,10 @@ class Element:
 
 
 def parse(html: str) -> Element:
-    """The body of a page, with character references decoded and without scripts, controls and hidden elements."""
+    """The body of a page, with character references decoded and without scripts, controls and hidden elements.
+
+    Its only attribute is the page's ``title``, if that has one.
+    """
     builder = _TreeBuilder()
     builder.feed(_ENDLESS_NUMBER.sub("\ufffd", _MARKED_SECTION.sub("<! [", html.removeprefix("\ufeff"))))
     builder.close()
@@ -112,6 +126,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self._open[-1].children.append(data)
+        if self._open[-1].tag == "title":
+            self.body.attributes.setdefault("title", " ".join(data.split()))
 
     def _innermost(self, tags: Iterable[str]) -> int:
         return max([self._depths[tag][-1] for tag in tags], default=0)

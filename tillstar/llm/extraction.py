@@ -6,16 +6,18 @@ have the largest sum. The lowest density on the path from there to the body is t
 style must reach it to count as further parts of the article, and lists of links inside the article go if they do not.
 
 Density cannot tell a long notice or reader comment from prose, so what a page marks as such, by name or by the
-shape of a comment thread, is removed first.
+shape of a comment thread, is removed first. Where the headline stands in a box of prose, the densest container is
+sought in that box, so that unmarked comments cannot take the place of a short article.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, dropwhile
+from itertools import chain, dropwhile, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,18 +29,26 @@ from tillstar.llm.tasks import Columns, map_blocks, whole_text
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle adslot adunit advert advertisement advertising advertorial adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo related replies reply respond responses share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget".split()
 )
 
 # First words of class names that describe an element instead of naming it, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# What adverts are labelled with, and how the heading of a thread counts its comments.
+_ADVERT_LABELS = frozenset("ad advert advertisement anzeige publicidad publicité sponsored werbung".split())
+_COMMENT_COUNT = re.compile(r"\d+ (comments?|replies|responses)|(comments|replies|responses) ?\(\d+\)", re.IGNORECASE)
+_OVERLAY_STYLE = re.compile(r"position\s*:\s*fixed", re.IGNORECASE)
+
 _LONGEST_BYLINE = 60
+_LONGEST_INSERT = 300
 _LONGEST_MASTHEAD = 500
 _LANDMARKS = ("article", "main")
+_SUBHEADINGS = HEADINGS - {"h1"}
 _LISTS = CONTAINERS.difference(["td"]).union(["ul", "ol"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -61,6 +71,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     body = parse(html)
+    _promote_headline(body)
     _remove_furniture(body)
     measures = measure(body)
     core = _article_around(measures[_marked_scope(body, measures)].densest, measures)
@@ -72,12 +83,16 @@ def main_text(html: str) -> str:
 
 @dataclass(slots=True)
 class Measure:
-    """Counts over the subtree of an element. ``densest`` is the container in it with the largest ``density_sum``."""
+    """Counts over the subtree of an element. ``densest`` is the container in it with the largest ``density_sum``.
+
+    ``paragraphs`` leaves out those that are no longer than a byline.
+    """
 
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     link_tags: int = 0
+    paragraphs: int = 0
     density: float = 0.0
     density_sum: float = 0.0
     densest: Element | None = None
@@ -87,6 +102,11 @@ class Measure:
         """The characters outside links."""
         return self.chars - self.link_chars
 
+    @property
+    def has_prose(self) -> bool:
+        """Whether there is more text than a headline with its summary and byline has."""
+        return self.paragraphs > 1 or self.plain_chars > _LONGEST_MASTHEAD
+
 
 Measures = dict[Element, Measure]
 
@@ -125,16 +145,28 @@ def _count(body: Element) -> Measures:
         own.chars += sum([len(child.strip()) for child in element.children if isinstance(child, str)])
         is_link = element.tag == "a" and "href" in element.attributes
         if is_link:
-            own.link_chars = own.chars
+            own.link_chars, own.paragraphs = own.chars, 0
+        own.paragraphs += element.tag == "p" and own.plain_chars > _LONGEST_BYLINE
         if element.parent:
             above = measures[element.parent]
             above.chars += own.chars
             above.link_chars += own.link_chars
             above.tags += own.tags + 1
             above.link_tags += own.link_tags + is_link
+            above.paragraphs += own.paragraphs
     return measures
 
 
+def _promote_headline(body: Element) -> None:
+    """Many sites keep ``h1`` for their name. A lesser heading counts as one if it makes up most of the page's title."""
+    title = body.attributes.get("title") or ""
+    headings = {each: " ".join(" ".join(each.texts()).split()) for each in body.subtree() if each.tag in HEADINGS}
+    named = [heading for heading, text in headings.items() if 2 * len(text) > len(title) and text in title]
+    if all(heading.tag != "h1" for heading in named):
+        for heading in named:
+            heading.tag = "h1"
+
+
 def _remove_furniture(body: Element) -> None:
     """Empty the marked elements. An article's own header keeps its headline, and a frame around the page stays."""
     counts = _count(body)
@@ -142,6 +174,7 @@ def _remove_furniture(body: Element) -> None:
     for element in counts:
         if element in leads or element.tag in ("h1", "main"):
             leads.update([element, element.parent])
+    headlines = Counter(lead.parent for lead in leads if lead)
 
     def is_frame(marked: Element) -> bool:
         """A form can enclose a whole page, and a class can name what stands beside the article in it."""
@@ -152,6 +185,12 @@ def _remove_furniture(body: Element) -> None:
             return 2 * own.plain_chars > page.plain_chars or own.plain_chars > _LONGEST_MASTHEAD
         return marked.tag == "form" and own.chars == page.chars and own.link_tags > 2
 
+    def heads_a_post(header: Element) -> bool:
+        """The site's own header belongs to the whole page, or shares a box with little but menus."""
+        own, box = counts[header], counts[header.parent]
+        has_text_beside = box.paragraphs > own.paragraphs or box.plain_chars - own.plain_chars > _LONGEST_MASTHEAD
+        return header in leads and box.chars < counts[body].chars and has_text_beside and headlines[header.parent] == 1
+
     waiting = [(child, False) for child in body.child_elements()]
     while waiting:
         element, in_article = waiting.pop()
@@ -160,7 +199,7 @@ def _remove_furniture(body: Element) -> None:
             element.children = []
         elif not marks or is_frame(element):
             waiting.extend((child, in_article or element.tag in _LANDMARKS) for child in element.child_elements())
-        elif in_article and marks == {"header"}:
+        elif marks == {"header"} and (in_article or heads_a_post(element)):
             element.children = [inner for inner in element.subtree() if inner.tag in HEADINGS][:1]
             for headline in element.children:
                 headline.parent = element
@@ -169,7 +208,10 @@ def _remove_furniture(body: Element) -> None:
 
 
 def _is_thread(element: Element, counts: Measures) -> bool:
-    """Whether an element is nothing but several posts, each of a short linked or dated byline and a block of text."""
+    """Whether an element is nothing but several posts, each of a short linked or dated byline and a block of text.
+
+    One whose heading counts comments is a thread in any shape.
+    """
 
     def filled_children(parent: Element) -> list[Element]:
         return [child for child in parent.child_elements() if counts[child].chars]
@@ -185,7 +227,10 @@ def _is_thread(element: Element, counts: Measures) -> bool:
 
     if element.tag not in _LISTS:
         return False
-    posts = [child for child in filled_children(element) if child.tag not in HEADINGS - {"h1"}]
+    children = filled_children(element)
+    if children and children[0].tag in _SUBHEADINGS and _COMMENT_COUNT.fullmatch(" ".join(children[0].texts())):
+        return True
+    posts = [child for child in children if child.tag not in _SUBHEADINGS]
     return len(posts) > 1 and all(map(is_post, posts))
 
 
@@ -197,15 +242,37 @@ def _furniture_marks(element: Element) -> set[str]:
             words = [word.lower() for word in _NAME_WORD.findall(name)]
             if words and words[0] not in _DESCRIBING_WORDS:
                 marks |= FURNITURE_WORDS.intersection(words)
+        if _is_set_apart(element):
+            marks.add("aside")
     return marks
 
 
+def _is_set_apart(element: Element) -> bool:
+    """Whether a box floats over the page, is the slot of an advert, or tells screen readers that it is no content."""
+    given = element.attributes
+    return element.tag in CONTAINERS and (
+        bool(_OVERLAY_STYLE.search(given.get("style") or ""))
+        or any(name.split("-")[:2] == ["data", "ad"] for name in given)
+        or given.get("aria-hidden") == "true"
+        or (given.get("aria-label") or "").lower() in FURNITURE_WORDS
+    )
+
+
 def _marked_scope(body: Element, measures: Measures) -> Element:
-    """The article that holds the page's headline, or else its main element, or else the whole body."""
+    """The article around the page's headline, else the smallest box of prose around it, else main or the body."""
+
+    def names_the_site(headline: Element) -> bool:
+        box = measures[headline.parent]
+        return headline.parent.tag != "article" and box.link_tags > 2 and not box.paragraphs and not box.has_prose
+
     filled = [element for element in reversed(measures) if measures[element].plain_chars]
-    around_headline = next((element.path() for element in filled if element.tag == "h1"), [])
-    articles = (element for element in around_headline if element.tag == "article")
-    return next(chain(articles, (element for element in filled if element.tag == "main")), body)
+    headlines = sorted((element for element in filled if element.tag == "h1"), key=names_the_site)
+    around = headlines[0].path()[:-1] if headlines else []
+    articles = (element for element in around if element.tag == "article")
+    mains = [element for element in filled if element.tag == "main"]
+    above_main = set(mains[0].path()) if mains else set()
+    boxes = (box for box in around if box.tag in CONTAINERS and measures[box].has_prose and box not in above_main)
+    return next(chain(articles, boxes, mains), body)
 
 
 def _article_around(densest: Element, measures: Measures) -> Element:
@@ -267,25 +334,33 @@ def _continues(element: Element, core: Element, measures: Measures, threshold: f
     style, own = core.attributes.get("class"), measures[element]
     if element.tag == core.tag and element.attributes.get("class") == style and (style or core.tag == "section"):
         return True
+    # A long lead can be denser than the marked article that it stands beside.
+    if element.tag == "article" and element.parent is core.parent and core.tag not in _LANDMARKS:
+        return measures[core].paragraphs == 1
     return (
         core.tag not in _LANDMARKS
         and own.densest is element
         and own.density >= threshold
         and 2 * _own_prose(element, measures) > own.plain_chars
-        and sum(child.tag in BLOCKS for child in element.child_elements()) > 1
+        and sum(child.tag in BLOCKS and child.tag not in HEADINGS for child in element.child_elements()) > 1
+        and own.has_prose
         and 2 * own.density_sum >= measures[core].density_sum
+        and not any(text.startswith(("©", "Copyright ©")) for text in element.texts())
     )
 
 
 def _with_headline(parts: list[Element], body: Element, measures: Measures) -> list[Element]:
-    """A headline often stands just outside the container of the paragraphs."""
+    """A headline often stands just outside the container of the paragraphs, alone or in a box with the first one."""
     if not parts or any(inner.tag == "h1" for inner in parts[0].subtree()):
         return parts
     in_order = body.subtree()
     earlier = in_order[: in_order.index(parts[0])]
     around = set(parts[0].path())
     headlines = [each for each in earlier if each.tag == "h1" and measures[each].plain_chars and each not in around]
-    return [*headlines[-1:], *parts]
+    if not headlines:
+        return parts
+    boxes = takewhile(lambda box: box not in around, headlines[-1].path())
+    return [next((box for box in boxes if measures[box].paragraphs), headlines[-1]), *parts]
 
 
 def _blocks(part: Element, measures: Measures, threshold: float) -> Iterator[str]:
@@ -302,9 +377,27 @@ def _blocks(part: Element, measures: Measures, threshold: float) -> Iterator[str
             waiting.extend(reversed(item.children))
         elif _is_mostly_links(item, measures[item]) and measures[item].density < threshold:
             waiting.append(None)
+        elif _is_insert(item, measures) and not any(inner.tag == "h1" for inner in item.subtree()):
+            waiting.append(None)
         else:
             waiting.extend([None, *reversed(item.children), None])
 
 
+def _is_insert(box: Element, measures: Measures) -> bool:
+    """Whether a small box among the article's paragraphs is labelled or linked as an advert, or asks for input."""
+    own, around = measures[box], measures[box.parent]
+    if box.tag not in _LISTS or not 0 < own.chars <= _LONGEST_INSERT or own.paragraphs == around.paragraphs:
+        return False
+    return next(box.texts()).lower().rstrip(":") in _ADVERT_LABELS or any(
+        inner.tag == "form"
+        or (inner.tag == "input" and inner.attributes.get("type") != "checkbox")
+        or "sponsored" in (inner.attributes.get("rel") or "")
+        for inner in box.subtree()
+    )
+
+
 def _is_mostly_links(element: Element, own: Measure) -> bool:
+    """A paragraph may link most of its words. It only counts if mere separators stand between several links."""
+    if element.tag == "p":
+        return own.link_tags > 1 and own.plain_chars < own.link_tags
     return element.tag in _LISTS and own.link_chars > own.plain_chars
