@@ -21,4 +21,5 @@ SELECT table_name, customer_id, entry, if(erased, NULL, first_name) AS first_nam
     if(erased, NULL, last_name) AS last_name, if(erased, NULL, email) AS email, state,
     if(erased AND table_name = 'dim_customers', false, has_valid_email) AS has_valid_email, erased,
     coalesce(order_count, 0) AS order_count
-FROM judged LEFT JOIN (SELECT customer_id, count(*) AS order_count FROM wh_orders GROUP BY customer_id) USING (customer_id)
+FROM judged
+LEFT JOIN (SELECT customer_id, count(*) AS order_count FROM wh_orders GROUP BY customer_id) USING (customer_id)
