@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, rows_of, run_sql
-from tillstar.llm import quality_classifier, queries
+from tillstar.llm import quality_classifier, queries, word_model
 from tillstar.llm.arrays import offsets_of, run_sums
 from tillstar.llm.bands import Band, judge
 from tillstar.llm.kneser_ney import COUNTS, Grams, HashArrays, discounts, estimate
@@ -67,22 +68,54 @@ def test_summed_weights_equal_the_recursion_which_is_a_distribution(frame):
     assert sum(textbook.probability((0, 1, 0, last)) for last in [*range(30), "end"]) == pytest.approx(1)
 
 
-def test_the_sharded_join_equals_the_recursion(documents, configure, odd_texts):
+@pytest.mark.parametrize(("order", "tasks"), [(3, 60), (4, 1)])
+def test_the_sharded_join_equals_the_recursion(documents, configure, odd_texts, order, tasks):
     rng = random.Random(11)
-    trusted = [prose(rng, 80) for _ in range(30)]
-    coder, model = quality_classifier.train(documents(trusted), order=3, vocabulary_size=40)
+    trusted = [*(prose(rng, 80) for _ in range(40)), "", "so so so so"]
+    model = word_model.train(documents(trusted), order, shard_size=300)
 
-    def symbols(text):
-        return coder.encode(pa.array([text or ""]))[0].tolist()
+    def words(text):
+        return (text or "").encode().split()
+
+    def shapes(some):
+        return word_model.shapes(pa.array(some, pa.string())).tolist()
+
+    vocabulary = {word for text in trusted for word in words(text)}
+    textbook, by_shape = TextbookModel(map(words, trusted), order, len(vocabulary) + 1), Counter(shapes([*vocabulary]))
+
+    def score(text):
+        heard = ["echo" if at > 1 and word == text[at - 1] == text[at - 2] else word for at, word in enumerate(text)]
+        unseen = [word if word == "echo" else kind for word, kind in zip(heard, shapes(text)) if word not in vocabulary]
+        return textbook.score(heard) + sum(math.log10((by_shape[kind] + 1) / (len(vocabulary) + 97)) for kind in unseen)
 
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
-    texts, textbook = [*odd_texts, *trusted[:5]], TextbookModel(map(symbols, trusted), 3, coder.symbols)
-    found = quality_classifier.perplexities(documents(texts), coder, model, tasks=60, shard_size=300)
-    assert model.size > 900
-    expected = [(n, len(coded) + 1, textbook.score(coded)) for n, coded in enumerate(map(symbols, texts))]
+    texts = [*odd_texts, *trusted[:5], trusted[-1], "", "", ""]
+    found = word_model.perplexities(documents(texts), model, tasks)
+    assert model.shards > 3 and model.vocabulary_size == len(vocabulary) > 1000
+    expected = [(n, len(text) + 1, score(text)) for n, text in enumerate(map(words, texts))]
     assert_rows(found.drop("perplexity"), expected)
 
 
+def test_lower_case_gibberish_and_keyword_spam_are_rejected(spark, frame, medium_shop):
+    rng, given = random.Random(13), rows_of(medium_shop, "documents")
+    good = {label["doc_id"] for label in rows_of(medium_shop, "labels") if label["quality"] == 1}
+    seen = Counter(word for row in given if row["doc_id"] in good for word in row["text"].split())
+    uncommon = [word for word, _ in seen.most_common()[5000:] if word.isalpha() and word.islower()]
+    # The keyboard mash and the spam are made up for the test.
+    junk = [
+        " ".join("".join(rng.choices("asdfghjkl", k=rng.randint(4, 9))) for _ in range(200)),
+        " ".join(rng.choices("cheap pills casino bonus loans online winner discount".split(), k=200)),
+        "cheap pills casino bonus " * 50,
+        " ".join(rng.sample(uncommon, 20) * 10),
+    ]
+    langs = sorted({row["lang"] for row in given})
+    rows = [(-n, text, lang) for n, (text, lang) in enumerate(product(junk, langs), 1)]
+    docs = queries.table(spark, medium_shop, "documents").select("doc_id", "text", "lang")
+    docs = docs.union(frame(rows, "doc_id long, text string, lang string"))
+    verdicts = quality_classifier.classify(docs, queries.trusted_documents(spark, medium_shop))
+    assert_rows(verdicts.where("doc_id < 0").select("doc_id", "kept"), [(row[0], False) for row in rows])
+
+
 def test_each_language_has_its_own_band_and_a_rare_one_that_of_all(frame):
     good = [(lang, 10, float(scale * n), True) for lang, scale in (("a", 1), (None, 100)) for n in range(11, 31)]
     asked = [(lang, 10, perplexity, False) for lang in ("a", None, "rare") for perplexity in (5.0, 20.0, 2000.0, 1e4)]

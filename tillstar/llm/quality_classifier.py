@@ -1,70 +1,29 @@
 """Telling good documents from junk by their perplexity under a word model of trusted text.
 
-The model is interpolated modified Kneser-Ney over the frequent words of the trusted text. Any other word stands for
-its shape, such as "lower case, medium length, ends in a comma". A rare but well-formed word thus costs little, which
-keeps unusual topics, while shouting, symbols and word lists cost a lot.
-
-The model is never collected or broadcast. It is cut into shards by the last two words of an n-gram, so that an n-gram
-lies with all its suffixes (Brants et al., 2007), and the n-grams of the documents are joined to the shards.
+The model is interpolated modified Kneser-Ney over every word of the text that it learns from; see ``word_model``. An
+unseen word costs more than any seen one, so gibberish and lists of rare words have a high perplexity. A low one is no
+sign of junk: the learned documents and their copies have the lowest of all.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import owners, run_offsets, scramble
 from tillstar.llm.bands import Band, judge
-from tillstar.llm.kneser_ney import COUNTS, Grams, HashArrays, Model, estimate
-from tillstar.llm.packets import Packet, gaps, receive, scatter, send_from_blocks
 from tillstar.llm.sampling import sample_evenly
-from tillstar.llm.tasks import Columns, freeing_shuffles, map_blocks, texts
-from tillstar.llm.words import Words
+from tillstar.llm.tasks import freeing_shuffles
+from tillstar.llm.word_model import perplexities, train
 from tillstar.operators.joins import flag_known
 from tillstar.sources.scratch import discard, materialize, materialize_measuring
 
-# Of a word without its outer punctuation: case, length, other characters than letters, and how the word ends.
-_SHAPES = (4, 4, 2, 3)
-_LENGTH_STEPS = (4, 7, 12)
-_OUTER_PUNCTUATION = ".,;:!?\"'()"
-
 # One in so many sampled documents is not learned from, so that some trusted text is always left for the quantiles.
 _HELD_BACK = 4
 
 # A task joins as many n-grams as this many documents have, which far outweighs its copy of a shard.
 _DOCUMENTS_PER_TASK = 5000
-_COPIES_PER_TASK = 8
-
-
-@dataclass(frozen=True)
-class WordCoder:
-    """Turns a frequent word into a symbol of its own, and any other into its shape or, if just said, into an echo."""
-
-    frequent: tuple[str, ...]
-
-    @property
-    def symbols(self) -> int:
-        """The number of different symbols."""
-        return len(self.frequent) + math.prod(_SHAPES) + 1
-
-    def encode(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of each text, and their offsets."""
-        words = Words.of(block)
-        own = pc.index_in(words.distinct, pa.array(self.frequent, pa.string())).fill_null(-1).to_numpy()
-        symbols = np.where(own >= 0, own, len(self.frequent) + _shapes(words.distinct))[words.index]
-        is_echo = symbols >= len(self.frequent)
-        is_echo[run_offsets(words.index, owners(words.offsets))[:-1]] = False
-        return np.where(is_echo, self.symbols - 1, symbols), words.offsets
 
 
 def classify(
@@ -73,7 +32,6 @@ def classify(
     *,
     band: Band = Band(lower_quantile=None, margin=2.0, allowance=8.0),
     order: int = 3,
-    vocabulary_size: int = 1000,
     max_trusted_documents: int = 10_000,
 ) -> DataFrame:
     """For each ``doc_id`` of rows with ``text`` and ``lang``: ``perplexity``, ``max_perplexity`` and ``kept``.
@@ -88,121 +46,14 @@ def classify(
     known, found = materialize_measuring(marked, "languages", documents=F.count("*"))
     sample = materialize(sample_evenly(docs, known.where("is_trusted"), "lang", max_trusted_documents), "trusted")
     learned = sample.where(F.pmod(F.xxhash64("text"), F.lit(_HELD_BACK)) != 0)
-    coder, model = train(learned, order, vocabulary_size)
+    model = train(learned, order)
 
     facts = flag_known(known, learned, "doc_id", "is_learned").withColumnRenamed("doc_id", "id")
-    measured = perplexities(docs, coder, model, tasks=math.ceil(found["documents"] / _DOCUMENTS_PER_TASK))
+    measured = perplexities(docs, model, tasks=math.ceil(found["documents"] / _DOCUMENTS_PER_TASK))
     with freeing_shuffles(docs.sparkSession):
         scored = materialize(measured.join(facts, F.expr("doc_id <=> id")), "perplexities")
-    discard(known, sample, model.weights)
+    discard(known, sample, measured)
+    model.discard()
     return judge(scored, F.col("is_trusted") & ~F.col("is_learned"), band).select(
         "doc_id", "lang", "n_tokens", "perplexity", "max_perplexity", F.col("in_band").alias("kept")
     )
-
-
-def train(trusted_docs: DataFrame, order: int, vocabulary_size: int) -> tuple[WordCoder, Model]:
-    """The ``vocabulary_size`` most frequent words of these texts, ties in alphabetical order, and a model over them."""
-
-    def count_words(block: pa.RecordBatch) -> Columns:
-        words = Words.of(block["text"])
-        return {"word": words.distinct, "count": np.bincount(words.index, minlength=len(words.distinct))}
-
-    rows = texts(trusted_docs).select("text")
-    totals = map_blocks(rows, count_words, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = totals.orderBy(F.desc("count"), "word").limit(vocabulary_size).collect()
-    coder = WordCoder(tuple(row["word"] for row in frequent))
-    grams = Grams(order, coder.symbols)
-    return coder, estimate(map_blocks(rows, lambda block: grams.count(*coder.encode(block["text"])), COUNTS), grams)
-
-
-def perplexities(docs: DataFrame, coder: WordCoder, model: Model, tasks: int, shard_size: int = 100_000) -> DataFrame:
-    """``n_tokens``, ``log10_probability`` and ``perplexity`` for each ``doc_id``. The end of a text is a token.
-
-    A shard has about ``shard_size`` n-grams. It is copied to as many lanes as it takes to make ``tasks`` tasks, and
-    each block of documents uses one lane, so even the most common n-gram is shared out as the corpus grows.
-    """
-    shards = max(math.ceil(model.size / shard_size), 1)
-    layout = _Layout(model.grams, shards, lanes=max(math.ceil(tasks / shards), 1))
-    packets = [
-        layout.copy_to_lanes(send_from_blocks(model.weights, layout.send_weights)),
-        send_from_blocks(texts(docs), partial(layout.send_occurrences, coder)),
-    ]
-    partial_sums = receive(packets, layout.join_shard, "doc_id long, n_tokens long, weight double")
-    n_tokens = F.sum("n_tokens")
-    # Sums of decimals do not depend on the order in which the shards answer.
-    log10_probability = F.sum(F.col("weight").cast("decimal(28, 12)")).cast("double") + n_tokens * model.per_token
-    return partial_sums.groupBy("doc_id").agg(
-        n_tokens.alias("n_tokens"),
-        log10_probability.alias("log10_probability"),
-        F.pow(10.0, -log10_probability / n_tokens).alias("perplexity"),
-    )
-
-
-@dataclass(frozen=True)
-class _Layout:
-    grams: Grams
-    shards: int
-    lanes: int
-
-    def send_weights(self, sender: int, block: pa.RecordBatch) -> Iterator[Packet]:
-        """A shard gets its n-grams, and all unigrams, of which there is one per symbol."""
-        grams, weights = block["gram"].to_numpy(), block["weight"].to_numpy()
-        is_unigram, home = grams == self.grams.suffix(grams, 1), self._shard_of(grams)
-        for shard in range(self.shards):
-            wanted = is_unigram | (home == shard)
-            yield Packet.of("model", shard, sender, grams[wanted], weights[wanted])
-
-    def copy_to_lanes(self, packets: DataFrame) -> DataFrame:
-        """The copies are made in two steps, or the few tasks that read the model would have to write all of them."""
-        stride, first = max(math.isqrt(self.lanes), _COPIES_PER_TASK), F.col("first")
-        lanes = F.sequence(first, F.least(first + stride, F.lit(self.lanes)) - 1)
-        return (
-            packets.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1), F.lit(stride))))
-            .repartition("to", "sender", "first")
-            .withColumn("lane", F.explode(lanes))
-            .withColumn("to", F.col("lane") * self.shards + F.col("to"))
-            .select(*packets.columns)
-        )
-
-    def send_occurrences(self, coder: WordCoder, sender: int, block: pa.RecordBatch) -> Iterator[Packet]:
-        """Each shard gets the block's sorted n-grams that belong to it, each with the row that it occurs in."""
-        grams, offsets = self.grams.of_texts(*coder.encode(block["text"]))
-        home = self._shard_of(grams)
-        order = np.argsort(grams)
-        order = order[np.argsort(home[order], kind="stable")]
-        grams, rows = grams[order], owners(offsets)[order]
-        ids = block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy(zero_copy_only=False)
-        lane = int(scramble(np.array([sender]))[0]) % self.lanes
-        addresses = home[order].astype(np.int64) + lane * self.shards
-        return scatter("text", addresses, sender, lambda run: (gaps(grams[run]), rows[run], gaps(ids[0]), ids[1]))
-
-    def join_shard(self, _: int, packets: Iterator[Packet]) -> Iterator[Columns]:
-        """The model arrives first and is held. The documents stream past it."""
-        shard = HashArrays(np.zeros(0, np.int64), np.zeros(0))
-        for kind, arrived in groupby(packets, attrgetter("kind")):
-            if kind == "model":
-                shard = HashArrays(*map(np.concatenate, zip(*(packet.arrays() for packet in arrived))))
-                continue
-            for gram_gaps, rows, id_gaps, id_is_null in (packet.arrays() for packet in arrived):
-                grams = np.cumsum(gram_gaps)
-                runs = run_offsets(grams)
-                weights = np.repeat(shard.weigh(self.grams, grams[runs[:-1]]), np.diff(runs))
-                yield {
-                    "doc_id": pa.array(np.cumsum(id_gaps), mask=id_is_null),
-                    "n_tokens": np.bincount(rows[self.grams.predicts(grams)], minlength=len(id_gaps)),
-                    "weight": np.bincount(rows, weights, len(id_gaps)),
-                }
-
-    def _shard_of(self, grams: np.ndarray) -> np.ndarray:
-        return (scramble(self.grams.suffix(grams, 2)) % self.shards).astype(np.min_scalar_type(self.shards))
-
-
-def _shapes(words: pa.Array) -> np.ndarray:
-    def holds(condition: pa.Array) -> np.ndarray:
-        return condition.to_numpy(zero_copy_only=False)
-
-    bare, last = pc.utf8_trim(words, _OUTER_PUNCTUATION), pc.utf8_slice_codeunits(words, -1)
-    case = np.select([holds(test(bare)) for test in (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper)], [1, 2, 3])
-    length = np.digitize(pc.utf8_length(bare).to_numpy(), _LENGTH_STEPS)
-    ending = np.select([holds(pc.is_in(last, pa.array(list(marks)))) for marks in (",;:", ".!?")], [1, 2])
-    return np.ravel_multi_index((case, length, holds(pc.utf8_is_alpha(bare)), ending), _SHAPES)
