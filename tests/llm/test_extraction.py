@@ -120,6 +120,23 @@ def test_the_heading_that_the_title_repeats_leads_to_the_article():
     assert main_text(markup).split("\n") == ["Rain at last", paragraph, paragraph]
 
 
+@pytest.mark.parametrize(
+    ("layout", "opening"),
+    [
+        ("<article><h1>Teaser</h1><p>{other}</article><div><h1>Title</h1>{story}</div>", ["Title"]),
+        ("<article><h1>Teaser</h1><p>{other}<p>{other}</article><div><h1>Title</h1>{story}</div>", ["Title"]),
+        ("<article><h1>Title</h1><p>Lead</article><div>{story}</div>", ["Title", "Lead"]),
+        ("<article><h1>Title</h1><p>Lead</article><div>{story}</div><section>{posts}</section>", ["Title", "Lead"]),
+    ],
+    ids=["teaser", "long teaser", "lead", "lead and denser thread"],
+)
+def test_a_denser_story_outside_the_marked_article_is_found(layout, opening):
+    rng = random.Random(1)
+    paragraphs, posts = [prose(rng, 60) for _ in range(6)], f"<article><p>{prose(rng, 900)}</article>" * 4
+    body = layout.format(other=prose(rng, 20), story="".join(f"<p>{each}</p>" for each in paragraphs), posts=posts)
+    assert main_text("<div>" + "<a href=/>menu</a>" * 5 + "</div>" + body).split("\n") == opening + paragraphs
+
+
 def test_very_deep_and_very_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep" + "</span>" * 20_000) == "deep"
     assert main_text("<article>" + "<p><b>unclosed " * 20_000) == "\n".join(["unclosed"] * 20_000)

@@ -7,7 +7,8 @@ style must reach it to count as further parts of the article, and lists of links
 
 Density cannot tell a long notice or reader comment from prose, so what a page marks as such, by name or by the
 shape of a comment thread, is removed first. Where the headline stands in a box of prose, the densest container is
-sought in that box, so that unmarked comments cannot take the place of a short article.
+sought in that box first, so that unmarked comments cannot take the place of a short article. A story anywhere else in
+the body wins if it far outweighs that container.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ _ADVERT_LABELS = frozenset("ad advert advertisement anzeige publicidad publicit
 _COMMENT_COUNT = re.compile(r"\d+ (comments?|replies|responses)|(comments|replies|responses) ?\(\d+\)", re.IGNORECASE)
 _OVERLAY_STYLE = re.compile(r"position\s*:\s*fixed", re.IGNORECASE)
 
+# How many times the density sum of a marked article of several paragraphs a story elsewhere must exceed.
+_FAR_DENSER = 2
+
 _LONGEST_BYLINE = 60
 _LONGEST_INSERT = 300
 _LONGEST_MASTHEAD = 500
@@ -74,7 +78,7 @@ def main_text(html: str) -> str:
     _promote_headline(body)
     _remove_furniture(body)
     measures = measure(body)
-    core = _article_around(measures[_marked_scope(body, measures)].densest, measures)
+    core = _core(body, measures)
     threshold = min(measures[element].density for element in core.path())
     parts = _with_headline(list(_parts(body, core, measures, threshold)), body, measures)
     lines = (" ".join(block.split()) for part in parts for block in _blocks(part, measures, threshold))
@@ -258,6 +262,41 @@ def _is_set_apart(element: Element) -> bool:
     )
 
 
+def _core(body: Element, measures: Measures) -> Element:
+    """The marked article, unless it is outweighed by a story, as a teaser or a mere headline with its lead is."""
+    densest = measures[_marked_scope(body, measures)].densest
+    marked = _article_around(densest, measures)
+    is_lead = marked.tag == "article" and measures[marked].paragraphs <= 1
+    to_beat = measures[densest].density_sum * (1 if is_lead else _FAR_DENSER)
+    rivals, is_later = [], False
+    for box, own in reversed(measures.items()):
+        is_later |= box is marked
+        if box.tag in CONTAINERS and own.density_sum > to_beat and own.has_prose:
+            rivals.append((box, is_later))
+    for box, is_later in sorted(rivals, key=lambda rival: -measures[rival[0]].density_sum):
+        if marked not in box.path() and (is_later or _has_heading(box, "h1")) and _is_story(box, measures):
+            return _article_around(box, measures)
+    return marked
+
+
+def _is_story(box: Element, measures: Measures) -> bool:
+    """Whether a box of prose is neither small print, nor an untitled post, nor an untitled run of posts."""
+    if _is_small_print(box) or any(each.tag == "article" and not _has_heading(each, "h1", "h2") for each in box.path()):
+        return False
+    children = box.child_elements()
+    posts = (each for each in children if each.tag in _LISTS and BLOCKS & {part.tag for part in each.child_elements()})
+    in_posts = sum(measures[post].plain_chars for post in posts)
+    return 2 * in_posts < measures[box].plain_chars or any(child.tag == "h1" for child in children)
+
+
+def _has_heading(box: Element, *tags: str) -> bool:
+    return any(inner.tag in tags for inner in box.subtree())
+
+
+def _is_small_print(box: Element) -> bool:
+    return any(text.startswith(("©", "Copyright ©")) for text in box.texts())
+
+
 def _marked_scope(body: Element, measures: Measures) -> Element:
     """The article around the page's headline, else the smallest box of prose around it, else main or the body."""
 
@@ -345,7 +384,7 @@ def _continues(element: Element, core: Element, measures: Measures, threshold: f
         and sum(child.tag in BLOCKS and child.tag not in HEADINGS for child in element.child_elements()) > 1
         and own.has_prose
         and 2 * own.density_sum >= measures[core].density_sum
-        and not any(text.startswith(("©", "Copyright ©")) for text in element.texts())
+        and not _is_small_print(element)
     )
 
 
@@ -360,7 +399,7 @@ def _with_headline(parts: list[Element], body: Element, measures: Measures) -> l
     if not headlines:
         return parts
     boxes = takewhile(lambda box: box not in around, headlines[-1].path())
-    return [next((box for box in boxes if measures[box].paragraphs), headlines[-1]), *parts]
+    return [next((box for box in boxes if measures[box].paragraphs or box.tag == "article"), headlines[-1]), *parts]
 
 
 def _blocks(part: Element, measures: Measures, threshold: float) -> Iterator[str]:
