@@ -60,16 +60,20 @@ def test_packets_restore_their_arrays():
         assert restored.dtype == given.dtype and restored.tolist() == given.tolist()
 
 
+def with_contexts(text):
+    return zip(pairwise(["", "", *text.split()]), [*text.split(), ""])
+
+
 def scores_by_reseating_customers(learned, asked, sampler, sweeps=400):
     """The textbook chain on one machine: take each customer from their table and seat them again."""
     rng, tables = random.Random(0), {}
-    customers = [pair for text in learned for pair in pairwise(["", *text.split(), ""])]
+    customers = [pair for text in learned for pair in with_contexts(text)]
     uniform = 1 / (len({word for _, word in customers}) + 1)
 
     def weights(context, word):
-        """Of each table that serves the word and of a new one, and their common divisor. The root is None."""
-        process, own = sampler.root if context is None else sampler.contexts, tables.setdefault(context, {})
-        in_parent = uniform if context is None else probability(None, word)
+        """Of each table that serves the word and of a new one, and their common divisor. The root is ()."""
+        process, own = sampler.root if not context else sampler.contexts, tables.setdefault(context, {})
+        in_parent = uniform if not context else probability(context[1:], word)
         opening = (process.strength + process.discount * sum(map(len, own.values()))) * in_parent
         joining = [size - process.discount for size in own.setdefault(word, [])]
         return [*joining, opening], process.strength + sum(map(sum, own.values()))
@@ -85,8 +89,8 @@ def scores_by_reseating_customers(learned, asked, sampler, sweeps=400):
             sizes[at] += 1
             return
         sizes.append(1)
-        if context is not None:
-            seat(None, word)
+        if context:
+            seat(context[1:], word)
 
     def unseat(context, word):
         sizes = tables[context][word]
@@ -94,10 +98,10 @@ def scores_by_reseating_customers(learned, asked, sampler, sweeps=400):
         sizes[at] -= 1
         if not sizes[at]:
             del sizes[at]
-            if context is not None:
-                unseat(None, word)
+            if context:
+                unseat(context[1:], word)
 
-    totals = dict.fromkeys((pair for text in asked for pair in pairwise(["", *text.split(), ""])), 0.0)
+    totals = dict.fromkeys((pair for text in asked for pair in with_contexts(text)), 0.0)
     for customer in customers:
         seat(*customer)
     for _ in range(sweeps):
@@ -105,7 +109,7 @@ def scores_by_reseating_customers(learned, asked, sampler, sweeps=400):
             unseat(*customer)
             seat(*customer)
         totals = {pair: total + probability(*pair) / sweeps for pair, total in totals.items()}
-    return [sum(np.log10(totals[pair]) for pair in pairwise(["", *text.split(), ""])) for text in asked]
+    return [sum(np.log10(totals[pair]) for pair in with_contexts(text)) for text in asked]
 
 
 def test_the_sharded_chain_agrees_with_reseating_customers_one_by_one(documents, small_blocks):
@@ -121,6 +125,13 @@ def test_the_sharded_chain_agrees_with_reseating_customers_one_by_one(documents,
     assert rows[0].perplexity < 2 < 20 < rows[1].perplexity
 
 
+def test_a_word_is_predicted_from_the_two_before_it(documents):
+    asked = ["a x b", "a x d"]
+    found = score_documents(documents(asked + ["a x b", "c x d"] * 30), F.col("doc_id") >= len(asked), SHORT_CHAIN)
+    seen, crossed = sorted(found.where("NOT learned").collect())
+    assert seen.score > crossed.score + 1
+
+
 def test_a_context_with_half_of_all_tokens_is_dealt_over_the_shards(spark):
     rows = spark.range(0, 4000, 1, 2).selectExpr("id AS doc_id", "concat('the ', id) AS text", "true AS learned")
     packets = build_index(rows, shard_tokens=1000).shards.take("bigrams").collect()

@@ -1,9 +1,9 @@
-"""A sharded index of all words and bigrams of a corpus, with the way back from each bigram to its occurrences.
+"""A sharded index of a corpus's words, bigrams and trigrams, with the way back from each trigram to its occurrences.
 
 There are three kinds of address. A *block* holds some documents. A *part* of the vocabulary holds the words whose
 hash falls into its range, and numbers them. A *shard* holds the bigrams of some first words, their *contexts*; those
-of a very common context are dealt over several shards. A block mentions each distinct word or bigram once, however
-often it occurs there, so no key is hot, and nothing is collected or broadcast.
+of a very common context are dealt over several shards. A trigram lies with the bigram that it ends in. A block mentions
+each distinct word or trigram once, however often it occurs there, and nothing is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ class BigramIndex:
     * ``blocks`` has ``documents`` and ``occurrences``; see ``Documents``.
     * ``shards`` has ``bigrams`` and ``askers``; see ``Shard``. It also has for each part and shard a ``menu``, with
       the gaps between the ranks that the shard has as contexts and as second words, and in ``tables`` the number of
-      learned bigrams for each of those.
+      learned bigrams for each of those. ``trigrams``, ``histories`` and ``history-tables`` are the same one level up;
+      see ``Trigrams``.
     """
 
     parts: Stored
@@ -97,11 +98,13 @@ class Shard:
             ranks = (numbers[run] % (1 << _RANK_BITS) for numbers, run in zip((self.contexts, self.words), runs))
             yield Packet.of("menu", part, number, *map(gaps, ranks))
 
-    def report_tables(self, number: int, tables: np.ndarray) -> Iterator[Packet]:
-        """Tell each part the sums of an amount per bigram, by context and by second word."""
+    def report_tables(self, number: int, tables: np.ndarray, *more: np.ndarray) -> Iterator[Packet]:
+        """Tell each part the sums of the tables by context and by second word, and of ``more`` amounts by context."""
         sums = tally(self.context, tables, len(self.contexts)), tally(self.word, tables, len(self.words))
-        for part, runs in self._runs_by_part():
-            yield Packet.of("tables", part, number, *(amounts[run] for amounts, run in zip(sums, runs)))
+        others = [np.bincount(self.context, amounts).astype(amounts.dtype) for amounts in more]
+        for part, (contexts, words) in self._runs_by_part():
+            by_context = (amounts[contexts] for amounts in others)
+            yield Packet.of("tables", part, number, sums[0][contexts], sums[1][words], *by_context)
 
     def _runs_by_part(self) -> Iterator[tuple[int, list[slice]]]:
         parts = self.contexts >> _RANK_BITS, self.words >> _RANK_BITS
@@ -109,8 +112,38 @@ class Shard:
             yield part, [slice(*np.searchsorted(each, [part, part + 1])) for each in parts]
 
 
+@dataclass(frozen=True)
+class Trigrams:
+    """Trigram ``i`` ends in the shard's ``bigram[i]``, and its first two words are the restaurant ``history[i]``.
+
+    The ``shared`` histories have dishes in other shards too, and are summed up in their ``parts``.
+    """
+
+    bigram: np.ndarray
+    shared: np.ndarray
+    parts: np.ndarray
+    history: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def read(cls, inbox: Inbox) -> Trigrams:
+        """From their ``trigrams`` packet."""
+        *ascending, history, counts = inbox.joined("trigrams")
+        return cls(*map(np.cumsum, ascending), history, counts)
+
+    def packet(self, number: int) -> Packet:
+        """As a ``trigrams`` packet to their shard."""
+        ascending = map(gaps, (self.bigram, self.shared, self.parts))
+        return Packet.of("trigrams", number, number, *ascending, self.history, self.counts)
+
+    def report_tables(self, number: int, tables: np.ndarray) -> Iterator[Packet]:
+        """Tell each part the customers and tables of its shared histories."""
+        sums = [tally(self.history, amounts, 0)[self.shared] for amounts in (self.counts, tables)]
+        return scatter("history-tables", self.parts, number, lambda run: (amounts[run] for amounts in sums))
+
+
 def answer_askers(number: int, inbox: Inbox, values: np.ndarray) -> Iterator[Packet]:
-    """Send each block in a shard's ``askers`` packet the ``values`` of the bigrams that occur in it."""
+    """Send each block in a shard's ``askers`` packet the ``values`` of the trigrams that occur in it."""
     blocks, *wanted = inbox.joined("askers")
     for block, place_gaps in zip(blocks, wanted):
         yield Packet.of("answers", block, number, values[np.cumsum(place_gaps)])
@@ -178,29 +211,47 @@ def _list_bigrams(shards: int, block: int, inbox: Inbox) -> Iterator[Packet]:
     by_number = np.argsort(numbers)
     numbers, spread, stream = numbers[by_number], spread[by_number], inverse(by_number)[stream]
     pairs, places = np.unique(np.roll(stream, 1).astype(np.int64) * len(numbers) + stream, return_inverse=True)
-    counts = np.bincount(places[np.repeat(learned, n_tokens)], minlength=len(pairs))
     context, word = np.divmod(pairs, len(numbers))
     luck = (scramble(numbers) >> 2).astype(np.int64)
     shard = ((luck[context] + luck[word] % spread[context]) % shards).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
-    yield Packet.of("occurrences", block, block, inverse(order)[places])
+    earlier = np.roll(stream, 2)
+    earlier[offsets[:-1]] = stream[-1]
+    triples, places = np.unique(inverse(order)[places].astype(np.int64) * len(numbers) + earlier, return_inverse=True)
+    counts = np.bincount(places[np.repeat(learned, n_tokens)], minlength=len(triples))
+    pair, first = order[triples // len(numbers)], numbers[triples % len(numbers)]
+    second, third, is_spread = numbers[context[pair]], numbers[word[pair]], spread[context[pair]] > 1
+    yield Packet.of("occurrences", block, block, places)
     yield from scatter(
         "counts",
-        shard[order],
+        shard[pair],
         block,
-        lambda run: (gaps(numbers[context[order[run]]]), numbers[word[order[run]]], counts[order[run]]),
+        lambda run: (gaps(second[run]), third[run], first[run], is_spread[run], counts[run]),
     )
 
 
 def _merge_counts(number: int, inbox: Inbox) -> Iterator[Packet]:
     asked = inbox.by_sender("counts")
-    context_gaps, second_words, counts = zip(*asked.values())
-    contexts, context = factorize(np.concatenate([np.cumsum(each) for each in context_gaps]))
-    words, word = factorize(np.concatenate(second_words))
+    blocks, ends = np.array(list(asked)), offsets_of([len(arrays[0]) for arrays in asked.values()])[1:-1]
+    columns = list(zip(*asked.values()))
+    asked.clear()
+    contexts, context = factorize(np.concatenate([np.cumsum(each) for each in columns.pop(0)]))
+    (words, word), (firsts, first) = (factorize(np.concatenate(columns.pop(0))) for _ in range(2))
+    is_spread, counts = np.bincount(context, np.concatenate(columns.pop(0))) > 0, np.concatenate(columns.pop(0))
     pairs, places = np.unique(context.astype(np.int64) * len(words) + word, return_inverse=True)
-    shard = Shard(contexts, words, *np.divmod(pairs, len(words)), tally(places, np.concatenate(counts), len(pairs)))
-    wanted = np.split(places, offsets_of(list(map(len, counts)))[1:-1])
+    shard = Shard(contexts, words, *np.divmod(pairs, len(words)), tally(places, counts, len(pairs)))
+    triples, places = np.unique(places * len(firsts) + first, return_inverse=True)
     yield shard.packet(number)
-    yield Packet.of("askers", number, number, np.array(list(asked)), *map(gaps, wanted))
+    yield Packet.of("askers", number, number, blocks, *map(gaps, np.split(places, ends)))
     yield from shard.report_menu(number)
-    yield from shard.report_tables(number, np.minimum(shard.counts, 1))
+
+    bigram, first = np.divmod(triples, len(firsts))
+    histories, history = np.unique(first * len(contexts) + shard.context[bigram], return_inverse=True)
+    shared = np.flatnonzero(is_spread[histories % len(contexts)])
+    first, second = firsts[histories[shared] // len(contexts)], contexts[histories[shared] % len(contexts)]
+    trigrams = Trigrams(bigram, shared, first >> _RANK_BITS, history, tally(places, counts, len(triples)))
+    yield trigrams.packet(number)
+    yield from scatter("histories", trigrams.parts, number, lambda run: (gaps(first[run]), second[run]))
+    yield from trigrams.report_tables(number, np.minimum(trigrams.counts, 1))
+    customers = tally(bigram, trigrams.counts > 0, 0)
+    yield from shard.report_tables(number, np.minimum(customers, 1), customers, customers.astype(np.float32))

@@ -1,12 +1,15 @@
 """Scoring documents with a hierarchical Pitman-Yor language model of the corpus itself (Teh, 2006).
 
-Each word is the context of a restaurant whose customers are the tokens that follow it. All these restaurants share one
-parent, the root, which gets a customer for each of their tables and falls back on a uniform choice among the learned
-words and one unknown word.
+Each pair of words is the history of a restaurant whose customers are the tokens that follow it. Its parent, which gets
+a customer for each of its tables, is the restaurant of its last word. Those in turn share one parent, the root, which
+falls back on a uniform choice among the learned words and one unknown word.
 
-A Gibbs sweep has two distributed steps. The shards reseat every bigram, given each context's eagerness and each word's
-share of the root. The parts of the vocabulary add up the tables, reseat the root and draw those two anew. Only three
-sums per sweep are collected. A token's probability is the mean of its predictive probabilities after the last sweeps.
+A Gibbs sweep has two distributed steps. The shards reseat every trigram and then every bigram, given each restaurant's
+eagerness and each word's share of the parent. The parts of the vocabulary add up the tables, reseat the root and draw
+anew what the shards have in common.
+
+Only three sums per sweep are collected. A token's probability is the mean of its predictive probabilities after the
+last sweeps.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.bigrams import BigramIndex, Documents, Shard, answer_askers, build_index
+from tillstar.llm.arrays import factorize, offsets_of, tally
+from tillstar.llm.bigrams import BigramIndex, Documents, Shard, Trigrams, answer_askers, build_index
 from tillstar.llm.packets import Inbox, Packet, Stored, deliver, receive
 from tillstar.llm.seating import Process
 from tillstar.llm.tasks import Columns, freeing_shuffles, texts
@@ -36,7 +40,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Sampler:
-    """The processes of the two levels, and how long the chain runs. It starts from one table per dish."""
+    """The processes below and at the root, and how long the chain runs. It starts from one table per dish."""
 
     contexts: Process = Process(discount=0.75, strength=1.0)
     root: Process = Process(discount=0.7, strength=100.0)
@@ -71,9 +75,9 @@ def score_documents(
     index = build_index(texts(docs, F.coalesce(learn_from, F.lit(False)).alias("learned")), shard_tokens)
     roots, samples = _run_chain(index, sampler)
 
-    seatings = [stored.take(kind) for kind, stored in samples.items()]
+    seatings = [stored.take(kind, f"history-{kind}") for kind, stored in samples.items()]
     predict = partial(_predict, sampler, index.words, roots)
-    answers = Stored(deliver([index.shards.take("bigrams", "askers"), *seatings], predict), "predictions")
+    answers = Stored(deliver([index.shards.take("bigrams", "trigrams", "askers"), *seatings], predict), "predictions")
     for stored in (index.parts, index.shards, *samples.values()):
         stored.discard()
 
@@ -101,14 +105,16 @@ def _run_chain(index: BigramIndex, sampler: Sampler) -> tuple[dict[int, _Root],
     for sweep in range(last + 1):
         random = sampler.random(sweep, step=0)
         appeal = sampler.root.draw_eagerness(root_tables, random) / (index.words + 1)
-        reports = [index.parts.take("vocabulary"), index.shards.take("menu"), seated.take("tables")]
+        menus, tables = index.shards.take("menu", "histories"), seated.take("tables", "history-tables")
+        reports = [index.parts.take("vocabulary"), menus, tables]
         summed = Stored(deliver(reports, partial(_reseat_root, sampler, sweep, appeal)), "root", figures=3)
         root_tables = summed.figures[1]
         root = _Root(*summed.figures, random.gamma(sampler.root.strength + sampler.root.discount * root_tables))
         state = {f"seating-{sweep}": seated, f"totals-{sweep}": summed}
         if sweep < last:
             reseat = partial(_reseat_contexts, sampler, sweep + 1, index.words, root)
-            seated = Stored(deliver([index.shards.take("bigrams"), summed.take("draws")], reseat), "seating")
+            given = index.shards.take("bigrams", "trigrams"), summed.take("draws", "history-draws")
+            seated = Stored(deliver([*given, seated.take(f"seating-{sweep}")], reseat), "seating")
         if sweep > sampler.burn_in:
             roots[sweep] = root
             samples |= state
@@ -119,49 +125,93 @@ def _run_chain(index: BigramIndex, sampler: Sampler) -> tuple[dict[int, _Root],
 
 
 def _reseat_root(sampler: Sampler, sweep: int, appeal: float, part: int, inbox: Inbox) -> Iterator[Packet]:
-    # A word is followed by a token as often as it is one, so its count is also the customers of its restaurant.
     (counts,) = inbox.joined("vocabulary")
     menus = {shard: [np.cumsum(each) for each in menu] for shard, menu in inbox.by_sender("menu").items()}
     own_tables, customers = np.zeros_like(counts), np.zeros_like(counts)
-    for shard, (by_context, by_word) in inbox.by_sender("tables").items():
+    own_customers, mass = np.zeros_like(counts), np.zeros(len(counts))
+    for shard, (by_context, by_word, guests, seated) in inbox.by_sender("tables").items():
         contexts, words = menus[shard]
         own_tables[contexts] += by_context
         customers[words] += by_word
+        own_customers[contexts] += guests
+        mass[contexts] += seated
 
     random = sampler.random(sweep, 1, part)
     tables = sampler.root.draw_tables(customers, np.full(len(customers), appeal), random)
     shares = random.gamma(customers - sampler.root.discount * tables).astype(np.float32)
     eagerness = sampler.contexts.draw_eagerness(own_tables, random).astype(np.float32)
+    unseated = random.gamma(sampler.contexts.strength + sampler.contexts.discount * own_tables).astype(np.float32)
+    mass = (mass + unseated).astype(np.float32)
+    yield from _sum_histories(sampler, sweep, part, inbox)
     for shard, (contexts, words) in menus.items():
         if sweep < sampler.burn_in + sampler.samples:
-            yield Packet.of("draws", shard, part, eagerness[contexts], shares[words])
+            yield Packet.of("draws", shard, part, eagerness[contexts], shares[words], unseated[contexts], mass[contexts])
         if sweep > sampler.burn_in:
-            totals = counts[contexts], own_tables[contexts], customers[words], tables[words]
+            totals = own_customers[contexts], own_tables[contexts], customers[words], tables[words]
             yield Packet.of(f"totals-{sweep}", shard, part, *totals)
     yield Packet.of("sums", part, part, figures=(customers.sum(), tables.sum(), shares.sum(dtype=np.float64)))
 
 
+def _sum_histories(sampler: Sampler, sweep: int, part: int, inbox: Inbox) -> Iterator[Packet]:
+    menus = inbox.by_sender("histories")
+    if not menus:
+        return
+    first_gaps, seconds = zip(*menus.values())
+    first, second = (factorize(np.concatenate(each))[1] for each in (list(map(np.cumsum, first_gaps)), seconds))
+    history = factorize(first.astype(np.int64) << 32 | second)[1]
+    customers, tables = (tally(history, amounts, 0) for amounts in inbox.joined("history-tables"))
+    eagerness = sampler.contexts.draw_eagerness(tables, sampler.random(sweep, 4, part)).astype(np.float32)
+    for shard, own in zip(menus, np.split(history, offsets_of(list(map(len, seconds)))[1:])):
+        if sweep < sampler.burn_in + sampler.samples:
+            yield Packet.of("history-draws", shard, part, eagerness[own])
+        if sweep > sampler.burn_in:
+            yield Packet.of(f"history-totals-{sweep}", shard, part, customers[own], tables[own])
+
+
 def _reseat_contexts(
     sampler: Sampler, sweep: int, words: int, root: _Root, number: int, inbox: Inbox
 ) -> Iterator[Packet]:
-    shard, (eagerness, shares) = Shard.read(inbox), inbox.joined("draws")
-    shares = (shares.astype(np.float64) + root.unseated / (words + 1)) / (root.seated + root.unseated)
-    appeal = eagerness[shard.context] * shares[shard.word]
-    tables = sampler.contexts.draw_tables(shard.counts, appeal, sampler.random(sweep, 2, number))
-    yield from shard.report_tables(number, tables)
-    if sweep > sampler.burn_in:
-        yield Packet.of(f"seating-{sweep}", number, number, tables)
+    shard, trigrams = Shard.read(inbox), Trigrams.read(inbox)
+    process, random = sampler.contexts, sampler.random(sweep, 2, number)
+
+    def gammas(after: int, top_tables: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """Each bigram's gamma variable. The next sweep draws the same ones again, which saves storing them."""
+        shape = tally(trigrams.bigram, top_tables, 0) - process.discount * tables
+        return sampler.random(after, 3, number).gamma(shape).astype(np.float32)
+
+    before = inbox.joined(f"seating-{sweep - 1}")
+    top_tables = before[0] if before else np.minimum(trigrams.counts, 1)
+    seated = gammas(sweep - 1, *before) if before else tally(trigrams.bigram, top_tables, 0)
+    eagerness, shares, unseated, mass = inbox.joined("draws")
+    in_root = ((shares.astype(np.float64) + root.unseated / (words + 1)) / (root.seated + root.unseated))[shard.word]
+    in_parent = (seated + unseated[shard.context] * in_root) / mass[shard.context]
+    top_eagerness = process.draw_eagerness(tally(trigrams.history, top_tables, 0), random)
+    for shared in inbox.joined("history-draws"):
+        top_eagerness[trigrams.shared] = shared
+    appeal = top_eagerness[trigrams.history] * in_parent[trigrams.bigram]
+    top_tables = process.draw_tables(trigrams.counts, appeal, random)
+    customers = tally(trigrams.bigram, top_tables, 0)
+    tables = process.draw_tables(customers, eagerness[shard.context] * in_root, random)
+    yield from trigrams.report_tables(number, top_tables)
+    yield from shard.report_tables(number, tables, customers, gammas(sweep, top_tables, tables))
+    yield Packet.of(f"seating-{sweep}", number, number, top_tables, tables)
 
 
 def _predict(sampler: Sampler, words: int, roots: Mapping[int, _Root], number: int, inbox: Inbox) -> Iterator[Packet]:
-    shard = Shard.read(inbox)
-    total = np.zeros(len(shard.counts))
+    shard, trigrams = Shard.read(inbox), Trigrams.read(inbox)
+    total = np.zeros(len(trigrams.counts))
     for sweep, root in roots.items():
-        (tables,) = inbox.joined(f"seating-{sweep}")
+        top_tables, tables = inbox.joined(f"seating-{sweep}")
         own_customers, own_tables, *at_root = inbox.joined(f"totals-{sweep}")
         in_root = sampler.root.predict(*at_root, root.customers, root.tables, 1 / (words + 1))
         restaurant = own_customers[shard.context], own_tables[shard.context]
-        total += sampler.contexts.predict(shard.counts, tables, *restaurant, in_root[shard.word])
+        customers = tally(trigrams.bigram, top_tables, 0)
+        in_parent = sampler.contexts.predict(customers, tables, *restaurant, in_root[shard.word])
+        sums = [tally(trigrams.history, amounts, 0) for amounts in (trigrams.counts, top_tables)]
+        for local, shared in zip(sums, inbox.joined(f"history-totals-{sweep}")):
+            local[trigrams.shared] = shared
+        restaurant = (amounts[trigrams.history] for amounts in sums)
+        total += sampler.contexts.predict(trigrams.counts, top_tables, *restaurant, in_parent[trigrams.bigram])
     return answer_askers(number, inbox, np.log10(total / len(roots)).astype(np.float32))
 
 
