@@ -1,6 +1,7 @@
 """The kernel against its definition, and the classifier on held-out text. The insults are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -112,3 +113,21 @@ def test_the_query_is_accurate_on_held_out_labels(spark, medium_shop):
     )
     assert len(scores) == len(rows_of(medium_shop, "documents"))
     assert outcomes[1, 1] >= 6 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1]
+
+
+def test_the_training_process_never_holds_the_kernel_matrix(spark):
+    rng, training = random.Random(17), toxicity.Training(sentences=8000)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(900)]
+    texts = [" ".join(f"{' '.join(rng.sample(words, 3))}." for _ in range(40)) for _ in range(300)]
+    texts = [f"{text} Ka {rng.choice(INSULTS)} lo." if n < 60 else text for n, text in enumerate(texts)]
+    docs = small_frame(spark, enumerate(texts), "doc_id long, text string")
+    labels = small_frame(spark, [(n, int(n < 60)) for n in range(300)], LABELS)
+    tracemalloc.start()
+    try:
+        trained = toxicity.train(docs, labels, training)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * training.sentences * len(trained.landmarks.words)
+    toxic, clean = trained.probabilities(pa.array([texts[0], texts[-1]]))
+    assert clean < toxicity.THRESHOLD < toxic
