@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.metrics import rows_moved
 from tillstar.operators import overlap
 from tillstar.operators.dedup import keep_best, mark_best
@@ -85,6 +86,20 @@ def test_page_rank_shares_out_a_busy_source_and_shuffles_its_links_only_at_the_s
     assert moved["shuffled"] < 3 * 10_000
 
 
+def test_further_steps_of_page_rank_shuffle_no_row_per_link_or_node(spark):
+    nodes = spark.range(3000).toDF("node")
+    ends = (F.pmod(F.xxhash64("id", F.lit(end)), F.lit(3000)).alias(end) for end in ("source", "target"))
+    edges = spark.range(30_000).groupBy(*ends).agg(F.count("*").alias("weight"))
+    shuffled = []
+    for tolerance in (1, 1e-4):
+        with rows_moved(spark) as moved:
+            scores = page_rank(nodes, edges, tolerance=tolerance, task_links=8000)
+        shuffled.append(moved["shuffled"])
+    assert 0 < shuffled[1] - shuffled[0] < 3000
+    expected = brute_force.page_rank(range(3000), {(source, target): n for source, target, n in edges.collect()})
+    assert dict(scores.collect()) == pytest.approx(expected, rel=1e-3)
+
+
 def test_comparisons_of_the_pair_search_grow_about_as_the_purchases_do(spark, medium_shop, large_shop, monkeypatch):
     per_purchase = []
     for shop in (medium_shop, large_shop):
