@@ -186,6 +186,18 @@ def test_absurd_amounts_count_and_their_corrections_restore_the_exact_total(spar
     assert revenue_after(O2="0.1", O3="0.0000005") == (3, 0.300001)
 
 
+def test_live_revenue_keeps_its_state_without_a_python_call_per_order(spark, jobs, frame, folder):
+    (job, _), noon = jobs["stream_daily_revenue"], datetime(2025, 1, 1, 12)
+    # A made-up flood of corrections to one order.
+    flood = [(n, noon, noon, "O1", "C", "P5", "1", "2025-01-01", str(n)) for n in range(5000)]
+    frame(flood, feed_schema("orders")).write.parquet(folder("inbox"))
+    (query,) = job.start(spark.readStream.schema(feed_schema("orders")).parquet(folder("inbox")))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 1)
+    assert_rows(job.read().select("order_count", "revenue"), [(1, 4999.0)])
+
+
 @pytest.mark.parametrize("name", ["stream_upsert_facts", "stream_upsert_customers", "stream_daily_revenue"])
 def test_a_batch_costs_the_same_however_much_is_stored(spark, jobs, frame, configure, name):
     configure({"spark.sql.shuffle.partitions": "2"})

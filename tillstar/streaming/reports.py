@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstar.functions.dates import hour_start
 from tillstar.functions.money import from_whole_units, in_whole_units
@@ -30,10 +30,10 @@ _SALTS = 8
 class DailyRevenue(StreamJob):
     """Revenue per order date and category, in which a correction takes back the order's earlier amount.
 
-    A streaming aggregation cannot take anything back, so Spark's state keeps each order's standing booking. A message
-    that is newer than all before it for its order makes one booking and reverses another. The report moves by those
-    alone, so a batch costs what it holds. It adds up whole units, so a reversal leaves no residue however absurd the
-    amount was.
+    A streaming sum cannot take anything back, so Spark's state keeps each order's versions, marked with the batch that
+    brought them. A batch books an order's newest version and reverses the newest of the earlier batches. The report
+    moves by those alone, so a batch costs what it holds. It adds up whole units, so a reversal leaves no residue
+    however absurd the amount was.
 
     An order is booked under the category that its product had in the warehouse when the job was last started.
     """
@@ -66,13 +66,18 @@ class DailyRevenue(StreamJob):
             "feed_id",
             F.when(F.col("is_known"), booking).alias("booking"),
         )
-        entries = versions.groupBy("order_id").applyInPandasWithState(
-            _rebook,
-            "booked string, reversed string",
-            "sent bigint, feed_id bigint, booking string",
-            "update",
-            GroupStateTimeout.NoTimeout,
+        # In a stream this is the time of the batch, also when it is replayed. Negated, it makes a retry lose a tie.
+        batch = -F.unix_millis(F.current_timestamp())
+        histories = (
+            versions.mapInArrow(_newest_per_block, versions.schema)
+            .withColumn("batch", batch)
+            .groupBy("order_id")
+            .agg(F.collect_list(F.struct("sent", "feed_id", "batch", "booking")).alias("versions"))
         )
+        earlier = F.filter("versions", lambda version: version["batch"] != batch)
+        entries = histories.select(
+            F.array_max("versions")["booking"].alias("booked"), F.array_max(earlier)["booking"].alias("reversed")
+        ).where("booked IS DISTINCT FROM reversed")
         return {"book": each_batch(entries, self.book).outputMode("update")}
 
     def book(self, entries: DataFrame, batch_id: int) -> None:
@@ -90,14 +95,12 @@ class DailyRevenue(StreamJob):
         return groups.agg(F.sum("order_count").alias("order_count"), revenue.alias("revenue"))
 
 
-def _rebook(_: tuple, versions: Iterator[pd.DataFrame], standing: GroupState) -> Iterator[pd.DataFrame]:
-    rows = (row for some in versions for row in zip(*(some[name].tolist() for name in ("sent", "feed_id", "booking"))))
-    *version, booking = newest = max(rows, key=lambda row: row[:2])
-    *standing_version, standing_booking = standing.get if standing.exists else (None,)
-    if version > standing_version:
-        standing.update(newest)
-        if booking != standing_booking:
-            yield pd.DataFrame({"booked": [booking], "reversed": [standing_booking]})
+def _newest_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each order's newest version in a block of rows, so that a flood for one order leaves little state."""
+    for block in blocks:
+        newest_first = block.sort_by([("sent", "descending"), ("feed_id", "descending")])
+        orders = newest_first["order_id"].dictionary_encode().indices.to_numpy()
+        yield newest_first.take(np.unique(orders, return_index=True)[1])
 
 
 def _movements(entries: DataFrame) -> DataFrame:
