@@ -63,3 +63,11 @@ def test_a_journal_and_its_undo_do_not_shuffle_the_stored_rows(spark, stocked, f
         undo_load(warehouse, folder("journal"))
     assert moved["shuffled_bytes"] < whole_table
     assert_rows(warehouse.table(FACT_ORDERS).read(), original)
+
+
+def test_repeating_a_load_does_not_shuffle_the_other_stored_rows(spark, stocked):
+    warehouse, _, whole_table = stocked
+    with rows_moved(spark) as moved:
+        again = load_table(warehouse, FACT_ORDERS, orders(spark, 0, 300, "20240101 + id % 4 * 100"), NOW)
+    assert (again.inserted, again.updated, again.parts) == (0, 300, ())
+    assert moved["shuffled_bytes"] < whole_table / 2

@@ -12,6 +12,7 @@ from tillstar.analytics import history, prices, restatement
 from tillstar.operators.cleaning import blanks_to_null, clean_customers
 from tillstar.operators.conform import conforming_rows, refused_rows, text_problems
 from tillstar.operators.frames import labelled
+from tillstar.operators.joins import lookup
 from tillstar.operators.merge import stamped, upsert
 from tillstar.operators.star import build_star, stored_star
 from tillstar.plans import deletions, erasure, load
@@ -242,10 +243,11 @@ def _rows_per_load_time(star: Tables) -> DataFrame:
     def count(rows: DataFrame) -> DataFrame:
         loaded_at = F.col(LOADED_AT) if LOADED_AT in rows.columns else F.lit(None).cast("timestamp_ntz")
         amount = F.col("line_total") if "line_total" in rows.columns else F.lit(None).cast("double")
-        return rows.groupBy(loaded_at.alias(LOADED_AT)).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(rows.columns[0]).alias("distinct_keys"),
-            F.sum(amount).alias("revenue"),
-        )
+        loads = rows.groupBy(loaded_at.alias(LOADED_AT))
+        totals = loads.agg(F.count("*").alias("row_count"), F.sum(amount).alias("revenue"))
+        # Counted apart, the keys are shuffled without a partial count and sum each.
+        keys = loads.agg(F.count_distinct(rows.columns[0]).alias("distinct_keys"))
+        counts = lookup(totals, keys, [LOADED_AT], match_nulls=True)
+        return counts.select(LOADED_AT, "row_count", "distinct_keys", "revenue")
 
     return labelled({name: count(rows) for name, rows in star.items()})
