@@ -71,3 +71,11 @@ def test_repeating_a_load_does_not_shuffle_the_other_stored_rows(spark, stocked)
         again = load_table(warehouse, FACT_ORDERS, orders(spark, 0, 300, "20240101 + id % 4 * 100"), NOW)
     assert (again.inserted, again.updated, again.parts) == (0, 300, ())
     assert moved["shuffled_bytes"] < whole_table / 2
+
+
+def test_reconciling_does_not_shuffle_the_other_stored_rows(spark, stocked):
+    warehouse, staged, whole_table = stocked
+    with rows_moved(spark) as moved:
+        accounts = reconcile(warehouse.read(), {FACT_ORDERS.name: staged}, [FACT_ORDERS]).collect()
+    assert_rows(accounts, [(FACT_ORDERS.name, 300, 0, 200, 80, 20, False)])
+    assert moved["shuffled_bytes"] < whole_table / 2

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.conform import conforming_rows, is_refused
 from tillstar.operators.frames import labelled
 from tillstar.operators.merge import is_change, pair_source_rows, preview_changes
-from tillstar.schema import STAR, Tables, TableSpec
+from tillstar.schema import FACT_ORDERS, STAR, Tables, TableSpec
+from tillstar.sources.versioned import Split
 
 _OUTCOMES = ("refused", "missing", "different", "matching")
 
@@ -36,7 +37,8 @@ def reconcile(stored: Tables, staged: Tables, specs: Sequence[TableSpec] = STAR)
 
 def _reconcile_table(stored: DataFrame, staged: DataFrame, spec: TableSpec) -> DataFrame:
     outcome = F.when(F.col("old").isNull(), "missing").when(is_change(spec), "different").otherwise("matching")
-    compared = pair_source_rows(stored.select(*spec.columns), conforming_rows(staged, spec), spec)
+    month = Split.by_month().column if spec == FACT_ORDERS else None
+    compared = pair_source_rows(stored.select(*spec.columns), conforming_rows(staged, spec), spec, month)
     return (
         compared.select(outcome.alias("outcome"))
         .union(staged.where(is_refused(staged, spec)).select(F.lit("refused")))
