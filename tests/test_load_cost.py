@@ -79,3 +79,11 @@ def test_reconciling_does_not_shuffle_the_other_stored_rows(spark, stocked):
         accounts = reconcile(warehouse.read(), {FACT_ORDERS.name: staged}, [FACT_ORDERS]).collect()
     assert_rows(accounts, [(FACT_ORDERS.name, 300, 0, 200, 80, 20, False)])
     assert moved["shuffled_bytes"] < whole_table / 2
+
+
+def test_stored_facts_are_split_by_month_without_a_shuffle(spark, small_shop):
+    with rows_moved(spark) as moved:
+        facts = new_monthly_warehouse(spark, small_shop).table(FACT_ORDERS)
+    assert moved["shuffled"] == 0
+    assert_rows(facts.read(), table(spark, small_shop, "wh_orders"))
+    assert_rows(facts.read([202406]), facts.read().where(F.col("date_key").between(20240600, 20240699)))

@@ -109,8 +109,7 @@ def new_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
 def new_monthly_warehouse(spark: SparkSession, sf_dir: str) -> Warehouse:
     """``new_warehouse`` with its facts stored in one folder per month."""
     warehouse = new_warehouse(spark, sf_dir)
-    facts = warehouse.table(FACT_ORDERS)
-    facts.replace(facts.read(), Split.by_month())
+    warehouse.table(FACT_ORDERS).split_up(Split.by_month())
     return warehouse
 
 

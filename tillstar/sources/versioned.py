@@ -133,6 +133,11 @@ class VersionedTable:
         kept = {part: folder for part, folder in based_on.folders.items() if part not in replaced}
         self._publish(version, Manifest({**kept, **written}, based_on.split, note or {}), based_on)
 
+    def split_up(self, split: Split) -> None:
+        """Keep the current rows in parts from now on. Nothing is shuffled: each task writes a file per part it has."""
+        based_on, version, rows = self.manifest(), self._next_version(), self.read()
+        self._publish(version, Manifest(self._write(rows.limit(0), version, split, carried=rows), split), based_on)
+
     def unused_versions(self) -> list[str]:
         """Earlier version folders that hold none of the current rows, for a retention policy to expire."""
         latest = self._latest_manifest() or ""
