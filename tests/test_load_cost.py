@@ -46,6 +46,15 @@ def stocked(spark, folder, configure):
     return warehouse, orders(spark, 7900, 8200, "20240101 + id % 5 * 100"), moved["shuffled_bytes"]
 
 
+def test_new_orders_are_written_to_their_months_without_a_shuffle(spark, stocked):
+    warehouse, _, whole_table = stocked
+    with rows_moved(spark) as moved:
+        load = load_table(warehouse, FACT_ORDERS, orders(spark, 8000, 16_000, "20240501 + id % 2 * 100"), NOW)
+    assert (load.inserted, load.final_rows) == (8000, 16_000)
+    assert warehouse.table(FACT_ORDERS).read([202406]).count() == 4000
+    assert moved["shuffled_bytes"] < whole_table / 2
+
+
 def test_an_overfull_filter_changes_no_result(stocked, monkeypatch):
     warehouse, staged, _ = stocked
     monkeypatch.setattr(sifting, "_HASH_BITS", 6)

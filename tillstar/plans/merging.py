@@ -69,8 +69,8 @@ def _merge_parts(
             outdated = KeyFilter(replaced, mark(spec.key, F.col("old_part")), count, len(parts))
             suspects, carried = outdated.sift(table.read(parts), mark(spec.key, part))
             untouched_rows = suspects.join(replaced.select(spec.key), spec.key, "left_anti")
-            rows = untouched_rows.unionByName(changes.drop("old_part", "new_part"))
-            table.replace_parts(rows, parts, note, version, carried)
+            carried = carried.unionByName(changes.drop("old_part", "new_part"))
+            table.replace_parts(untouched_rows, parts, note, version, carried)
     return Merge(sum(change.inserted for change in touched), touched)
 
 
