@@ -2,8 +2,11 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.compare import assert_rows, file_states
 from tests.shop import GOOD_ORDER, HUGE_ORDER, write_delivery
@@ -61,6 +64,15 @@ def test_strict_cleaning_names_the_malformed_row(run, folder, capsys):
     assert not Path(folder("processed")).exists()
 
 
+def test_a_malformed_row_is_named_also_when_spark_wraps_the_error(spark, run, monkeypatch, capsys):
+    with pytest.raises(SparkRuntimeException) as raised:
+        spark.sql("SELECT raise_error('malformed number')").collect()
+    wrapped = spark._jvm.org.apache.spark.SparkException("Multiple failures", raised.value._origin)
+    monkeypatch.setattr("tillstar.cli.build_session", Mock(side_effect=Py4JJavaError("failed", wrapped)))
+    assert run("refresh", "--strict") == 1
+    assert "tillstar: malformed number" in capsys.readouterr().err
+
+
 def test_a_wrong_folder_is_refused_before_anything_is_overwritten(run, small_shop, folder, capsys):
     raw = write_delivery(folder("raw"), GOOD_ORDER)
     before = file_states(folder(""))

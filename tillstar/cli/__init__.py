@@ -11,6 +11,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from tillstar.cli import analysis, deliveries, streams, warehouse
@@ -58,14 +59,29 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command.run(build_session(f"tillstar {args.command.name}"), args, settings)
     except _REFUSALS as error:
         return _refuse(error)
-    except SparkRuntimeException as error:
+    except (SparkRuntimeException, Py4JJavaError) as error:
         # Strict cleaning raises from inside a task.
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
+        reason = _raised_in_task(error)
+        if reason is None:
             raise
-        return _refuse(error.getMessageParameters()["errorMessage"])
+        return _refuse(reason)
     return 0
 
 
+def _raised_in_task(error: SparkRuntimeException | Py4JJavaError) -> str | None:
+    """The message of a ``raise_error``. Spark wraps it in another error if several stages fail at the same time."""
+    if isinstance(error, SparkRuntimeException):
+        causes = [error]
+    else:
+        chain, cause = [], error.java_exception
+        while cause is not None and cause not in chain:
+            chain.append(cause)
+            cause = cause.getCause()
+        causes = [cause for cause in chain if cause.getClass().getSimpleName() == "SparkRuntimeException"]
+    raised = (cause for cause in causes if cause.getCondition() == "USER_RAISED_EXCEPTION")
+    return next((cause.getMessageParameters()["errorMessage"] for cause in raised), None)
+
+
 def _refuse(reason: object) -> int:
     print(f"tillstar: {reason}", file=sys.stderr)
     return 1
