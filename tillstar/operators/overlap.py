@@ -8,11 +8,11 @@ simply counted. For large groups, three filters that can never lose a pair decid
   such as a guest account, are never searched.
 * Length filter. That number ``t`` grows with both items, so what an item has left also limits how many groups its
   partner may have. In a symmetric search, items meet only those whose class of size allows it, by the join's keys.
-* Bitmap filter (Sandes et al., 2020). A fixed-width bitmap of each item's large groups bounds how many of
-  those two items can share. It is tested inside the join, so hopeless pairs are never emitted.
+* Count filter (Wang et al., 2012). If the search goes ``k`` groups beyond the prefix, two such items meet at least
+  ``k + 1`` times in it. With ``k`` an eighth of ``t``, chance meetings rarely suffice, however popular the items are.
 
-The very largest groups each have a bit of their own, so the bitmaps count meetings there exactly. Only for the
-groups in between, which share bits, are the remaining pairs counted by a further join.
+The very largest groups each have a bit of their own in a bitmap per item, which counts meetings there exactly. Only if
+there are groups in between are the few remaining pairs counted again, by a further join.
 """
 
 from __future__ import annotations
@@ -25,27 +25,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import chunked_join, lookup
-from tillstar.sources.scratch import materialize, materialize_measuring
+from tillstar.sources.scratch import discard, materialize, materialize_measuring
 
 SMALL_GROUP = 16
 OWN_BITS = 2048
 
-_SHARED_WORDS = 8
 _CLASS_RATIO = 1.5
+_MOST_CLASSES = 128
 _PAIR = ["item_a", "item_b", "groups_a", "groups_b"]
 
 
 @dataclass(frozen=True)
 class _Bitmap:
-    """Groups of more than ``own_above`` members have their own bits, in the first ``own_words`` of 64 each."""
+    """Groups of more than ``own_above`` members have their own bits, in so many ``words`` of 64 each."""
 
     own_above: float
-    own_words: int
-    shared_words: int
+    words: int
 
-    @property
-    def words(self) -> list[str]:
-        return [f"bits_{index}" for index in range(self.own_words + self.shared_words)]
+    def union(self) -> Column:
+        """The aggregate that sets every ``bit``."""
+        words = (f"bit_or(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(self.words))
+        return F.array(*map(F.expr, words))
+
+    def common(self) -> Column:
+        """How many bits are set in both ``bits_a`` and ``bits_b``. Null has none."""
+        counts = (f"bit_count(bits_a[{word}] & bits_b[{word}])" for word in range(self.words))
+        return F.zeroifnull(F.expr(" + ".join(counts)))
 
 
 def overlapping_pairs(
@@ -67,41 +72,51 @@ def overlapping_pairs(
     """
     distinct = materialize(memberships.select(F.col(item).alias("item"), *group).distinct(), "memberships")
     groups, bitmap = _describe_groups(distinct, group, small_group, own_bits)
-    entries, most_groups = _describe_entries(lookup(distinct, groups, group), bitmap, min_groups)
-    is_small, fewest = F.col("size") <= small_group, F.lit(min_groups)
+    entries, bitmaps, most_groups = _describe_entries(lookup(distinct, groups, group), bitmap, min_groups, small_group)
+    discard(distinct)
+    has_own, fewest = F.col("size") > bitmap.own_above, F.lit(min_groups)
     groups_a, groups_b = F.col("groups_a"), F.col("groups_b")
     required = needed(groups_a, groups_b)
 
+    def least_left(a: Column, b: Column) -> Column:
+        return needed(a, b) - F.when(has_own, 0).otherwise(_extension(needed(a, b)))
+
     probes = _side(entries, group, "a").where(
-        is_small | (F.col("remaining_a") >= needed(groups_a, groups_a if symmetric else fewest))
+        F.col("remaining_a") >= least_left(groups_a, groups_a if symmetric else fewest)
     )
-    members = _side(entries, group, "b").where(is_small | (F.col("remaining_b") >= needed(fewest, groups_b)))
+    members = _side(entries, group, "b").where(F.col("remaining_b") >= least_left(fewest, groups_b))
     if symmetric:
-        probes, members = _by_class(probes, members, is_small, needed, most_groups)
+        is_small = F.col("size") <= small_group
+        probes, members = _by_class(probes, members, is_small, needed, least_left, min_groups, most_groups)
         is_pair = (groups_a < groups_b) | ((groups_a == groups_b) & (F.col("item_a") < F.col("item_b")))
     else:
         is_pair = F.col("item_a") != F.col("item_b")
-    most_large = _common_bits(bitmap.words) + _lesser("slack")
-    is_hopeful = F.when(is_small, _lesser("small") + most_large >= required).otherwise(
-        (_lesser("remaining") >= required) & (most_large >= required)
+    is_hopeful = (_lesser("remaining") >= least_left(groups_a, groups_b)) & (
+        F.when(has_own, bitmap.common()).otherwise(_lesser("groups")) >= required
     )
 
-    in_small = F.count_if(is_small)
+    met, in_own = F.col("met"), F.col("in_own")
+    met_enough = (met > _extension(required)) | (met + in_own >= required)
+    # Most pairs fail even with an upper bound for ``in_own``, so only the others fetch their bitmaps.
     candidates = (
-        chunked_join(probes, members, [*group, *["class_a", "class_b"] * symmetric], "size", F.col("item_b"))
+        chunked_join(probes, members, [*group, *["classes"] * symmetric], "size", F.col("item_b"))
         .where(is_pair & is_hopeful)
         .groupBy(*_PAIR)
-        .agg(
-            (in_small + F.max(_common_bits(bitmap.words[: bitmap.own_words]))).alias("shared"),
-            (in_small + F.max(most_large)).alias("most"),
-        )
-        .where(F.col("most") >= required)
-        .drop("most")
+        .agg(F.count_if(~has_own).alias("met"), F.max(_lesser("own")).alias("in_own"))
+        .where(met_enough)
+        .transform(lookup, _side(bitmaps, [], "a"), ["item_a"], "left")
+        .transform(lookup, _side(bitmaps, [], "b"), ["item_b"], "left")
+        .select(*_PAIR, met, bitmap.common().alias("in_own"))
+        .where(met_enough)
     )
-    if not bitmap.shared_words:
-        return candidates
-    in_between = entries.where(~is_small & (F.col("size") <= bitmap.own_above))
-    return _add_meetings(candidates, in_between, group).where(F.col("shared") >= required)
+    if bitmap.own_above > small_group:
+        candidates = _count_all_meetings(candidates, entries.where(~has_own), group)
+    return candidates.select(*_PAIR, (met + in_own).alias("shared")).where(F.col("shared") >= required)
+
+
+def _extension(required: Column) -> Column:
+    """How far beyond the prefix the search goes. It never reaches an item's last group unless the prefix does."""
+    return F.shiftright(F.ceil(required).cast("long") + 5, 3)
 
 
 def _by_class(
@@ -109,42 +124,44 @@ def _by_class(
     members: DataFrame,
     is_small: Column,
     needed: Callable[[Column, Column], Column],
+    least_left: Callable[[Column, Column], Column],
+    min_groups: int,
     most_groups: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with their own class of size, and once for each class that a partner could be in.
+    """Both sides once for each class of size that a partner could be in, with one number for the two ``classes``.
 
-    A probe is the one in fewer groups. Small groups have a single class.
+    A probe is the one in fewer groups. Two items meet in a group if both have ``least_left`` groups remaining there.
+    Small groups have a single class, since comparing their members costs less than copying them.
     """
 
     def class_of(groups: Column) -> Column:
         return F.when(is_small, 0).otherwise(F.floor(F.log(_CLASS_RATIO, groups)))
 
     def fewest_in(size_class: Column) -> Column:
-        return F.floor(F.pow(_CLASS_RATIO, size_class))
+        return F.ceil(F.pow(_CLASS_RATIO, size_class))
 
-    def partners(first: Column, last: Column, is_possible: Callable[[Column], Column]) -> Column:
-        return F.explode(F.filter(F.sequence(first, last), lambda size_class: is_small | is_possible(size_class)))
+    def may_be_larger(other: Column) -> Column:
+        partner = F.greatest(a, fewest_in(other))
+        return is_small | ((needed(a, partner) <= a) & (least_left(a, partner) <= F.col("remaining_a")))
 
-    a, b = F.col("groups_a"), F.col("groups_b")
-    larger = partners(
-        class_of(a),
-        class_of(F.lit(most_groups)),
-        lambda other: needed(a, F.greatest(a, fewest_in(other))) <= F.col("remaining_a"),
-    )
-    smaller = partners(
-        F.lit(0), class_of(b), lambda other: needed(fewest_in(other), b) <= F.least("remaining_b", fewest_in(other + 1))
-    )
+    def may_be_smaller(other: Column) -> Column:
+        partner, too_many = fewest_in(other), fewest_in(other + 1)
+        return is_small | ((needed(partner, b) < too_many) & (least_left(partner, b) <= F.col("remaining_b")))
+
+    a, b, other = F.col("groups_a"), F.col("groups_b"), F.col("classes")
+    larger = F.filter(F.sequence(class_of(a), class_of(F.lit(most_groups))), may_be_larger)
+    smaller = F.filter(F.sequence(class_of(F.lit(max(min_groups, 1))), class_of(b)), may_be_smaller)
     return (
-        probes.withColumn("class_a", class_of(a)).withColumn("class_b", larger),
-        members.withColumn("class_b", class_of(b)).withColumn("class_a", smaller),
+        probes.withColumn("classes", F.explode(larger)).withColumn("classes", class_of(a) * _MOST_CLASSES + other),
+        members.withColumn("classes", F.explode(smaller)).withColumn("classes", other * _MOST_CLASSES + class_of(b)),
     )
 
 
 def _describe_groups(
     memberships: DataFrame, group: Sequence[str], small_group: int, own_bits: int
 ) -> tuple[DataFrame, _Bitmap]:
-    """Each group with its ``size`` and, unless it is small, its ``bit``."""
-    size, limits = F.col("size"), [*(small_group * 8**step for step in range(4)), math.inf]
+    """Each group with its ``size`` and, if it is among the largest, its ``bit``."""
+    size, limits = F.col("size"), [*(small_group * 2**step for step in range(10)), math.inf]
     sizes, found = materialize_measuring(
         memberships.groupBy(*group).agg(F.count("*").alias("size")),
         "groups",
@@ -152,57 +169,57 @@ def _describe_groups(
     )
     above = dict(zip(limits, found["above"]))
     own_above = min(limit for limit in limits if above[limit] <= own_bits)
-    bitmap = _Bitmap(own_above, math.ceil(above[own_above] / 64), _SHARED_WORDS if own_above > small_group else 0)
+    bitmap = _Bitmap(own_above, max(math.ceil(above[own_above] / 64), 1))
 
     has_own = size > own_above
     own = F.row_number().over(Window.partitionBy(has_own).orderBy(*group)) - 1
-    shared = (64 * bitmap.own_words + F.pmod(F.xxhash64(*group), F.lit(64 * _SHARED_WORDS))).cast("int")
-    others = sizes.where(~has_own).withColumn("bit", F.when(size > small_group, shared))
-    return sizes.where(has_own).withColumn("bit", own).unionByName(others), bitmap
+    numbered = sizes.where(has_own).withColumn("bit", own)
+    return numbered.unionByName(sizes.where(~has_own), allowMissingColumns=True), bitmap
 
 
-def _describe_entries(memberships: DataFrame, bitmap: _Bitmap, min_groups: int) -> tuple[DataFrame, int]:
-    """Each membership with its group's ``size`` and what the filters need to know, and the most groups of any item.
+def _describe_entries(
+    memberships: DataFrame, bitmap: _Bitmap, min_groups: int, small_group: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """Each membership with what the filters need to know, the ``bits`` of items, and the most groups of any item.
 
-    ``small`` counts the item's small groups and ``remaining`` those at least as large as this one. ``slack``
-    is how many of its large groups the bitmap hides because they fell on the same bit.
+    ``own`` counts the item's groups that have a bit, and ``remaining`` those at least as large as this one, all small
+    ones being alike. Only the memberships of groups with a bit carry the item's ``bits``.
     """
-    level = F.when(F.col("bit").isNotNull(), F.col("size")).otherwise(0)
-    sized = materialize(memberships.withColumn("level", level), "sized-memberships")
+    size = F.col("size")
+    sized = materialize(memberships.withColumn("level", F.greatest(size, F.lit(small_group))), "sized-memberships")
+    has_own = F.col("level") > bitmap.own_above
+    bitmaps = materialize(sized.where(has_own).groupBy("item").agg(bitmap.union().alias("bits")), "bitmaps")
 
-    words = [
-        F.expr(f"bit_or(IF(bit DIV 64 = {index}, shiftleft(1L, bit % 64), 0)) AS {word}")
-        for index, word in enumerate(bitmap.words)
-    ]
     descending = Window.partitionBy("item").orderBy(F.desc("level"))
     whole_item = descending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # An item has one row per distinct group size here: at most the square root of twice the memberships.
     levels = (
         sized.groupBy("item", "level")
-        .agg(F.count("*").alias("at_level"), *words)
+        .agg(F.count("*").alias("at_level"))
         .select(
             "item",
             "level",
             F.sum("at_level").over(whole_item).alias("groups"),
-            F.sum(F.when(F.col("level") == 0, F.col("at_level")).otherwise(0)).over(whole_item).alias("small"),
+            F.sum(F.when(has_own, F.col("at_level")).otherwise(0)).over(whole_item).alias("own"),
             F.sum("at_level").over(descending).alias("remaining"),
-            *(F.bit_or(word).over(whole_item).alias(word) for word in bitmap.words),
         )
         .where(F.col("groups") >= min_groups)
-        .withColumn("slack", F.col("groups") - F.col("small") - _set_bits(bitmap.words))
     )
-    entries = lookup(sized.where(F.col("size") > 1), levels, ["item", "level"])
+    entries = lookup(sized.where(size > 1), levels, ["item", "level"])
     stored, found = materialize_measuring(entries.drop("level", "bit"), "entries", most=F.max("groups"))
-    return stored, found["most"] or 1
+    discard(sized)
+    with_bits = lookup(stored.where(size > bitmap.own_above), bitmaps, ["item"])
+    without = stored.where(size <= bitmap.own_above)
+    return with_bits.unionByName(without, allowMissingColumns=True), bitmaps, found["most"] or 1
 
 
-def _add_meetings(pairs: DataFrame, entries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add to each pair's ``shared`` the groups among ``entries`` that hold both its items."""
+def _count_all_meetings(pairs: DataFrame, entries: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace each pair's ``met`` by the number of groups among ``entries`` that hold both its items."""
     return (
         pairs.transform(lookup, entries.select(F.col("item").alias("item_a"), *group), ["item_a"], "left")
         .transform(lookup, entries.select(F.col("item").alias("item_b"), *group, "size"), ["item_b", *group], "left")
-        .groupBy(*_PAIR)
-        .agg((F.max("shared") + F.count("size")).alias("shared"))
+        .groupBy(*_PAIR, "in_own")
+        .agg(F.count("size").alias("met"))
     )
 
 
@@ -212,11 +229,3 @@ def _side(entries: DataFrame, group: Sequence[str], side: str) -> DataFrame:
 
 def _lesser(name: str) -> Column:
     return F.least(f"{name}_a", f"{name}_b")
-
-
-def _common_bits(words: Sequence[str]) -> Column:
-    return _set_bits([f"{word}_a & {word}_b" for word in words])
-
-
-def _set_bits(words: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"bit_count({word})" for word in words) or "0")
