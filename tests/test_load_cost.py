@@ -46,6 +46,15 @@ def stocked(spark, folder, configure):
     return warehouse, orders(spark, 7900, 8200, "20240101 + id % 5 * 100"), moved["shuffled_bytes"]
 
 
+def test_a_load_that_touches_every_month_does_not_shuffle_the_stored_rows(spark, stocked):
+    warehouse, staged, whole_table = stocked
+    expected = upsert(warehouse.table(FACT_ORDERS).read(), staged, FACT_ORDERS)
+    with rows_moved(spark) as moved:
+        load_table(warehouse, FACT_ORDERS, staged, NOW)
+    assert moved["shuffled_bytes"] < whole_table / 2
+    assert_rows(warehouse.table(FACT_ORDERS).read(), expected)
+
+
 def test_new_orders_are_written_to_their_months_without_a_shuffle(spark, stocked):
     warehouse, _, whole_table = stocked
     with rows_moved(spark) as moved:
