@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import run_sql
-from tillstar.llm import queries
+from tillstar.llm import pitman_yor, queries
 from tillstar.llm.bigrams import Shard, build_index
-from tillstar.llm.packets import Inbox, Packet
+from tillstar.llm.packets import Inbox, Packet, deliver
 from tillstar.llm.pitman_yor import Sampler, score_documents
 from tillstar.llm.seating import Process
 
@@ -132,6 +132,21 @@ def test_a_word_is_predicted_from_the_two_before_it(documents):
     assert seen.score > crossed.score + 1
 
 
+def test_no_shuffle_holds_the_samples_of_all_shards_at_once(documents, monkeypatch):
+    waves = []
+
+    def watched(packets, step):
+        asked = {shard for (shard,) in packets[0].where("kind = 'askers'").select("to").collect()}
+        waves.extend([asked] if asked else [])
+        return deliver(packets, step)
+
+    monkeypatch.setattr(pitman_yor, "deliver", watched)
+    docs = documents([f"a{n} b{n}" for n in range(120)])
+    assert score_documents(docs, F.lit(True), Sampler(burn_in=0, samples=1), shard_tokens=40).count() == 120
+    sizes = [len(wave) for wave in waves]
+    assert sum(sizes) == len(set().union(*waves)) > 2 * max(sizes)
+
+
 def test_a_context_with_half_of_all_tokens_is_dealt_over_the_shards(spark):
     rows = spark.range(0, 4000, 1, 2).selectExpr("id AS doc_id", "concat('the ', id) AS text", "true AS learned")
     packets = build_index(rows, shard_tokens=1000).shards.take("bigrams").collect()
