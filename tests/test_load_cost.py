@@ -5,15 +5,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tests import shop
 from tests.compare import assert_rows
 from tests.metrics import rows_moved
 from tillstar.operators import sifting
+from tillstar.operators.cleaning import clean_orders
 from tillstar.operators.merge import upsert
 from tillstar.plans.load import load_table
 from tillstar.plans.reconciliation import reconcile
 from tillstar.plans.undo import undo_load, write_journal
 from tillstar.queries.inputs import new_monthly_warehouse, table
-from tillstar.schema import FACT_ORDERS
+from tillstar.queries.warehouse import merge_fact_orders
+from tillstar.schema import FACT_ORDERS, raw_schema
 from tillstar.sources.scratch import materialize
 from tillstar.sources.versioned import Split
 from tillstar.sources.warehouse import Warehouse
@@ -64,6 +67,48 @@ def test_new_orders_are_written_to_their_months_without_a_shuffle(spark, stocked
     assert moved["shuffled_bytes"] < whole_table / 2
 
 
+def test_new_orders_are_written_only_once(spark, stocked):
+    warehouse, _, _ = stocked
+    staged = orders(spark, 8000, 16_000, "20240501 + id % 2 * 100")
+    with rows_moved(spark) as moved:
+        load_table(warehouse, FACT_ORDERS, staged, NOW)
+    assert moved["written"] == 8000
+    assert_rows(warehouse.table(FACT_ORDERS).read([202405, 202406]), staged)
+
+
+def test_merging_an_extract_does_not_shuffle_the_orders_that_come_once(spark, stocked, tmp_path):
+    warehouse, _, whole_table = stocked
+    inputs = shop.write({}, tmp_path)
+    warehouse.table(FACT_ORDERS).read().write.parquet(f"{inputs}/wh_orders.parquet", mode="overwrite")
+    sent = orders(spark, 8000, 16_000, "0").union(orders(spark, 8000, 8100, "0"))
+    texts = ("'1' AS quantity", "'2024-05-01' AS order_date", "string(unit_price_at_order)")
+    raw = sent.selectExpr("order_id", "customer_id", "product_id", *texts)
+    raw.write.parquet(f"{inputs}/raw_orders.parquet", mode="overwrite")
+    with rows_moved(spark) as moved:
+        merged = merge_fact_orders(spark, inputs)
+    assert moved["shuffled_bytes"] < whole_table * 3 / 4
+    assert_rows(merged.select("order_id"), [(f"O{number}",) for number in range(16_000)])
+
+
+@pytest.mark.parametrize("hash_bits", [6, 38])
+def test_sifting_keeps_the_same_copy_of_each_order(frame, many_tasks, monkeypatch, hash_bits):
+    monkeypatch.setattr(sifting, "_HASH_BITS", hash_bits)
+    singles = [(f"S{number}", "C", "", str(number), "2024-01-01", "2.5") for number in range(50)]
+    awkward = [
+        (None, "C2", "P", "1", "2024-01-01", "1"),
+        ("", "C1", "P", "1", "2024-01-01", "1"),
+        ("O1", "C", "P", "1", "never", "1"),
+        ("O1", "C", "P", None, "01/02/2024", "1"),
+        ("O1", "C", "P", "3", "2024-01-03", "1"),
+        ("O2", "C", "P", "two", "2024-01-01", "1"),
+        ("O3", "C", "P", "", "2024-01-01", None),
+    ]
+    raw = frame([*singles, *awkward, singles[0]], raw_schema("orders"))
+    sifted = clean_orders(raw, sift=True)
+    assert (sifted.count(), sifted.dtypes) == (53, clean_orders(raw).dtypes)
+    assert_rows(sifted, clean_orders(raw))
+
+
 def test_an_overfull_filter_changes_no_result(stocked, monkeypatch):
     warehouse, staged, _ = stocked
     monkeypatch.setattr(sifting, "_HASH_BITS", 6)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.parsing import parse_date, parse_decimal, parse_whole
 from tillstar.functions.text import first_name_where, named
 from tillstar.operators.dedup import keep_best, mark_best
+from tillstar.operators.sifting import mark, repeated_keys
 from tillstar.settings import DATE_FORMATS, Cleaning
 
 
@@ -116,11 +117,21 @@ def type_orders(inspected: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFr
     return add_line_total(fill_and_flag(typed, "quantity", cleaning.default_quantity))
 
 
-def clean_orders(raw: DataFrame, cleaning: Cleaning = Cleaning(), within: Sequence[str] = ()) -> DataFrame:
+def clean_orders(
+    raw: DataFrame, cleaning: Cleaning = Cleaning(), within: Sequence[str] = (), sift: bool = False
+) -> DataFrame:
     """One usable, typed row per order, or per order and value of the columns ``within``.
 
     A defective copy never displaces a usable one, and a copy with a quantity beats one without.
+
+    With ``sift``, the ids are compared first, and only orders that may have a copy are sorted and shuffled. The rows
+    are the same, but ``raw`` is read three times, so it is meant for stored tables.
     """
+    if sift:
+        orders, marks = blanks_to_null(raw), mark("order_id", F.lit(0))
+        repeated, single = repeated_keys(orders, marks).sift(orders, marks)
+        unrivalled = type_orders(inspect_orders(single, cleaning), cleaning)
+        return unrivalled.unionByName(clean_orders(repeated, cleaning, within))
     best = keep_best(inspect_orders(raw, cleaning), ["order_id", *within], _order_preference(raw))
     return type_orders(best, cleaning)
 

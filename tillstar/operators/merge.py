@@ -35,10 +35,18 @@ def pair_source_rows(target: DataFrame, source: DataFrame, spec: TableSpec, part
     """
     if part is None:
         return _packed(source, spec, "new").join(_packed(target, spec, "old"), spec.key, "left")
+    pairs, new = sift_source_rows(target, source, spec, part)
+    return pairs.unionByName(_packed(new, spec, "new"), allowMissingColumns=True)
+
+
+def sift_source_rows(
+    target: DataFrame, source: DataFrame, spec: TableSpec, part: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of the source rows that may have a partner, and the other source rows as they came."""
     marks = mark(spec.key, part)
     shared = shared_keys(target, source, marks)
     (stored, _), (resent, new) = shared.sift(target, marks), shared.sift(source, marks)
-    return pair_source_rows(stored, resent, spec).unionByName(_packed(new, spec, "new"), allowMissingColumns=True)
+    return pair_source_rows(stored, resent, spec), new
 
 
 def merged_columns(spec: TableSpec) -> list[Column]:

@@ -75,5 +75,12 @@ def shared_keys(left: DataFrame, right: DataFrame, marks: Column) -> KeyFilter:
     return KeyFilter(shared, F.col(_MARK), **found)
 
 
+def repeated_keys(rows: DataFrame, marks: Column) -> KeyFilter:
+    """A filter for the rows whose mark occurs more than once. Only marks are shuffled, a hot one once per task."""
+    repeated = rows.groupBy(marks.alias(_MARK)).count().where(F.col("count") > 1)
+    # Empty blocks take no room, so the largest filter serves for few keys too, and they need not be counted first.
+    return KeyFilter(repeated, F.col(_MARK), keys=_MOST_BLOCKS * _KEYS_PER_BLOCK, sections=1)
+
+
 def _section(number: Column) -> Column:
     return number.bitwiseAND((1 << _SECTION_BITS) - 1)

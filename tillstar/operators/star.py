@@ -40,9 +40,12 @@ def date_dimension(facts: DataFrame) -> DataFrame:
     )
 
 
-def build_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Tables:
-    """The four star tables, in load order, from the raw ``customers``, ``products`` and ``orders``."""
-    return _around(order_facts(clean_orders(extracts["orders"], cleaning)), extracts, cleaning)
+def build_star(extracts: Tables, cleaning: Cleaning = Cleaning(), sift: bool = False) -> Tables:
+    """The four star tables, in load order, from the raw ``customers``, ``products`` and ``orders``.
+
+    ``sift`` spares most orders the shuffle, as in ``clean_orders``.
+    """
+    return _around(order_facts(clean_orders(extracts["orders"], cleaning, sift=sift)), extracts, cleaning)
 
 
 def stored_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Tables:
@@ -52,13 +55,13 @@ def stored_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Tables:
 
 
 @contextmanager
-def kept_star(extracts: Tables, cleaning: Cleaning = Cleaning()) -> Iterator[Tables]:
+def kept_star(extracts: Tables, cleaning: Cleaning = Cleaning(), sift: bool = False) -> Iterator[Tables]:
     """``build_star``, parsed and cleaned only once for all the checks and writes inside the block.
 
     Cleaning is deterministic, so a partition rebuilt after the loss of an executor holds the rows that were
     checked. Facts are cached first, so that the date dimension is derived from the cached copy.
     """
-    star = build_star(extracts, cleaning)
+    star = build_star(extracts, cleaning, sift)
     with ExitStack() as caches:
         for rows in reversed(star.values()):
             caches.enter_context(kept(rows))

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstar.operators.merge import is_change, merged_columns, pair_rows, pair_source_rows
+from tillstar.operators.merge import is_change, merged_columns, pair_rows, sift_source_rows
 from tillstar.operators.sifting import KeyFilter, mark
 from tillstar.schema import TableSpec
 from tillstar.sources.scratch import materialize, scratch_scope
@@ -54,17 +54,21 @@ def _merge_parts(
     part = version.split.column
     with scratch_scope(table.spark):
         # A correction can move a row, so any part may hold its old values.
-        pairs = pair_source_rows(table.read().withColumn("part", part), source.withColumn("part", part), spec, part)
-        changes = materialize(
+        stored, staged = table.read().withColumn("part", part), source.withColumn("part", part)
+        pairs, new = sift_source_rows(stored, staged, spec, part)
+        compared = materialize(
             pairs.where(is_change(spec)).select(
                 *merged_columns(spec), F.col("old.part").alias("old_part"), F.col("new.part").alias("new_part")
             ),
             "changes",
         )
+        # Rows that are surely new need no copy in scratch space: they go from the source straight to their parts.
+        inserts = new.select(*spec.schema.names, F.col("part").alias("new_part"))
+        changes = compared.unionByName(inserts, allowMissingColumns=True)
         touched = _changes_by_part(changes)
         parts = [change.part for change in touched]
         if parts or note:
-            replaced = changes.where(F.col("old_part").isNotNull())
+            replaced = compared.where(F.col("old_part").isNotNull())
             count = sum(change.changed + change.moved_out for change in touched)
             outdated = KeyFilter(replaced, mark(spec.key, F.col("old_part")), count, len(parts))
             suspects, carried = outdated.sift(table.read(parts), mark(spec.key, part))

@@ -93,7 +93,7 @@ def new_landing_zone(spark: SparkSession, sf_dir: str) -> str:
 def new_processed_zone(spark: SparkSession, sf_dir: str) -> str:
     """A new processed zone that holds the star built from the extracts, unchecked."""
     folder = scratch_folder(spark, "processed")
-    with kept_star(extracts(spark, sf_dir)) as star:
+    with kept_star(extracts(spark, sf_dir), sift=True) as star:
         publish(star, folder)
     return folder
 

@@ -225,7 +225,7 @@ def _customer_records(spark: SparkSession, sf_dir: str) -> Tables:
 
 def _warehouse_and_staged(spark: SparkSession, sf_dir: str, spec: TableSpec) -> list[Warehouse | DataFrame]:
     new = new_monthly_warehouse if spec == FACT_ORDERS else new_warehouse
-    cleaned = build_star(extracts(spark, sf_dir))[spec.name]
+    cleaned = build_star(extracts(spark, sf_dir), sift=True)[spec.name]
     return together(spark, lambda: new(spark, sf_dir), lambda: materialize(cleaned, spec.name))
 
 
