@@ -5,22 +5,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import MICROS, from_micros, ratio_to_cents, to_micros
+from tillstar.functions.money import MICROS, from_micros, ratio_to_cents, sum_or_zero, to_micros
 from tillstar.operators.joins import with_calendar
 from tillstar.schema import STAR, Tables
 
 
-def standard_reports(star: Tables) -> Tables:
-    """All four reports by name."""
+def standard_reports(star: Tables, spend: DataFrame | None = None) -> Tables:
+    """All four reports by name. Given the cached ``spend_per_customer`` of the facts, three of them share it."""
     customers, products, dates, facts = (star[spec.name] for spec in STAR)
     return {
         "monthly_revenue_by_category": monthly_revenue_by_category(facts, dates, products),
         "revenue_by_state": revenue_by_state(facts, customers),
         "top_customers_by_lifetime_value": top_customers_by_lifetime_value(facts, customers),
-        "imputation_rate": imputation_rate(facts),
+        "imputation_rate": imputation_rate(facts, spend),
     }
 
 
@@ -83,10 +83,16 @@ def top_customers_by_lifetime_value(facts: DataFrame, customers: DataFrame, limi
     )
 
 
-def imputation_rate(facts: DataFrame) -> DataFrame:
-    """One row on how much of the fact table rests on a filled-in quantity; nulls for an empty table."""
-    total, imputed = F.count("*"), F.sum(F.col("quantity_was_imputed").eqNullSafe(True).cast("long"))
-    return facts.agg(
+def imputation_rate(facts: DataFrame, spend: DataFrame | None = None) -> DataFrame:
+    """One row on how much of the fact table rests on a filled-in quantity; nulls for an empty table.
+
+    Given the ``spend_per_customer`` of the facts, its counts are added up and the facts are not read again.
+    """
+    if spend is None:
+        rows, total, imputed = facts, F.count("*"), _imputed_orders()
+    else:
+        rows, total, imputed = spend, sum_or_zero("orders"), F.sum("imputed")
+    return rows.agg(
         total.alias("total_rows"),
         imputed.alias("imputed_rows"),
         ratio_to_cents(imputed * 100, total).alias("imputed_pct"),
@@ -94,7 +100,15 @@ def imputation_rate(facts: DataFrame) -> DataFrame:
 
 
 def spend_per_customer(facts: DataFrame) -> DataFrame:
-    """Each customer's ``orders`` and exact ``spend`` in millionths, from which two of the reports start."""
+    """Each customer's ``orders`` and exact ``spend`` in millionths. Orders without a customer are one group.
+
+    Where the facts flag filled-in quantities, ``imputed`` counts those orders.
+    """
+    imputed = [_imputed_orders().alias("imputed")] if "quantity_was_imputed" in facts.columns else []
     return facts.groupBy("customer_id").agg(
-        F.sum(to_micros(F.col("line_total"))).alias("spend"), F.count("*").alias("orders")
+        F.sum(to_micros(F.col("line_total"))).alias("spend"), F.count("*").alias("orders"), *imputed
     )
+
+
+def _imputed_orders() -> Column:
+    return F.sum(F.col("quantity_was_imputed").eqNullSafe(True).cast("long"))

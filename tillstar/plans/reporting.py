@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tillstar.analytics.reports import spend_per_customer, standard_reports
 from tillstar.operators.frames import kept
 from tillstar.plans.load import TableLoad, load_warehouse
@@ -31,15 +33,23 @@ def write_reports(warehouse: Warehouse, reports_folder: str) -> Tables:
     """Answer the four standard reports from the stored warehouse, one Parquet folder each.
 
     If the facts are kept by month, the monthly report reads only the months that changed since its last run.
+    The other three share one scan of the facts.
     """
     star, monthly = warehouse.read(), MonthlySales(warehouse)
-    reports = dict(standard_reports(star))
+    spend = spend_per_customer(star[FACT_ORDERS.name])
+    reports = dict(standard_reports(star, spend))
     if monthly.is_usable():
         monthly.update()
         reports["monthly_revenue_by_category"] = monthly.report()
-    with kept(spend_per_customer(star[FACT_ORDERS.name])):
-        stored = for_each(warehouse.spark, lambda name: store(reports[name], files.join(reports_folder, name)), reports)
-    return dict(zip(reports, stored))
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, store(reports[name], files.join(reports_folder, name))
+
+    with kept(spend):
+        # Every report that finds the cache empty would compute it, so one goes ahead and fills it.
+        first = write("imputation_rate")
+        others = for_each(warehouse.spark, write, [name for name in reports if name != "imputation_rate"])
+    return dict([*others, first])
 
 
 def raw_to_reports(
