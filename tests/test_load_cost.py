@@ -16,7 +16,7 @@ from tillstar.plans.reconciliation import reconcile
 from tillstar.plans.undo import undo_load, write_journal
 from tillstar.queries.inputs import new_monthly_warehouse, table
 from tillstar.queries.warehouse import merge_fact_orders
-from tillstar.schema import FACT_ORDERS, raw_schema
+from tillstar.schema import DIM_PRODUCTS, FACT_ORDERS, raw_schema
 from tillstar.sources.scratch import materialize
 from tillstar.sources.versioned import Split
 from tillstar.sources.warehouse import Warehouse
@@ -136,6 +136,42 @@ def test_repeating_a_load_does_not_shuffle_the_other_stored_rows(spark, stocked)
     assert moved["shuffled_bytes"] < whole_table / 2
 
 
+def test_repeating_a_load_reads_the_other_months_only_for_their_keys(spark, stocked):
+    warehouse, _, _ = stocked
+    january = materialize(warehouse.table(FACT_ORDERS).read([202401]), "january")
+    with rows_moved(spark) as moved:
+        again = load_table(warehouse, FACT_ORDERS, january, NOW)
+    admitting, comparing_keys, comparing_rows = 2 * 2000, 2000 + 8000, 3 * 2000
+    assert moved["read"] <= admitting + comparing_keys + comparing_rows
+    assert (again.inserted, again.updated, again.parts, again.final_rows) == (0, 2000, (), 8000)
+
+
+def test_a_load_does_not_read_back_what_it_wrote(spark, frame, folder):
+    staged = frame([("A", "a", "x", 1.0, NOW), (None, "b", "x", 1.0, NOW)], DIM_PRODUCTS.schema)
+    staged = materialize(staged.coalesce(1), "products")
+    with rows_moved(spark) as moved:
+        load = load_table(Warehouse(spark, folder("warehouse")), DIM_PRODUCTS, staged, NOW)
+    assert moved["read"] <= 3 * 2
+    assert (load.staged, load.refused, load.inserted, load.final_rows) == (2, 1, 1, 1)
+
+
+def test_odd_rows_and_empty_deliveries_are_merged_and_counted_exactly(spark, frame, folder):
+    def facts(*ids_and_days):
+        return frame([(key, "C", "P", day, 1, 2.0, 2.0, False, NOW) for key, day in ids_and_days], FACT_ORDERS.schema)
+
+    warehouse = Warehouse(spark, folder("warehouse"))
+    unchanged = [("twice", 20240105), ("twice", 20240105), (None, 20240205), ("left alone", 20240305)]
+    warehouse.table(FACT_ORDERS).replace(facts(*unchanged, ("undated", None), ("negative", -5)), Split.by_month())
+    empty = load_table(warehouse, FACT_ORDERS, facts(), NOW)
+
+    # The stored repeat makes four pairs for four accepted rows, although one of those is new.
+    changed = [("undated", 20240405), ("negative", None), ("new", 20240505)]
+    load = load_table(warehouse, FACT_ORDERS, facts(("twice", 20240105), (None, 20240205), *changed), NOW)
+    assert_rows(warehouse.table(FACT_ORDERS).read(), facts(*unchanged, *changed))
+    assert (load.refused, load.inserted, load.updated, load.final_rows) == (1, 1, 3, 7)
+    assert (empty.staged, empty.parts, empty.final_rows) == (0, (), 6)
+
+
 def test_reconciling_does_not_shuffle_the_other_stored_rows(spark, stocked):
     warehouse, staged, whole_table = stocked
     with rows_moved(spark) as moved:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import moment
 from tillstar.functions.text import names_where
-from tillstar.operators.sifting import mark, shared_keys
+from tillstar.operators.sifting import SharedKeys, mark, shared_keys
 from tillstar.schema import LOADED_AT, TableSpec
 
 
@@ -40,12 +40,24 @@ def pair_source_rows(target: DataFrame, source: DataFrame, spec: TableSpec, part
 
 
 def sift_source_rows(
-    target: DataFrame, source: DataFrame, spec: TableSpec, part: Column
+    target: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    part: Column,
+    shared: SharedKeys | None = None,
+    source_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The pairs of the source rows that may have a partner, and the other source rows as they came."""
+    """The pairs of the source rows that may have a partner, and the other source rows as they came.
+
+    If the ``shared`` keys are known already, ``target`` need only hold the parts in which they may lie.
+    If all of the ``source_rows`` seem to have a partner, all are paired, which spares the scan for the others.
+    That number only chooses the plan: a row that has no partner after all is paired with null.
+    """
     marks = mark(spec.key, part)
-    shared = shared_keys(target, source, marks)
-    (stored, _), (resent, new) = shared.sift(target, marks), shared.sift(source, marks)
+    shared = shared or shared_keys(target, source, marks)
+    stored, _ = shared.sift(target, marks)
+    all_resent = source_rows is not None and shared.pairs >= source_rows
+    resent, new = (source, source.limit(0)) if all_resent else shared.sift(source, marks)
     return pair_source_rows(stored, resent, spec), new
 
 

@@ -10,6 +10,7 @@ every row has a partner therefore does not crowd out the others.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,18 +62,33 @@ class KeyFilter:
         return block, F.expr(f"int(pmod(shiftright({hashed}, 18), {_WORDS}))"), F.expr(bits)
 
 
-def shared_keys(left: DataFrame, right: DataFrame, marks: Column) -> KeyFilter:
+class SharedKeys(KeyFilter):
+    """The filter of ``shared_keys``, which also knows its ``sections`` and how many ``pairs`` of rows may match."""
+
+    def __init__(self, rows: DataFrame, marks: Column, keys: int, sections: Collection[int], pairs: int):
+        super().__init__(rows, marks, keys, len(sections))
+        self.pairs = pairs
+        self._sections = set(sections)
+
+    def may_lie_in(self, section: int) -> bool:
+        """False if no row of that section has a partner."""
+        return section % (1 << _SECTION_BITS) in self._sections
+
+
+def shared_keys(left: DataFrame, right: DataFrame, marks: Column) -> SharedKeys:
     """A filter for the rows of either side whose key the other has too, in any section. Only marks are shuffled."""
     one, other = F.col("one"), F.col("other")
     same_key = F.shiftright(one, _SECTION_BITS) == F.shiftright(other, _SECTION_BITS)
     pairs = left.select(marks.alias("one")).join(right.select(marks.alias("other")), same_key)
+    marks_of_pair = F.when(one == other, F.array(one)).otherwise(F.array(one, other))
     shared, found = materialize_measuring(
-        pairs.select(F.explode(F.when(one == other, F.array(one)).otherwise(F.array(one, other))).alias(_MARK)),
+        pairs.select(F.posexplode(marks_of_pair).alias("side", _MARK)),
         "shared-keys",
         keys=F.count("*"),
-        sections=F.approx_count_distinct(_section(F.col(_MARK))),
+        sections=F.collect_set(_section(F.col(_MARK))),
+        pairs=F.count_if(F.col("side") == 0),
     )
-    return KeyFilter(shared, F.col(_MARK), **found)
+    return SharedKeys(shared, F.col(_MARK), **found)
 
 
 def repeated_keys(rows: DataFrame, marks: Column) -> KeyFilter:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.conform import (
@@ -34,21 +34,29 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What a load did to one table. ``updated`` counts matched rows even if no value changed."""
+    """What a load did to one table. ``updated`` counts matched rows even if no value changed.
+
+    ``stored`` is the table as the load left it, which later writes do not affect.
+    """
 
     table_name: str
     staged: int
     refused: int
     inserted: int
     updated: int
-    final_rows: int
     quarantine: str
     parts: tuple[PartChange, ...]
+    stored: DataFrame = field(repr=False, compare=False)
 
     @property
     def rows_affected(self) -> int:
         return self.inserted + self.updated
 
+    @cached_property
+    def final_rows(self) -> int:
+        """The rows of ``stored``. Counting them opens every file of the table, so it waits until someone asks."""
+        return self.stored.count()
+
 
 @dataclass(frozen=True)
 class _Admitted:
@@ -191,15 +199,21 @@ def _admit(
     quarantine = files.join(warehouse.folder, "quarantine", spec.name, f"load={load_id}")
     refused, accepted = together(
         warehouse.spark,
-        lambda: store(refused_rows(staged, spec), quarantine).count(),
+        lambda: _store_counting(refused_rows(staged, spec), quarantine),
         lambda: require_unique_keys(source, spec),
     )
     return _Admitted(spec, load_id, stamped(source, spec, loaded_at), accepted, refused, quarantine)
 
 
+def _store_counting(rows: DataFrame, folder: str) -> int:
+    seen = Observation()
+    store(rows.observe(seen, F.count("*").alias("rows")), folder)
+    return seen.get["rows"]
+
+
 def _merge(warehouse: Warehouse, admitted: _Admitted) -> TableLoad:
     spec, table = admitted.spec, warehouse.table(admitted.spec)
-    merge = merge_into(table, admitted.rows, spec, note={"load": admitted.load_id})
+    merge = merge_into(table, admitted.rows, spec, note={"load": admitted.load_id}, source_rows=admitted.accepted)
     updated = admitted.accepted - merge.inserted if spec.updatable else 0
     log.info("%s: %d inserted, %d updated, %d refused", spec.name, merge.inserted, updated, admitted.refused)
     return TableLoad(
@@ -208,9 +222,9 @@ def _merge(warehouse: Warehouse, admitted: _Admitted) -> TableLoad:
         refused=admitted.refused,
         inserted=merge.inserted,
         updated=updated,
-        final_rows=table.read().count(),
         quarantine=admitted.quarantine,
         parts=merge.parts,
+        stored=table.read(),
     )
 
 

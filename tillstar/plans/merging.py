@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.operators.merge import is_change, merged_columns, pair_rows, sift_source_rows
-from tillstar.operators.sifting import KeyFilter, mark
+from tillstar.operators.sifting import KeyFilter, mark, shared_keys
 from tillstar.schema import TableSpec
 from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.versioned import Manifest, VersionedTable
@@ -34,14 +34,21 @@ class Merge:
     parts: tuple[PartChange, ...] = ()
 
 
-def merge_into(table: VersionedTable, source: DataFrame, spec: TableSpec, note: dict[str, Any] | None = None) -> Merge:
+def merge_into(
+    table: VersionedTable,
+    source: DataFrame,
+    spec: TableSpec,
+    note: dict[str, Any] | None = None,
+    source_rows: int | None = None,
+) -> Merge:
     """Upsert ``source``, which has the stored columns and unique keys, and publish ``note`` with the result.
 
-    A table kept in one folder is rewritten whole. Of a split table only the parts that change are.
+    A table kept in one folder is rewritten whole. Of a split table only the parts that change are. Given the
+    number of ``source_rows``, a source that only resends stored keys is not searched again for new ones.
     """
     version = table.manifest()
     if version.split:
-        return _merge_parts(table, version, source, spec, note)
+        return _merge_parts(table, version, source, spec, note, source_rows)
     seen = Observation()
     pairs = pair_rows(table.read(), source, spec).observe(seen, F.count_if(F.col("old").isNull()).alias("inserted"))
     table.replace(pairs.select(*merged_columns(spec)), note=note, based_on=version)
@@ -49,13 +56,20 @@ def merge_into(table: VersionedTable, source: DataFrame, spec: TableSpec, note:
 
 
 def _merge_parts(
-    table: VersionedTable, version: Manifest, source: DataFrame, spec: TableSpec, note: dict[str, Any] | None
+    table: VersionedTable,
+    version: Manifest,
+    source: DataFrame,
+    spec: TableSpec,
+    note: dict[str, Any] | None,
+    source_rows: int | None,
 ) -> Merge:
     part = version.split.column
     with scratch_scope(table.spark):
-        # A correction can move a row, so any part may hold its old values.
-        stored, staged = table.read().withColumn("part", part), source.withColumn("part", part)
-        pairs, new = sift_source_rows(stored, staged, spec, part)
+        # A correction can move a row, so any part may hold its key. Only those that do are read in full.
+        shared = shared_keys(table.read(), source, mark(spec.key, part))
+        with_partners = [number for number in map(int, version.folders) if shared.may_lie_in(number)]
+        stored, staged = table.read(with_partners).withColumn("part", part), source.withColumn("part", part)
+        pairs, new = sift_source_rows(stored, staged, spec, part, shared, source_rows)
         compared = materialize(
             pairs.where(is_change(spec)).select(
                 *merged_columns(spec), F.col("old.part").alias("old_part"), F.col("new.part").alias("new_part")
