@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, file_states
 from tests.shop import GOOD_ORDER, HUGE_ORDER, write_delivery
-from tillstar.operators.quality import QualityError
+from tillstar.operators.quality import QualityError, QualityReport
 from tillstar.operators.star import kept_star
 from tillstar.plans.intake import gate_daily_deliveries, split_orders
-from tillstar.plans.refresh import audited_refresh, refresh
+from tillstar.plans.refresh import attempt_refresh, audited_refresh, refresh
 from tillstar.plans.reporting import raw_to_reports
 from tillstar.queries.cleaning import build_fact_orders
 from tillstar.queries.inputs import LOAD_TIME, extracts, table
@@ -42,6 +42,31 @@ def test_a_failed_delivery_writes_nothing_and_leaves_the_last_one(spark, folder)
     assert file_states(folder("zone")) == before
 
 
+def test_the_checks_find_all_four_tables_cached(spark, folder, monkeypatch):
+    def full_caches():
+        caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {cache.id() for cache in caches if cache.numCachedPartitions() == cache.numPartitions()}
+
+    earlier, found, report_of = full_caches(), [], QualityReport.of
+
+    def look_first(tables, checks):
+        found.extend(full_caches() - earlier)
+        return report_of(tables, checks)
+
+    monkeypatch.setattr(QualityReport, "of", look_first)
+    refresh(spark, write_delivery(folder("raw"), GOOD_ORDER), folder("zone"))
+    assert len(found) == len(STAR)
+
+
+@pytest.mark.parametrize(
+    ("orders", "days", "facts"),
+    [([], 0, 0), ([GOOD_ORDER, GOOD_ORDER, ",,P1,1,2024-01-01,1", ",,P1,2,2024-01-01,1", "O3,C1,P1,1,never,1"], 2, 2)],
+)
+def test_built_rows_are_counted_for_empty_and_odd_deliveries(spark, folder, orders, days, facts):
+    outcome = attempt_refresh(spark, write_delivery(folder("raw"), *orders), folder("zone"))
+    assert list(outcome.built_rows.items()) == [(spec.name, rows) for spec, rows in zip(STAR, (1, 1, days, facts))]
+
+
 def test_thresholds_are_settings(spark, folder):
     generous = Settings(thresholds=Thresholds(quantity_range=(1, 500)))
     assert refresh(spark, write_delivery(folder("raw"), HUGE_ORDER), folder("zone"), generous).published

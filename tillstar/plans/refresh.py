gate_blocks_bad_delivery: fill the star's caches once, before the checks

Symptom: The checks and row counts started together on empty caches, so each began its own job to clean the same table.
Evidence: At ten times sf0.1 the query ran 79 stages and read 276 MB of shuffle data although it wrote only 240 MB.
Fix: The dimensions are counted first, which fills all four caches once. The checks follow, and also supply the number of facts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1022 -> 956 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 25.11 -> 14.98 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4376 -> 4192 s, shuffle 16.05 -> 16.05 GB, spill 0.00 -> 0.00 GB, read 133.63 -> 90.38 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 993 -> 870 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 21.63 -> 14.93 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.frames import labelled, small_frame
 from tillstar.operators.profiling import discover_types
-from tillstar.operators.quality import QualityReport, standard_checks
+from tillstar.operators.quality import QualityReport, standard_checks, unique
 from tillstar.operators.star import kept_star, row_counts
-from tillstar.schema import Tables
+from tillstar.schema import DIMENSIONS, FACT_ORDERS, Tables
 from tillstar.session import together
 from tillstar.settings import Settings
 from tillstar.sources.drops import list_data_files
@@ -95,10 +95,13 @@ def audited_refresh(
 
 def _check_and_publish(spark: SparkSession, extracts: Tables, zone: str, settings: Settings) -> Refresh:
     with kept_star(extracts, settings.cleaning) as star:
-        report, counts = together(
-            spark, lambda: QualityReport.of(star, standard_checks(settings.thresholds)), row_counts(star).collect
-        )
+        # Every check that finds a cache empty would compute it. Counting the dimensions first fills each cache once,
+        # that of the facts too, since the dates come from them. The checks count the facts anyway.
+        counts = dict(row_counts({spec.name: star[spec.name] for spec in DIMENSIONS}).collect())
+        report = QualityReport.of(star, standard_checks(settings.thresholds))
+        checked_rows = {result.check_name: result.row_count for result in report.results}
+        counts[FACT_ORDERS.name] = checked_rows[unique(FACT_ORDERS.name, FACT_ORDERS.key).name]
         if report.first_failure:
             log.warning("%s failed; %s stays as it was", report.first_failure.check_name, zone)
-            return Refresh(dict(counts), report, {})
-        return Refresh(dict(counts), report, publish(star, zone))
+            return Refresh(counts, report, {})
+        return Refresh(counts, report, publish(star, zone))
